@@ -1,0 +1,56 @@
+"""Joins that hold up when one side is large or one key is hot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airtally.scratch import checkpoint
+
+# Some 100 MB as a hash table, for rows of a few numbers.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if it has at most ``max_rows``.
+
+    Spark cannot tell the size of an aggregate in advance, and would start to shuffle the readings before
+    it finds out. A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
+    """
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+
+
+def for_sensors(rows: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Keep the rows of the given sensors, once each however often a sensor is listed."""
+    return rows.join(broadcast_if_small(sensors.select("sensor_id").distinct()), "sensor_id", "left_semi")
+
+
+def salted_join(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: str, share: int = 256
+) -> DataFrame:
+    """An inner join in which the members of a crowded key are dealt out in shares of about ``share``.
+
+    This is for joins whose output is far larger than their input. Adaptive execution goes by input
+    size, so it would neither split such a key nor keep the join spread over the cluster.
+    """
+    keys = list(keys)
+    crowded = members.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_shares")).where("_shares > 1")
+    crowded = broadcast_if_small(crowded)
+    shares = F.coalesce("_shares", F.lit(1))
+    tasks = full_width(members.sparkSession)
+
+    def dealt(rows: DataFrame, salt) -> DataFrame:
+        salted = rows.join(crowded, keys, "left").withColumn("_salt", salt).drop("_shares")
+        return salted.repartition(tasks, *keys, "_salt")
+
+    left = dealt(probes, F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
+    right = dealt(members, F.pmod(F.xxhash64(member_id), shares))
+    return left.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks for a stage that should occupy the whole cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
