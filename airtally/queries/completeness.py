@@ -44,11 +44,13 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.profile(load(spark, data_dir, "hourly"), READING_COLUMNS)
 
 
+_WITHOUT_NAN = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("value", "coverage_pct"))
+
 TABLE_PROFILE_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(*) AS n_rows, 10 AS n_columns, count(*) - count({name}) AS n_missing,
     count(DISTINCT {name}) AS n_distinct
-FROM (SELECT * REPLACE (nullif(value, 'NaN') AS value, nullif(coverage_pct, 'NaN') AS coverage_pct) FROM hourly)"""
+FROM (SELECT * REPLACE ({_WITHOUT_NAN}) FROM hourly)"""
     for name in READING_COLUMNS
 )
 

@@ -27,7 +27,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary, then refresh the days that the staged readings touch."""
     hourly, table = load(spark, data_dir, "hourly"), Sandbox(spark).table("daily_summary")
     reports.build_daily_summary(hourly, table)
-    return reports.refresh_daily_summary(hourly, load(spark, data_dir, "staged_hourly"), table)
+    return reports.refresh_daily_summary(hourly, load(spark, data_dir, "staged_hourly"), table).drop("utc_month")
 
 
 REFRESH_DAILY_SUMMARY_SQL = f"""
