@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airtally.balance import split_hot_keys
 from airtally.config import PM25
 from airtally.functions.numbers import settled
-from airtally.functions.times import DAY, utc_hour_of_day, utc_month_start
+from airtally.functions.times import utc_hour_of_day, utc_month_start
 from airtally.models.trends import daily_series
-from airtally.operators.arrivals import usable_readings
-from airtally.operators.series import look_back
+from airtally.operators.arrivals import has_key, usable_readings
+from airtally.operators.series import over_previous_rows
 
 HISTORY_READINGS = 7
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -80,5 +81,13 @@ def _same_hour_history(hourly: DataFrame, pollutant: str, depth: int) -> DataFra
             "latest": F.lag("value").over(window),
         }
 
-    readings = usable_readings(hourly, pollutant).withColumn("hour", utc_hour_of_day("datetime_from_utc"))
-    return look_back(readings, ["sensor_id", "hour"], "datetime_from_utc", depth, history, block_seconds=256 * DAY)
+    def readings(rows: DataFrame) -> DataFrame:
+        return usable_readings(rows, pollutant).withColumn("hour", utc_hour_of_day("datetime_from_utc"))
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return readings(rows).withColumns(history(Window.partitionBy("sensor_id", "hour").orderBy("datetime_from_utc")))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return over_previous_rows(readings(rows), ["sensor_id", "hour"], "datetime_from_utc", depth, history)
+
+    return split_hot_keys(hourly.where(has_key()), "sensor_id", in_one_window, in_blocks)

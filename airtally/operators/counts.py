@@ -30,8 +30,12 @@ def top_sensors(hourly: DataFrame, n: int = 10) -> DataFrame:
 
 
 def preview(hourly: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` rows that arrived first."""
-    return hourly.orderBy("ingest_seq").limit(n)
+    """The ``n`` rows that arrived first.
+
+    They are located from the one column alone, so the other columns are read only where those rows lie.
+    """
+    (last_seq,) = hourly.select("ingest_seq").orderBy("ingest_seq").limit(n).agg(F.max("ingest_seq")).first()
+    return hourly.where(F.col("ingest_seq") <= F.lit(last_seq)).orderBy("ingest_seq").limit(n)
 
 
 def profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,10 +9,9 @@ from airtally.config import BACKFILL_RANGE, PAGE_CAP, Selection, TimeRange
 from airtally.functions.numbers import is_finite, percent, total
 from airtally.functions.times import HOUR, slot_number, utc_day, utc_hour_of_day
 from airtally.operators.arrivals import has_key, stack
-from airtally.operators.joins import for_sensors
 from airtally.operators.paging import judge_pages
 from airtally.operators.ranking import with_position
-from airtally.operators.sites import selected_sensors
+from airtally.operators.sites import selected_sensor_ids
 
 # The running count of sensors in service starts afresh in each block of this many hours.
 _BLOCK_HOURS = 4096
@@ -42,8 +41,8 @@ def regional_coverage(
     """The missingness report of the selected sensors, counted straight from their landed pages."""
     local_start_only = "period struct<datetimeFrom: struct<local: string>>"
     observations = F.array_size(F.array_compact("results.period.datetimeFrom.local"))
-    pages = judge_pages(responses, page_cap, local_start_only, observations=observations)
-    read = for_sensors(pages, selected_sensors(sites, selection)).where("read")
+    sensors = selected_sensor_ids(sites, selection)
+    read = judge_pages(responses, page_cap, sensors, local_start_only, observations=observations).where("read")
     return _ranked(read.groupBy("sensor_id").agg(F.sum("observations").alias("observations")), time_range)
 
 

@@ -11,8 +11,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.balance import broadcast_if_small
 from airtally.functions.csv_text import read_field, split_fields
-from airtally.operators.joins import broadcast_if_small
 from airtally.schemas import READING_COLUMNS, READING_TYPES
 
 EMPTY, BAD_SHAPE, BAD_TYPE, GOOD = "empty", "bad_shape", "bad_type", "good"
@@ -20,9 +20,6 @@ EMPTY, BAD_SHAPE, BAD_TYPE, GOOD = "empty", "bad_shape", "bad_type", "good"
 # Tried in this order; each column gets the first type that all its values fit.
 _DETECTED_TYPES = ("bigint", "double", "timestamp")
 
-# A file's layout is a few hundred bytes with its name.
-_BROADCAST_FILES = 200_000
-
 
 def headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file that has a header."""
@@ -97,7 +94,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _body_lines(lines: DataFrame, header: DataFrame) -> DataFrame:
     """The lines below the first, with their ``fields`` and what is known of their file's header."""
-    layouts = broadcast_if_small(header.withColumn("width", F.array_size("names")).drop("names"), _BROADCAST_FILES)
+    layouts = broadcast_if_small(header.withColumn("width", F.array_size("names")).drop("names"), row_weight=10)
     body = lines.where(F.col("line_no") != 1).join(layouts, "file_name", "left")
     # Filters are not pushed below a generator, so none of them splits the line a second time.
     return body.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))

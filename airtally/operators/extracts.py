@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.balance import matching
 from airtally.config import BACKFILL_RANGE, Selection, TimeRange
 from airtally.functions.times import in_range, parse_bound
-from airtally.operators.joins import for_sensors
-from airtally.operators.sites import selected_sensors
+from airtally.operators.sites import selected_sensor_ids
 
 
 def selected_readings(
@@ -18,7 +18,7 @@ def selected_readings(
 ) -> DataFrame:
     """The stored rows of the selected sensors that start within the range, unchanged."""
     dated = hourly.where(in_range(F.col("datetime_from_utc"), time_range))
-    return for_sensors(dated, selected_sensors(sites, selection)).select(*hourly.columns)
+    return matching(dated, selected_sensor_ids(sites, selection)).select(*hourly.columns)
 
 
 def incremental_window(

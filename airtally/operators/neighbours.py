@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.balance import narrowed
 from airtally.config import PM10, PM25
 from airtally.functions.numbers import weighted_mean
 from airtally.functions.times import slot_number
 from airtally.operators.arrivals import has_key, usable_readings
-from airtally.operators.joins import for_sensors
 from airtally.operators.series import BLOCK_SECONDS
 from airtally.operators.sites import flat_sites, listed_sensors, mapped_sites, sensors_measuring
 from airtally.operators.spatial import chain_points, nearest_points, pairs_within
@@ -93,8 +93,9 @@ def fine_to_coarse_ratio(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     wanted = at_sites.join(paired, ["location_id", "block"], "left_semi").drop("is_fine")
     wanted = checkpoint(wanted.distinct())
 
+    needed = narrowed(hourly.select("*", block), wanted.select("sensor_id", "block").distinct())
     levels = (
-        for_sensors(usable_readings(hourly, is_fine=is_fine), wanted)
+        usable_readings(needed, is_fine=is_fine)
         .select("*", block)
         .join(wanted, ["sensor_id", "block"])
         .groupBy("location_id", "datetime_from_utc")

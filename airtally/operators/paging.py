@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.balance import broadcast_if_small, matching
 from airtally.config import PAGE_CAP, QUOTA_PER_MINUTE
 from airtally.functions.numbers import length_or_zero, total
 from airtally.functions.times import MINUTE, slot_start
-from airtally.operators.joins import broadcast_if_small
 from airtally.operators.series import trailing_sums
 from airtally.sources.responses import HOURS, NO_FIELDS, of_endpoint, parse_bodies, read_readings
 
@@ -28,26 +28,34 @@ def hour_responses(responses: DataFrame) -> DataFrame:
 
 
 def judge_pages(
-    responses: DataFrame, page_cap: int = PAGE_CAP, record: str = NO_FIELDS, **measures: Column
+    responses: DataFrame,
+    page_cap: int = PAGE_CAP,
+    only: DataFrame | None = None,
+    record: str = NO_FIELDS,
+    **measures: Column,
 ) -> DataFrame:
     """One row per landed page: the ``response_id`` used, its ``n_entries``, and whether it is ``read``.
 
-    ``measures`` are further figures of the used response, computed from its ``results`` of ``record``.
+    ``only`` lists the wanted fetches by ``sensor_id``, ``extract_id`` or both. ``measures`` are further
+    figures of the used response, computed from its ``results`` of ``record``.
+
     Bodies are reduced to these few numbers where they are scanned, so no body is shuffled. A fetch's
     pages outside 1 to ``page_cap`` fold into one row with a null page, which bounds the window.
     """
+    page = F.when(F.col("page").between(1, page_cap), F.col("page")).alias("page")
     usable_id = F.when(F.col("problem").isNull(), F.col("response_id"))
-    measures = {"n_entries": length_or_zero("results"), **measures}
-    pages = (
-        parse_bodies(hour_responses(responses), record)
-        .groupBy(*FETCH_KEY, F.when(F.col("page").between(1, page_cap), F.col("page")).alias("page"))
-        .agg(
-            F.min(usable_id).alias("response_id"),
-            *(F.min_by(measure, usable_id).alias(name) for name, measure in measures.items()),
-        )
-    )
+    measures = {"response_id": usable_id, "n_entries": length_or_zero("results"), **measures}
     so_far = Window.partitionBy(*FETCH_KEY).orderBy(F.asc_nulls_last("page"))
-    return pages.withColumn("read", F.count_if(F.col("n_entries") > 0).over(so_far).eqNullSafe(F.col("page")))
+
+    def judge(landed: DataFrame) -> DataFrame:
+        return (
+            parse_bodies(landed, record)
+            .groupBy(*FETCH_KEY, page)
+            .agg(*(F.min_by(measure, usable_id).alias(name) for name, measure in measures.items()))
+            .withColumn("read", F.count_if(F.col("n_entries") > 0).over(so_far).eqNullSafe(F.col("page")))
+        )
+
+    return judge(hour_responses(responses)) if only is None else matching(hour_responses(responses), only, judge)
 
 
 def entries_read(responses: DataFrame, judged_pages: DataFrame) -> DataFrame:

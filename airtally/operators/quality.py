@@ -5,13 +5,16 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airtally.balance import broadcast_if_small, split_hot_keys
 from airtally.functions.numbers import finite_or_null, settled
 from airtally.functions.times import HOUR, add_seconds, parse_instant, seconds_between, utc_month_start
 from airtally.operators.arrivals import has_key, usable_readings
-from airtally.operators.series import merge_spans, with_previous
+from airtally.operators.ranking import exact_median
+from airtally.operators.series import merge_spans, over_recent_rows
+from airtally.scratch import checkpoint
 
 MIN_COVERAGE_PCT = 75.0
 
@@ -54,7 +57,7 @@ def fill_short_gaps(hourly: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     missing = F.when((hours == F.floor(hours)) & (hours <= max_missing_hours + 1), hours.cast("int") - 1)
     on_line = F.col("previous_value") + (F.col("value") - F.col("previous_value")) * (hours - back) / hours
     return (
-        _with_previous_reading(hourly)
+        _with_previous_reading(hourly, max_missing_hours + 1)
         .withColumn("back", F.explode(F.sequence(F.lit(0), F.coalesce(missing, F.lit(0)))))
         .select(
             "sensor_id",
@@ -67,7 +70,7 @@ def fill_short_gaps(hourly: DataFrame, max_missing_hours: int = 3) -> DataFrame:
 
 def stuck_runs(hourly: DataFrame, min_hours: int = 6) -> DataFrame:
     """The stretches in which a sensor reads the very same value for ``min_hours`` or more, at least two."""
-    repeats = _with_previous_reading(hourly).where("hours_since_previous = 1 and value = previous_value")
+    repeats = _with_previous_reading(hourly, 1).where("hours_since_previous = 1 and value = previous_value")
     steps = repeats.select(
         "sensor_id",
         "value",
@@ -86,30 +89,42 @@ def stuck_runs(hourly: DataFrame, min_hours: int = 6) -> DataFrame:
 
 
 def spikes(hourly: DataFrame, max_score: float = 10.0, min_readings: int = 24) -> DataFrame:
-    """The readings over ``max_score`` median absolute deviations from their sensor's median of that month.
+    """The readings over ``max_score`` median absolute deviations from their sensor's median of that month."""
+    return (
+        split_hot_keys(hourly.where(has_key()), "sensor_id", _month_spread_by_window, _month_spread_by_sort)
+        .withColumn("score", F.try_divide("distance", "month_mad"))
+        .where((F.col("n_readings") >= min_readings) & (settled("score") > max_score))
+        .select("sensor_id", "datetime_from_utc", "value", "month_median", "month_mad", "score")
+    )
 
-    Repeats are gone by then, so a window holds no more than a month of one sensor's hours.
-    """
+
+def _month_spread_by_window(hourly: DataFrame) -> DataFrame:
+    """The readings with their month's count, median and median ``distance``; one task holds a sensor's month."""
     month = Window.partitionBy("sensor_id", "month")
-    distance = F.abs(F.col("value") - F.col("month_median"))
     return (
         usable_readings(hourly)
         .withColumn("month", utc_month_start("datetime_from_utc"))
         .withColumns({"month_median": F.median("value").over(month), "n_readings": F.count("*").over(month)})
-        .where(F.col("n_readings") >= min_readings)
-        .withColumn("month_mad", F.median(distance).over(month))
-        .withColumn("score", F.try_divide(distance, "month_mad"))
-        .where(settled("score") > max_score)
-        .select("sensor_id", "datetime_from_utc", "value", "month_median", "month_mad", "score")
+        .withColumn("distance", F.abs(F.col("value") - F.col("month_median")))
+        .withColumn("month_mad", F.median("distance").over(month))
     )
 
 
-def _with_previous_reading(hourly: DataFrame) -> DataFrame:
-    readings = with_previous(
-        usable_readings(hourly),
-        ["sensor_id"],
-        "datetime_from_utc",
-        previous_utc="datetime_from_utc",
-        previous_value="value",
-    )
-    return readings.withColumn("hours_since_previous", seconds_between("previous_utc", "datetime_from_utc") / HOUR)
+def _month_spread_by_sort(hourly: DataFrame) -> DataFrame:
+    """The same for sensors whose months may be too large for a task."""
+    month = ["sensor_id", "month"]
+    readings = checkpoint(usable_readings(hourly).withColumn("month", utc_month_start("datetime_from_utc")))
+    counts = readings.groupBy(*month).agg(F.count("*").alias("n_readings"))
+    medians = broadcast_if_small(exact_median(readings, month, "value", "month_median").join(counts, month))
+    centred = readings.join(medians, month).withColumn("distance", F.abs(F.col("value") - F.col("month_median")))
+    return centred.join(broadcast_if_small(exact_median(centred, month, "distance", "month_mad")), month)
+
+
+def _with_previous_reading(hourly: DataFrame, within_hours: int) -> DataFrame:
+    """The readings, each with the one before; that may be left out if it is over ``within_hours`` older."""
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {"previous_utc": F.lag("datetime_from_utc").over(window), "previous_value": F.lag("value").over(window)}
+
+    pairs = over_recent_rows(usable_readings(hourly), ["sensor_id"], "datetime_from_utc", within_hours * HOUR, previous)
+    return pairs.withColumn("hours_since_previous", seconds_between("previous_utc", "datetime_from_utc") / HOUR)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,15 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return numbered.select(*rows.columns, (F.col("_id") + offset).alias("position"))
 
 
+def in_batches(rows: DataFrame, order: Sequence[Column | str], size: int | None) -> Iterator[DataFrame]:
+    """Cut a list of work, as it is now, into batches of ``size`` rows by ``order``; ``None`` is one batch."""
+    numbered = with_position(rows, order) if size else checkpoint(rows).withColumn("position", F.lit(1))
+    n_rows = numbered.count()
+    size = size or max(n_rows, 1)
+    for done in range(0, n_rows, size):
+        yield numbered.where(F.col("position").between(done + 1, done + size)).drop("position")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact median of each group's non-null values, as ``keys`` and ``name``. Keys must not be null.
 

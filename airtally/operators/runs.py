@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import total
 from airtally.functions.times import seconds_between, utc_month_start
 from airtally.operators.ranking import exact_median, top
-from airtally.operators.series import merge_spans, with_previous
+from airtally.operators.series import uncovered
 from airtally.schemas import FAILED, LEDGER_COLUMNS, RUN_KEY, RUNNING, SUCCESS
 from airtally.scratch import checkpoint
 
@@ -71,9 +71,4 @@ def unloaded_ranges(ledger: DataFrame) -> DataFrame:
         F.col("source_end_time").alias("end"),
     )
     spans = loaded.where("start < end").groupBy("job_name", "start").agg(F.max("end").alias("end"))
-    covered = merge_spans(spans.withColumn("weight", F.lit(0)), ["job_name"])
-    return (
-        with_previous(covered, ["job_name"], "start", gap_start="end")
-        .where(F.col("gap_start").isNotNull())
-        .select("job_name", "gap_start", F.col("start").alias("gap_end"))
-    )
+    return uncovered(spans, ["job_name"])

@@ -15,35 +15,43 @@ from airtally.functions.times import DAY, MICROS_PER_SECOND, add_seconds, slot_n
 
 BLOCK_SECONDS = 32 * DAY
 
+# Takes a window in time order, and returns the columns to add by name.
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-def look_back(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    depth: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    block_seconds: int = BLOCK_SECONDS,
+
+def over_recent_rows(
+    rows: DataFrame, keys: Sequence[str], time: str, seconds: int, columns: WindowColumns
 ) -> DataFrame:
-    """Add window ``columns`` that see at most ``depth`` earlier rows of the key, however old those are.
+    """Add window ``columns`` that need no row of the key that is over ``seconds`` older.
+
+    The last rows of a block are lent to the next one, so a single window does all the work.
+    """
+    own_block = slot_number(time, BLOCK_SECONDS)
+    blocks_served = F.sequence(own_block, slot_number(add_seconds(time, seconds), BLOCK_SECONDS))
+    return (
+        rows.withColumn("_block", F.explode(blocks_served))
+        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(time)))
+        .where(F.col("_block") == own_block)
+        .drop("_block")
+    )
+
+
+def over_previous_rows(
+    rows: DataFrame, keys: Sequence[str], time: str, depth: int, columns: WindowColumns
+) -> DataFrame:
+    """Add window ``columns`` that need at most ``depth`` earlier rows of the key, however old those are.
 
     Most rows find their predecessors in their own block. The first ``depth`` rows of each block are
     computed in a second window, which holds just the two ends of each block. Times must be unique per key.
     """
-    in_block = Window.partitionBy(*keys, slot_number(time, block_seconds)).orderBy(time)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
     across_blocks = Window.partitionBy(*keys).orderBy(time)
-    marked = rows.withColumns(
+    marked = rows.withColumn("_block", slot_number(time, BLOCK_SECONDS)).withColumns(
         {"_head": F.row_number().over(in_block) <= depth, "_tail": F.lead(time, depth).over(in_block).isNull()}
     )
     inner = marked.withColumns(columns(in_block)).where("not _head")
     heads = marked.where("_head or _tail").withColumns(columns(across_blocks)).where("_head")
-    return inner.unionByName(heads).drop("_head", "_tail")
-
-
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, **sources: str) -> DataFrame:
-    """Add, under each given name, the value that a source column has in the key's previous row."""
-    return look_back(
-        rows, keys, time, 1, lambda window: {name: F.lag(source).over(window) for name, source in sources.items()}
-    )
+    return inner.unionByName(heads).drop("_block", "_head", "_tail")
 
 
 def trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, **amounts: Column) -> DataFrame:
@@ -70,17 +78,15 @@ def trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, seconds: int,
     return doubled.withColumns(sums).where(~lent).drop("_lent", "_slot", "_offset")
 
 
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], tolerance_seconds: int = 0, block_seconds: int = BLOCK_SECONDS
-) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], tolerance_seconds: int = 0) -> DataFrame:
     """Merge a key's spans that overlap or lie at most ``tolerance_seconds`` apart.
 
     ``spans`` and the result have ``keys``, the timestamps ``start`` and ``end``, and a ``weight`` that is
     added up. A span is sent to every block that it reaches. What then lies within one block is final;
     at most two spans per block reach beyond it, and only those are merged a second time.
     """
-    first_block = slot_number("start", block_seconds)
-    last_block = slot_number(add_seconds("end", tolerance_seconds), block_seconds)
+    first_block = slot_number("start", BLOCK_SECONDS)
+    last_block = slot_number(add_seconds("end", tolerance_seconds), BLOCK_SECONDS)
     pieces = spans.withColumn("_block", F.explode(F.sequence(first_block, last_block))).withColumn(
         "weight", F.when(F.col("_block") == first_block, F.col("weight")).otherwise(0)
     )
@@ -89,13 +95,36 @@ def merge_spans(
     return merged.where(first_block == last_block).unionByName(_merge_within(crossing, keys, tolerance_seconds))
 
 
+def uncovered(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stretches between a key's spans from ``start`` to ``end``, as ``gap_start`` and ``gap_end``.
+
+    Each block of starts is led by one extra row that says how far the earlier blocks reach.
+    """
+    blocked = spans.withColumn("_block", slot_number("start", BLOCK_SECONDS))
+    leads = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.max("end").alias("end"))
+        .withColumn("end", _reach(Window.partitionBy(*keys).orderBy("_block")))
+    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("start"))
+    return (
+        blocked.unionByName(leads, allowMissingColumns=True)
+        .select(*keys, _reach(in_block).alias("gap_start"), F.col("start").alias("gap_end"))
+        .where("gap_start < gap_end")
+    )
+
+
 def _merge_within(spans: DataFrame, keys: Sequence[str], tolerance_seconds: int) -> DataFrame:
     by_start = Window.partitionBy(*keys).orderBy("start")
-    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens", F.col("start") > add_seconds(reach, tolerance_seconds))
+        spans.withColumn("_opens", F.col("start") > add_seconds(_reach(by_start), tolerance_seconds))
         .withColumn("_span", F.count_if("_opens").over(by_start))
         .groupBy(*keys, "_span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("weight").alias("weight"))
         .drop("_span")
     )
+
+
+def _reach(window: WindowSpec) -> Column:
+    """The latest ``end`` among the earlier rows."""
+    return F.max("end").over(window.rowsBetween(Window.unboundedPreceding, -1))

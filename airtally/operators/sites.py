@@ -77,6 +77,11 @@ def selected_sensors(sites: DataFrame, selection: Selection) -> DataFrame:
     return listed_sensors(selected_sites(sites, selection)).where(F.col("pollutant") == selection.pollutant)
 
 
+def selected_sensor_ids(sites: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """The distinct ``sensor_id`` of the selected sensors."""
+    return selected_sensors(sites, selection).select("sensor_id").distinct()
+
+
 def sensor_catalog(sites: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The selected sensors with their sites, which is what drives an extract."""
     columns = ["sensor_id", "location_id", "location_name", "lat", "lon", "last_utc", "last_local"]

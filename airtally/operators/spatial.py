@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.balance import salted_join
 from airtally.functions.geo import EARTH_RADIUS_KM, earth_centred_km, great_circle_km, z_order
 from airtally.functions.numbers import settled
 from airtally.operators.arrivals import stack
 from airtally.operators.components import with_component
-from airtally.operators.joins import salted_join
 from airtally.operators.ranking import top_per_group, with_position
 from airtally.scratch import checkpoint
 

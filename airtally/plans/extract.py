@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from itertools import count, takewhile
+from itertools import count, islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
-from airtally.config import PAGE_CAP, SAVE_INTERVAL, Selection
+from airtally.config import PAGE_CAP, Selection
 from airtally.operators import paging
-from airtally.operators.joins import for_sensors
-from airtally.operators.ranking import with_position
-from airtally.operators.sites import selected_sensors
+from airtally.operators.ranking import in_batches
+from airtally.operators.sites import selected_sensor_ids
 from airtally.plans.ledger import Clock, Ledger, utc_now
 from airtally.scratch import Scratch, path_exists
 from airtally.sources.csv_files import read_readings_csv, write_readings_csv
@@ -47,15 +46,19 @@ def extract_to_csv(
     """
     spark = responses.sparkSession
     with Ledger(spark, ledger_table, clock).track("extract_to_csv", notes=folder) as run, Scratch(spark) as scratch:
-        pages = scratch.snapshot(for_sensors(paging.judge_pages(responses, page_cap), selected_sensors(sites, selection)))
+        pages = scratch.snapshot(paging.judge_pages(responses, page_cap, only=selected_sensor_ids(sites, selection)))
         write_readings_csv(paging.entries_read(responses, pages), folder, per_extract=True)
         run.record(read_readings_csv(spark, folder, per_extract=True))
-
-        stops = paging.stop_reasons(pages, page_cap).groupBy("stop_reason").agg(F.count("*"), F.sum("rows_read")).collect()
-        fetches = {reason: n_fetches for reason, n_fetches, _ in stops}
-        report = ExtractReport(sum(rows for *_, rows in stops), run.rows_inserted, len(schemas.READING_COLUMNS), fetches)
-
-    if cut_short := {reason: n for reason, n in fetches.items() if reason != paging.COMPLETE}:
+        by_reason = paging.stop_reasons(pages, page_cap).groupBy("stop_reason")
+        stops = by_reason.agg(F.count("*").alias("n_fetches"), F.sum("rows_read").alias("n_entries")).collect()
+
+    report = ExtractReport(
+        entries_read=sum(stop.n_entries for stop in stops),
+        rows_staged=run.rows_inserted,
+        n_columns=len(schemas.READING_COLUMNS),
+        fetches={stop.stop_reason: stop.n_fetches for stop in stops},
+    )
+    if cut_short := {reason: n for reason, n in report.fetches.items() if reason != paging.COMPLETE}:
         log.warning("fetches cut short, by reason: %s", cut_short)
     log.info("staged %d rows of %d columns in %s", report.rows_staged, report.n_columns, folder)
     return report
@@ -66,6 +69,7 @@ class ResumableExtract:
 
     A batch is its readings and then its progress, the list of its sensors. It counts once the progress
     is committed; a half-saved batch is invisible to readers, and is written over by the next run.
+    Progress is kept per extract, so a sensor that is done in one is still taken from a later one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -73,45 +77,42 @@ class ResumableExtract:
         self._folder = folder
 
     def run(
-        self,
-        responses: DataFrame,
-        save_interval: int = SAVE_INTERVAL,
-        page_cap: int = PAGE_CAP,
-        max_batches: int | None = None,
+        self, responses: DataFrame, save_interval: int, page_cap: int = PAGE_CAP, max_batches: int | None = None
     ) -> int:
-        """Save the sensors that are not saved yet, ``save_interval`` at a time, and return how many are left.
+        """Save the sensors that are not saved yet, ``save_interval`` at a time; return the number of batches.
 
+        Sensors go in the order in which they landed, so a batch skips the files of all other batches.
         ``max_batches`` ends the run early, for instance to fit a maintenance window.
         """
         responses = paging.hour_responses(responses)
-        unsaved = responses.select("sensor_id").distinct().join(self.saved_sensors(), "sensor_id", "left_anti")
-        pending = with_position(unsaved, ["sensor_id"])
-        n_left = pending.count()
-
-        first_batch = len(self._saved_batches())
-        for batch, done in enumerate(range(0, n_left, save_interval)[:max_batches], first_batch):
-            sensors = pending.where(F.col("position").between(done + 1, done + save_interval)).select("sensor_id")
-            self._save(batch, sensors, responses, page_cap)
-            n_left = max(n_left - save_interval, 0)
-            log.info("saved batch %d in %s; %d sensors are left", batch, self._folder, n_left)
-        return n_left
+        unsaved = (
+            responses.groupBy(*paging.FETCH_KEY)
+            .agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
+            .join(self.progress(), list(paging.FETCH_KEY), "left_anti")
+        )
+        first = number = len(self._saved_batches())
+        for batch in islice(in_batches(unsaved, ["first_id"], save_interval), max_batches):
+            self._save(number, batch, responses, page_cap)
+            log.info("saved batch %d in %s", number, self._folder)
+            number += 1
+        return number - first
 
     def readings(self) -> DataFrame:
         """The saved readings: ``extract_id`` and the nine reading columns."""
         return self._read("readings", f"extract_id string, {schemas.READINGS}")
 
-    def saved_sensors(self) -> DataFrame:
-        """The ids of the sensors that are done, also of those that had nothing to read."""
-        return self._read("progress", "sensor_id bigint")
-
-    def _save(self, batch: int, sensors: DataFrame, responses: DataFrame, page_cap: int) -> None:
-        # A batch is a range of ids, so the scan can skip the files that hold other sensors.
-        id_range = sensors.agg(F.min("sensor_id"), F.max("sensor_id")).first()
-        nearby = responses.where(F.col("sensor_id").between(*id_range))
-        pages = paging.judge_pages(nearby, page_cap).join(sensors, "sensor_id", "left_semi")
-        readings = paging.entries_read(nearby, pages).select("extract_id", *schemas.READING_COLUMNS)
-        readings.write.mode("overwrite").parquet(self._path("readings", batch))
-        sensors.write.mode("overwrite").parquet(self._path("progress", batch))
+    def progress(self) -> DataFrame:
+        """The sensors that are done in each extract, also those that had nothing to read."""
+        return self._read("progress", "extract_id string, sensor_id bigint")
+
+    def _save(self, number: int, batch: DataFrame, responses: DataFrame, page_cap: int) -> None:
+        sensors = batch.select(*paging.FETCH_KEY)
+        id_range = batch.agg(F.min("first_id"), F.max("last_id")).first()
+        landed = responses.where(F.col("response_id").between(*id_range))
+        entries = paging.entries_read(landed, paging.judge_pages(landed, page_cap, only=sensors))
+        readings = entries.select("extract_id", *schemas.READING_COLUMNS)
+        readings.write.mode("overwrite").parquet(self._path("readings", number))
+        sensors.write.mode("overwrite").parquet(self._path("progress", number))
 
     def _saved_batches(self) -> list[int]:
         return list(takewhile(lambda n: path_exists(self._spark, f"{self._path('progress', n)}/_SUCCESS"), count()))

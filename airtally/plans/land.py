@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from airtally.config import SAVE_INTERVAL, Selection
 from airtally.operators import paging
-from airtally.operators.ranking import with_position
+from airtally.operators.arrivals import first_per_key, stack
+from airtally.operators.ranking import in_batches
 from airtally.operators.sites import sensor_catalog
 from airtally.plans import layouts
 from airtally.sources import responses as bodies
@@ -39,32 +40,38 @@ def land_site_listing(
     land(request, table, service)
 
 
-def land_hours(fetches: DataFrame, table: str, service: Service, save_interval: int | None = SAVE_INTERVAL) -> int:
+def land_catalog(spark: SparkSession, extract_id: str, table: str, service: Service) -> None:
+    """Land every page of the countries and of the measurable quantities that the service knows."""
+    requests = (listing_request(spark, extract_id, endpoint) for endpoint in (bodies.COUNTRIES, bodies.PARAMETERS))
+    land(stack(*requests), table, service)
+
+
+def land_measurements(fetches: DataFrame, table: str, service: Service) -> None:
+    """Land the raw measurements for rows of ``extract_id``, ``sensor_id``, ``date_from`` and ``date_to``."""
+    land(sensor_requests(_once_each(fetches), bodies.MEASUREMENTS), table, service)
+
+
+def land_hours(fetches: DataFrame, table: str, service: Service, save_interval: int | None = SAVE_INTERVAL) -> None:
     """Land the hourly pages for rows of ``extract_id``, ``sensor_id``, ``date_from`` and ``date_to``.
 
     Responses are saved after every ``save_interval`` fetches, or once at the end if that is ``None``.
     A sensor listed twice is fetched once. A fetch that the table shows as finished is skipped, and one
-    that was cut short resumes at the page where it stopped. Returns the number of fetches worked on.
+    that was cut short resumes at the page where it stopped.
     """
     key = list(paging.FETCH_KEY)
     landed = Table(fetches.sparkSession, table, layouts.RESPONSES).ensure().read()
     extracts = fetches.agg(F.min("extract_id"), F.max("extract_id")).first()
     judged = paging.judge_pages(landed.where(F.col("extract_id").between(*extracts)), service.page_cap)
     first_page = F.when(F.col("stop_reason").isNull(), 1).otherwise(F.col("resume_page"))
-    pending = with_position(
-        sensor_requests(fetches.dropDuplicates(key), bodies.HOURS)
+    pending = (
+        sensor_requests(_once_each(fetches), bodies.HOURS)
         .join(paging.stop_reasons(judged, service.page_cap), key, "left")
         .select(*key, "endpoint", "arguments", first_page.alias("first_page"))
-        .where(F.col("first_page").isNotNull()),
-        key,
+        .where(F.col("first_page").isNotNull())
     )
-
-    n_pending = pending.count()
-    batch_size = save_interval or max(n_pending, 1)
-    for done in range(0, n_pending, batch_size):
-        land(pending.where(F.col("position").between(done + 1, done + batch_size)), table, service)
-        log.info("landed %d of %d fetches in %s", min(done + batch_size, n_pending), n_pending, table)
-    return n_pending
+    for number, batch in enumerate(in_batches(pending, key, save_interval), 1):
+        land(batch, table, service)
+        log.info("landed batch %d of fetches in %s", number, table)
 
 
 def discover_sensors(responses: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -87,3 +94,9 @@ def flatten_hours(responses: DataFrame, rejects_table: str) -> DataFrame:
     rejects = Table(responses.sparkSession, rejects_table, layouts.REJECTED_RESPONSES).ensure()
     rejects.append_new(bodies.unusable_responses(hours))
     return bodies.read_readings(hours)
+
+
+def _once_each(fetches: DataFrame) -> DataFrame:
+    bounds = ("date_from", "date_to")
+    named = fetches.where(F.col("sensor_id").isNotNull()).select(*paging.FETCH_KEY, *bounds)
+    return first_per_key(named, paging.FETCH_KEY, bounds)

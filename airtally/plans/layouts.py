@@ -1,13 +1,14 @@
 """The tables that the batch jobs keep."""
 
 from airtally import schemas
-from airtally.sources.tables import Layout, by_month
+from airtally.sources.tables import Layout, Partitioning
+
+READING_MONTHS = Partitioning("month", "datetime_from_utc")
 
 # ``ingest_seq`` orders the copies of a key. ``loaded_by`` names the run that added the row; it is null
 # for a bulk load.
-READINGS = Layout(f"{schemas.HOURLY}, loaded_by string", schemas.READING_KEY, by_month("datetime_from_utc"))
-REJECTED_READINGS = Layout(f"{schemas.HOURLY}, reject_reason string", ("ingest_seq",))
-READING_CHANGES = Layout("sensor_id bigint, datetime_from_utc timestamp, action string", schemas.READING_KEY)
+READINGS = Layout(f"{schemas.HOURLY}, loaded_by string", schemas.READING_KEY, READING_MONTHS)
+REJECTED_READINGS = Layout(f"{schemas.HOURLY}, reject_reason string")
 
 REJECTED_LINES = Layout(f"{schemas.CSV_LINES}, verdict string")
 
@@ -16,13 +17,12 @@ REJECTED_RESPONSES = Layout(f"{schemas.API_PAGES}, problem string", ("response_i
 
 SITE_LISTINGS = Layout(f"response_id bigint, position int, {schemas.LOCATIONS}")
 SITES = Layout(schemas.LOCATIONS, ("id",))
-SITE_CHANGES = Layout("id bigint, action string", ("id",))
 
 DAILY_SUMMARY = Layout(
     """sensor_id bigint, utc_day date, n_readings bigint, mean_value double, min_value double,
     max_value double, refreshed boolean""",
     ("sensor_id", "utc_day"),
-    by_month("utc_day"),
+    Partitioning("month", "utc_day"),
 )
 DAILY_SKETCHES = Layout("utc_day date, n_rows bigint, sensors binary", ("utc_day",))
 REGION_REPORT = Layout(
@@ -41,5 +41,5 @@ def bad_lines_of(table: str) -> str:
 
 
 def changes_of(table: str) -> str:
-    """The name of the table that lists what a table's latest merge did."""
+    """The name of the table that holds the rows that a table's latest merge wrote, each with its ``action``."""
     return f"{table}_changes"

@@ -42,11 +42,6 @@ def load_totals() -> list[Column]:
     ]
 
 
-def describe(error: BaseException) -> str:
-    """The ``error_message`` of a run that ended in ``error``."""
-    return f"{type(error).__name__}: {error}"
-
-
 @dataclass
 class Run:
     """An open run, and what its closing row will say."""
@@ -93,16 +88,31 @@ class Ledger:
             raise MissingRequiredValue(f"{self.table.name} refuses a row without {lacking}; nothing was written")
         self.table.append(complete)
 
+    def successes(self) -> DataFrame:
+        """The closing rows of the runs that succeeded."""
+        return self.table.read().where(F.col("status") == SUCCESS)
+
+    def open_all(self, runs: DataFrame) -> None:
+        """Record the start of many runs, given by their ledger columns."""
+        self.append(runs.withColumn("status", F.lit(RUNNING)))
+
+    def close_all(self, runs: DataFrame, error: BaseException | None = None) -> None:
+        """Record the end of many runs: ``FAILED`` with the message if there was an error, else ``SUCCESS``."""
+        status, message = (SUCCESS, None) if error is None else (FAILED, f"{type(error).__name__}: {error}")
+        outcome = {"status": F.lit(status), "error_message": F.lit(message), "end_time": F.lit(self.clock())}
+        self.append(runs.withColumns(outcome))
+
     def open(self, job_name: str, notes: str | None = None) -> Run:
         """Record the start of a run."""
         run = Run(job_name, self.clock(), notes)
-        self._write(run, status=RUNNING)
+        self.open_all(self._row_of(run))
+        log.info("%s started", run.label)
         return run
 
     def close(self, run: Run, error: BaseException | None = None) -> None:
-        """Record the end of a run: ``FAILED`` with the message if there was an error, else ``SUCCESS``."""
-        outcome = {"status": SUCCESS} if error is None else {"status": FAILED, "error_message": describe(error)}
-        self._write(run, end_time=self.clock(), **outcome)
+        """Record the end of a run, as failed if there was an error."""
+        self.close_all(self._row_of(run), error)
+        log.info("%s %s", run.label, "succeeded" if error is None else "failed")
 
     @contextmanager
     def track(self, job_name: str, notes: str | None = None) -> Iterator[Run]:
@@ -115,8 +125,6 @@ class Ledger:
             raise
         self.close(run)
 
-    def _write(self, run: Run, **outcome: object) -> None:
-        values = {name: F.lit(value) for name, value in (vars(run) | outcome).items()}
-        row = self.table.spark.range(1, numPartitions=1).withColumns(values)
-        self.append(row.withColumn("job_id", job_id(F.col("start_time"))))
-        log.info("%s: %s", run.label, outcome["status"])
+    def _row_of(self, run: Run) -> DataFrame:
+        values = {name: F.lit(value) for name, value in vars(run).items()}
+        return self.table.spark.range(1, numPartitions=1).withColumns(values | {"job_id": job_id(values["start_time"])})

@@ -71,8 +71,7 @@ def merge_revisions(staged: DataFrame, table: str) -> dict[str, int]:
     content = F.struct(*(name for name in READING_COLUMNS if name not in key))
     readings = Table(staged.sparkSession, table, layouts.READINGS).ensure()
     keyed = staged.where(has_key()).select("ingest_seq", *READING_COLUMNS)
-    stored = readings.read().where(readings.around(keyed) & has_key())
-    stored = stored.groupBy(*key).agg(F.min_by(content, "ingest_seq").alias("stored"))
+    stored = readings.near(keyed).groupBy(*key).agg(F.min_by(content, "ingest_seq").alias("stored"))
     action = F.when(F.col("stored").isNull(), INSERTED).when(~content.eqNullSafe(F.col("stored")), UPDATED)
     changes = (
         last_per_key(keyed, key, ["ingest_seq"])
@@ -81,7 +80,7 @@ def merge_revisions(staged: DataFrame, table: str) -> dict[str, int]:
         .where(F.col("action").isNotNull())
         .drop("stored")
     )
-    return _apply_changes(changes, readings, layouts.READING_CHANGES)
+    return _apply_changes(changes, readings)
 
 
 def merge_site_listing(responses: DataFrame, table: str) -> dict[str, int]:
@@ -94,21 +93,25 @@ def merge_site_listing(responses: DataFrame, table: str) -> dict[str, int]:
     latest = last_per_key(read_sites(responses).where(F.col("id").isNotNull()), ["id"], order).drop(*order)
     known = register.read().select("id", F.lit(REPLACED).alias("action")).distinct()
     changes = latest.join(known, "id", "left").fillna({"action": INSERTED})
-    return _apply_changes(changes, register, layouts.SITE_CHANGES)
+    return _apply_changes(changes, register)
 
 
 def with_last_action(table: Table) -> DataFrame:
     """A merged table, with the ``action`` that its latest merge took on each row."""
-    changes = table.spark.table(layouts.changes_of(table.name))
-    return table.read().join(changes, list(table.layout.key), "left").fillna({"action": KEPT})
+    key = list(table.layout.key)
+    actions = _change_log(table).read().select(*key, "action")
+    return table.read().join(actions, key, "left").fillna({"action": KEPT})
 
 
-def _apply_changes(changes: DataFrame, table: Table, change_layout: Layout) -> dict[str, int]:
-    with Scratch(table.spark) as scratch:
-        changes = scratch.snapshot(changes)
-        counts = dict(changes.groupBy("action").count().collect())
-        Table(table.spark, layouts.changes_of(table.name), change_layout).ensure().replace(changes)
-        if counts:
-            table.upsert(changes.drop("action"))
+def _apply_changes(changes: DataFrame, table: Table) -> dict[str, int]:
+    change_log = _change_log(table).ensure()
+    change_log.replace(changes)
+    counts = dict(change_log.read().groupBy("action").count().collect())
+    if counts:
+        table.upsert(change_log.read().drop("action"))
     log.info("merged into %s: %s", table.name, counts)
     return counts
+
+
+def _change_log(table: Table) -> Table:
+    return Table(table.spark, layouts.changes_of(table.name), Layout(f"{table.layout.columns}, action string"))

@@ -9,16 +9,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.balance import broadcast_if_small
 from airtally.config import BACKFILL_RANGE, PAGE_CAP
 from airtally.functions.names import job_id
 from airtally.operators import paging
 from airtally.operators.arrivals import first_arrivals, has_key
 from airtally.operators.extracts import incremental_window
-from airtally.operators.joins import broadcast_if_small
+from airtally.operators.ranking import in_batches
 from airtally.plans import layouts
-from airtally.plans.ledger import Clock, Ledger, Run, describe, load_totals, utc_now
-from airtally.schemas import FAILED, RUN_KEY, RUNNING, SUCCESS
-from airtally.scratch import Scratch
+from airtally.plans.ledger import Clock, Ledger, Run, load_totals, utc_now
+from airtally.schemas import RUN_KEY
+from airtally.scratch import Scratch, checkpoint
 from airtally.sources.staging import read_staged
 from airtally.sources.tables import Table
 
@@ -45,8 +46,9 @@ def set_aside_null_keys(rows: DataFrame, table: str) -> None:
     A null key matches nothing, so such a row would look new on every run.
     """
     rejects = Table(rows.sparkSession, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure()
-    keyless = rows.where(~has_key()).distinct()
-    rejects.append_new(keyless.withColumn("reject_reason", F.lit("null_key")))
+    known = rejects.read()
+    keyless = rows.where(~has_key()).withColumn("reject_reason", F.lit("null_key"))
+    rejects.append(keyless.select(*known.columns).subtract(known))
 
 
 def push_staged(
@@ -77,7 +79,7 @@ def push_latest(
     with Ledger(spark, ledger_table, clock).track("push_latest", notes=table) as run, Scratch(spark) as scratch:
         readings = Table(spark, table, layouts.READINGS).ensure()
         marks = broadcast_if_small(incremental_window(sensor_list, readings.read(), default_from))
-        pages = paging.judge_pages(responses, page_cap).join(marks, "sensor_id", "left_semi")
+        pages = paging.judge_pages(responses, page_cap, only=sensor_list.select("sensor_id"))
         entries = paging.entries_read(responses, pages).join(marks, "sensor_id")
         latest = first_arrivals(entries.where("datetime_from_utc >= date_from"), ("response_id", "position"))
         run.record(readings.admit(scratch.snapshot(latest), run.label))
@@ -86,38 +88,36 @@ def push_latest(
 
 
 def load_backlog(
-    requests: DataFrame, staged: DataFrame, table: str, ledger_table: str, clock: Clock = utc_now
+    requests: DataFrame,
+    staged: DataFrame,
+    table: str,
+    ledger_table: str,
+    clock: Clock = utc_now,
+    runs_per_pass: int | None = None,
 ) -> DataFrame:
     """Load the requested extracts as one tracked run each, and return their closing ledger rows.
 
     Runs go by ``requested_at``, then ``extract_id``, and a sensor-hour belongs to the first run that
-    supplies it. That is settled for all pending runs in one pass rather than one pass per run, so they
-    succeed or fail together. Runs that the ledger shows as successful are skipped.
+    supplies it. One pass over the table settles that for ``runs_per_pass`` runs, by default for all.
+    An error fails the runs of its pass and ends the load; a restart skips the runs that succeeded.
     """
-    spark = staged.sparkSession
-    ledger = Ledger(spark, ledger_table, clock)
+    ledger = Ledger(staged.sparkSession, ledger_table, clock)
     runs = requests.select(
         "extract_id",
         job_id(F.col("requested_at")).alias("job_id"),
         F.concat(F.lit("backlog_load/"), "extract_id").alias("job_name"),
         F.col("requested_at").alias("start_time"),
     )
-
-    def succeeded() -> DataFrame:
-        return ledger.table.read().where(F.col("status") == SUCCESS)
-
-    with Scratch(spark) as scratch:
-        pending = scratch.snapshot(runs.join(succeeded(), list(RUN_KEY), "left_anti"))
-        if not pending.isEmpty():
-            ledger.append(pending.withColumn("status", F.lit(RUNNING)))
-            try:
-                totals = scratch.snapshot(_load_runs(pending, staged, table))
-            except BaseException as error:
-                outcome = {"status": F.lit(FAILED), "end_time": F.lit(clock()), "error_message": F.lit(describe(error))}
-                ledger.append(pending.withColumns(outcome))
-                raise
-            ledger.append(totals.withColumns({"status": F.lit(SUCCESS), "end_time": F.lit(clock())}))
-    return runs.join(succeeded(), list(RUN_KEY))
+    pending = runs.join(ledger.successes(), list(RUN_KEY), "left_anti")
+    for batch in in_batches(pending, ["start_time", "extract_id"], runs_per_pass):
+        ledger.open_all(batch)
+        try:
+            totals = _load_runs(batch, staged, table)
+        except BaseException as error:
+            ledger.close_all(batch, error)
+            raise
+        ledger.close_all(totals)
+    return runs.join(ledger.successes(), list(RUN_KEY))
 
 
 def _load_runs(runs: DataFrame, staged: DataFrame, table: str) -> DataFrame:
@@ -126,10 +126,11 @@ def _load_runs(runs: DataFrame, staged: DataFrame, table: str) -> DataFrame:
     Totals are read from the table, so they include what an attempt that was stopped had appended.
     """
     readings = Table(staged.sparkSession, table, layouts.READINGS).ensure()
-    supplied = staged.join(runs.select("extract_id", "start_time", F.col("job_name").alias("loaded_by")), "extract_id")
+    labels = runs.select("extract_id", "start_time", F.col("job_name").alias("loaded_by"))
+    supplied = staged.join(broadcast_if_small(labels, row_weight=4), "extract_id")
     set_aside_null_keys(supplied, table)
-    months = readings.around(supplied)
-    readings.append_new(first_arrivals(supplied, ("start_time", "extract_id", "ingest_seq")), months)
+    readings.append_new(first_arrivals(supplied, ("start_time", "extract_id", "ingest_seq")), readings.near(supplied))
 
-    loaded = readings.read().where(months).groupBy(F.col("loaded_by").alias("job_name")).agg(*load_totals())
-    return runs.join(loaded, "job_name", "left").fillna({"rows_inserted": 0})
+    added = added_rows(staged.sparkSession, table).where(layouts.READING_MONTHS.covers(supplied))
+    totals = added.groupBy(F.col("loaded_by").alias("job_name")).agg(*load_totals())
+    return checkpoint(runs.join(totals, "job_name", "left").fillna({"rows_inserted": 0}))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.balance import matching
 from airtally.config import PM25
 from airtally.functions.numbers import is_concentration
 from airtally.functions.times import utc_day
 from airtally.operators.arrivals import has_key, stack
 from airtally.operators.estimates import daily_sensor_sketches
-from airtally.operators.joins import broadcast_if_small
 from airtally.operators.regions import region_report
 from airtally.operators.summaries import daily_summary, summarise_days
 from airtally.plans import layouts
@@ -34,12 +34,10 @@ def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, table: str) -> D
     spark = hourly.sparkSession
     summary = Table(spark, table, layouts.DAILY_SUMMARY).ensure()
     staged = staged.where(has_key())
-    if summary.layout.partitioning.name in hourly.columns:
-        hourly = hourly.where(summary.around(staged.withColumn("utc_day", utc_day("datetime_from_utc"))))
-
+    if layouts.READING_MONTHS.name in hourly.columns:
+        hourly = hourly.where(layouts.READING_MONTHS.covers(staged))
     day = utc_day("datetime_from_utc").alias("utc_day")
-    touched = broadcast_if_small(staged.select("sensor_id", day).distinct())
-    stored = hourly.select("*", day).join(touched, ["sensor_id", "utc_day"], "left_semi")
+    stored = matching(hourly.select("*", day), staged.select("sensor_id", day))
 
     is_new = F.count("stored_seq") == 0
     winner = F.when(is_new, F.min_by("value", "ingest_seq")).otherwise(F.min_by("value", "stored_seq"))

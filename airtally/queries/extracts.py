@@ -41,7 +41,7 @@ def resume_extract(spark: SparkSession, data_dir: str, save_interval: int | None
     """
     responses = load(spark, data_dir, "api_pages")
     if save_interval is None:
-        save_interval = paging.hour_responses(responses).select("sensor_id").distinct().count() // 3 + 1
+        save_interval = paging.hour_responses(responses).select(*paging.FETCH_KEY).distinct().count() // 3 + 1
     folder = Sandbox(spark).path("extract")
     ResumableExtract(spark, folder).run(responses, save_interval, max_batches=1)
 

@@ -26,7 +26,7 @@ def _monitor(rows: DataFrame, arrival: Column, stream: Callable[..., StreamingQu
     sandbox = Sandbox(spark)
     table = sandbox.table("report")
     replay(rows, arrival, sandbox.path("feed"), lambda feed: stream(spark, feed, table))
-    return spark.table(table).drop("utc_month", "utc_date")
+    return spark.table(table).drop("utc_year", "utc_month", "utc_date")
 
 
 def stream_ingest_staged(spark: SparkSession, data_dir: str) -> DataFrame:

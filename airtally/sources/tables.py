@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.balance import narrowed
 from airtally.functions.times import utc_day
 from airtally.scratch import Scratch, qualified
 
@@ -17,17 +18,22 @@ log = logging.getLogger(__name__)
 
 UNDATED = "undated"
 
+_LABEL_PATTERNS = {"year": "yyyy", "month": "yyyy-MM", "date": "yyyy-MM-dd"}
 _PENDING_PROPERTY = "airtally.pending_rewrite"
 _LABEL_PROPERTY = "airtally.last_rewrite"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A text column ``name`` that splits a table by the UTC period of its ``source`` column."""
+    """Splits a table by the UTC ``year``, ``month`` or ``date`` of its date or timestamp column ``source``."""
 
-    name: str
+    period: str
     source: str
-    pattern: str
+
+    @property
+    def name(self) -> str:
+        """The name of the partition column, which holds text such as ``2025-07``."""
+        return f"utc_{self.period}"
 
     def day(self, rows: DataFrame) -> Column:
         """The UTC date of each row."""
@@ -35,17 +41,21 @@ class Partitioning:
 
     def label(self, day: Column) -> Column:
         """The partition that holds a date."""
-        return F.coalesce(F.date_format(day, self.pattern), F.lit(UNDATED))
-
+        return F.coalesce(F.date_format(day, _LABEL_PATTERNS[self.period]), F.lit(UNDATED))
 
-def by_month(source: str) -> Partitioning:
-    """Split a table by the UTC month of a date or timestamp column."""
-    return Partitioning("utc_month", source, "yyyy-MM")
+    def touched(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The distinct partitions that ``rows`` fall in, for each value of the columns ``by``."""
+        first_day = self.day(rows) if self.period == "date" else F.trunc(self.day(rows), self.period)
+        periods = rows.select(*by, first_day.alias(self.name)).distinct()
+        return periods.withColumn(self.name, self.label(F.col(self.name)))
 
+    def labels(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in. The calendar bounds their number."""
+        return sorted(label for (label,) in self.touched(rows).collect())
 
-def by_day(source: str) -> Partitioning:
-    """Split a table by the UTC day of a date or timestamp column."""
-    return Partitioning("utc_date", source, "yyyy-MM-dd")
+    def covers(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that ``rows`` fall in, so that a small batch reads little of a table."""
+        return F.col(self.name).isin(self.labels(rows))
 
 
 @dataclass(frozen=True)
@@ -105,37 +115,36 @@ class Table:
         listed = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
         return [spec.partition("=")[2] for (spec,) in listed]
 
-    def around(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` fall in, so that a small batch reads little of the table."""
-        partitioning = self.layout.partitioning
-        if not partitioning:
-            return F.lit(True)
-        days = rows.select(partitioning.day(rows).alias("day")).distinct()
-        labels = {label for (label,) in days.select(partitioning.label(F.col("day"))).collect()}
-        return F.col(partitioning.name).isin(sorted(labels))
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that might share a key with ``rows``.
+
+        Only the partitions of ``rows`` are read, and in each only the sensors that ``rows`` have there get
+        past the scan. One sensor's late history thus does not send years of the table into a shuffle.
+        """
+        return self._near(rows, self._partition_filter(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._arranged(rows).write.insertInto(self.name)
 
-    def append_new(self, rows: DataFrame, among: Column | None = None) -> None:
+    def append_new(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
         """Add the ``rows`` whose key the table lacks, so that a repeated call adds nothing.
 
-        ``among`` spares the work of ``around`` for a caller that has its result already.
+        ``stored`` is the part of the table in which to look for the keys; by default, all of it.
         """
         key = list(self.layout.key)
-        stored = self.read().where(self.around(rows) if among is None else among)
+        stored = self.read() if stored is None else stored
         self.append(rows.join(stored.select(*key).distinct(), key, "left_anti"))
 
-    def admit(self, rows: DataFrame, label: str, among: Column | None = None) -> DataFrame:
+    def admit(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the ``rows`` with new keys, stamped with ``label`` in ``loaded_by``, and read them back.
 
         A step that is retried under the same label adds only what its first attempt did not, yet gets
         back the rows of both attempts.
         """
-        among = self.around(rows) if among is None else among
-        self.append_new(rows.withColumn("loaded_by", F.lit(label)), among)
-        return self.read().where(among & (F.col("loaded_by") == label))
+        in_partitions = self._partition_filter(rows)
+        self.append_new(rows.withColumn("loaded_by", F.lit(label)), self._near(rows, in_partitions))
+        return self.read().where(in_partitions & (F.col("loaded_by") == label))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's content with ``rows``, which must not be computed from it."""
@@ -164,7 +173,7 @@ class Table:
         ``rows`` are read several times, so pass a snapshot if they are costly to compute.
         """
         key = list(self.layout.key)
-        kept = self.read().where(self.around(rows)).join(rows.select(*key), key, "left_anti")
+        kept = self.read().where(self._partition_filter(rows)).join(rows.select(*key), key, "left_anti")
         self.rewrite(kept.select(*rows.columns).unionByName(rows))
 
     def last_rewrite(self) -> str | None:
@@ -178,17 +187,21 @@ class Table:
         split = f"PARTITIONED BY ({partitioning.name} string)" if partitioning else ""
         self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.layout.columns}) USING parquet {split}")
 
+    def _partition_filter(self, rows: DataFrame) -> Column:
+        return self.layout.partitioning.covers(rows) if self.layout.partitioning else F.lit(True)
+
+    def _near(self, rows: DataFrame, in_partitions: Column) -> DataFrame:
+        partitioning, leading_key = self.layout.partitioning, self.layout.key[0]
+        footprint = partitioning.touched(rows, leading_key) if partitioning else rows.select(leading_key).distinct()
+        return narrowed(self.read().where(in_partitions), footprint)
+
     def _finish_rewrite(self, path: str, scope: list[str]) -> None:
         rows = self.spark.read.schema(self.layout.columns).parquet(path)
         self._overwrite(rows, "dynamic")
         if scope:
-            partitioning = self.layout.partitioning
-            filled = rows.select(partitioning.label(partitioning.day(rows))).distinct().collect()
-            for label in set(scope) - {label for (label,) in filled}:
-                self._sql(
-                    f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({partitioning.name} = :label)",
-                    label=label,
-                )
+            column = self.layout.partitioning.name
+            for label in set(scope).difference(self.layout.partitioning.labels(rows)):
+                self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({column} = :label)", label=label)
         self._sql(f"ALTER TABLE IDENTIFIER(:table) UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -196,7 +209,7 @@ class Table:
         self.spark.sql(statement, {"table": self.name}, rows=self._arranged(rows))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Put columns in table order, and gather each partition's rows into few files sorted by key.
+        """Put columns in table order, and gather each partition's rows into few files.
 
         Unlike a plain repartition, a rebalance splits a crowded partition over many tasks.
         """
@@ -205,8 +218,7 @@ class Table:
         if not partitioning:
             return rows.select(*columns)
         labelled = rows.withColumn(partitioning.name, partitioning.label(partitioning.day(rows)))
-        gathered = labelled.select(*columns).hint("rebalance", partitioning.name)
-        return gathered.sortWithinPartitions(partitioning.name, *self.layout.key)
+        return labelled.select(*columns).hint("rebalance", partitioning.name)
 
     def _property(self, name: str) -> str | None:
         return dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect()).get(name)

@@ -1,6 +1,5 @@
 """Continuous jobs on folders into which Parquet files arrive.
 
-A newly found sensor brings years of history, so no stream here has a watermark and no row is ever too
-late. What must be remembered about single rows is kept in partitioned tables, of which a batch reads only
-the periods it touches. Spark's own state holds just one row per sensor or per run.
+A newly found sensor brings years of history, so by default no stream has a watermark and no row is ever
+too late. State is kept in RocksDB, off the heap, and each batch writes only the rows that it changed.
 """

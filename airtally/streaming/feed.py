@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,13 +12,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.balance import full_width
 from airtally.scratch import Scratch
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from airtally.session import overridden
+from airtally.sources.tables import Table
 
 # Takes a batch, its label and a scratch folder. After a stop, the last batch comes again with the same label.
 BatchStep = Callable[[DataFrame, str, Scratch], None]
 
+# State may outgrow memory, and a batch should upload only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Every partition of state costs files in every batch, so a short history gets few.
+_MIN_ROWS_PER_STATE_PARTITION = 100_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -52,14 +66,15 @@ class Feed:
 
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A stream takes its own copy of the settings when it starts.
-        session_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or session_partitions)
-        try:
+        with overridden(spark, _STATE_SETTINGS | partitions):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, session_partitions)
+
+    def keep_current(self, aggregate: DataFrame, table: Table) -> StreamingQuery:
+        """Start a stream that writes the changed rows of an ``aggregate`` over their old ones in ``table``."""
+        table.ensure()
+        return self.start(aggregate, lambda changed, _, scratch: table.upsert(scratch.snapshot(changed)), "update")
 
 
 def replay(
@@ -71,11 +86,11 @@ def replay(
     the stream works on the one before. The stream thus stops with input waiting, and is then started
     again from its checkpoint, just as a scheduled stream is.
     """
-    spark = rows.sparkSession
-    feed = Feed(f"{folder}/inbox", f"{folder}/checkpoint", state_partitions=spark.sparkContext.defaultParallelism)
-    quantiles = [cut / slices for cut in range(1, slices)]
-    (cuts,) = rows.agg(F.percentile_approx(arrival, quantiles, 100)).first() if quantiles else (None,)
-    slice_number = sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
+    quantiles = [number / slices for number in range(1, slices + 1)]
+    n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(arrival, quantiles, 100)).first()
+    slice_number = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    state_partitions = min(math.ceil(n_rows / _MIN_ROWS_PER_STATE_PARTITION), full_width(rows.sparkSession))
+    feed = Feed(f"{folder}/inbox", f"{folder}/checkpoint", state_partitions=state_partitions or 1)
 
     def deliver(number: int) -> None:
         rows.where(slice_number == number).write.parquet(f"{feed.folder}/slice-{number}")

@@ -60,8 +60,7 @@ def flatten_pages(
         rejects.append_new(judged.where(unusable))
 
         pages = judged.where(~unusable).groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
-        extracts = judged.agg(F.min("extract_id"), F.max("extract_id")).first()
-        fresh = taken.admit(pages, label, among=F.col("extract_id").between(*extracts))
+        fresh = taken.admit(pages, label)
         readings_of(batch, fresh).withColumn("staged_at", F.lit(clock())).write.mode("overwrite").parquet(target)
 
     return feed.start(hour_responses(feed.read(spark, schemas.API_PAGES)), step)

@@ -1,17 +1,15 @@
-"""Streams that keep a report table current.
-
-Those that count distinct rows remember them in a table named ``<table>_seen``.
-"""
+"""Streams that keep a report table current."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import schemas
+from airtally.balance import broadcast_if_small
 from airtally.config import BACKFILL_RANGE, PM25, PM25_LIMIT, TimeRange
-from airtally.functions.numbers import is_concentration, is_finite, total, weighted_mean
+from airtally.functions.numbers import is_concentration, is_finite
 from airtally.functions.times import HOUR, MINUTE, add_seconds, slot_number, slot_start, utc_day
 from airtally.operators.arrivals import has_key, stack
 from airtally.operators.coverage import presence_pct
@@ -19,67 +17,70 @@ from airtally.operators.series import merge_spans
 from airtally.operators.sites import region_members
 from airtally.schemas import READING_KEY, RUN_KEY, RUNNING
 from airtally.scratch import Scratch
-from airtally.sources.tables import Layout, Table, by_day, by_month
+from airtally.sources.tables import Layout, Partitioning, Table
 from airtally.streaming.feed import Feed
 
-_SEEN_TIMES = "sensor_id bigint, datetime_from_utc timestamp, loaded_by string"
-
-SEEN_MEASUREMENTS = Layout(f"{_SEEN_TIMES}, value double", (*READING_KEY, "value"), by_day("datetime_from_utc"))
-SEEN_MEASUREMENT_TIMES = Layout(_SEEN_TIMES, READING_KEY, by_day("datetime_from_utc"))
-SEEN_HOURS = Layout(_SEEN_TIMES, READING_KEY, by_month("datetime_from_utc"))
-
 HOURLY_MEANS = Layout(
     "sensor_id bigint, hour_start timestamp, n_measurements bigint, mean_value double, max_value double",
     ("sensor_id", "hour_start"),
-    by_day("hour_start"),
+    Partitioning("date", "hour_start"),
 )
 LATEST_READINGS = Layout(
     "sensor_id bigint, datetime_from_utc timestamp, value double, units string, pollutant string, ingest_seq bigint",
     ("sensor_id",),
 )
 COVERAGE = Layout("sensor_id bigint, observations bigint, presence_pct double, distinct_hours bigint", ("sensor_id",))
+COVERAGE_BLOCKS = Layout(
+    "sensor_id bigint, block_start timestamp, observations bigint, distinct_hours int",
+    ("sensor_id", "block_start"),
+    Partitioning("year", "block_start"),
+)
 SESSIONS = Layout(
     "sensor_id bigint, first_utc timestamp, last_utc timestamp, n_times bigint",
     ("sensor_id", "first_utc"),
-    by_month("last_utc"),
+    Partitioning("month", "last_utc"),
 )
 ALERTS = Layout(
     "region_code string, hour_start timestamp, n_sensors bigint, max_value double",
     ("region_code", "hour_start"),
-    by_month("hour_start"),
+    Partitioning("year", "hour_start"),
 )
 OPEN_RUNS = Layout("job_id string, job_name string, start_time timestamp, superseded boolean", RUN_KEY)
 
+# The coverage stream remembers a sensor's hours as bits, in blocks of this many 64-bit words.
+_WORDS_PER_BLOCK = 8
 
-def hourly_means(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep each sensor's hourly count, mean and peak of its raw measurements. An exact repeat counts once."""
-    means = Table(spark, table, HOURLY_MEANS).ensure()
-    seen = _seen_by(means, SEEN_MEASUREMENTS)
 
-    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
-        fresh = seen.admit(scratch.snapshot(batch).distinct(), label).select(
-            "sensor_id",
-            slot_start("datetime_from_utc", HOUR).alias("hour_start"),
-            F.lit(1).alias("n_measurements"),
-            F.col("value").alias("mean_value"),
-            F.col("value").alias("max_value"),
-        )
-        _accumulate(
-            means,
-            fresh,
-            label,
-            n_measurements=F.sum("n_measurements"),
-            mean_value=weighted_mean(F.col("mean_value"), F.col("n_measurements")),
-            max_value=F.max("max_value"),
-        )
+def hourly_means(spark: SparkSession, feed: Feed, table: str, max_lateness: str | None = None) -> StreamingQuery:
+    """Keep each sensor's hourly count, mean and peak of its raw measurements. An exact repeat counts once.
 
-    usable = feed.read(spark, schemas.MEASUREMENTS).where(has_key() & is_concentration(F.col("value")))
-    return feed.start(usable.select(*READING_KEY, "value"), step)
+    To know a repeat however late it comes, the stream remembers every measurement. Where deliveries have
+    a known ``max_lateness`` such as ``"7 days"``, pass it: older state is then let go, and later rows too.
+    """
+    measurements = (
+        feed.read(spark, schemas.MEASUREMENTS)
+        .where(has_key() & is_concentration(F.col("value")))
+        # State compares bits, and would tell -0.0 from 0.0.
+        .select(*READING_KEY, F.abs("value").alias("value"))
+    )
+    if max_lateness:
+        measurements = measurements.withWatermark("datetime_from_utc", max_lateness)
+    means = (
+        measurements.dropDuplicates()
+        .groupBy("sensor_id", F.window("datetime_from_utc", "1 hour"))
+        .agg(
+            F.count("*").alias("n_measurements"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+        )
+        .withColumn("hour_start", F.col("window.start"))
+        .drop("window")
+    )
+    return feed.keep_current(means, Table(spark, table, HOURLY_MEANS))
 
 
 def latest_readings(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each sensor's newest usable staged reading; of several for that hour, the first to have arrived."""
-    latest = Table(spark, table, LATEST_READINGS).ensure()
     reading = F.struct("datetime_from_utc", "value", "units", "pollutant", "ingest_seq")
     newest = (
         feed.read(spark, schemas.STAGED_HOURLY)
@@ -88,54 +89,68 @@ def latest_readings(spark: SparkSession, feed: Feed, table: str) -> StreamingQue
         .agg(F.max_by(reading, F.struct("datetime_from_utc", F.bitwise_not("ingest_seq"))).alias("reading"))
         .select("sensor_id", "reading.*")
     )
-    return feed.start(newest, lambda changed, _, scratch: latest.upsert(scratch.snapshot(changed)), "update")
+    return feed.keep_current(newest, Table(spark, table, LATEST_READINGS))
 
 
 def sensor_coverage(
     spark: SparkSession, feed: Feed, table: str, time_range: TimeRange = BACKFILL_RANGE
 ) -> StreamingQuery:
-    """Keep each sensor's observations beside its distinct hours, which shows how much of it is repeats."""
+    """Keep each sensor's observations beside its exact number of distinct hours, which shows its repeats.
+
+    State holds a bit per hour rather than a row. A block takes the hours that start at the same time past
+    the hour, so starts at half past or at odd seconds stay apart. The counts per block are kept in
+    ``<table>_blocks``, from which the report is added up.
+    """
     coverage = Table(spark, table, COVERAGE).ensure()
-    seen = _seen_by(coverage, SEEN_HOURS)
-
-    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
-        rows = scratch.snapshot(batch)
-        fresh = seen.admit(rows.where(has_key()).select(*READING_KEY).distinct(), label)
-        _accumulate(
-            coverage,
-            stack(rows, fresh.select("sensor_id", F.lit(1).alias("distinct_hours"))),
-            label,
-            observations=total("observations"),
-            presence_pct=presence_pct(total("observations"), time_range),
-            distinct_hours=total("distinct_hours"),
+    blocks = Table(spark, f"{table}_blocks", COVERAGE_BLOCKS).ensure()
+
+    def step(changed: DataFrame, _: str, scratch: Scratch) -> None:
+        blocks.upsert(scratch.snapshot(changed))
+        coverage.replace(
+            blocks.read()
+            .groupBy("sensor_id")
+            .agg(F.sum("observations").alias("observations"), F.sum("distinct_hours").alias("distinct_hours"))
+            .withColumn("presence_pct", presence_pct(F.col("observations"), time_range))
         )
 
-    observed = F.col("datetime_from_local").isNotNull().cast("int").alias("observations")
-    hourly = feed.read(spark, schemas.HOURLY).where(F.col("sensor_id").isNotNull())
-    return feed.start(hourly.select(*READING_KEY, observed), step)
+    hour = F.col("hour_in_block")
+    block_start = F.coalesce(add_seconds("datetime_from_utc", -hour * HOUR), F.timestamp_seconds(F.lit(0)))
+    bit = F.expr("shiftleft(1L, hour_in_block % 64)")
+    words = [F.bit_or(F.when(F.shiftright(hour, 6) == word, bit).otherwise(0)) for word in range(_WORDS_PER_BLOCK)]
+    counts = (
+        feed.read(spark, schemas.HOURLY)
+        .where(F.col("sensor_id").isNotNull())
+        .withColumn("hour_in_block", F.pmod(slot_number("datetime_from_utc", HOUR), 64 * _WORDS_PER_BLOCK).cast("int"))
+        .groupBy("sensor_id", block_start.alias("block_start"))
+        .agg(F.count("datetime_from_local").alias("observations"), sum(map(F.bit_count, words)).alias("distinct_hours"))
+    )
+    return feed.start(counts, step, "update")
 
 
 def reporting_sessions(
     spark: SparkSession, feed: Feed, table: str, max_silence_seconds: int = 30 * MINUTE
 ) -> StreamingQuery:
-    """Keep each sensor's sessions of measurements. A late measurement can join two sessions into one."""
+    """Keep each sensor's sessions of measurements. A late measurement can join two sessions into one.
+
+    Spark's session windows would hold all of a sensor's sessions in one task, and without a watermark emit
+    them all in every batch. Here the new times are merged into the stored sessions that they can reach.
+    """
     sessions = Table(spark, table, SESSIONS).ensure()
-    seen = _seen_by(sessions, SEEN_MEASUREMENT_TIMES)
     months = SESSIONS.partitioning
     as_spans = {"first_utc": "start", "last_utc": "end", "n_times": "weight"}
 
-    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
-        if sessions.last_rewrite() == label:
-            return
-        fresh = seen.admit(scratch.snapshot(batch).distinct(), label)
+    def step(new_times: DataFrame, label: str, scratch: Scratch) -> None:
         # Times within one slot of the silence belong together, so a busy sensor leaves few spans.
-        spans = fresh.groupBy("sensor_id", slot_number("datetime_from_utc", max_silence_seconds)).agg(
-            F.min("datetime_from_utc").alias("start"),
-            F.max("datetime_from_utc").alias("end"),
-            F.count("*").alias("weight"),
+        spans = scratch.snapshot(
+            new_times.groupBy("sensor_id", slot_number("datetime_from_utc", max_silence_seconds).alias("slot")).agg(
+                F.min("datetime_from_utc").alias("start"),
+                F.max("datetime_from_utc").alias("end"),
+                F.count("*").alias("weight"),
+            )
         )
-        reach = add_seconds(F.min("datetime_from_utc"), -max_silence_seconds)
-        (first_month,) = fresh.agg(months.label(utc_day(reach))).first()
+        if sessions.last_rewrite() == label:
+            return
+        (first_month,) = spans.agg(months.label(utc_day(add_seconds(F.min("start"), -max_silence_seconds)))).first()
         open_months = [month for month in sessions.partitions() if month >= first_month]
 
         stored = sessions.read().where(F.col(months.name).isin(open_months)).withColumnsRenamed(as_spans)
@@ -143,7 +158,8 @@ def reporting_sessions(
         merged = merge_spans(both, ["sensor_id"], max_silence_seconds).toDF("sensor_id", *as_spans)
         sessions.rewrite(merged, open_months, label)
 
-    return feed.start(feed.read(spark, schemas.MEASUREMENTS).where(has_key()).select(*READING_KEY), step)
+    times = feed.read(spark, schemas.MEASUREMENTS).where(has_key()).select(*READING_KEY)
+    return feed.start(times.dropDuplicates(), step)
 
 
 def region_alerts(
@@ -155,21 +171,25 @@ def region_alerts(
     pollutant: str = PM25,
     limit: float = PM25_LIMIT,
 ) -> StreamingQuery:
-    """Keep an alert for each region and hour with a staged value above the limit. No revision withdraws one."""
-    alerts = Table(spark, table, ALERTS).ensure()
-    seen = _seen_by(alerts, SEEN_HOURS)
-    members = region_members(sites, boxes)
-
-    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
-        peaks = scratch.snapshot(batch).groupBy(*READING_KEY).agg(F.max("value").alias("max_value"))
-        fresh = seen.admit(peaks, label).select(*READING_KEY, F.lit(1).alias("n_sensors"))
-        by_region = stack(peaks, fresh).join(members, "sensor_id").withColumnRenamed("datetime_from_utc", "hour_start")
-        _accumulate(alerts, scratch.snapshot(by_region), label, n_sensors=total("n_sensors"), max_value=F.max("max_value"))
+    """Keep an alert for each region and hour with a staged value above the limit. No revision withdraws one.
 
+    Every high row may raise the peak, but only the first of a sensor and hour adds to the sensors. Which
+    sensors a region has is settled when the stream starts.
+    """
     value = F.col("value")
-    is_high = has_key() & (F.col("pollutant") == pollutant) & is_finite(value) & (value > limit)
-    clock_hour = slot_start("datetime_from_utc", HOUR).alias("datetime_from_utc")
-    return feed.start(feed.read(spark, schemas.STAGED_HOURLY).where(is_high).select("sensor_id", clock_hour, "value"), step)
+    high = (
+        feed.read(spark, schemas.STAGED_HOURLY)
+        .where(has_key() & (F.col("pollutant") == pollutant) & is_finite(value) & (value > limit))
+        .select("sensor_id", slot_start("datetime_from_utc", HOUR).alias("hour_start"), "value")
+    )
+    first_of_hour = high.drop("value").dropDuplicates().withColumn("is_first", F.lit(True))
+    alerts = (
+        stack(high, first_of_hour)
+        .join(broadcast_if_small(region_members(sites, boxes)), "sensor_id")
+        .groupBy("region_code", "hour_start")
+        .agg(F.count("is_first").alias("n_sensors"), F.max("value").alias("max_value"))
+    )
+    return feed.keep_current(alerts, Table(spark, table, ALERTS))
 
 
 def open_runs(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
@@ -195,16 +215,3 @@ def open_runs(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
         .agg(F.bool_or(F.col("status") != RUNNING).alias("closed"), F.max("start_time").alias("latest_start"))
     )
     return feed.start(runs_and_jobs, step, "update")
-
-
-def _seen_by(report: Table, layout: Layout) -> Table:
-    return Table(report.spark, f"{report.name}_seen", layout).ensure()
-
-
-def _accumulate(report: Table, additions: DataFrame, label: str, **aggregates: Column) -> None:
-    """Fold a batch's additions into the report's rows of the same key, unless that batch is in already."""
-    if report.last_rewrite() == label:
-        return
-    both = stack(report.read().where(report.around(additions)), additions)
-    totals = both.groupBy(*report.layout.key).agg(*(column.alias(name) for name, column in aggregates.items()))
-    report.rewrite(totals, label=label)
