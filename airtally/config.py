@@ -59,7 +59,7 @@ SAVE_INTERVAL = 10
 PM25 = "pm25"
 PM10 = "pm10"
 
-# A PM2.5 level above this is polluted, and a day needs this many hourly readings to be judged.
+# A PM2.5 level above this is polluted, and a day needs this many hourly readings to count.
 PM25_LIMIT = 35.0
 MIN_READINGS_PER_DAY = 18
 

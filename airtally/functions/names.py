@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airtally.functions.times import MINUTE, slot_number, utc_day, utc_hour_of_day, written_date
+from airtally.functions.times import format_utc, written_date
 
 
 def job_id(start_time: Column) -> Column:
     """``job_yyyyMMdd_HHmmss`` of a run's start, in UTC."""
-    return F.format_string(
-        "job_%s_%02d%02d%02d",
-        F.date_format(utc_day(start_time), "yyyyMMdd"),
-        utc_hour_of_day(start_time),
-        F.pmod(slot_number(start_time, MINUTE), 60),
-        F.pmod(F.unix_seconds(start_time), 60),
-    )
+    return F.concat(F.lit("job_"), format_utc(start_time, "yyyyMMdd_HHmmss"))
 
 
 def extract_name(prefix: Column, region: Column, date_from: Column, date_to: Column) -> Column:

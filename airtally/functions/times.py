@@ -39,6 +39,12 @@ def parse_bound(text: Column) -> Column:
     )
 
 
+def format_utc(instant: Column | str, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
+    """Write an instant as its time in UTC, by default in ISO-8601 to the second."""
+    # Unlike ``date_format``, the CSV writer takes a time zone of its own.
+    return F.nullif(F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC"}), F.lit(""))
+
+
 def written_date(text: Column) -> Column:
     """The date with which ISO-8601 text begins, with no zone conversion; null if there is none."""
     return F.when(text.rlike(f"^{_DATE}"), F.substring(text, 1, 10)).try_cast("date")

@@ -92,19 +92,23 @@ def cluster_by_daily_shape(hourly: DataFrame, k: int = 4, seed: int = 0, polluta
 def with_cluster(sensors: DataFrame, k: int, seed: int) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` for each row's ``point``, an array of numbers.
 
-    K-means draws its starting points by partition and row order. Both are fixed here by the data alone,
-    and the noise of summation is rounded off, so a seed gives the same clusters on any cluster of machines.
+    There are fewer clusters only if there are fewer different points. K-means draws its starting points
+    by partition and row order. Both are fixed here by the data alone, and the noise of summation is
+    rounded off, so a seed gives the same clusters on any number of machines.
     """
-    n_points = sensors.count()
-    if n_points == 0 or k == 1:
+    rounded = F.transform("point", lambda coordinate: F.round(coordinate, 9))
+    n_points, n_different = sensors.agg(F.count("*"), F.count_distinct(rounded)).first()
+    k = min(k, n_different)
+    if k <= 1:
         return sensors.withColumn("cluster", F.lit(0))
 
-    with_features = sensors.withColumn("features", array_to_vector(F.transform("point", lambda x: F.round(x, 9))))
-    tasks = math.ceil(n_points / _POINTS_PER_TASK)
-    training = checkpoint(with_features.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id").select("features"))
+    with_features = sensors.withColumn("features", array_to_vector(rounded))
+    in_order = with_features.repartition(math.ceil(n_points / _POINTS_PER_TASK), "sensor_id")
+    training = checkpoint(in_order.sortWithinPartitions("sensor_id").select("features"))
 
     def fit(restart: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed * RESTARTS + restart, initSteps=k, maxIter=100, predictionCol="cluster").fit(training)
+        k_means = KMeans(k=k, seed=seed * RESTARTS + restart, initSteps=k, maxIter=100, predictionCol="cluster")
+        return k_means.fit(training)
 
     with ThreadPoolExecutor(RESTARTS) as pool:
         inheriting = inheritable_thread_target(sensors.sparkSession)

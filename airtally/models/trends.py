@@ -7,17 +7,18 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.balance import broadcast_if_small
 from airtally.config import PM25
-from airtally.functions.numbers import number_array, weighted_mean
+from airtally.functions.numbers import number_array, settled, weighted_mean
 from airtally.functions.times import HOUR, seconds_between, slot_start, utc_hour_of_day
 from airtally.operators.arrivals import usable_readings
-from airtally.operators.regions import monthly_summary
+from airtally.operators.ranking import top_per_group
 from airtally.operators.series import BLOCK_SECONDS
-from airtally.operators.summaries import daily_summary
+from airtally.operators.summaries import daily_summary, monthly_summary, valid_days
 from airtally.scratch import checkpoint
 from airtally.session import ship_with_tasks
 
@@ -158,44 +159,77 @@ def daily_series(hourly: DataFrame, pollutant: str, min_days: int) -> DataFrame:
     return series.where(F.col("n_days") >= min_days)
 
 
+def level_shifts(hourly: DataFrame, pollutant: str = PM25, min_days: int = 7) -> DataFrame:
+    """The day from which each sensor's level differs most from before, as after a recalibration or a move.
+
+    A valid day counts as log(1 + mean) less the network's average of that, so shared weather cancels out.
+    ``shift`` is the step in this figure, with at least ``min_days`` on either side, and ``r2`` the share
+    of the sensor's variance that the step explains. Sensors without any variance are left out.
+    """
+    days = checkpoint(valid_days(hourly, pollutant).select("sensor_id", "utc_day", F.log1p("mean_value").alias("own")))
+    network = broadcast_if_small(days.groupBy("utc_day").agg(F.avg("own").alias("network")))
+
+    whole = Window.partitionBy("sensor_id")
+    before = whole.orderBy("utc_day").rowsBetween(Window.unboundedPreceding, -1)
+    n, n_before = F.col("n_days"), F.col("n_before")
+    splits = (
+        days.join(network, "utc_day")
+        .withColumn("excess", F.col("own") - F.col("network"))
+        .select(
+            "sensor_id",
+            F.col("utc_day").alias("shift_day"),
+            F.count("*").over(whole).alias("n_days"),
+            F.count("*").over(before).alias("n_before"),
+            F.var_pop("excess").over(whole).alias("variance"),
+            (F.avg("excess").over(whole) - F.avg("excess").over(before)).alias("lead"),
+        )
+        .where((F.least(n_before, n - n_before) >= min_days) & (settled(F.sqrt("variance")) > 0))
+        .withColumn("shift", F.try_divide(F.col("lead") * n, n - n_before))
+        .withColumn("r2", F.try_divide(F.col("shift") * F.col("lead") * n_before / n, "variance"))
+    )
+    best = top_per_group(splits, ["sensor_id"], [settled("r2").desc(), "shift_day"], 1)
+    return best.select("sensor_id", "n_days", "shift_day", "shift", "r2")
+
+
 def network_trend(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
     """The network's level in each month, corrected for sensors that join and leave.
 
     A sensor-month's mean is modelled as the month's level plus the sensor's offset, with the squared
-    offsets as a penalty. That is a random-intercept model, whose offsets drop out when a sensor with n
-    months has the share 1 - 1 / sqrt(n + 1) of its own average taken from both sides. What remains is
-    one ordinary regression with a coefficient per month, however many sensors there are.
+    offsets as a penalty. The best offset of a sensor with n months is the sum of its residuals over n + 1.
+    Putting that in leaves one linear equation per month. The cluster adds up its coefficients in a single
+    pass, and only this months-by-months system is solved locally, however many sensors there are.
     """
     sensor_months = checkpoint(monthly_summary(hourly, pollutant).select("sensor_id", "month_start", "mean_value"))
-    months = sensor_months.groupBy("month_start").agg(
-        F.count("*").alias("n_sensors"), F.avg("mean_value").alias("raw_mean")
-    )
     month_number = F.unix_date("month_start")
-    calendar = sorted(number for (number,) in months.select(month_number).collect())
-    if not calendar:
-        return months.withColumn("adjusted_mean", F.col("raw_mean"))
-    all_months = number_array(calendar, "int")
+    calendar = sorted(number for (number,) in sensor_months.select(month_number).distinct().collect())
 
-    sensor = Window.partitionBy("sensor_id")
-    n_months = F.count("*").over(sensor)
-    share = F.col("share")
-    observations = sensor_months.withColumns(
-        {
-            "share": (1 - 1 / F.sqrt(n_months + 1)) / n_months,
-            "own_months": F.collect_list(month_number).over(sensor),
-            "own_total": F.sum("mean_value").over(sensor),
-        }
-    ).select(
-        (F.col("mean_value") - share * F.col("own_total")).alias("label"),
-        F.transform(
-            all_months,
-            lambda month: (month == month_number).cast("int") - share * F.array_contains("own_months", month).cast("int"),
-        ).alias("features"),
+    own_months = F.transform("months.month_start", lambda month: F.unix_date(month))
+    has_month = F.transform(number_array(calendar, "int"), lambda month: F.array_contains("own", month).cast("double"))
+    equations = (
+        sensor_months.groupBy("sensor_id")
+        .agg(
+            F.collect_list(F.struct("month_start", "mean_value")).alias("months"),
+            F.sum("mean_value").alias("own_total"),
+            (1 / (F.count("*") + 1)).alias("share"),
+        )
+        .withColumn("own", own_months)
+        .select("own_total", "share", "months", array_to_vector(has_month).alias("has_month"))
+        .select("own_total", "share", "has_month", F.inline("months"))
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("n_sensors"),
+            F.avg("mean_value").alias("raw_mean"),
+            F.sum(F.col("mean_value") - F.col("share") * F.col("own_total")).alias("target"),
+            Summarizer.sum(F.col("has_month"), F.col("share")).alias("coupling"),
+        )
+        .collect()
     )
-    # MLlib ignores a feature that never varies, as with a single month. A row of zeros changes no fit.
-    origin = hourly.sparkSession.range(1, numPartitions=1).select(F.lit(0.0), F.array_repeat(F.lit(0.0), len(calendar)))
-    training = observations.union(origin).withColumn("features", array_to_vector("features"))
-    levels = LinearRegression(fitIntercept=False, tol=1e-12, maxIter=1000).fit(training).coefficients
-
-    level_of = F.map_from_arrays(all_months, number_array(levels.toArray().tolist(), "double"))
-    return months.withColumn("adjusted_mean", level_of[month_number])
+    equations.sort(key=lambda equation: equation.month_start)
+    coefficients = np.diag([float(equation.n_sensors) for equation in equations])
+    for row, equation in zip(coefficients, equations):
+        row -= equation.coupling.toArray()
+    levels = np.linalg.solve(coefficients, [equation.target for equation in equations])
+
+    months = [(e.month_start, e.n_sensors, e.raw_mean, float(level)) for e, level in zip(equations, levels)]
+    schema = "month_start date, n_sensors bigint, raw_mean double, adjusted_mean double"
+    return hourly.sparkSession.createDataFrame(months, schema)

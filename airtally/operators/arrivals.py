@@ -46,7 +46,7 @@ def usable_readings(hourly: DataFrame, pollutant: str | None = None, **extras: C
     """The series that analysis works on: ``sensor_id``, ``datetime_from_utc``, ``value`` and ``extras``.
 
     A sensor-hour is a reading if its first arrival has a finite value of at least 0 and, where one is
-    asked for, that pollutant; a later copy never stands in for a bad first one. Rows are judged before
+    asked for, that pollutant; a later copy never stands in for a bad first one. Rows are assessed before
     the shuffle, so only numbers cross it. Keep ``extras`` numeric too, or Spark has to sort.
     """
     usable = is_concentration(F.col("value"))

@@ -38,6 +38,20 @@ def preview(hourly: DataFrame, n: int = 10) -> DataFrame:
     return hourly.where(F.col("ingest_seq") <= F.lit(last_seq)).orderBy("ingest_seq").limit(n)
 
 
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Each column's ``position``, name and type, and how many of its values are not null."""
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("column_type"),
+            F.count(name).alias("n_values"),
+        )
+        for position, (name, kind) in enumerate(table.dtypes, 1)
+    ]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The table's shape and, for each of ``columns``, its missing and its distinct values.
 

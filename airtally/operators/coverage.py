@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from airtally.config import BACKFILL_RANGE, PAGE_CAP, Selection, TimeRange
 from airtally.functions.numbers import is_finite, percent, total
-from airtally.functions.times import HOUR, slot_number, utc_day, utc_hour_of_day
+from airtally.functions.times import HOUR, utc_day, utc_hour_of_day
 from airtally.operators.arrivals import has_key, stack
-from airtally.operators.paging import judge_pages
+from airtally.operators.paging import assess_pages
 from airtally.operators.ranking import with_position
 from airtally.operators.sites import selected_sensor_ids
 
@@ -42,7 +42,7 @@ def regional_coverage(
     local_start_only = "period struct<datetimeFrom: struct<local: string>>"
     observations = F.array_size(F.array_compact("results.period.datetimeFrom.local"))
     sensors = selected_sensor_ids(sites, selection)
-    read = judge_pages(responses, page_cap, sensors, local_start_only, observations=observations).where("read")
+    read = assess_pages(responses, page_cap, sensors, local_start_only, observations=observations).where("read")
     return _ranked(read.groupBy("sensor_id").agg(F.sum("observations").alias("observations")), time_range)
 
 

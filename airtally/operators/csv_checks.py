@@ -27,10 +27,10 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("file_name", split_fields(F.col("line")).alias("names"))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine reading columns and a ``verdict`` to every line below a header.
+def assess_lines(lines: DataFrame) -> DataFrame:
+    """Add the nine reading columns and an ``outcome`` to every line below a header.
 
-    The verdict is the first that applies: ``empty``; ``bad_shape`` if the file has no header or the field
+    The outcome is the first that applies: ``empty``; ``bad_shape`` if the file has no header or the field
     count differs from it; ``bad_type`` if a field does not fit its column; else ``good``.
     """
     places = {f"_{name}": F.array_position("names", name).cast("int") - 1 for name in READING_COLUMNS}
@@ -39,30 +39,30 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     texts = {f"_{name}": F.nullif(F.get("fields", f"_{name}"), F.lit("")) for name in READING_COLUMNS}
     typed = F.struct(*(read_field(F.col(f"_{name}"), kind).alias(name) for name, kind in READING_TYPES.items()))
     misfit = reduce(or_, (F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in READING_COLUMNS))
-    verdict = F.when(F.col("line") == "", EMPTY).when(~_fits_header(), BAD_SHAPE).when(misfit, BAD_TYPE)
+    outcome = F.when(F.col("line") == "", EMPTY).when(~_fits_header(), BAD_SHAPE).when(misfit, BAD_TYPE)
     return (
         body.withColumns(texts)
         .select("*", F.inline(F.array(typed)))
-        .select(*lines.columns, *READING_COLUMNS, verdict.otherwise(GOOD).alias("verdict"))
+        .select(*lines.columns, *READING_COLUMNS, outcome.otherwise(GOOD).alias("outcome"))
     )
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
-    """For each file: how its header differs from the standard one, and its lines by verdict."""
-    verdicts = (EMPTY, BAD_SHAPE, BAD_TYPE, GOOD)
+    """For each file: how its header differs from the standard one, and its lines by outcome."""
+    outcomes = (EMPTY, BAD_SHAPE, BAD_TYPE, GOOD)
     counts = (
-        judge_lines(lines)
-        .select("file_name", "verdict")
+        assess_lines(lines)
+        .select("file_name", "outcome")
         .unionByName(lines.where("line_no = 1").select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
-        .agg(*(F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in verdicts))
+        .agg(*(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in outcomes))
     )
     standard = F.lit(list(READING_COLUMNS))
     return counts.join(headers(lines), "file_name", "left").select(
         "file_name",
         F.array_size(F.coalesce(F.array_except(standard, "names"), standard)).alias("n_missing_columns"),
         F.equal_null("names", standard).alias("standard_header"),
-        *(f"n_{verdict}" for verdict in verdicts),
+        *(f"n_{outcome}" for outcome in outcomes),
     )
 
 

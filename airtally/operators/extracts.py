@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.balance import matching
-from airtally.config import BACKFILL_RANGE, Selection, TimeRange
-from airtally.functions.times import in_range, parse_bound
+from airtally.config import BACKFILL_RANGE, PAGE_SIZE, Selection, TimeRange
+from airtally.functions.times import HOUR, in_range, parse_bound, seconds_between
+from airtally.operators.coverage import gaps
+from airtally.operators.series import merge_spans
 from airtally.operators.sites import selected_sensor_ids
 
 
@@ -38,6 +40,21 @@ def incremental_window(
     )
 
 
+def refetch_plan(hourly: DataFrame, bridge_hours: int = 24, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The ranges to request in order to fill every hole in the sensors' records, and their pages of data.
+
+    The quota counts requests rather than rows, so holes at most ``bridge_hours`` apart share one range.
+    """
+    holes = gaps(hourly).toDF("sensor_id", "start", "end", "weight")
+    return merge_spans(holes, ["sensor_id"], bridge_hours * HOUR).select(
+        "sensor_id",
+        F.col("start").alias("date_from"),
+        F.col("end").alias("date_to"),
+        F.col("weight").alias("missing_hours"),
+        F.ceil(seconds_between("start", "end") / HOUR / page_size).alias("n_pages"),
+    )
+
+
 def range_check(staged: DataFrame, requests: DataFrame) -> DataFrame:
     """Count each extract's staged rows as undated, before, after or inside its optional bounds."""
     bounds = requests.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airtally.balance import broadcast_if_small, matching
 from airtally.config import PAGE_CAP, QUOTA_PER_MINUTE
 from airtally.functions.numbers import length_or_zero, total
-from airtally.functions.times import MINUTE, slot_start
+from airtally.functions.times import MINUTE, seconds_between, slot_start
 from airtally.operators.series import trailing_sums
 from airtally.sources.responses import HOURS, NO_FIELDS, of_endpoint, parse_bodies, read_readings
 
@@ -27,7 +27,7 @@ def hour_responses(responses: DataFrame) -> DataFrame:
     return of_endpoint(responses, HOURS).where(F.col("sensor_id").isNotNull())
 
 
-def judge_pages(
+def assess_pages(
     responses: DataFrame,
     page_cap: int = PAGE_CAP,
     only: DataFrame | None = None,
@@ -47,7 +47,7 @@ def judge_pages(
     measures = {"response_id": usable_id, "n_entries": length_or_zero("results"), **measures}
     so_far = Window.partitionBy(*FETCH_KEY).orderBy(F.asc_nulls_last("page"))
 
-    def judge(landed: DataFrame) -> DataFrame:
+    def assess(landed: DataFrame) -> DataFrame:
         return (
             parse_bodies(landed, record)
             .groupBy(*FETCH_KEY, page)
@@ -55,12 +55,12 @@ def judge_pages(
             .withColumn("read", F.count_if(F.col("n_entries") > 0).over(so_far).eqNullSafe(F.col("page")))
         )
 
-    return judge(hour_responses(responses)) if only is None else matching(hour_responses(responses), only, judge)
+    return assess(hour_responses(responses)) if only is None else matching(hour_responses(responses), only, assess)
 
 
-def entries_read(responses: DataFrame, judged_pages: DataFrame) -> DataFrame:
-    """The flat readings on the pages that ``judge_pages`` marked as read."""
-    return readings_of(responses, judged_pages.where("read"))
+def entries_read(responses: DataFrame, assessed_pages: DataFrame) -> DataFrame:
+    """The flat readings on the pages that ``assess_pages`` marked as read."""
+    return readings_of(responses, assessed_pages.where("read"))
 
 
 def readings_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -69,12 +69,12 @@ def readings_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     return read_readings(responses.join(ids, "response_id", "left_semi"))
 
 
-def stop_reasons(judged_pages: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
+def stop_reasons(assessed_pages: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     """For each fetch: what was read, why reading stopped, and the page at which to resume if it was cut short."""
     stop_page = F.count_if("read").over(Window.partitionBy(*FETCH_KEY)) + 1
-    verdict = F.when(F.col("page") == stop_page, F.col("response_id").isNotNull())
+    outcome = F.when(F.col("page") == stop_page, F.col("response_id").isNotNull())
     fetches = (
-        judged_pages.withColumn("stop_usable", verdict)
+        assessed_pages.withColumn("stop_usable", outcome)
         .groupBy(*FETCH_KEY)
         .agg(
             F.count_if("read").cast("int").alias("pages_read"),
@@ -120,6 +120,33 @@ def fetch_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """For each way in which a page's first request fails: how often it was retried, and how often that helped."""
+    failure = (
+        F.when(F.col("status").isNull(), "no_answer")
+        .when(F.col("status") != 200, F.concat(F.lit("http_"), "status"))
+        .otherwise(F.col("problem"))
+    )
+    usable_id = F.when(F.col("problem").isNull(), F.col("response_id"))
+    return (
+        parse_bodies(responses)
+        .groupBy("endpoint", *PAGE_KEY)
+        .agg(
+            F.min_by(failure, "response_id").alias("first_failure"),
+            F.count("*").alias("n_attempts"),
+            seconds_between(F.min_by("fetched_at", "response_id"), F.min_by("fetched_at", usable_id)).alias("wait"),
+        )
+        .where(F.col("first_failure").isNotNull())
+        .groupBy("endpoint", "first_failure")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count_if(F.col("n_attempts") > 1).alias("n_retried"),
+            F.count("wait").alias("n_recovered"),
+            F.avg("wait").alias("mean_seconds_to_recover"),
+        )
+    )
+
+
 def quota_usage(responses: DataFrame, quota: int = QUOTA_PER_MINUTE) -> DataFrame:
     """Requests per clock minute, with the most that any 60 seconds ending in that minute have held."""
     instants = responses.groupBy("fetched_at").agg(

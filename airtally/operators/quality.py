@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtally.balance import broadcast_if_small, split_hot_keys
 from airtally.functions.numbers import finite_or_null, settled
-from airtally.functions.times import HOUR, add_seconds, parse_instant, seconds_between, utc_month_start
+from airtally.functions.times import DAY, HOUR, add_seconds, parse_instant, seconds_between, utc_day, utc_month_start
 from airtally.operators.arrivals import has_key, usable_readings
 from airtally.operators.ranking import exact_median
 from airtally.operators.series import merge_spans, over_recent_rows
@@ -51,6 +51,25 @@ def timestamp_faults(hourly: DataFrame) -> DataFrame:
     ).where("missing_time or bad_period or local_mismatch")
 
 
+def arrival_delays(measurements: DataFrame) -> DataFrame:
+    """For each UTC day of receipt, how long after the end of their period the raw measurements came in.
+
+    This tells for how long an hourly mean may still change, and what lateness a stream has to allow.
+    """
+    delay = seconds_between("datetime_to_utc", "received_at")
+    return (
+        measurements.where(F.col("datetime_to_utc").isNotNull())
+        .groupBy(utc_day("received_at").alias("utc_day"))
+        .agg(
+            F.count("*").alias("n_measurements"),
+            F.count_if(delay < 0).alias("n_early"),
+            F.count_if(delay > HOUR).alias("n_over_hour"),
+            F.count_if(delay > DAY).alias("n_over_day"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def fill_short_gaps(hourly: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     """Every reading, plus points on the straight line across holes of a few whole hours, marked ``filled``."""
     hours, back = F.col("hours_since_previous"), F.col("back")

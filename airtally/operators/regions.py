@@ -13,24 +13,14 @@ from pyspark.sql import functions as F
 
 from airtally.config import PM25, PM25_LIMIT
 from airtally.functions.numbers import settled, weighted_mean
-from airtally.functions.times import period_labels, utc_month_start
-from airtally.operators.arrivals import usable_readings
+from airtally.functions.times import period_labels
 from airtally.operators.components import with_component
 from airtally.operators.ranking import top_per_group
 from airtally.operators.sites import listed_sensors, mapped_sites, region_members
-from airtally.operators.summaries import daily_summary, is_polluted
+from airtally.operators.summaries import daily_summary, is_polluted, monthly_summary
 from airtally.scratch import checkpoint
 
 
-def monthly_summary(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
-    """Count, mean and greatest value of each sensor's usable readings per UTC month."""
-    return (
-        usable_readings(hourly, pollutant)
-        .groupBy("sensor_id", utc_month_start("datetime_from_utc").alias("month_start"))
-        .agg(F.count("*").alias("n_readings"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
-    )
-
-
 def region_report(hourly: DataFrame, sites: DataFrame, boxes: DataFrame, pollutant: str = PM25) -> DataFrame:
     """Sensors, readings, mean and greatest value of each region by month, by year and overall."""
     sensor_periods = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import total
 from airtally.functions.times import seconds_between, utc_month_start
 from airtally.operators.ranking import exact_median, top
-from airtally.operators.series import uncovered
+from airtally.operators.series import with_reach
 from airtally.schemas import FAILED, LEDGER_COLUMNS, RUN_KEY, RUNNING, SUCCESS
 from airtally.scratch import checkpoint
 
@@ -71,4 +71,19 @@ def unloaded_ranges(ledger: DataFrame) -> DataFrame:
         F.col("source_end_time").alias("end"),
     )
     spans = loaded.where("start < end").groupBy("job_name", "start").agg(F.max("end").alias("end"))
-    return uncovered(spans, ["job_name"])
+    after_a_gap = with_reach(spans, ["job_name"]).where("reach < start")
+    return after_a_gap.select("job_name", F.col("reach").alias("gap_start"), F.col("start").alias("gap_end"))
+
+
+def overlapping_runs(ledger: DataFrame) -> DataFrame:
+    """The runs that started before an earlier run of the same job had ended, and when the last of those did.
+
+    Tables expect one writer at a time, so these are the runs that may have added a row twice.
+    """
+    runs = current_state(ledger).select("job_id", "job_name", "start_time", "end_time")
+    spans = runs.withColumnsRenamed({"start_time": "start", "end_time": "end"})
+    return (
+        with_reach(spans, ["job_name"])
+        .where("start < reach")
+        .select("job_id", "job_name", F.col("start").alias("start_time"), F.col("reach").alias("busy_until"))
+    )

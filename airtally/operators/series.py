@@ -95,36 +95,34 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], tolerance_seconds: int =
     return merged.where(first_block == last_block).unionByName(_merge_within(crossing, keys, tolerance_seconds))
 
 
-def uncovered(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stretches between a key's spans from ``start`` to ``end``, as ``gap_start`` and ``gap_end``.
+def with_reach(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each span's ``reach``: the latest ``end`` among the key's spans with an earlier ``start``.
 
     Each block of starts is led by one extra row that says how far the earlier blocks reach.
     """
     blocked = spans.withColumn("_block", slot_number("start", BLOCK_SECONDS))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     leads = (
         blocked.groupBy(*keys, "_block")
         .agg(F.max("end").alias("end"))
-        .withColumn("end", _reach(Window.partitionBy(*keys).orderBy("_block")))
+        .withColumn("end", F.max("end").over(earlier_blocks))
     )
-    in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("start"))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(F.unix_micros("start").asc_nulls_first())
     return (
         blocked.unionByName(leads, allowMissingColumns=True)
-        .select(*keys, _reach(in_block).alias("gap_start"), F.col("start").alias("gap_end"))
-        .where("gap_start < gap_end")
+        .withColumn("reach", F.max("end").over(in_block.rangeBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("start").isNotNull())
+        .drop("_block")
     )
 
 
 def _merge_within(spans: DataFrame, keys: Sequence[str], tolerance_seconds: int) -> DataFrame:
     by_start = Window.partitionBy(*keys).orderBy("start")
+    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens", F.col("start") > add_seconds(_reach(by_start), tolerance_seconds))
+        spans.withColumn("_opens", F.col("start") > add_seconds(reach, tolerance_seconds))
         .withColumn("_span", F.count_if("_opens").over(by_start))
         .groupBy(*keys, "_span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("weight").alias("weight"))
         .drop("_span")
     )
-
-
-def _reach(window: WindowSpec) -> Column:
-    """The latest ``end`` among the earlier rows."""
-    return F.max("end").over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -163,7 +163,7 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
 
     links = []
     for level in range(1, _REFINEMENT_LEVELS + 1):
-        judged = checkpoint(
+        assessed = checkpoint(
             pairs.where(may_touch).select(
                 F.col("a.node").alias("node_a"),
                 F.col("b.node").alias("node_b"),
@@ -173,8 +173,8 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
                 (F.col("a.sampled_whole") & F.col("b.sampled_whole")).alias("decided"),
             )
         )
-        links.append(judged.where("linked").select("node_a", "node_b").distinct())
-        undecided = judged.where("not linked and not decided").join(links[-1], ["node_a", "node_b"], "left_anti")
+        links.append(assessed.where("linked").select("node_a", "node_b").distinct())
+        undecided = assessed.where("not linked and not decided").join(links[-1], ["node_a", "node_b"], "left_anti")
         if undecided.isEmpty():
             break
         divided = undecided.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.config import MIN_READINGS_PER_DAY, PM25, PM25_LIMIT
 from airtally.functions.numbers import settled
-from airtally.functions.times import DAY, utc_day, written_time
+from airtally.functions.times import DAY, utc_day, utc_month_start, written_time
 from airtally.operators.arrivals import usable_readings
 from airtally.operators.series import trailing_sums
 
@@ -37,8 +37,17 @@ def daily_summary(hourly: DataFrame, pollutant: str | None = None) -> DataFrame:
     return summarise_days(usable_readings(hourly, pollutant))
 
 
+def monthly_summary(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
+    """Count, mean and greatest value of each sensor's usable readings per UTC month."""
+    return (
+        usable_readings(hourly, pollutant)
+        .groupBy("sensor_id", utc_month_start("datetime_from_utc").alias("month_start"))
+        .agg(F.count("*").alias("n_readings"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
+    )
+
+
 def valid_days(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
-    """The days of the daily summary that have enough readings to be judged."""
+    """The days of the daily summary that have enough readings to count."""
     return daily_summary(hourly, pollutant).where(F.col("n_readings") >= MIN_READINGS_PER_DAY)
 
 

@@ -46,7 +46,7 @@ def extract_to_csv(
     """
     spark = responses.sparkSession
     with Ledger(spark, ledger_table, clock).track("extract_to_csv", notes=folder) as run, Scratch(spark) as scratch:
-        pages = scratch.snapshot(paging.judge_pages(responses, page_cap, only=selected_sensor_ids(sites, selection)))
+        pages = scratch.snapshot(paging.assess_pages(responses, page_cap, only=selected_sensor_ids(sites, selection)))
         write_readings_csv(paging.entries_read(responses, pages), folder, per_extract=True)
         run.record(read_readings_csv(spark, folder, per_extract=True))
         by_reason = paging.stop_reasons(pages, page_cap).groupBy("stop_reason")
@@ -109,7 +109,7 @@ class ResumableExtract:
         sensors = batch.select(*paging.FETCH_KEY)
         id_range = batch.agg(F.min("first_id"), F.max("last_id")).first()
         landed = responses.where(F.col("response_id").between(*id_range))
-        entries = paging.entries_read(landed, paging.judge_pages(landed, page_cap, only=sensors))
+        entries = paging.entries_read(landed, paging.assess_pages(landed, page_cap, only=sensors))
         readings = entries.select("extract_id", *schemas.READING_COLUMNS)
         readings.write.mode("overwrite").parquet(self._path("readings", number))
         sensors.write.mode("overwrite").parquet(self._path("progress", number))

@@ -61,11 +61,11 @@ def land_hours(fetches: DataFrame, table: str, service: Service, save_interval:
     key = list(paging.FETCH_KEY)
     landed = Table(fetches.sparkSession, table, layouts.RESPONSES).ensure().read()
     extracts = fetches.agg(F.min("extract_id"), F.max("extract_id")).first()
-    judged = paging.judge_pages(landed.where(F.col("extract_id").between(*extracts)), service.page_cap)
+    assessed = paging.assess_pages(landed.where(F.col("extract_id").between(*extracts)), service.page_cap)
     first_page = F.when(F.col("stop_reason").isNull(), 1).otherwise(F.col("resume_page"))
     pending = (
         sensor_requests(_once_each(fetches), bodies.HOURS)
-        .join(paging.stop_reasons(judged, service.page_cap), key, "left")
+        .join(paging.stop_reasons(assessed, service.page_cap), key, "left")
         .select(*key, "endpoint", "arguments", first_page.alias("first_page"))
         .where(F.col("first_page").isNotNull())
     )

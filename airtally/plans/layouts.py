@@ -10,13 +10,17 @@ READING_MONTHS = Partitioning("month", "datetime_from_utc")
 READINGS = Layout(f"{schemas.HOURLY}, loaded_by string", schemas.READING_KEY, READING_MONTHS)
 REJECTED_READINGS = Layout(f"{schemas.HOURLY}, reject_reason string")
 
-REJECTED_LINES = Layout(f"{schemas.CSV_LINES}, verdict string")
+REJECTED_LINES = Layout(f"{schemas.CSV_LINES}, outcome string")
 
 RESPONSES = Layout(schemas.API_PAGES, ("response_id",))
 REJECTED_RESPONSES = Layout(f"{schemas.API_PAGES}, problem string", ("response_id",))
 
 SITE_LISTINGS = Layout(f"response_id bigint, position int, {schemas.LOCATIONS}")
 SITES = Layout(schemas.LOCATIONS, ("id",))
+SENSOR_CATALOG = Layout(
+    """sensor_id bigint, location_id bigint, location_name string, lat double, lon double,
+    last_utc string, last_local string"""
+)
 
 DAILY_SUMMARY = Layout(
     """sensor_id bigint, utc_day date, n_readings bigint, mean_value double, min_value double,

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from airtally.config import PAGE_CAP, Selection
 from airtally.operators.counts import top_sensors
-from airtally.operators.csv_checks import BAD_SHAPE, BAD_TYPE, GOOD, judge_lines
+from airtally.operators.csv_checks import BAD_SHAPE, BAD_TYPE, GOOD, assess_lines
 from airtally.plans import layouts
 from airtally.plans.extract import extract_to_csv
 from airtally.plans.ledger import Clock, Ledger, utc_now
 from airtally.scratch import Scratch
-from airtally.sources.csv_files import read_lines, read_readings_csv
-from airtally.sources.tables import Table
+from airtally.sources.csv_files import read_csv_inferred, read_lines, read_readings_csv
+from airtally.sources.tables import Layout, Table, drop_table
 
 log = logging.getLogger(__name__)
 
+# Files in which most lines are bad are the wrong files.
+MAX_BAD_SHARE = 0.5
+
 
 class LoadError(RuntimeError):
     """A load failed one of its checks."""
@@ -40,28 +43,43 @@ def replace_readings(rows: DataFrame, table: str) -> Table:
     return readings
 
 
-def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: float = 0.5) -> LoadReport:
+def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: float = MAX_BAD_SHARE) -> LoadReport:
     """Create or replace the readings table from the CSV files below a folder, whatever their column order.
 
     All lines are checked first, and the bad ones are set aside with their file name and line number.
     If they exceed ``max_bad_share`` of the lines, the load fails and the table is left as it was.
     """
-    is_bad = F.col("verdict").isin(BAD_SHAPE, BAD_TYPE)
-    is_good = F.col("verdict") == GOOD
+    is_bad = F.col("outcome").isin(BAD_SHAPE, BAD_TYPE)
+    is_good = F.col("outcome") == GOOD
     with Scratch(spark) as scratch:
-        judged = judge_lines(read_lines(spark, csv_folder, scratch))
-        judged = scratch.snapshot(judged.withColumn("line", F.when(is_bad, F.col("line"))))
+        assessed = assess_lines(read_lines(spark, csv_folder, scratch))
+        assessed = scratch.snapshot(assessed.withColumn("line", F.when(is_bad, F.col("line"))))
         bad_lines = Table(spark, layouts.bad_lines_of(table), layouts.REJECTED_LINES).ensure()
-        bad_lines.replace(judged.where(is_bad))
+        bad_lines.replace(assessed.where(is_bad))
 
-        report = LoadReport(*judged.agg(F.count_if(is_good), F.count_if(is_bad)).first())
+        report = LoadReport(*assessed.agg(F.count_if(is_good), F.count_if(is_bad)).first())
         if report.bad_lines > max_bad_share * (report.rows_loaded + report.bad_lines):
             raise LoadError(f"{table} was not replaced: see the {report.bad_lines} lines in {bad_lines.name}")
-        replace_readings(judged.where(is_good), table)
+        replace_readings(assessed.where(is_good), table)
     log.info("loaded %d rows into %s; set %d lines aside", report.rows_loaded, table, report.bad_lines)
     return report
 
 
+def load_detected(spark: SparkSession, csv_path: str, table: str, multi_line: bool = False) -> LoadReport:
+    """Create or replace the named table from CSV files of one unknown layout, detecting the column types.
+
+    The files are read in full before the old table is dropped, so a damaged line leaves it as it was.
+    """
+    with Scratch(spark) as scratch:
+        rows = scratch.snapshot(read_csv_inferred(spark, csv_path, multi_line))
+        loaded = Table(spark, table, Layout(rows.schema.toDDL()))
+        drop_table(spark, table)
+        loaded.ensure().append(rows)
+    report = LoadReport(rows_loaded=loaded.read().count(), bad_lines=0)
+    log.info("loaded %d rows into %s as %s", report.rows_loaded, table, loaded.layout.columns)
+    return report
+
+
 def backfill(
     sites: DataFrame,
     responses: DataFrame,

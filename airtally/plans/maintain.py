@@ -14,7 +14,6 @@ from airtally.plans import layouts
 from airtally.plans.load import replace_readings
 from airtally.plans.push import set_aside_null_keys
 from airtally.schemas import READING_COLUMNS, READING_KEY
-from airtally.scratch import Scratch
 from airtally.sources.responses import read_sites
 from airtally.sources.tables import Layout, Table
 
@@ -34,10 +33,10 @@ class CompactionReport:
 
 def clean(hourly: DataFrame, table: str, min_coverage: float = MIN_COVERAGE_PCT) -> dict[str, int]:
     """Write the accepted rows to the named table and the others to its rejects; return the count per reason."""
-    judged = with_reject_reason(hourly, min_coverage)
-    replace_readings(judged.where(F.col("reject_reason").isNull()), table)
+    assessed = with_reject_reason(hourly, min_coverage)
+    replace_readings(assessed.where(F.col("reject_reason").isNull()), table)
     rejects = Table(hourly.sparkSession, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure()
-    rejects.replace(judged.where(F.col("reject_reason").isNotNull()))
+    rejects.replace(assessed.where(F.col("reject_reason").isNotNull()))
     counts = dict(rejects.read().groupBy("reject_reason").count().collect())
     log.info("cleaned into %s; rejects by reason: %s", table, counts)
     return counts

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.balance import broadcast_if_small
-from airtally.config import BACKFILL_RANGE, PAGE_CAP
+from airtally.config import BACKFILL_RANGE, PAGE_CAP, SAVE_INTERVAL
 from airtally.functions.names import job_id
+from airtally.functions.times import format_utc
 from airtally.operators import paging
 from airtally.operators.arrivals import first_arrivals, has_key
 from airtally.operators.extracts import incremental_window
 from airtally.operators.ranking import in_batches
 from airtally.plans import layouts
+from airtally.plans.land import land_hours
 from airtally.plans.ledger import Clock, Ledger, Run, load_totals, utc_now
-from airtally.schemas import RUN_KEY
+from airtally.schemas import READING_COLUMNS, RUN_KEY
 from airtally.scratch import Scratch, checkpoint
+from airtally.sources.service import Service
 from airtally.sources.staging import read_staged
 from airtally.sources.tables import Table
 
@@ -76,14 +79,35 @@ def push_latest(
 ) -> Run:
     """Append the listed sensors' landed readings from the end of their stored record on, without staging."""
     spark = responses.sparkSession
-    with Ledger(spark, ledger_table, clock).track("push_latest", notes=table) as run, Scratch(spark) as scratch:
+    with Ledger(spark, ledger_table, clock).track("push_latest", notes=table) as run:
         readings = Table(spark, table, layouts.READINGS).ensure()
         marks = broadcast_if_small(incremental_window(sensor_list, readings.read(), default_from))
-        pages = paging.judge_pages(responses, page_cap, only=sensor_list.select("sensor_id"))
-        entries = paging.entries_read(responses, pages).join(marks, "sensor_id")
-        latest = first_arrivals(entries.where("datetime_from_utc >= date_from"), ("response_id", "position"))
-        run.record(readings.admit(scratch.snapshot(latest), run.label))
-    log.info("appended %d readings to %s", run.rows_inserted, table)
+        _append_from_marks(responses, marks, readings, run, page_cap)
+    return run
+
+
+def pull_and_push(
+    sensor_list: DataFrame,
+    service: Service,
+    responses_table: str,
+    table: str,
+    ledger_table: str,
+    clock: Clock = utc_now,
+    default_from: datetime = BACKFILL_RANGE.start,
+    save_interval: int | None = SAVE_INTERVAL,
+) -> Run:
+    """The recurring run: ask the service for what follows each listed sensor's stored record, and append it.
+
+    The responses are landed in ``responses_table`` first, as an extract that is named after the run.
+    """
+    spark = sensor_list.sparkSession
+    with Ledger(spark, ledger_table, clock).track("pull_and_push", notes=table) as run:
+        readings = Table(spark, table, layouts.READINGS).ensure()
+        marks = broadcast_if_small(incremental_window(sensor_list, readings.read(), default_from))
+        request = {"extract_id": F.lit(run.label), "date_from": format_utc("date_from"), "date_to": F.lit("")}
+        land_hours(marks.withColumns(request), responses_table, service, save_interval)
+        landed = spark.table(responses_table).where(F.col("extract_id") == run.label)
+        _append_from_marks(landed, marks, readings, run, service.page_cap)
     return run
 
 
@@ -120,6 +144,16 @@ def load_backlog(
     return runs.join(ledger.successes(), list(RUN_KEY))
 
 
+def _append_from_marks(responses: DataFrame, marks: DataFrame, readings: Table, run: Run, page_cap: int) -> None:
+    """Append the first arrival of each new hour that starts at or after its sensor's ``date_from``."""
+    pages = paging.assess_pages(responses, page_cap, only=marks.select("sensor_id"))
+    entries = paging.entries_read(responses, pages).join(marks, "sensor_id")
+    latest = first_arrivals(entries.where("datetime_from_utc >= date_from"), ("response_id", "position"))
+    with Scratch(responses.sparkSession) as scratch:
+        run.record(readings.admit(scratch.snapshot(latest.select("ingest_seq", *READING_COLUMNS)), run.label))
+    log.info("appended %d readings to %s", run.rows_inserted, readings.name)
+
+
 def _load_runs(runs: DataFrame, staged: DataFrame, table: str) -> DataFrame:
     """Append the runs' new rows, and add each run's totals.
 

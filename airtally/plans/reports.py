@@ -21,7 +21,7 @@ from airtally.sources.tables import Layout, Table
 
 def build_daily_summary(hourly: DataFrame, table: str) -> DataFrame:
     """Write the daily summary of all stored readings to the named table, and return the table."""
-    return _publish(daily_summary(hourly).withColumn("refreshed", F.lit(False)), table, layouts.DAILY_SUMMARY)
+    return publish(daily_summary(hourly).withColumn("refreshed", F.lit(False)), table, layouts.DAILY_SUMMARY)
 
 
 def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, table: str) -> DataFrame:
@@ -56,15 +56,16 @@ def build_region_report(
     hourly: DataFrame, sites: DataFrame, boxes: DataFrame, table: str, pollutant: str = PM25
 ) -> DataFrame:
     """Write the report of each region by month, by year and overall to the named table, and return the table."""
-    return _publish(region_report(hourly, sites, boxes, pollutant), table, layouts.REGION_REPORT)
+    return publish(region_report(hourly, sites, boxes, pollutant), table, layouts.REGION_REPORT)
 
 
 def build_daily_sketches(hourly: DataFrame, table: str) -> DataFrame:
     """Write one small sketch of the reporting sensors per day to the named table, and return the table."""
-    return _publish(daily_sensor_sketches(hourly), table, layouts.DAILY_SKETCHES)
+    return publish(daily_sensor_sketches(hourly), table, layouts.DAILY_SKETCHES)
 
 
-def _publish(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
+def publish(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
+    """Make ``rows`` the content of the named table, which is created unless it exists, and return the table."""
     table = Table(rows.sparkSession, name, layout).ensure()
     table.replace(rows)
     return table.read()

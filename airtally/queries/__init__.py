@@ -4,3 +4,38 @@ A query is a function of ``(spark, data_dir)`` that returns a DataFrame. One tha
 ``Sandbox`` and never writes to the data folder. Where SQL can state a query's result, the constant
 ``<NAME>_SQL`` below the function does, for DuckDB; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "responses",
+    "extracts",
+    "csv_files",
+    "loads",
+    "runs",
+    "sites",
+    "completeness",
+    "quality",
+    "levels",
+    "modelling",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

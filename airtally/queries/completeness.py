@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import counts, coverage, estimates
+from airtally.operators import counts, coverage, estimates, extracts
 from airtally.plans.load import busiest_sensors
 from airtally.plans.reports import build_daily_sketches
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS
-from airtally.sources.datasets import load, register
+from airtally.sources.datasets import load, load_responses, register
 
 _CLOCK_HOURS = f"""(SELECT DISTINCT sensor_id, date_trunc('hour', datetime_from_utc) AS hour_start
     FROM hourly WHERE {sql.KEYED})"""
@@ -33,7 +33,7 @@ SENSOR_COVERAGE_SQL = _coverage_of("hourly WHERE sensor_id IS NOT NULL")
 
 def regional_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From sites and raw responses to how complete the record of each PM2.5 sensor in the region is."""
-    return coverage.regional_coverage(load(spark, data_dir, "locations"), load(spark, data_dir, "api_pages"))
+    return coverage.regional_coverage(load(spark, data_dir, "locations"), load_responses(spark, data_dir))
 
 
 REGIONAL_COVERAGE_REPORT_SQL = _coverage_of(f"{sql.ENTRIES_READ} WHERE sensor_id IN {sql.CHOSEN_SENSORS}")
@@ -61,7 +61,8 @@ def records_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECORDS_PER_SENSOR_SQL = """
-SELECT sensor_id, sensor_id::text AS label, count(*) AS count_records, row_number() OVER (ORDER BY sensor_id) AS position
+SELECT sensor_id, sensor_id::text AS label, count(*) AS count_records,
+    row_number() OVER (ORDER BY sensor_id) AS position
 FROM hourly WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 
@@ -120,6 +121,22 @@ FROM (
 ) WHERE gap_start < gap_end"""
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Few requests that together cover every hole, with the pages that each will cost."""
+    return extracts.refetch_plan(load(spark, data_dir, "hourly"))
+
+
+REFETCH_PLAN_SQL = f"""
+WITH marked AS (
+    SELECT *, gap_start > lag(gap_end) OVER (PARTITION BY sensor_id ORDER BY gap_start) + INTERVAL 24 HOUR AS opens
+    FROM ({GAP_REPORT_SQL})
+)
+SELECT sensor_id, min(gap_start) AS date_from, max(gap_end) AS date_to, sum(missing_hours)::bigint AS missing_hours,
+    ceil(date_diff('hour', date_from, date_to) / 1000)::bigint AS n_pages
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY gap_start) AS nth FROM marked)
+GROUP BY sensor_id, nth"""
+
+
 def network_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hour of the backfill range, the sensors that reported against those in service."""
     return coverage.network_availability(load(spark, data_dir, "hourly"))

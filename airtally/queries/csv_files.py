@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import csv_checks
+from airtally.operators import counts, csv_checks
+from airtally.plans.load import load_detected
 from airtally.queries import sql_parts as sql
+from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS, READING_TYPES
-from airtally.sources.datasets import load
+from airtally.sources.csv_files import write_readings_csv
+from airtally.sources.datasets import load, load_csv_lines
 
 
 def _fits(text: str, kind: str) -> str:
@@ -25,29 +28,29 @@ _HEADERS = f"(SELECT file_name, fields AS names FROM {_SPLIT} WHERE line_no = 1
 _FIELD_TEXTS = ", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in READING_COLUMNS)
 _ALL_FIT = " AND ".join(f"({name} IS NULL OR {_fits(name, kind)})" for name, kind in READING_TYPES.items())
 
-JUDGED_LINES = f"""(
+ASSESSED_LINES = f"""(
 SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN line = '' THEN 'empty'
     WHEN len(fields) IS DISTINCT FROM len(names) THEN 'bad_shape'
-    WHEN {_ALL_FIT} THEN 'good' ELSE 'bad_type' END AS verdict
+    WHEN {_ALL_FIT} THEN 'good' ELSE 'bad_type' END AS outcome
 FROM (SELECT *, {_FIELD_TEXTS} FROM {_SPLIT} LEFT JOIN {_HEADERS} USING (file_name)))"""
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged file's header layout, and its counts of good and bad lines."""
-    return csv_checks.audit_files(load(spark, data_dir, "csv_lines"))
+    return csv_checks.audit_files(load_csv_lines(spark, data_dir))
 
 
 CSV_LOAD_AUDIT_SQL = f"""
 SELECT file_name, (9 - len(list_intersect(coalesce(names, []), {list(READING_COLUMNS)})))::int AS n_missing_columns,
     names IS NOT DISTINCT FROM {list(READING_COLUMNS)} AS standard_header,
-    count(*) FILTER (verdict = 'empty') AS n_empty, count(*) FILTER (verdict = 'bad_shape') AS n_bad_shape,
-    count(*) FILTER (verdict = 'bad_type') AS n_bad_type, count(*) FILTER (verdict = 'good') AS n_good
-FROM {JUDGED_LINES} GROUP BY file_name, names"""
+    count(*) FILTER (outcome = 'empty') AS n_empty, count(*) FILTER (outcome = 'bad_shape') AS n_bad_shape,
+    count(*) FILTER (outcome = 'bad_type') AS n_bad_type, count(*) FILTER (outcome = 'good') AS n_good
+FROM {ASSESSED_LINES} GROUP BY file_name, names"""
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected type of each column of each staged file."""
-    return csv_checks.infer_types(load(spark, data_dir, "csv_lines"))
+    return csv_checks.infer_types(load_csv_lines(spark, data_dir))
 
 
 CSV_INFER_SCHEMA_SQL = f"""
@@ -65,3 +68,11 @@ SELECT file_name, position, column_name, count(field) AS n_values, CASE
     WHEN bool_and(field IS NULL OR {_fits("field", "timestamp")}) THEN 'timestamp'
     ELSE 'string' END AS detected_type
 FROM texts GROUP BY file_name, position, column_name"""
+
+
+def load_csv_with_detected_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stored readings as CSV, load the files with no declared schema, and describe the new table."""
+    sandbox = Sandbox(spark)
+    write_readings_csv(load(spark, data_dir, "hourly"), sandbox.path("csv"))
+    load_detected(spark, sandbox.path("csv"), sandbox.table("readings"), multi_line=True)
+    return counts.describe_columns(spark.table(sandbox.table("readings")))

@@ -13,7 +13,7 @@ from airtally.plans.extract import ResumableExtract, extract_to_csv
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
 from airtally.sources.csv_files import read_readings_csv, write_readings_csv
-from airtally.sources.datasets import load
+from airtally.sources.datasets import load, load_responses
 from airtally.sources.staging import read_staged_by_name, stage_by_name
 
 _AFTER_CSV = ", ".join(
@@ -24,7 +24,7 @@ _AFTER_CSV = ", ".join(
 def extract_hourly_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the readings of the region's PM2.5 sensors as CSV, and return them as read back."""
     sandbox = Sandbox(spark)
-    sites, responses = load(spark, data_dir, "locations"), load(spark, data_dir, "api_pages")
+    sites, responses = load(spark, data_dir, "locations"), load_responses(spark, data_dir)
     extract_to_csv(sites, responses, sandbox.path("csv"), sandbox.table("job_ledger"))
     return read_readings_csv(spark, sandbox.path("csv"), per_extract=True)
 
@@ -39,7 +39,7 @@ def resume_extract(spark: SparkSession, data_dir: str, save_interval: int | None
 
     Unless ``save_interval`` is given, a batch is about a third of the sensors.
     """
-    responses = load(spark, data_dir, "api_pages")
+    responses = load_responses(spark, data_dir)
     if save_interval is None:
         save_interval = paging.hour_responses(responses).select(*paging.FETCH_KEY).distinct().count() // 3 + 1
     folder = Sandbox(spark).path("extract")

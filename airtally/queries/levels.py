@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import estimates, regions, summaries
+from airtally.operators import air_quality_index, estimates, regions, summaries
 from airtally.plans import reports
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
@@ -32,8 +32,9 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_DAILY_SUMMARY_SQL = f"""
 SELECT {_DAY_FIGURES}, bool_or(is_new) AS refreshed
-FROM (SELECT *, false AS is_new FROM {sql.first_arrivals("hourly")} UNION ALL SELECT *, true FROM ({sql.NEW_STAGED_ROWS}))
-WHERE {sql.USABLE} GROUP BY ALL"""
+FROM (
+    SELECT *, false AS is_new FROM {sql.first_arrivals("hourly")} UNION ALL SELECT *, true FROM ({sql.NEW_STAGED_ROWS})
+) WHERE {sql.USABLE} GROUP BY ALL"""
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLING_24H_MEAN_SQL = f"""
-SELECT {sql.KEY}, value, count(*) OVER w AS n_readings, CASE WHEN n_readings >= 18 THEN avg(value) OVER w END AS mean_24h
+SELECT {sql.KEY}, value, count(*) OVER w AS n_readings,
+    CASE WHEN n_readings >= 18 THEN avg(value) OVER w END AS mean_24h
 FROM {sql.PM25_READINGS}
 WINDOW w AS (
     PARTITION BY sensor_id ORDER BY epoch_us(datetime_from_utc) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW
@@ -85,6 +87,45 @@ FROM (
 ) GROUP BY sensor_id, episode"""
 
 
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's valid days as the Air Quality Index and its health category."""
+    return air_quality_index.daily_index(load(spark, data_dir, "hourly"))
+
+
+def _with_index(levels: str, concentration: str) -> str:
+    return f"""
+SELECT levels.* EXCLUDE (tenths), round(bottom + (top - bottom) * (tenths - low) / (high - low))::int AS aqi, category
+FROM (SELECT *, floor(round({concentration} * 10, 6)) AS tenths FROM {levels}) levels ASOF JOIN (VALUES
+    ('good', 0, 90, 0, 50), ('moderate', 91, 354, 51, 100), ('unhealthy_for_sensitive_groups', 355, 554, 101, 150),
+    ('unhealthy', 555, 1254, 151, 200), ('very_unhealthy', 1255, 2254, 201, 300), ('hazardous', 2255, 3254, 301, 500)
+) bands (category, low, high, bottom, top) ON tenths >= low"""
+
+
+DAILY_AIR_QUALITY_INDEX_SQL = _with_index(
+    f"(SELECT sensor_id, utc_day, mean AS mean_value FROM {sql.PM25_DAYS} WHERE n >= 18)", "mean_value"
+)
+
+
+def hourly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index that each sensor would have shown the public, hour by hour, from its last twelve hours."""
+    return air_quality_index.nowcast(load(spark, data_dir, "hourly"))
+
+
+_NOWCASTS = f"""(
+WITH hours AS (
+    SELECT sensor_id, date_trunc('hour', datetime_from_utc) AS measured, avg(value) AS value
+    FROM {sql.PM25_READINGS} GROUP BY ALL
+), recent AS (
+    SELECT *, greatest(min(value) OVER w / nullif(max(value) OVER w, 0), 0.5) AS factor
+    FROM (SELECT *, measured + to_hours(age) AS hour_start FROM (SELECT *, unnest(range(12)) AS age FROM hours))
+    WINDOW w AS (PARTITION BY sensor_id, hour_start)
+)
+SELECT sensor_id, hour_start, sum(pow(factor, age) * value) / sum(pow(factor, age)) AS nowcast
+FROM recent GROUP BY ALL HAVING min(age) = 0 AND count(*) FILTER (age <= 2) >= 2)"""
+
+HOURLY_NOWCAST_SQL = _with_index(_NOWCASTS, "nowcast")
+
+
 def region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report table of PM2.5 for each region by month, by year and overall."""
     tables = (load(spark, data_dir, name) for name in _REGION_TABLES)

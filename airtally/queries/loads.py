@@ -15,14 +15,14 @@ from airtally.queries.extracts import INCREMENTAL_WINDOW_SQL
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS
 from airtally.scratch import checkpoint
-from airtally.sources.datasets import load, table_path
-from airtally.sources.tables import Layout, Table
+from airtally.sources.datasets import load, load_responses, table_path
+from airtally.sources.tables import Layout, Table, truncate_table
 
 
 def extract_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a table from the responses by way of CSV, and list its ten largest sensors."""
     sandbox = Sandbox(spark)
-    sites, responses = load(spark, data_dir, "locations"), load(spark, data_dir, "api_pages")
+    sites, responses = load(spark, data_dir, "locations"), load_responses(spark, data_dir)
     return backfill(sites, responses, sandbox.path("csv"), sandbox.table("readings"), sandbox.table("job_ledger"))
 
 
@@ -36,7 +36,7 @@ def pull_and_push_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the listed sensors' latest landed readings to a copy of the stored ones, and return what was added."""
     sandbox = Sandbox(spark)
     table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
-    sensors, responses = load(spark, data_dir, "sensor_list"), load(spark, data_dir, "api_pages")
+    sensors, responses = load(spark, data_dir, "sensor_list"), load_responses(spark, data_dir)
     push.push_latest(sensors, responses, table, sandbox.table("job_ledger"))
     return push.added_rows(spark, table).select(*READING_COLUMNS)
 
@@ -99,7 +99,7 @@ def truncate_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table.append(load(spark, data_dir, "hourly"))
     loaded = measure("loaded")
-    table.truncate()
+    truncate_table(spark, table.name)
     truncated = measure("truncated")
     table.append(load(spark, data_dir, "staged_hourly"))
     return arrivals.stack(loaded, truncated, measure("reloaded"))

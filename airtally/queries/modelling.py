@@ -52,6 +52,25 @@ def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.robust_trend(load(spark, data_dir, "hourly"))
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each sensor's level steps most clearly against the rest of the network."""
+    return trends.level_shifts(load(spark, data_dir, "hourly"))
+
+
+LEVEL_SHIFTS_SQL = f"""
+WITH days AS (
+    SELECT sensor_id, utc_day, ln(1 + mean) - avg(ln(1 + mean)) OVER (PARTITION BY utc_day) AS excess
+    FROM {sql.PM25_DAYS} WHERE n >= 18
+), sides AS (
+    SELECT sensor_id, cut.utc_day AS shift_day, days.excess, (days.utc_day >= cut.utc_day)::int AS is_after
+    FROM days JOIN days cut USING (sensor_id)
+)
+SELECT sensor_id, count(*) AS n_days, shift_day, regr_slope(excess, is_after) AS shift, regr_r2(excess, is_after) AS r2
+FROM sides GROUP BY sensor_id, shift_day
+HAVING sum(is_after) >= 7 AND sum(1 - is_after) >= 7 AND round(stddev_pop(excess), 6) > 0
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY round(r2, 6) DESC, shift_day) = 1"""
+
+
 def network_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's monthly level, corrected for sensors that join and leave."""
     return trends.network_trend(load(spark, data_dir, "hourly"))

@@ -48,6 +48,18 @@ SELECT ingest_seq, sensor_id,
 FROM hourly WHERE missing_time OR bad_period OR local_mismatch"""
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the raw measurements arrive, day by day."""
+    return quality.arrival_delays(load(spark, data_dir, "measurements"))
+
+
+ARRIVAL_DELAYS_SQL = """
+SELECT received_at::date AS utc_day, count(*) AS n_measurements, count(*) FILTER (delay < 0) AS n_early,
+    count(*) FILTER (delay > 3600) AS n_over_hour, count(*) FILTER (delay > 86400) AS n_over_day,
+    max(delay) AS max_delay_seconds
+FROM (SELECT *, epoch(received_at - datetime_to_utc) AS delay FROM measurements) WHERE delay IS NOT NULL GROUP BY ALL"""
+
+
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's series with holes of up to three hours filled by straight lines."""
     return quality.fill_short_gaps(load(spark, data_dir, "hourly"))

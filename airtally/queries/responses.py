@@ -14,7 +14,7 @@ from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS
 from airtally.sources import responses
-from airtally.sources.datasets import load
+from airtally.sources.datasets import load, load_responses
 
 
 def scan_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ FROM {sql.flat_readings(sql.sound_responses("measurements"))}"""
 
 def flatten_hour_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in every usable hourly response, each with its response and its place there."""
-    readings = land.flatten_hours(load(spark, data_dir, "api_pages"), Sandbox(spark).table("rejected_responses"))
+    readings = land.flatten_hours(load_responses(spark, data_dir), Sandbox(spark).table("rejected_responses"))
     return readings.select("response_id", "position", *READING_COLUMNS)
 
 
@@ -119,7 +119,7 @@ SELECT response_id, position, {sql.NINE} FROM {sql.flat_readings(sql.sound_respo
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures, records fetched and remaining quota for each sensor of each extract."""
-    return paging.fetch_audit(load(spark, data_dir, "api_pages"))
+    return paging.fetch_audit(load_responses(spark, data_dir))
 
 
 FETCH_AUDIT_SQL = f"""
@@ -133,7 +133,7 @@ FROM (SELECT *, {sql.SOUND} AS sound FROM api_pages) GROUP BY ALL"""
 
 def fetch_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each fetch ended, and the page at which an unfinished one must resume."""
-    return paging.stop_reasons(paging.judge_pages(load(spark, data_dir, "api_pages")))
+    return paging.stop_reasons(paging.assess_pages(load_responses(spark, data_dir)))
 
 
 FETCH_STOP_REASONS_SQL = f"""
@@ -155,6 +155,24 @@ WITH landed AS (
 SELECT *, CASE WHEN stop_reason IN ('failed', 'missing') THEN pages_read + 1 END AS resume_page FROM stopped"""
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of failed request a retry cures, and after how long."""
+    return paging.retry_outcomes(load_responses(spark, data_dir))
+
+
+RETRY_OUTCOMES_SQL = f"""
+WITH pages AS (
+    SELECT endpoint, count(*) AS n_attempts, first(sound ORDER BY response_id) AS first_sound,
+        first(status ORDER BY response_id) AS first_status,
+        epoch(first(fetched_at ORDER BY response_id) FILTER (sound) - first(fetched_at ORDER BY response_id)) AS wait
+    FROM (SELECT *, {sql.SOUND} AS sound FROM api_pages) GROUP BY endpoint, extract_id, sensor_id, page
+)
+SELECT endpoint, coalesce(if(first_status = 200, 'malformed', 'http_' || first_status), 'no_answer') AS first_failure,
+    count(*) AS n_pages, count(*) FILTER (n_attempts > 1) AS n_retried, count(wait) AS n_recovered,
+    avg(wait) AS mean_seconds_to_recover
+FROM pages WHERE NOT first_sound GROUP BY ALL"""
+
+
 def quota_usage_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pace of all requests, minute by minute, against the shared quota."""
     return paging.quota_usage(load(spark, data_dir, "api_pages"))

@@ -12,7 +12,7 @@ from airtally.queries.sandbox import Sandbox
 from airtally.schemas import LEDGER_COLUMNS, LEDGER_TYPES, RUN_KEY, ddl
 from airtally.scratch import checkpoint
 from airtally.sources.datasets import load
-from airtally.sources.tables import Layout, Table
+from airtally.sources.tables import Layout, Table, drop_table
 
 _FIRST_LEDGER_COLUMNS = LEDGER_COLUMNS[:6]
 
@@ -37,7 +37,7 @@ def recreate_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
     old = measure("old")
     table.ensure()
     ensured = measure("ensured")
-    table.drop()
+    drop_table(spark, table.name)
     table.ensure()
     recreated = measure("recreated")
     Ledger(spark, table.name).append(history)
@@ -103,3 +103,15 @@ SELECT job_name,
     ) AS gap_start,
     source_start_time AS gap_end
 FROM job_ledger WHERE status = 'SUCCESS' AND source_start_time < source_end_time QUALIFY gap_start < gap_end"""
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that started while an earlier run of the same job was still going."""
+    return runs.overlapping_runs(load(spark, data_dir, "job_ledger"))
+
+
+OVERLAPPING_RUNS_SQL = f"""
+WITH runs AS ({JOB_CURRENT_STATE_SQL})
+SELECT run.job_id, run.job_name, run.start_time, max(earlier.end_time) AS busy_until
+FROM runs run JOIN runs earlier USING (job_name)
+WHERE earlier.start_time < run.start_time AND run.start_time < earlier.end_time GROUP BY ALL"""

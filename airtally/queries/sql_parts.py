@@ -7,8 +7,9 @@ KEYED = "sensor_id IS NOT NULL AND datetime_from_utc IS NOT NULL"
 USABLE = "isfinite(value) AND value >= 0"
 SOUND = "coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
 IN_MAIN_BOX = "coalesce(country_code, 'US') = 'US' AND lat BETWEEN 32.5 AND 42.0 AND lon BETWEEN -124.5 AND -114.0"
-IN_NAMED_BOX = "lat <> 0 AND lon <> 0 AND lat BETWEEN south AND north AND lon BETWEEN west AND east"
-ON_MAP = "lat <> 0 AND lon <> 0 AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
+LOCATED = "lat <> 0 AND lon <> 0 AND NOT isnan(lat) AND NOT isnan(lon)"
+IN_NAMED_BOX = f"{LOCATED} AND lat BETWEEN south AND north AND lon BETWEEN west AND east"
+ON_MAP = f"{LOCATED} AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 DISTANCE_KM = """2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
     + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))"""
 

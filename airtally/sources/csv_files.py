@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from airtally import schemas
+from airtally.balance import broadcast_if_small
 from airtally.scratch import Scratch
 
 # A quoted field may hold a line break, so one task reads a whole file; this keeps files near 120 MB.
@@ -22,7 +23,8 @@ _WRITE_OPTIONS = _DIALECT | {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
-_READ_OPTIONS = _DIALECT | {"lineSep": "\n", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+_STRICT = {"enforceSchema": "false", "mode": "FAILFAST"}
+_READ_OPTIONS = _DIALECT | _STRICT | {"lineSep": "\n", "multiLine": "true"}
 
 
 def write_readings_csv(readings: DataFrame, folder: str, per_extract: bool = False) -> None:
@@ -45,14 +47,22 @@ def read_readings_csv(spark: SparkSession, folder: str, per_extract: bool = Fals
     return readings.select("extract_id", *schemas.READING_COLUMNS)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of one unknown layout, detecting the column types.
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV files of one unknown layout, detecting the column types from all their values.
 
     Columns named ``*_local`` stay text: read as instants, they would just repeat their UTC partners.
+    Whole numbers get 64 bits, to leave room for later loads. ``multi_line`` allows line breaks in quoted
+    fields, at the price that a large file cannot be split.
     """
-    detected = spark.read.options(**_DIALECT, inferSchema="true").csv(path).schema
-    fields = [StructField(f.name, StringType()) if f.name.endswith("_local") else f for f in detected]
-    return spark.read.options(**_DIALECT).schema(StructType(fields)).csv(path)
+
+    def adjusted(field: StructField) -> StructField:
+        if field.name.endswith("_local"):
+            return StructField(field.name, StringType())
+        return StructField(field.name, LongType()) if field.dataType == IntegerType() else field
+
+    options = _DIALECT | _STRICT | {"recursiveFileLookup": "true", "multiLine": str(multi_line)}
+    detected = spark.read.options(**options, inferSchema="true").csv(path).schema
+    return spark.read.options(**options).schema(StructType([adjusted(field) for field in detected])).csv(path)
 
 
 def read_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
@@ -76,6 +86,6 @@ def read_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("ingest_seq").alias("last_seq"))
         .select("file_name", "block", (F.sum("n_lines").over(so_far) - F.col("last_seq")).alias("shift"))
     )
-    return lines.join(blocks, ["file_name", "block"]).select(
+    return lines.join(broadcast_if_small(blocks, row_weight=10), ["file_name", "block"]).select(
         "file_name", (F.col("ingest_seq") + F.col("shift")).alias("line_no"), "line", "ingest_seq"
     )

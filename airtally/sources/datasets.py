@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally import schemas
+from airtally.balance import spread
 from airtally.scratch import qualified
 
 TABLE_SCHEMAS = {
@@ -32,6 +33,16 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed responses for a job that parses most of their bodies."""
+    return spread(load(spark, data_dir, "api_pages"), "response_id")
+
+
+def load_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the lines of the staged CSV files for a job that parses them."""
+    return spread(load(spark, data_dir, "csv_lines"), "file_name", "line_no")
+
+
 def register(spark: SparkSession, data_dir: str, table: str, name: str) -> None:
     """Enter a table of a data folder in the catalog as ``name``, so that SQL can read its files in place."""
     schema = load(spark, data_dir, table).schema

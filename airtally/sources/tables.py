@@ -76,6 +76,16 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
         spark.sql(statement, {"name": name})
 
 
+def truncate_table(spark: SparkSession, name: str) -> None:
+    """Empty a table and keep its schema."""
+    spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": name})
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table. A missing table is no error."""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
 @dataclass(frozen=True)
 class Table:
     """A table named ``[catalog.][database.]table``. Rows written to it are matched by column name."""
@@ -97,14 +107,6 @@ class Table:
             self._finish_rewrite(**json.loads(pending))
         return self
 
-    def truncate(self) -> None:
-        """Empty the table and keep its schema."""
-        self._sql("TRUNCATE TABLE IDENTIFIER(:table)")
-
-    def drop(self) -> None:
-        """Drop the table. A missing table is no error."""
-        self._sql("DROP TABLE IF EXISTS IDENTIFIER(:table)")
-
     def read(self) -> DataFrame:
         """All rows as they are now."""
         self.spark.catalog.refreshTable(self.name)

@@ -56,10 +56,10 @@ def flatten_pages(
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
         parsed = parse_bodies(batch).drop("results")
-        judged = scratch.snapshot(parsed.withColumn("body", F.when(unusable, F.col("body"))))
-        rejects.append_new(judged.where(unusable))
+        assessed = scratch.snapshot(parsed.withColumn("body", F.when(unusable, F.col("body"))))
+        rejects.append_new(assessed.where(unusable))
 
-        pages = judged.where(~unusable).groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
+        pages = assessed.where(~unusable).groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
         fresh = taken.admit(pages, label)
         readings_of(batch, fresh).withColumn("staged_at", F.lit(clock())).write.mode("overwrite").parquet(target)
 
