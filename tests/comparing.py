@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import numpy as np
@@ -13,6 +15,12 @@ from pyspark.sql import DataFrame
 from airtally.sources.datasets import TABLE_SCHEMAS, table_path
 
 
+def side_by_side(check: Callable[..., None], cases: Iterable[tuple[Hashable, ...]]) -> dict[tuple, Future]:
+    """Run a check on many cases at once, and return their outcomes. One small query keeps one core busy."""
+    with ThreadPoolExecutor(min(os.cpu_count(), 8)) as pool:
+        return {case: pool.submit(check, *case) for case in cases}
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of a data folder are views."""
     connection = duckdb.connect()
@@ -24,6 +32,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The sorted rows of a statement."""
+    with duck(data_dir) as connection:
+        return sorted(zip(*(column.to_pylist() for column in connection.sql(statement).to_arrow_table().columns)))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Assert the same column names, types and rows, in any row order."""
     with duck(data_dir) as connection:
@@ -32,7 +46,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert the same column names, types and rows; doubles may differ by the noise of summation."""
-    assert [(f.name, _kind(f.type)) for f in actual.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:
@@ -42,15 +56,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         elif not ours.equals(theirs):
             row = next(i for i, (a, b) in enumerate(zip(ours, theirs)) if a != b)
-            raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            got, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name} differs: {got} != {wanted}")
 
 
-def _kind(arrow_type: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
-    rounded = {name: pc.round(table[name], 7) for name in table.column_names if name not in exact}
-    keys = pa.table(exact | rounded)
+    """Sort by the exact columns first, then by doubles without their noise, and by that only as a last resort."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    doubles = [column for column in table.columns if pa.types.is_floating(column.type)]
+    columns = [*exact, *(column.cast(pa.float32()) for column in doubles), *doubles]
+    keys = pa.table({str(number): column for number, column in enumerate(columns)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

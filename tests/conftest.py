@@ -8,8 +8,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from airtally import balance
 from airtally.queries.sandbox import Sandbox
 from airtally.session import build_session
+from tests.awkward import write_data_folder
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -31,12 +36,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds one data folder per scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The smallest of the sample data folders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """A sample data folder with enough sensors and days to assess estimates and models."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder with every kind of dirt."""
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_data_folder(folder, seed=1)
+    return folder
 
 
 @pytest.fixture
 def sandbox(spark: SparkSession) -> Sandbox:
     """A folder and a database for one test."""
     return Sandbox(spark)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every job take the path that it would take for tables too large to broadcast."""
+    monkeypatch.setattr(balance, "BROADCAST_ROWS", -1)
