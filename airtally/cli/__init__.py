@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame
 from airtally.cli.commands import COMMANDS
 from airtally.session import build_session
 
-# Tables have to outlive one command, and Spark's default catalog forgets them when the session ends.
-_DEFAULT_SETTINGS = {"spark.sql.catalogImplementation": "hive"}
-
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
@@ -24,7 +21,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--output", metavar="FOLDER", help="write a report as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20, help="without --output, print this many rows of a report")
-    subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
+    parser.add_argument("--log-file", help="append the log to this file rather than print it")
+    subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for run, options in COMMANDS:
         subparser = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
@@ -36,10 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or store what it reports."""
     args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(filename=args.log_file, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
 
-    outcome = args.run(build_session(args.master, _DEFAULT_SETTINGS | dict(args.conf)), args)
+    # The tables of a job have to outlive the command; those of a ready-made query should not.
+    catalog = {"spark.sql.catalogImplementation": "in-memory" if args.command == "query" else "hive"}
+    outcome = args.run(build_session(args.master, catalog | dict(args.conf)), args)
     if not isinstance(outcome, DataFrame):
         print("done" if outcome is None else outcome)
     elif args.output:

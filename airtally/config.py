@@ -17,7 +17,10 @@ class Box:
 
     def __post_init__(self) -> None:
         if not (self.south <= self.north and self.west <= self.east):
-            raise ValueError(f"south must not exceed north, nor west east: {self}")
+            raise ValueError(f"south must not exceed north, nor west east: {self!r}")
+
+    def __str__(self) -> str:
+        return f"{self.south},{self.north},{self.west},{self.east}"
 
 
 @dataclass(frozen=True)

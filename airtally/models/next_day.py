@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from calendar import MONDAY, SATURDAY, SUNDAY
 from dataclasses import dataclass
 from datetime import date
 
@@ -48,8 +49,9 @@ class ExceedanceForecast:
 def day_cases(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
     """The valid days that follow a valid day: their ``actual`` level, the ``previous`` one, and ``signals``.
 
-    The signals come from earlier days only: the day before, its last hours, the valid day before that,
-    and the sensor's usual level. Each is a mean of log(1 + value), which one faulty spike barely moves.
+    The signals come from earlier days only: the last two valid days, the last hours of each, the sensor's
+    usual level, and the day before once more for each weekday on which traffic changes. Each is a mean of
+    log(1 + value), which one faulty spike barely moves.
     """
     log_value = F.log1p("value")
     late = F.avg(F.when(utc_hour_of_day("datetime_from_utc") >= _LATE_FROM_HOUR, log_value))
@@ -60,11 +62,14 @@ def day_cases(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
     ).where(F.col("n_readings") >= MIN_READINGS_PER_DAY)
 
     past = Window.partitionBy("sensor_id").orderBy("day_number")
+    whole, evening = F.lag("whole").over(past), F.lag("late").over(past)
     signals = F.array(
-        F.lag("whole").over(past),
-        F.lag("late").over(past),
-        F.coalesce(F.lag("whole", 2).over(past), F.lag("whole").over(past)),
+        whole,
+        evening,
+        F.coalesce(F.lag("whole", 2).over(past), whole),
+        F.coalesce(F.lag("late", 2).over(past), evening),
         F.avg("whole").over(past.rangeBetween(-_USUAL_OVER_DAYS, -1)),
+        *(F.when(F.weekday("utc_day") == int(day), whole).otherwise(0.0) for day in (SATURDAY, SUNDAY, MONDAY)),
     )
     cases = days.withColumn("day_number", F.unix_date("utc_day")).select(
         "sensor_id",

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -230,6 +231,6 @@ def network_trend(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
         row -= equation.coupling.toArray()
     levels = np.linalg.solve(coefficients, [equation.target for equation in equations])
 
-    months = [(e.month_start, e.n_sensors, e.raw_mean, float(level)) for e, level in zip(equations, levels)]
+    months = {name: [equation[name] for equation in equations] for name in ("month_start", "n_sensors", "raw_mean")}
     schema = "month_start date, n_sensors bigint, raw_mean double, adjusted_mean double"
-    return hourly.sparkSession.createDataFrame(months, schema)
+    return hourly.sparkSession.createDataFrame(pa.table(months | {"adjusted_mean": levels}), schema)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import PM25
-from airtally.functions.numbers import settled
-from airtally.functions.times import HOUR, slot_number, slot_start
+from airtally.functions.times import HOUR, slot_number
 from airtally.operators.arrivals import usable_readings
-from airtally.operators.series import over_recent_rows
 from airtally.operators.summaries import valid_days
 
 # The index's PM2.5 bands as of 2024: category, concentration from and to in µg/m³, and index from and to.
@@ -25,22 +23,25 @@ BANDS = (
 NOWCAST_HOURS = 12
 NOWCAST_MIN_WEIGHT = 0.5
 
+# A mean that should be 9.1 may come out a hair below, and must not be cut to 9.0.
+_SUMMATION_NOISE = 5e-7
 
-def index_columns(concentration: Column) -> dict[str, Column]:
-    """The ``aqi`` and its ``category``. The concentration is cut to one decimal, and the last band is open."""
-    tenths = F.floor(settled(concentration * 10))
-    band = F.lit(None)
+
+def with_index(rows: DataFrame, concentration: str) -> DataFrame:
+    """Add the ``aqi`` and its ``category``. The concentration is cut to one decimal, and the last band is open."""
+    tenths, band = F.col("_tenths"), F.lit(None)
     for category, low, high, low_index, high_index in BANDS:
         low, high = round(low * 10), round(high * 10)
-        index = low_index + F.round((tenths - low).cast("double") * (high_index - low_index) / (high - low))
-        band = F.when(tenths >= low, F.struct(index.alias("aqi"), F.lit(category).alias("category"))).otherwise(band)
-    return {"aqi": band["aqi"].try_cast("int"), "category": band["category"]}
+        index = F.floor(low_index + (tenths - low) * float(high_index - low_index) / (high - low) + 0.5)
+        in_band = F.struct(index.try_cast("int").alias("aqi"), F.lit(category).alias("category"))
+        band = F.when(tenths >= low, in_band).otherwise(band)
+    cut = F.floor(F.col(concentration) * 10 + _SUMMATION_NOISE)
+    return rows.withColumn("_tenths", cut).withColumn("_band", band).select(*rows.columns, "_band.*")
 
 
 def daily_index(hourly: DataFrame) -> DataFrame:
     """The index of each sensor's valid days."""
-    days = valid_days(hourly, PM25).select("sensor_id", "utc_day", "mean_value")
-    return days.withColumns(index_columns(F.col("mean_value")))
+    return with_index(valid_days(hourly, PM25).select("sensor_id", "utc_day", "mean_value"), "mean_value")
 
 
 def nowcast(hourly: DataFrame) -> DataFrame:
@@ -50,28 +51,42 @@ def nowcast(hourly: DataFrame) -> DataFrame:
     constant factor: the lowest of their values over the highest, but at least a half. It is thus an even
     mean in steady air, and follows the latest hours when smoke moves in.
     """
-    hours = (
-        usable_readings(hourly, PM25)
-        .groupBy("sensor_id", slot_start("datetime_from_utc", HOUR).alias("hour_start"))
-        .agg(F.avg("value").alias("value"))
-        .withColumn("hour", slot_number("hour_start", HOUR))
+    recent = F.col("recent")
+    weighted, weights = F.lit(0.0), F.lit(0.0)
+    for place in range(NOWCAST_HOURS):
+        weighted = weighted * F.col("factor") + F.coalesce(recent[place], F.lit(0.0))
+        weights = weights * F.col("factor") + recent[place].isNotNull().cast("int")
+
+    latest, previous, earlier = (recent[NOWCAST_HOURS - back].isNotNull() for back in (1, 2, 3))
+    steadiness = F.try_divide(F.array_min(recent), F.array_max(recent))
+    nowcasts = (
+        _recent_hours(usable_readings(hourly, PM25))
+        .where(latest & (previous | earlier))
+        .withColumn("factor", F.greatest(steadiness, F.lit(NOWCAST_MIN_WEIGHT)))
+        .select("sensor_id", "hour_start", (weighted / weights).alias("nowcast"))
     )
+    return with_index(nowcasts, "nowcast")
 
-    def recent(window: WindowSpec) -> dict[str, Column]:
-        ages = [F.col("hour") - F.lag("hour", back).over(window) for back in range(NOWCAST_HOURS)]
-        values = [F.when(age < NOWCAST_HOURS, F.lag("value", back).over(window)) for back, age in enumerate(ages)]
-        return {"ages": F.array(*ages), "values": F.array(*values)}
 
-    weighted, weights = F.lit(0.0), F.lit(0.0)
-    for back in range(NOWCAST_HOURS):
-        value, weight = F.col("values")[back], F.pow("factor", F.col("ages")[back])
-        weighted += F.nvl2(value, weight * value, F.lit(0.0))
-        weights += F.nvl2(value, weight, F.lit(0.0))
-    factor = F.greatest(F.try_divide(F.array_min("values"), F.array_max("values")), F.lit(NOWCAST_MIN_WEIGHT))
+def _recent_hours(readings: DataFrame) -> DataFrame:
+    """For each clock hour, the means of the ``recent`` hours up to it: oldest first, null where missing.
+
+    A day's hours and those just before it are laid out in one array, so no sort and no window is needed.
+    """
+    hour, day, lead_in = F.col("hour"), F.col("day"), NOWCAST_HOURS - 1
+    means = [F.max(F.when(F.col("place") == place, F.col("value"))) for place in range(-lead_in, 24)]
     return (
-        over_recent_rows(hours, ["sensor_id"], "hour_start", NOWCAST_HOURS * HOUR, recent)
-        .where(F.col("ages")[1] <= 2)
-        .withColumn("factor", factor)
-        .select("sensor_id", "hour_start", (weighted / weights).alias("nowcast"))
-        .withColumns(index_columns(F.col("nowcast")))
+        readings.groupBy("sensor_id", slot_number("datetime_from_utc", HOUR).alias("hour"))
+        .agg(F.avg("value").alias("value"))
+        .withColumn("day", F.explode(F.sequence(F.floor(hour / 24), F.floor((hour + lead_in) / 24))))
+        .withColumn("place", hour - 24 * day)
+        .repartition("sensor_id", "day")
+        .groupBy("sensor_id", "day")
+        .agg(F.array(*means).alias("means"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .select(
+            "sensor_id",
+            F.timestamp_seconds((24 * day + F.col("place")) * HOUR).alias("hour_start"),
+            F.slice("means", F.col("place") + 1, NOWCAST_HOURS).alias("recent"),
+        )
     )

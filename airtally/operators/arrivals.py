@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import finite_or_null, is_concentration
 from airtally.schemas import READING_KEY
 
+_NO_REPEATS = "_known_unique"
+
 
 def has_key() -> Column:
     """Whether a row names both its sensor and its hour."""
@@ -42,6 +44,14 @@ def first_arrivals(rows: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> D
     return first_per_key(rows.where(has_key()), READING_KEY, order)
 
 
+def known_unique(hourly: DataFrame) -> DataFrame:
+    """Vouch that no sensor-hour comes twice, which spares every analysis its largest shuffle.
+
+    That holds for a table that was compacted, and has since only been pushed to or merged into.
+    """
+    return hourly.withColumn(_NO_REPEATS, F.lit(True))
+
+
 def usable_readings(hourly: DataFrame, pollutant: str | None = None, **extras: Column) -> DataFrame:
     """The series that analysis works on: ``sensor_id``, ``datetime_from_utc``, ``value`` and ``extras``.
 
@@ -53,6 +63,8 @@ def usable_readings(hourly: DataFrame, pollutant: str | None = None, **extras: C
     if pollutant:
         usable &= F.col("pollutant") == pollutant
     columns = {"value": F.when(usable, F.col("value")), **extras}
+    if _NO_REPEATS in hourly.columns:
+        return hourly.where(has_key() & usable).withColumns(extras).select(*READING_KEY, *columns)
     return (
         hourly.where(has_key())
         .groupBy(*READING_KEY)

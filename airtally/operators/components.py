@@ -7,7 +7,7 @@ from functools import partial
 from itertools import count, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     for step in count():
-        contracted = edges.select("a", "b").mapInPandas(partial(_contract, step=step), "node bigint, root bigint")
+        contracted = edges.select("a", "b").mapInArrow(partial(_contract, step=step), "node bigint, root bigint")
         pieces = checkpoint(contracted)
         leaders = pieces.groupBy("node").agg(F.min("root").alias("component"))
         steps.append(leaders)
@@ -52,14 +52,14 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _contract(batches: Iterator[pd.DataFrame], step: int) -> Iterator[pd.DataFrame]:
+def _contract(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-        ends = pd.concat(chunk).to_numpy()
+        ends = np.column_stack(pa.Table.from_batches(chunk).columns)
         nodes, index = np.unique(ends, return_inverse=True)
         rank = np.random.default_rng([step, len(nodes)]).permutation(len(nodes))
         a, b = rank[index].reshape(ends.shape).T
         by_rank = nodes[np.argsort(rank)]
-        yield pd.DataFrame({"node": by_rank, "root": by_rank[_lowest_reachable(a, b, len(nodes))]})
+        yield pa.record_batch({"node": by_rank, "root": by_rank[_lowest_reachable(a, b, len(nodes))]})
 
 
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

@@ -27,21 +27,21 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("file_name", split_fields(F.col("line")).alias("names"))
 
 
-def assess_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine reading columns and an ``outcome`` to every line below a header.
+def assess_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
+    """Add the nine reading columns and an ``outcome`` to every line, read by its file's header.
 
     The outcome is the first that applies: ``empty``; ``bad_shape`` if the file has no header or the field
     count differs from it; ``bad_type`` if a field does not fit its column; else ``good``.
     """
     places = {f"_{name}": F.array_position("names", name).cast("int") - 1 for name in READING_COLUMNS}
-    body = _body_lines(lines, headers(lines).withColumns(places))
+    split = _with_fields(lines, file_headers.withColumns(places))
 
     texts = {f"_{name}": F.nullif(F.get("fields", f"_{name}"), F.lit("")) for name in READING_COLUMNS}
     typed = F.struct(*(read_field(F.col(f"_{name}"), kind).alias(name) for name, kind in READING_TYPES.items()))
     misfit = reduce(or_, (F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in READING_COLUMNS))
     outcome = F.when(F.col("line") == "", EMPTY).when(~_fits_header(), BAD_SHAPE).when(misfit, BAD_TYPE)
     return (
-        body.withColumns(texts)
+        split.withColumns(texts)
         .select("*", F.inline(F.array(typed)))
         .select(*lines.columns, *READING_COLUMNS, outcome.otherwise(GOOD).alias("outcome"))
     )
@@ -51,7 +51,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """For each file: how its header differs from the standard one, and its lines by outcome."""
     outcomes = (EMPTY, BAD_SHAPE, BAD_TYPE, GOOD)
     counts = (
-        assess_lines(lines)
+        assess_lines(lines.where("line_no != 1"), headers(lines))
         .select("file_name", "outcome")
         .unionByName(lines.where("line_no = 1").select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
@@ -70,7 +70,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """The type of each column of each file, from all its values. Columns named ``*_local`` stay text."""
     header = headers(lines)
     values = (
-        _body_lines(lines, header)
+        _with_fields(lines.where("line_no != 1"), header)
         .where(_fits_header())
         .select("file_name", F.posexplode("fields").alias("index", "text"))
         .where(F.col("text") != "")
@@ -92,12 +92,12 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _body_lines(lines: DataFrame, header: DataFrame) -> DataFrame:
-    """The lines below the first, with their ``fields`` and what is known of their file's header."""
+def _with_fields(lines: DataFrame, header: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, and what is known of its file's header."""
     layouts = broadcast_if_small(header.withColumn("width", F.array_size("names")).drop("names"), row_weight=10)
-    body = lines.where(F.col("line_no") != 1).join(layouts, "file_name", "left")
     # Filters are not pushed below a generator, so none of them splits the line a second time.
-    return body.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+    fields = F.explode(F.array(split_fields(F.col("line"))))
+    return lines.join(layouts, "file_name", "left").withColumn("fields", fields)
 
 
 def _fits_header() -> Column:

@@ -8,6 +8,7 @@ READING_MONTHS = Partitioning("month", "datetime_from_utc")
 # ``ingest_seq`` orders the copies of a key. ``loaded_by`` names the run that added the row; it is null
 # for a bulk load.
 READINGS = Layout(f"{schemas.HOURLY}, loaded_by string", schemas.READING_KEY, READING_MONTHS)
+UNSPLIT_READINGS = Layout(READINGS.columns, READINGS.key)
 REJECTED_READINGS = Layout(f"{schemas.HOURLY}, reject_reason string")
 
 REJECTED_LINES = Layout(f"{schemas.CSV_LINES}, outcome string")

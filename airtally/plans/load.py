@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from airtally.config import PAGE_CAP, Selection
 from airtally.operators.counts import top_sensors
-from airtally.operators.csv_checks import BAD_SHAPE, BAD_TYPE, GOOD, assess_lines
+from airtally.operators.csv_checks import BAD_SHAPE, BAD_TYPE, GOOD, assess_lines, headers
 from airtally.plans import layouts
 from airtally.plans.extract import extract_to_csv
 from airtally.plans.ledger import Clock, Ledger, utc_now
 from airtally.scratch import Scratch
-from airtally.sources.csv_files import read_csv_inferred, read_lines, read_readings_csv
+from airtally.sources.csv_files import first_lines, read_csv_inferred, read_lines, read_readings_csv, with_line_numbers
 from airtally.sources.tables import Layout, Table, drop_table
 
 log = logging.getLogger(__name__)
@@ -36,13 +36,19 @@ class LoadReport:
     bad_lines: int
 
 
-def replace_readings(rows: DataFrame, table: str) -> Table:
-    """Create the named readings table unless it exists, and replace its content with ``rows``."""
-    readings = Table(rows.sparkSession, table, layouts.READINGS).ensure()
+def replace_readings(rows: DataFrame, table: str, layout: Layout = layouts.READINGS) -> Table:
+    """Create the named readings table, split by month, unless it exists; then replace its content with ``rows``."""
+    readings = Table(rows.sparkSession, table, layout).ensure()
     readings.replace(rows if "loaded_by" in rows.columns else rows.withColumn("loaded_by", F.lit(None)))
     return readings
 
 
+def copy_readings(rows: DataFrame, table: str) -> Table:
+    """The same for a table laid out like the one that ``rows`` come from. Copying an unsplit one needs no shuffle."""
+    is_split = layouts.READING_MONTHS.name in rows.columns
+    return replace_readings(rows, table, layouts.READINGS if is_split else layouts.UNSPLIT_READINGS)
+
+
 def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: float = MAX_BAD_SHARE) -> LoadReport:
     """Create or replace the readings table from the CSV files below a folder, whatever their column order.
 
@@ -52,8 +58,9 @@ def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: f
     is_bad = F.col("outcome").isin(BAD_SHAPE, BAD_TYPE)
     is_good = F.col("outcome") == GOOD
     with Scratch(spark) as scratch:
-        assessed = assess_lines(read_lines(spark, csv_folder, scratch))
-        assessed = scratch.snapshot(assessed.withColumn("line", F.when(is_bad, F.col("line"))))
+        lines = read_lines(spark, csv_folder)
+        assessed = assess_lines(lines, headers(first_lines(lines))).withColumn("line", F.when(is_bad, F.col("line")))
+        assessed = with_line_numbers(scratch.snapshot(assessed)).where(F.col("line_no") != 1)
         bad_lines = Table(spark, layouts.bad_lines_of(table), layouts.REJECTED_LINES).ensure()
         bad_lines.replace(assessed.where(is_bad))
 

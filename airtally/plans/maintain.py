@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtally.operators.arrivals import first_arrivals, has_key, last_per_key
 from airtally.operators.quality import MIN_COVERAGE_PCT, with_reject_reason
 from airtally.plans import layouts
-from airtally.plans.load import replace_readings
+from airtally.plans.load import copy_readings, replace_readings
 from airtally.plans.push import set_aside_null_keys
 from airtally.schemas import READING_COLUMNS, READING_KEY
 from airtally.sources.responses import read_sites
@@ -34,7 +34,7 @@ class CompactionReport:
 def clean(hourly: DataFrame, table: str, min_coverage: float = MIN_COVERAGE_PCT) -> dict[str, int]:
     """Write the accepted rows to the named table and the others to its rejects; return the count per reason."""
     assessed = with_reject_reason(hourly, min_coverage)
-    replace_readings(assessed.where(F.col("reject_reason").isNull()), table)
+    copy_readings(assessed.where(F.col("reject_reason").isNull()), table)
     rejects = Table(hourly.sparkSession, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure()
     rejects.replace(assessed.where(F.col("reject_reason").isNotNull()))
     counts = dict(rejects.read().groupBy("reject_reason").count().collect())

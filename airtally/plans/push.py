@@ -165,6 +165,6 @@ def _load_runs(runs: DataFrame, staged: DataFrame, table: str) -> DataFrame:
     set_aside_null_keys(supplied, table)
     readings.append_new(first_arrivals(supplied, ("start_time", "extract_id", "ingest_seq")), readings.near(supplied))
 
-    added = added_rows(staged.sparkSession, table).where(layouts.READING_MONTHS.covers(supplied))
+    added = added_rows(staged.sparkSession, table).where(readings.partition_filter(supplied))
     totals = added.groupBy(F.col("loaded_by").alias("job_name")).agg(*load_totals())
     return checkpoint(runs.join(totals, "job_name", "left").fillna({"rows_inserted": 0}))

@@ -9,7 +9,7 @@ from airtally import schemas
 from airtally.operators import arrivals
 from airtally.operators.sites import flat_sites
 from airtally.plans import layouts, maintain, push
-from airtally.plans.load import backfill, replace_readings
+from airtally.plans.load import backfill, copy_readings, replace_readings
 from airtally.queries import sql_parts as sql
 from airtally.queries.extracts import INCREMENTAL_WINDOW_SQL
 from airtally.queries.sandbox import Sandbox
@@ -35,7 +35,7 @@ FROM {sql.ENTRIES_READ} WHERE sensor_id IN {sql.CHOSEN_SENSORS} GROUP BY sensor_
 def pull_and_push_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the listed sensors' latest landed readings to a copy of the stored ones, and return what was added."""
     sandbox = Sandbox(spark)
-    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     sensors, responses = load(spark, data_dir, "sensor_list"), load_responses(spark, data_dir)
     push.push_latest(sensors, responses, table, sandbox.table("job_ledger"))
     return push.added_rows(spark, table).select(*READING_COLUMNS)
@@ -51,7 +51,7 @@ QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY response_id, position
 def push_staged_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push the staging files to a copy of the stored readings, and return what was added."""
     sandbox = Sandbox(spark)
-    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     push.push_staged(spark, table_path(data_dir, "staged_hourly"), table, sandbox.table("job_ledger"))
     return push.added_rows(spark, table).select("ingest_seq", *READING_COLUMNS)
 
@@ -62,7 +62,7 @@ PUSH_STAGED_NEW_ROWS_SQL = sql.NEW_STAGED_ROWS
 def tracked_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every requested extract into a copy of the stored readings, and return each run's closing row."""
     sandbox = Sandbox(spark)
-    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     requests, staged = load(spark, data_dir, "extract_requests"), load(spark, data_dir, "staged_hourly")
     return push.load_backlog(requests, staged, table, sandbox.table("job_ledger")).select(
         "extract_id", "job_id", "start_time", "status", "rows_inserted", "source_start_time", "source_end_time"

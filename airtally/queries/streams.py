@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.plans.load import replace_readings
+from airtally.plans.load import copy_readings
 from airtally.plans.push import added_rows
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
-from airtally.schemas import READING_COLUMNS, READINGS
+from airtally.schemas import READING_COLUMNS, READING_KEY, READINGS
 from airtally.sources.datasets import load
 from airtally.sources.staging import read_staged
 from airtally.streaming import ingest, monitors
@@ -21,7 +21,7 @@ from airtally.streaming.feed import replay
 
 
 def _monitor(rows: DataFrame, arrival: Column, stream: Callable[..., StreamingQuery]) -> DataFrame:
-    """Replay ``rows`` through a monitor, and return its table without the partition column."""
+    """Replay the columns that a monitor reads through it, and return its table without the partition column."""
     spark = rows.sparkSession
     sandbox = Sandbox(spark)
     table = sandbox.table("report")
@@ -32,7 +32,7 @@ def _monitor(rows: DataFrame, arrival: Column, stream: Callable[..., StreamingQu
 def stream_ingest_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged readings into a copy of the stored ones, and return what was added."""
     sandbox = Sandbox(spark)
-    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     stream = partial(ingest.ingest_staged, spark, table=table, ledger_table=sandbox.table("job_ledger"))
     replay(load(spark, data_dir, "staged_hourly"), F.col("ingest_seq"), sandbox.path("feed"), stream)
     return added_rows(spark, table).select("ingest_seq", *READING_COLUMNS)
@@ -55,7 +55,8 @@ STREAM_FLATTEN_PAGES_SQL = f"SELECT extract_id, page, position, {sql.NINE} FROM
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly means, kept current from its raw measurements."""
-    return _monitor(load(spark, data_dir, "measurements"), F.unix_micros("received_at"), monitors.hourly_means)
+    measurements = load(spark, data_dir, "measurements").select("received_at", *READING_KEY, "value")
+    return _monitor(measurements, F.unix_micros("received_at"), monitors.hourly_means)
 
 
 STREAM_HOURLY_MEANS_SQL = f"""
@@ -66,7 +67,8 @@ FROM (SELECT DISTINCT {sql.KEY}, value FROM measurements WHERE {sql.KEYED} AND {
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest usable reading, kept current from the staged rows."""
-    return _monitor(load(spark, data_dir, "staged_hourly"), F.col("ingest_seq"), monitors.latest_readings)
+    staged = load(spark, data_dir, "staged_hourly").select("ingest_seq", *READING_KEY, "value", "units", "pollutant")
+    return _monitor(staged, F.col("ingest_seq"), monitors.latest_readings)
 
 
 STREAM_LATEST_READING_SQL = f"""
@@ -76,7 +78,8 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY datetime_from_utc DES
 
 def stream_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness report, kept current while readings are loaded."""
-    return _monitor(load(spark, data_dir, "hourly"), F.col("ingest_seq"), monitors.sensor_coverage)
+    hourly = load(spark, data_dir, "hourly").select("ingest_seq", *READING_KEY, "datetime_from_local")
+    return _monitor(hourly, F.col("ingest_seq"), monitors.sensor_coverage)
 
 
 STREAM_SENSOR_COVERAGE_SQL = """
@@ -87,7 +90,8 @@ FROM hourly WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sensor is online, as sessions of measurements separated by silences."""
-    return _monitor(load(spark, data_dir, "measurements"), F.unix_micros("received_at"), monitors.reporting_sessions)
+    measurements = load(spark, data_dir, "measurements").select("received_at", *READING_KEY)
+    return _monitor(measurements, F.unix_micros("received_at"), monitors.reporting_sessions)
 
 
 STREAM_REPORTING_SESSIONS_SQL = f"""
@@ -104,8 +108,8 @@ GROUP BY sensor_id, nth"""
 def stream_region_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each region and hour in which arriving readings show high PM2.5."""
     sites, boxes = load(spark, data_dir, "locations"), load(spark, data_dir, "region_boxes")
-    stream = partial(monitors.region_alerts, sites=sites, boxes=boxes)
-    return _monitor(load(spark, data_dir, "staged_hourly"), F.col("ingest_seq"), stream)
+    staged = load(spark, data_dir, "staged_hourly").select("ingest_seq", *READING_KEY, "value", "pollutant")
+    return _monitor(staged, F.col("ingest_seq"), partial(monitors.region_alerts, sites=sites, boxes=boxes))
 
 
 STREAM_REGION_ALERTS_SQL = f"""

@@ -8,7 +8,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from airtally import schemas
 from airtally.balance import broadcast_if_small
-from airtally.scratch import Scratch
 
 # A quoted field may hold a line break, so one task reads a whole file; this keeps files near 120 MB.
 ROWS_PER_FILE = 1_000_000
@@ -65,27 +64,39 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False)
     return spark.read.options(**options).schema(StructType([adjusted(field) for field in detected])).csv(path)
 
 
-def read_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
-    """Read every file below ``folder`` as ``file_name``, ``line_no``, ``line`` and a unique ``ingest_seq``.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file below ``folder`` as ``file_name``, ``block``, ``ingest_seq`` and ``line``.
 
-    Large files are read in blocks, and the lines are numbered from the blocks' line counts without a
-    sort. They are kept in ``scratch``, so a check and the load after it see the very same lines.
+    A large file is read in several blocks. ``ingest_seq`` is unique, and counts up by one within a block.
     """
-    text = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folder)
-    lines = scratch.snapshot(
-        text.select(
+    return (
+        spark.read.options(recursiveFileLookup="true", lineSep="\n")
+        .text(folder)
+        .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("ingest_seq"),
             F.rtrim("value", F.lit("\r")).alias("line"),
         )
     )
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first of each file's lines, with a ``line_no`` of 1."""
+    files = lines.where(F.col("block") == 0).groupBy("file_name")
+    return files.agg(F.lit(1).alias("line_no"), F.min_by("line", "ingest_seq").alias("line"))
+
+
+def with_line_numbers(stored_lines: DataFrame) -> DataFrame:
+    """Add each line's ``line_no`` in its file, from the blocks' line counts and without a sort.
+
+    The lines must have been stored, since a second scan of the files may cut other blocks.
+    """
     so_far = Window.partitionBy("file_name").orderBy("block")
     blocks = (
-        lines.groupBy("file_name", "block")
+        stored_lines.groupBy("file_name", "block")
         .agg(F.count("*").alias("n_lines"), F.max("ingest_seq").alias("last_seq"))
         .select("file_name", "block", (F.sum("n_lines").over(so_far) - F.col("last_seq")).alias("shift"))
     )
-    return lines.join(broadcast_if_small(blocks, row_weight=10), ["file_name", "block"]).select(
-        "file_name", (F.col("ingest_seq") + F.col("shift")).alias("line_no"), "line", "ingest_seq"
-    )
+    shifted = stored_lines.join(broadcast_if_small(blocks, row_weight=10), ["file_name", "block"])
+    return shifted.withColumn("line_no", F.col("ingest_seq") + F.col("shift")).drop("block", "shift")

@@ -43,15 +43,14 @@ class Partitioning:
         """The partition that holds a date."""
         return F.coalesce(F.date_format(day, _LABEL_PATTERNS[self.period]), F.lit(UNDATED))
 
-    def touched(self, rows: DataFrame, *by: str) -> DataFrame:
-        """The distinct partitions that ``rows`` fall in, for each value of the columns ``by``."""
-        first_day = self.day(rows) if self.period == "date" else F.trunc(self.day(rows), self.period)
-        periods = rows.select(*by, first_day.alias(self.name)).distinct()
-        return periods.withColumn(self.name, self.label(F.col(self.name)))
+    def first_day(self, rows: DataFrame) -> Column:
+        """The first day of each row's period, which is far cheaper to compute than its label."""
+        return self.day(rows) if self.period == "date" else F.trunc(self.day(rows), self.period)
 
     def labels(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. The calendar bounds their number."""
-        return sorted(label for (label,) in self.touched(rows).collect())
+        periods = rows.select(self.first_day(rows).alias("first_day")).distinct()
+        return sorted(label for (label,) in periods.select(self.label(F.col("first_day"))).collect())
 
     def covers(self, rows: DataFrame) -> Column:
         """A filter for the partitions that ``rows`` fall in, so that a small batch reads little of a table."""
@@ -88,7 +87,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 @dataclass(frozen=True)
 class Table:
-    """A table named ``[catalog.][database.]table``. Rows written to it are matched by column name."""
+    """A table named ``[catalog.][database.]table``. Rows written to it are matched by column name.
+
+    A table that exists without the partitioning of its layout is treated as one large partition.
+    """
 
     spark: SparkSession
     name: str
@@ -112,18 +114,27 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def is_split(self) -> bool:
+        """Whether the table has the partition column of its layout."""
+        partitioning = self.layout.partitioning
+        return partitioning is not None and partitioning.name in self.spark.table(self.name).columns
+
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        listed = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
+        listed = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect() if self.is_split() else []
         return [spec.partition("=")[2] for (spec,) in listed]
 
+    def partition_filter(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that ``rows`` fall in."""
+        return self.layout.partitioning.covers(rows) if self.is_split() else F.lit(True)
+
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that might share a key with ``rows``.
 
-        Only the partitions of ``rows`` are read, and in each only the sensors that ``rows`` have there get
-        past the scan. One sensor's late history thus does not send years of the table into a shuffle.
+        Only the partitions of ``rows`` are read, and of each period only the sensors that ``rows`` have in it
+        get past the scan. One sensor's late history thus does not send years of the table into a shuffle.
         """
-        return self._near(rows, self._partition_filter(rows))
+        return self._near(rows, self.partition_filter(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -144,7 +155,7 @@ class Table:
         A step that is retried under the same label adds only what its first attempt did not, yet gets
         back the rows of both attempts.
         """
-        in_partitions = self._partition_filter(rows)
+        in_partitions = self.partition_filter(rows)
         self.append_new(rows.withColumn("loaded_by", F.lit(label)), self._near(rows, in_partitions))
         return self.read().where(in_partitions & (F.col("loaded_by") == label))
 
@@ -175,7 +186,7 @@ class Table:
         ``rows`` are read several times, so pass a snapshot if they are costly to compute.
         """
         key = list(self.layout.key)
-        kept = self.read().where(self._partition_filter(rows)).join(rows.select(*key), key, "left_anti")
+        kept = self.read().where(self.partition_filter(rows)).join(rows.select(*key), key, "left_anti")
         self.rewrite(kept.select(*rows.columns).unionByName(rows))
 
     def last_rewrite(self) -> str | None:
@@ -189,13 +200,11 @@ class Table:
         split = f"PARTITIONED BY ({partitioning.name} string)" if partitioning else ""
         self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.layout.columns}) USING parquet {split}")
 
-    def _partition_filter(self, rows: DataFrame) -> Column:
-        return self.layout.partitioning.covers(rows) if self.layout.partitioning else F.lit(True)
-
     def _near(self, rows: DataFrame, in_partitions: Column) -> DataFrame:
-        partitioning, leading_key = self.layout.partitioning, self.layout.key[0]
-        footprint = partitioning.touched(rows, leading_key) if partitioning else rows.select(leading_key).distinct()
-        return narrowed(self.read().where(in_partitions), footprint)
+        partitioning = self.layout.partitioning
+        period = {"_period": partitioning.first_day(rows)} if partitioning else {}
+        footprint = rows.withColumns(period).select(self.layout.key[0], *period).distinct()
+        return narrowed(self.read().where(in_partitions).withColumns(period), footprint).drop("_period")
 
     def _finish_rewrite(self, path: str, scope: list[str]) -> None:
         rows = self.spark.read.schema(self.layout.columns).parquet(path)
@@ -217,7 +226,7 @@ class Table:
         """
         columns = self.spark.table(self.name).columns
         partitioning = self.layout.partitioning
-        if not partitioning:
+        if not partitioning or partitioning.name not in columns:
             return rows.select(*columns)
         labelled = rows.withColumn(partitioning.name, partitioning.label(partitioning.day(rows)))
         return labelled.select(*columns).hint("rebalance", partitioning.name)

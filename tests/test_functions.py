@@ -15,7 +15,7 @@ from airtally.functions.csv_text import read_field, split_fields
 from airtally.functions.geo import great_circle_km
 from airtally.functions.names import extract_name, job_id
 from airtally.functions.times import format_utc, parse_bound, parse_instant, utc_day, utc_hour_of_day, written_time
-from airtally.operators.air_quality_index import index_columns
+from airtally.operators.air_quality_index import with_index
 from tests.builders import at, frame, rows_of
 
 NOON = datetime(2024, 2, 29, 12, tzinfo=UTC)
@@ -106,7 +106,8 @@ def test_distance_crosses_the_date_line(spark):
 def test_the_index_at_the_edges_of_its_bands(spark):
     expected = {0.0: 0, 9.09: 50, 9.1: 51, 12.0: 56, 35.49: 100, 35.5: 101}
     expected |= {55.5: 151, 225.4: 300, 325.4: 500, 500.0: 848}
-    assert results(spark, lambda level: index_columns(level)["aqi"], expected, "double") == expected
+    levels = frame(spark, "level double", [(level,) for level in expected])
+    assert dict(rows_of(with_index(levels, "level"), "level", "aqi")) == expected
 
 
 def test_the_backfill_has_one_whole_hour_less_than_it_has_slots():

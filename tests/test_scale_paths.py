@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally import balance
+from airtally.operators.arrivals import first_arrivals, known_unique
+from airtally.operators.summaries import diurnal_profile
 from airtally.plans import layouts
 from airtally.plans.load import replace_readings
+from airtally.scratch import checkpoint
 from airtally.session import overridden
+from airtally.sources.datasets import load
 from tests.builders import at, hourly, reading, rows_of
-from tests.comparing import assert_matches_sql, side_by_side
+from tests.comparing import assert_matches_sql, assert_same_table, side_by_side
 from tests.test_queries import QUERIES, STATEMENTS
 
 
@@ -97,3 +101,11 @@ def test_series_need_two_shuffles_and_no_python(plan_of, name):
 
 def test_flattening_parses_a_body_once(plan_of):
     assert plan_of("scan_measurements").count("from_json(") == 1
+
+
+def test_a_table_known_to_be_unique_gives_the_same_figures_with_one_shuffle(spark, awkward_dir, capsys):
+    stored = load(spark, awkward_dir, "hourly")
+    compacted = known_unique(checkpoint(first_arrivals(stored)))
+    diurnal_profile(compacted).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_table(diurnal_profile(compacted).toArrow(), diurnal_profile(stored).toArrow())
