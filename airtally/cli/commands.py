@@ -197,10 +197,10 @@ def merge_revisions(spark: SparkSession, args: Namespace) -> dict[str, int]:
     return maintain.merge_revisions(read_staged(spark, args.folder), args.table)
 
 
-@command(opt.TABLE)
+@command(opt.TABLE, option("--months", "compact only these months, such as 2025-07", nargs="+"))
 def compact(spark: SparkSession, args: Namespace) -> maintain.CompactionReport:
     """Rewrite the readings table with one row per sensor-hour."""
-    return maintain.compact(spark, args.table)
+    return maintain.compact(spark, args.table, args.months or ())
 
 
 @command(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,23 +43,24 @@ def clean(hourly: DataFrame, table: str, min_coverage: float = MIN_COVERAGE_PCT)
     return counts
 
 
-def compact(spark: SparkSession, table: str, source: DataFrame | None = None) -> CompactionReport:
-    """Rewrite the named readings table with only the first arrival of each sensor-hour, split by month.
+def compact(spark: SparkSession, table: str, months: Sequence[str] = ()) -> CompactionReport:
+    """Rewrite the named readings table with only the first arrival of each sensor-hour.
 
-    With a ``source`` that lies elsewhere, the table is filled from that. Rows without a key are set aside.
+    ``months`` such as ``2025-07`` limit the work to those partitions. Rows without a key are set aside.
     """
     readings = Table(spark, table, layouts.READINGS).ensure()
-    before = readings.read() if source is None else source
-    keyed, keyless = before.agg(F.count_if(has_key()), F.count_if(~has_key())).first()
-    set_aside_null_keys(before, table)
-    if source is None:
-        readings.rewrite(first_arrivals(before), scope=readings.partitions())
-    else:
-        replace_readings(first_arrivals(source), table)
-    kept = readings.read().count()
-    report = CompactionReport(kept, keyed - kept, keyless)
-    log.info("compacted %s: %s", table, report)
-    return report
+    in_scope = F.col(layouts.READING_MONTHS.name).isin(*months) if months else F.lit(True)
+
+    def write(kept: DataFrame) -> DataFrame:
+        readings.rewrite(kept, scope=months or readings.partitions())
+        return readings.read().where(in_scope)
+
+    return _compact(readings.read().where(in_scope), table, write)
+
+
+def compact_into(source: DataFrame, table: str) -> CompactionReport:
+    """Fill the named table, split by month, with the first arrival of each sensor-hour in another table."""
+    return _compact(source, table, lambda kept: replace_readings(kept, table).read())
 
 
 def merge_revisions(staged: DataFrame, table: str) -> dict[str, int]:
@@ -102,6 +104,16 @@ def with_last_action(table: Table) -> DataFrame:
     return table.read().join(actions, key, "left").fillna({"action": KEPT})
 
 
+def _compact(source: DataFrame, table: str, write: Callable[[DataFrame], DataFrame]) -> CompactionReport:
+    """``write`` stores the rows to keep, and returns them as read back."""
+    keyed, keyless = source.agg(F.count_if(has_key()), F.count_if(~has_key())).first()
+    set_aside_null_keys(source, table)
+    kept = write(first_arrivals(source)).count()
+    report = CompactionReport(kept, keyed - kept, keyless)
+    log.info("compacted %s: %s", table, report)
+    return report
+
+
 def _apply_changes(changes: DataFrame, table: Table) -> dict[str, int]:
     change_log = _change_log(table).ensure()
     change_log.replace(changes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import counts, coverage, estimates, extracts
@@ -10,7 +12,7 @@ from airtally.plans.reports import build_daily_sketches
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS
-from airtally.sources.datasets import load, load_responses, register
+from airtally.sources.datasets import load, load_responses
 
 _CLOCK_HOURS = f"""(SELECT DISTINCT sensor_id, date_trunc('hour', datetime_from_utc) AS hour_start
     FROM hourly WHERE {sql.KEYED})"""
@@ -68,9 +70,9 @@ FROM hourly WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sensors with the most rows, asked of the readings table by its name."""
-    table = Sandbox(spark).table("hourly")
-    register(spark, data_dir, "hourly", table)
-    return busiest_sensors(spark, table)
+    name = f"hourly_{uuid.uuid4().hex}"
+    load(spark, data_dir, "hourly").createTempView(name)
+    return busiest_sensors(spark, name)
 
 
 TOP_SENSORS_SQL = """

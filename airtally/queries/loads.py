@@ -52,7 +52,7 @@ def push_staged_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push the staging files to a copy of the stored readings, and return what was added."""
     sandbox = Sandbox(spark)
     table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
-    push.push_staged(spark, table_path(data_dir, "staged_hourly"), table, sandbox.table("job_ledger"))
+    push.push_staged(spark, table_path(spark, data_dir, "staged_hourly"), table, sandbox.table("job_ledger"))
     return push.added_rows(spark, table).select("ingest_seq", *READING_COLUMNS)
 
 
@@ -136,7 +136,7 @@ FROM ({UNION_EXTRACTS_SQL}) WHERE {sql.KEYED} GROUP BY {sql.KEY} HAVING count(*)
 def compact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings rewritten with one row per sensor-hour, split by month."""
     table = Sandbox(spark).table("readings")
-    maintain.compact(spark, table, source=load(spark, data_dir, "hourly"))
+    maintain.compact_into(load(spark, data_dir, "hourly"), table)
     return spark.table(table).drop("loaded_by")
 
 

@@ -1,12 +1,16 @@
-"""A data folder: one Parquet file or directory per table, named ``<table>.parquet``."""
+"""A data folder: one Parquet file or directory per table, named ``<table>.parquet`` or just ``<table>``.
+
+The folder of a catalog database is one, if its tables have the names below.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airtally import schemas
 from airtally.balance import spread
-from airtally.scratch import qualified
+from airtally.scratch import path_exists
 
 TABLE_SCHEMAS = {
     "api_pages": schemas.API_PAGES,
@@ -23,14 +27,17 @@ TABLE_SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""
-    return f"{data_dir}/{table}.parquet"
+    with_suffix = f"{data_dir}/{table}.parquet"
+    return with_suffix if path_exists(spark, with_suffix) else f"{data_dir}/{table}"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of a data folder against its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """Read the declared columns of a table of a data folder."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[table])
+    rows = spark.read.schema(schema).parquet(table_path(spark, data_dir, table))
+    return rows.drop(*set(rows.columns).difference(schema.names))
 
 
 def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +48,3 @@ def load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lines of the staged CSV files for a job that parses them."""
     return spread(load(spark, data_dir, "csv_lines"), "file_name", "line_no")
-
-
-def register(spark: SparkSession, data_dir: str, table: str, name: str) -> None:
-    """Enter a table of a data folder in the catalog as ``name``, so that SQL can read its files in place."""
-    schema = load(spark, data_dir, table).schema
-    spark.catalog.createTable(name, qualified(spark, table_path(data_dir, table)), "parquet", schema)

@@ -160,8 +160,11 @@ class Table:
         return self.read().where(in_partitions & (F.col("loaded_by") == label))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's content with ``rows``, which must not be computed from it."""
-        self._overwrite(rows, "static")
+        """Replace the table's content with ``rows``, which must not be computed from it.
+
+        A split table keeps its old rows until all the new ones are written.
+        """
+        self._overwrite(rows, self.partitions())
 
     def rewrite(self, rows: DataFrame, scope: Sequence[str] = (), label: str = "") -> None:
         """Replace the partitions that ``rows`` fall in; ``rows`` may be computed from the table itself.
@@ -207,17 +210,17 @@ class Table:
         return narrowed(self.read().where(in_partitions).withColumns(period), footprint).drop("_period")
 
     def _finish_rewrite(self, path: str, scope: list[str]) -> None:
-        rows = self.spark.read.schema(self.layout.columns).parquet(path)
-        self._overwrite(rows, "dynamic")
-        if scope:
-            column = self.layout.partitioning.name
-            for label in set(scope).difference(self.layout.partitioning.labels(rows)):
-                self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({column} = :label)", label=label)
+        self._overwrite(self.spark.read.schema(self.layout.columns).parquet(path), scope)
         self._sql(f"ALTER TABLE IDENTIFIER(:table) UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        statement = f"INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = '{mode}') TABLE {{rows}}"
+    def _overwrite(self, rows: DataFrame, scope: Sequence[str]) -> None:
+        """Write over the partitions that ``rows`` fall in, and drop the other partitions in ``scope``."""
+        partitioning = self.layout.partitioning
+        emptied = set(scope).difference(partitioning.labels(rows)) if scope else ()
+        statement = "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'dynamic') TABLE {rows}"
         self.spark.sql(statement, {"table": self.name}, rows=self._arranged(rows))
+        for label in emptied:
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({partitioning.name} = :at)", at=label)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Put columns in table order, and gather each partition's rows into few files.

@@ -12,7 +12,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from airtally.schemas import READING_COLUMNS
-from airtally.sources.datasets import TABLE_SCHEMAS, table_path
+from airtally.sources.datasets import TABLE_SCHEMAS
 from tests.builders import INF, NAN, arrow_table, at, entry, page, reading, site
 
 SENSORS = (1, 2, 3, 4, 5, 6, 9999, 10000, -7, 2**40)
@@ -59,7 +59,7 @@ def write_data_folder(folder: str, seed: int) -> None:
         ],
     }
     for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLE_SCHEMAS[name], rng.sample(rows, len(rows))), table_path(folder, name))
+        pq.write_table(arrow_table(TABLE_SCHEMAS[name], rng.sample(rows, len(rows))), f"{folder}/{name}.parquet")
 
 
 def _maybe(rng: Random, usual: object, odd: tuple, share: float = 0.03) -> object:

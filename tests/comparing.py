@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from airtally.sources.datasets import TABLE_SCHEMAS, table_path
+from airtally.sources.datasets import TABLE_SCHEMAS
 
 
 def side_by_side(check: Callable[..., None], cases: Iterable[tuple[Hashable, ...]]) -> dict[tuple, Future]:
@@ -26,9 +26,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for table in TABLE_SCHEMAS:
-        path = table_path(data_dir, table)
-        if os.path.exists(path):
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 
 

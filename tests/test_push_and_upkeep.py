@@ -103,6 +103,13 @@ def test_compaction_in_place_keeps_first_arrivals(spark, sandbox):
     assert stored_values(spark, layouts.rejects_of(table.name)) == [3]
 
 
+def test_compaction_can_be_limited_to_some_months(spark, sandbox):
+    stored = [reading(1, at(days=day), float(day + copy)) for day in (0, 40) for copy in (0, 1)]
+    table = replace_readings(hourly(spark, stored), sandbox.table("readings")).name
+    assert maintain.compact(spark, table, ["2024-02"]) == CompactionReport(rows_kept=1, repeats_removed=1, null_keys=0)
+    assert stored_values(spark, table) == [0, 1, 40]
+
+
 def test_a_merge_that_is_stopped_and_repeated_equals_one_merge(spark, table, batch):
     with stopped_at(Table, "upsert"):
         maintain.merge_revisions(batch, table)

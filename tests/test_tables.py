@@ -6,14 +6,17 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.operators.arrivals import stack
 from airtally.operators.runs import recent_runs
 from airtally.plans.ledger import Ledger, MissingRequiredValue
+from airtally.plans.load import replace_readings
 from airtally.scratch import Scratch, shared_folder
+from airtally.sources.datasets import load
 from airtally.sources.tables import Layout, Partitioning, Table, drop_table, truncate_table
-from tests.builders import at, frame, hourly, reading, rows_of, ticking_clock
+from tests.builders import at, frame, hourly, reading, rows_of, ticking_clock, values_of
 from tests.faults import stopped_at
 
 NOTES = Layout("id bigint, time timestamp, note string", ("id", "time"), Partitioning("month", "time"))
@@ -53,6 +56,26 @@ def test_replacing_drops_the_months_that_get_no_rows(spark, table):
     assert rows_of(table.read(), "id", "utc_month") == [(5, "undated")]
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows(spark, table):
+    failing = notes(spark, (1, JANUARY, "x")).repartition(1).withColumn("note", F.raise_error("bad row"))
+    with pytest.raises(Exception, match="bad row"):
+        table.replace(failing)
+    assert values_of(table.read(), "note") == ["a", "b", "c"]
+
+
+def test_a_table_that_exists_unsplit_stays_so(spark, sandbox):
+    Table(spark, sandbox.table("notes"), Layout(NOTES.columns)).ensure().append(notes(spark, (1, JANUARY, "a")))
+    table = Table(spark, sandbox.table("notes"), NOTES).ensure()
+    table.upsert(notes(spark, (1, FEBRUARY, "b")))
+    assert (rows_of(table.read()), table.partitions()) == ([(1, JANUARY, "a"), (1, FEBRUARY, "b")], [])
+
+
+def test_the_folder_of_a_database_serves_as_a_data_folder(spark, sandbox):
+    stored = hourly(spark, [reading(1, JANUARY), reading(1, FEBRUARY)])
+    replace_readings(stored, sandbox.table("hourly"))
+    assert rows_of(load(spark, sandbox.path("tables"), "hourly")) == rows_of(stored)
+
+
 def test_truncating_keeps_the_schema_and_dropping_twice_is_no_error(spark, table):
     schema = table.read().schema
     truncate_table(spark, table.name)
