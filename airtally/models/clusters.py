@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import BACKFILL_RANGE, PM25, TimeRange
+from airtally.functions.numbers import is_finite
 from airtally.operators.arrivals import usable_readings
 from airtally.operators.coverage import presence_pct
 from airtally.operators.summaries import locally_timed_readings
@@ -73,7 +74,7 @@ def cluster_by_daily_shape(hourly: DataFrame, k: int = 4, seed: int = 0, polluta
             F.avg("mean").alias("average"),
             F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"),
         )
-        .where("array_size(means) = 24 and average > 0")
+        .where((F.array_size("means") == 24) & (F.col("average") > 0) & is_finite(F.col("average")))
         .select("sensor_id", "n_readings", F.transform("means", lambda mean: mean / F.col("average")).alias("point"))
     )
     clustered = with_cluster(shapes, k, seed)

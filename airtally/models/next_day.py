@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.config import MIN_READINGS_PER_DAY, PM25, PM25_LIMIT
-from airtally.functions.numbers import finite_or_null
+from airtally.functions.numbers import finite_or_null, is_finite
 from airtally.functions.times import utc_hour_of_day
 from airtally.operators.arrivals import usable_readings
 from airtally.operators.summaries import is_polluted, summarise_days
@@ -89,6 +89,7 @@ def forecast_level(hourly: DataFrame, model_path: str, cut_off: date = CUT_OFF,
     """
     features = array_to_vector(F.transform("signals", lambda signal: F.expm1(signal)))
     training, test = _split(checkpoint(day_cases(hourly, pollutant)).withColumn("features", features), cut_off)
+    training = training.where(is_finite(F.col("actual")))
 
     if training.isEmpty():
         scored = test.withColumn("prediction", F.col("previous"))

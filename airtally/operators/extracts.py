@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.balance import matching
+from airtally.balance import broadcast_if_small, matching
 from airtally.config import BACKFILL_RANGE, PAGE_SIZE, Selection, TimeRange
 from airtally.functions.times import HOUR, in_range, parse_bound, seconds_between
 from airtally.operators.coverage import gaps
@@ -68,7 +68,7 @@ def range_check(staged: DataFrame, requests: DataFrame) -> DataFrame:
         .otherwise("inside")
     )
     counts = (
-        staged.join(bounds, "extract_id")
+        staged.join(broadcast_if_small(bounds, row_weight=2), "extract_id")
         .groupBy("extract_id")
         .agg(*(F.count_if(place == name).alias(f"n_{name}") for name in ("undated", "before", "after", "inside")))
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.balance import salted_join
+from airtally.balance import broadcast_if_small, salted_join
 from airtally.functions.geo import EARTH_RADIUS_KM, earth_centred_km, great_circle_km, z_order
 from airtally.functions.numbers import settled
 from airtally.operators.arrivals import stack
@@ -46,7 +46,7 @@ def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     )
     return (
         points.withColumns({"_row": tile("lat"), "_column": tile("lon")})
-        .join(tiles, ["_row", "_column"])
+        .join(broadcast_if_small(tiles, row_weight=2), ["_row", "_column"])
         .where("lat between south and north and lon between west and east")
         .select("region_code", *points.columns)
     )

@@ -26,7 +26,10 @@ FROM {readings} GROUP BY sensor_id"""
 
 
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the backfill range each sensor's stored record covers, best first."""
+    """How much of the backfill range each sensor's stored record covers, best first.
+
+    Every row with a local start time counts, so repeats can take a sensor past 100 percent.
+    """
     return coverage.sensor_coverage(load(spark, data_dir, "hourly"))
 
 
@@ -34,7 +37,10 @@ SENSOR_COVERAGE_SQL = _coverage_of("hourly WHERE sensor_id IS NOT NULL")
 
 
 def regional_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From sites and raw responses to how complete the record of each PM2.5 sensor in the region is."""
+    """From sites and raw responses to how complete the record of each PM2.5 sensor in the region is.
+
+    This needs no readings table, so it tells whether an extract is worth loading.
+    """
     return coverage.regional_coverage(load(spark, data_dir, "locations"), load_responses(spark, data_dir))
 
 
@@ -42,7 +48,10 @@ REGIONAL_COVERAGE_REPORT_SQL = _coverage_of(f"{sql.ENTRIES_READ} WHERE sensor_id
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table's shape, and the missing and distinct values of each reading column."""
+    """The readings table's shape, and the missing and distinct values of each reading column.
+
+    One row per column. NaN counts as missing, and empty text does not.
+    """
     return counts.profile(load(spark, data_dir, "hourly"), READING_COLUMNS)
 
 
@@ -58,7 +67,10 @@ FROM (SELECT * REPLACE ({_WITHOUT_NAN}) FROM hourly)"""
 
 
 def records_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows of each sensor in id order, as the data of the records chart."""
+    """The stored rows of each sensor in id order, as the data of the records chart.
+
+    ``label`` is the id as text, for the axis; ``position`` keeps the numeric order.
+    """
     return counts.records_chart(load(spark, data_dir, "hourly"))
 
 
@@ -69,7 +81,10 @@ FROM hourly WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 
 def top_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sensors with the most rows, asked of the readings table by its name."""
+    """The ten sensors with the most rows, asked of the readings table by its name.
+
+    This is the quick check after a load. Rows without a sensor compete as one group, so they stand out.
+    """
     name = f"hourly_{uuid.uuid4().hex}"
     load(spark, data_dir, "hourly").createTempView(name)
     return busiest_sensors(spark, name)
@@ -81,7 +96,10 @@ FROM hourly GROUP BY sensor_id ORDER BY 1 LIMIT 10"""
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten stored rows, the same on every run."""
+    """The first ten stored rows, the same on every run.
+
+    First means by arrival, since the order in which files are read is not fixed.
+    """
     return counts.preview(load(spark, data_dir, "hourly"))
 
 
@@ -89,7 +107,10 @@ PREVIEW_ROWS_SQL = "SELECT * FROM hourly ORDER BY ingest_seq LIMIT 10"
 
 
 def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's completeness month by month, counting every hour once and showing empty months."""
+    """Each sensor's completeness month by month, counting every hour once and showing empty months.
+
+    Unlike the coverage report, it never exceeds 100 percent, and it shows when a record is thin.
+    """
     return coverage.monthly_completeness(load(spark, data_dir, "hourly"))
 
 
@@ -110,7 +131,10 @@ FROM calendar LEFT JOIN present USING (sensor_id, month_start)"""
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hole in each sensor's hourly record, as ranges to pull again."""
+    """Every hole in each sensor's hourly record, as ranges to pull again.
+
+    ``gap_start`` is the first missing hour, and ``gap_end`` the next hour that the sensor has.
+    """
     return coverage.gaps(load(spark, data_dir, "hourly"))
 
 
@@ -124,7 +148,10 @@ FROM (
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Few requests that together cover every hole, with the pages that each will cost."""
+    """Few requests that together cover every hole, with the pages that each will cost.
+
+    Holes at most a day apart share a request, since the quota counts requests rather than rows.
+    """
     return extracts.refetch_plan(load(spark, data_dir, "hourly"))
 
 
@@ -140,7 +167,10 @@ GROUP BY sensor_id, nth"""
 
 
 def network_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hour of the backfill range, the sensors that reported against those in service."""
+    """For every hour of the backfill range, the sensors that reported against those in service.
+
+    A dip across the whole network points to the service or to an extract rather than to the sensors.
+    """
     return coverage.network_availability(load(spark, data_dir, "hourly"))
 
 
@@ -158,11 +188,17 @@ LEFT JOIN serving USING (hour_start) LEFT JOIN reporting USING (hour_start)"""
 
 
 def approx_distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's rows beside an estimate of its distinct hours, to spot records swollen by repeats."""
+    """Each sensor's rows beside an estimate of its distinct hours, to spot records swollen by repeats.
+
+    The estimate is within a few percent, and needs no shuffle of the readings.
+    """
     return estimates.distinct_hours(load(spark, data_dir, "hourly"))
 
 
 def approx_reporting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day, and estimate from those how many sensors reported in each period."""
+    """Store a sketch per day, and estimate from those how many sensors reported in each period.
+
+    Distinct counts cannot be added up but sketches can, so months and years need no second scan.
+    """
     sketches = build_daily_sketches(load(spark, data_dir, "hourly"), Sandbox(spark).table("daily_sketches"))
     return estimates.reporting_sensors(sketches)

@@ -36,7 +36,10 @@ FROM (SELECT *, {_FIELD_TEXTS} FROM {_SPLIT} LEFT JOIN {_HEADERS} USING (file_na
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged file's header layout, and its counts of good and bad lines."""
+    """Each staged file's header layout, and its counts of good and bad lines.
+
+    The lines are checked just as the bulk load checks them, so this tells in advance what it would set aside.
+    """
     return csv_checks.audit_files(load_csv_lines(spark, data_dir))
 
 
@@ -49,7 +52,10 @@ FROM {ASSESSED_LINES} GROUP BY file_name, names"""
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detected type of each column of each staged file."""
+    """The detected type of each column of each staged file.
+
+    Every value is looked at, so a column that comes out as text points to at least one damaged field.
+    """
     return csv_checks.infer_types(load_csv_lines(spark, data_dir))
 
 
@@ -71,7 +77,10 @@ FROM texts GROUP BY file_name, position, column_name"""
 
 
 def load_csv_with_detected_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored readings as CSV, load the files with no declared schema, and describe the new table."""
+    """Export the stored readings as CSV, load the files with no declared schema, and describe the new table.
+
+    One row per column, with the type that was detected and the number of values that arrived.
+    """
     sandbox = Sandbox(spark)
     write_readings_csv(load(spark, data_dir, "hourly"), sandbox.path("csv"))
     load_detected(spark, sandbox.path("csv"), sandbox.table("readings"), multi_line=True)

@@ -22,7 +22,11 @@ _AFTER_CSV = ", ".join(
 
 
 def extract_hourly_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the readings of the region's PM2.5 sensors as CSV, and return them as read back."""
+    """Stage the readings of the region's PM2.5 sensors as CSV, and return them as read back.
+
+    This is the whole extract as one tracked run: choose the sensors, follow their pages, flatten the entries and
+    write one folder per extract.
+    """
     sandbox = Sandbox(spark)
     sites, responses = load(spark, data_dir, "locations"), load_responses(spark, data_dir)
     extract_to_csv(sites, responses, sandbox.path("csv"), sandbox.table("job_ledger"))
@@ -58,7 +62,10 @@ FROM {sql.ENTRIES_READ} GROUP BY ALL"""
 
 
 def units_spot_check(spark: SparkSession, data_dir: str, time_range: TimeRange = TRIAL_RANGE) -> DataFrame:
-    """Save a short range as CSV, read it back, and show which units each sensor reports."""
+    """Save a short range as CSV, read it back, and show which units each sensor reports.
+
+    Worth a look before a long extract: it shows odd spellings, and that the text survives the file format.
+    """
     folder = Sandbox(spark).path("trial")
     write_readings_csv(load(spark, data_dir, "hourly").where(in_range(F.col("datetime_from_utc"), time_range)), folder)
     return units_in_use(read_readings_csv(spark, folder))
@@ -72,7 +79,10 @@ WHERE datetime_from_utc BETWEEN '2016-03-01 00:00:00Z' AND '2016-03-15 00:00:00Z
 
 
 def stage_extracts_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each extract as Parquet under its name, and sum up what each name then holds."""
+    """Stage each extract as Parquet under its name, and sum up what each name then holds.
+
+    A name is made of prefix, region and dates, so asking for the same extract again replaces the earlier one.
+    """
     folder = Sandbox(spark).path("staging")
     stage_by_name(load(spark, data_dir, "staged_hourly"), load(spark, data_dir, "extract_requests"), folder)
     names = read_staged_by_name(spark, folder).groupBy("extract_name", "extract_id")
@@ -92,7 +102,10 @@ QUALIFY row_number() OVER (PARTITION BY extract_name ORDER BY requested_at DESC,
 
 
 def extract_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each extract's staged rows keep to the time bounds that it asked for."""
+    """Whether each extract's staged rows keep to the time bounds that it asked for.
+
+    One row per request. Rows before or after the bounds mean that the service did not honour them.
+    """
     return extracts.range_check(load(spark, data_dir, "staged_hourly"), load(spark, data_dir, "extract_requests"))
 
 
@@ -110,7 +123,10 @@ FROM (
 
 
 def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From when each listed sensor must be pulled next."""
+    """From when each listed sensor must be pulled next.
+
+    That is the end of its latest stored period, or the start of the backfill for a sensor with no history.
+    """
     return extracts.incremental_window(load(spark, data_dir, "sensor_list"), load(spark, data_dir, "hourly"))
 
 
@@ -121,7 +137,10 @@ FROM (SELECT DISTINCT sensor_id FROM sensor_list) LEFT JOIN hourly USING (sensor
 
 
 def readings_for_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows of the region's PM2.5 sensors over the backfill range."""
+    """The stored rows of the region's PM2.5 sensors over the backfill range.
+
+    Rows come unchanged and with their repeats; a sensor listed at several sites does not multiply them.
+    """
     return extracts.selected_readings(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"))
 
 

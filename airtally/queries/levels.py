@@ -16,7 +16,10 @@ _DAY_FIGURES = """sensor_id, datetime_from_utc::date AS utc_day, count(*) AS n_r
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's readings summed up per UTC day."""
+    """Each sensor's readings summed up per UTC day.
+
+    Each hour counts once, and only if its value is usable. Most other reports build on these rows.
+    """
     return summaries.daily_summary(load(spark, data_dir, "hourly"))
 
 
@@ -24,7 +27,10 @@ DAILY_SUMMARY_SQL = f"SELECT {_DAY_FIGURES} FROM {sql.READINGS} GROUP BY ALL"
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily summary, then refresh the days that the staged readings touch."""
+    """Store the daily summary, then refresh the days that the staged readings touch.
+
+    The figures equal those of a full rebuild. ``refreshed`` marks the days that gained a reading.
+    """
     hourly, table = load(spark, data_dir, "hourly"), Sandbox(spark).table("daily_summary")
     reports.build_daily_summary(hourly, table)
     return reports.refresh_daily_summary(hourly, load(spark, data_dir, "staged_hourly"), table).drop("utc_month")
@@ -38,7 +44,10 @@ FROM (
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's typical PM2.5 by local hour, for weekdays and weekends."""
+    """Each sensor's typical PM2.5 by local hour, for weekdays and weekends.
+
+    Local time is taken as written, since traffic and heating follow the clock on the wall.
+    """
     return summaries.diurnal_profile(load(spark, data_dir, "hourly"))
 
 
@@ -50,7 +59,10 @@ WHERE wall IS NOT NULL GROUP BY ALL"""
 
 
 def rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing 24-hour mean of PM2.5 at every reading."""
+    """The trailing 24-hour mean of PM2.5 at every reading.
+
+    The window goes by time rather than by rows, and the mean is null if it holds fewer than 18 readings.
+    """
     return summaries.rolling_day_mean(load(spark, data_dir, "hourly"))
 
 
@@ -64,7 +76,10 @@ WINDOW w AS (
 
 
 def annual_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's yearly PM2.5 level, its 98th percentile and its number of polluted days."""
+    """Each sensor's yearly PM2.5 level, its 98th percentile and its number of polluted days.
+
+    These are the figures by which air-quality standards are stated. Only days with 18 readings count.
+    """
     return summaries.annual_summary(load(spark, data_dir, "hourly"))
 
 
@@ -75,7 +90,10 @@ FROM {sql.PM25_DAYS} WHERE n >= 18 GROUP BY ALL"""
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's runs of consecutive days with high PM2.5."""
+    """Each sensor's runs of consecutive days with high PM2.5.
+
+    One row per run. A day with too few readings ends a run, but the end of a month does not.
+    """
     return summaries.pollution_episodes(load(spark, data_dir, "hourly"))
 
 
@@ -88,7 +106,10 @@ FROM (
 
 
 def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's valid days as the Air Quality Index and its health category."""
+    """Each sensor's valid days as the Air Quality Index and its health category.
+
+    This is the scale on which the public knows air quality, from 0 for clean to over 300 for hazardous.
+    """
     return air_quality_index.daily_index(load(spark, data_dir, "hourly"))
 
 
@@ -107,7 +128,10 @@ DAILY_AIR_QUALITY_INDEX_SQL = _with_index(
 
 
 def hourly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index that each sensor would have shown the public, hour by hour, from its last twelve hours."""
+    """The index that each sensor would have shown the public, hour by hour, from its last twelve hours.
+
+    A daily mean is only known the next day; the NowCast stands in for it while the day goes on.
+    """
     return air_quality_index.nowcast(load(spark, data_dir, "hourly"))
 
 
@@ -127,7 +151,10 @@ HOURLY_NOWCAST_SQL = _with_index(_NOWCASTS, "nowcast")
 
 
 def region_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report table of PM2.5 for each region by month, by year and overall."""
+    """The report table of PM2.5 for each region by month, by year and overall.
+
+    ``period`` is ``2025-07``, ``2025`` or ``all``. Means are over readings rather than over monthly means.
+    """
     tables = (load(spark, data_dir, name) for name in _REGION_TABLES)
     return reports.build_region_report(*tables, Sandbox(spark).table("region_report"))
 
@@ -142,7 +169,10 @@ FROM (
 
 
 def worst_days_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten days of worst PM2.5 in each region and year."""
+    """The ten days of worst PM2.5 in each region and year.
+
+    Every sensor weighs the same in a day's mean, however many hours it reported.
+    """
     return regions.worst_days(*(load(spark, data_dir, name) for name in _REGION_TABLES))
 
 
@@ -156,7 +186,10 @@ GROUP BY region_code, utc_day QUALIFY position <= 10"""
 
 
 def grid_monthly_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PM2.5 on a half-degree grid for each month, as data for maps."""
+    """PM2.5 on a half-degree grid for each month, as data for maps.
+
+    A cell is named by its south-west corner, and a sensor counts once in each cell that lists it.
+    """
     return regions.monthly_grid(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"))
 
 
@@ -170,7 +203,10 @@ FROM {sql.PM25_READINGS} JOIN (
 
 
 def pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polluted places and days that touch in space and time, joined into events."""
+    """Polluted places and days that touch in space and time, joined into events.
+
+    One row per event, so a plume of smoke that drifts across the map for a week is counted once.
+    """
     return regions.pollution_events(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"))
 
 
@@ -196,10 +232,16 @@ FROM polluted JOIN (SELECT node, min(other) AS event FROM reached GROUP BY ALL)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick view of the distribution of stored values for each pollutant and year."""
+    """A quick view of the distribution of stored values for each pollutant and year.
+
+    The median and the 90th and 98th percentiles come from a sketch, in one pass and with repeats included.
+    """
     return estimates.value_quantiles(load(spark, data_dir, "hourly"))
 
 
 def sample_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 100 readings from each sensor, for plots and exploration."""
+    """A repeatable random sample of 100 readings from each sensor, for plots and exploration.
+
+    Every sensor gets the same share, so long records do not crowd out the short ones.
+    """
     return estimates.sample_per_sensor(load(spark, data_dir, "hourly"))

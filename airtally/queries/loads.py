@@ -20,7 +20,10 @@ from airtally.sources.tables import Layout, Table, truncate_table
 
 
 def extract_load_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a table from the responses by way of CSV, and list its ten largest sensors."""
+    """Backfill a table from the responses by way of CSV, and list its ten largest sensors.
+
+    The job fails unless the entries read, the lines staged and the rows loaded are the same number.
+    """
     sandbox = Sandbox(spark)
     sites, responses = load(spark, data_dir, "locations"), load_responses(spark, data_dir)
     return backfill(sites, responses, sandbox.path("csv"), sandbox.table("readings"), sandbox.table("job_ledger"))
@@ -33,7 +36,11 @@ FROM {sql.ENTRIES_READ} WHERE sensor_id IN {sql.CHOSEN_SENSORS} GROUP BY sensor_
 
 
 def pull_and_push_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the listed sensors' latest landed readings to a copy of the stored ones, and return what was added."""
+    """Append the listed sensors' latest landed readings to a copy of the stored ones, and return what was added.
+
+    This is the recurring run. Each sensor goes on from the end of its stored record, and the ledger gets the count
+    and the range of what was added.
+    """
     sandbox = Sandbox(spark)
     table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     sensors, responses = load(spark, data_dir, "sensor_list"), load_responses(spark, data_dir)
@@ -49,7 +56,10 @@ QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY response_id, position
 
 
 def push_staged_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Push the staging files to a copy of the stored readings, and return what was added."""
+    """Push the staging files to a copy of the stored readings, and return what was added.
+
+    Only sensor-hours that the table lacks are added, each from its first arrival and however old it is.
+    """
     sandbox = Sandbox(spark)
     table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     push.push_staged(spark, table_path(spark, data_dir, "staged_hourly"), table, sandbox.table("job_ledger"))
@@ -60,7 +70,10 @@ PUSH_STAGED_NEW_ROWS_SQL = sql.NEW_STAGED_ROWS
 
 
 def tracked_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every requested extract into a copy of the stored readings, and return each run's closing row."""
+    """Load every requested extract into a copy of the stored readings, and return each run's closing row.
+
+    Extracts overlap, so a run is credited only with the hours that neither the table nor an earlier run had.
+    """
     sandbox = Sandbox(spark)
     table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     requests, staged = load(spark, data_dir, "extract_requests"), load(spark, data_dir, "staged_hourly")
@@ -83,7 +96,10 @@ FROM extract_requests LEFT JOIN inserted USING (extract_id) GROUP BY ALL"""
 
 
 def truncate_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a table with the stored readings, empty it, refill it with the staged ones, and measure each stage."""
+    """Fill a table with the stored readings, empty it, refill it with the staged ones, and measure each stage.
+
+    One row per stage, read from the table itself, shows that emptying it kept the schema.
+    """
     table = Table(spark, Sandbox(spark).table("readings"), Layout(schemas.READINGS)).ensure()
 
     def measure(stage: str) -> DataFrame:
@@ -113,7 +129,10 @@ UNION ALL SELECT 'reloaded', count(*), count(DISTINCT sensor_id), 9, max(datetim
 
 
 def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and the staged readings as one table, with columns matched by name."""
+    """The stored and the staged readings as one table, with columns matched by name.
+
+    Nothing is merged. Columns that only the staged rows have are null in the stored ones.
+    """
     both = arrivals.stack(load(spark, data_dir, "hourly"), load(spark, data_dir, "staged_hourly"))
     return both.select("ingest_seq", "extract_id", "staged_at", *READING_COLUMNS)
 
@@ -122,7 +141,10 @@ UNION_EXTRACTS_SQL = "SELECT * FROM staged_hourly UNION ALL BY NAME SELECT * FRO
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor-hours that come more than once across the stored and the staged readings."""
+    """The sensor-hours that come more than once across the stored and the staged readings.
+
+    ``conflicting`` tells a revised value from a plain repeat, and so whether a merge would change anything.
+    """
     return arrivals.duplicate_report(load(spark, data_dir, "hourly"), load(spark, data_dir, "staged_hourly"))
 
 
@@ -134,7 +156,10 @@ FROM ({UNION_EXTRACTS_SQL}) WHERE {sql.KEYED} GROUP BY {sql.KEY} HAVING count(*)
 
 
 def compact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings rewritten with one row per sensor-hour, split by month."""
+    """The stored readings rewritten with one row per sensor-hour, split by month.
+
+    The first arrival wins whole. Rows without a sensor or an hour are set aside.
+    """
     table = Sandbox(spark).table("readings")
     maintain.compact_into(load(spark, data_dir, "hourly"), table)
     return spark.table(table).drop("loaded_by")
@@ -144,7 +169,10 @@ COMPACT_HOURLY_SQL = f"SELECT *, strftime(datetime_from_utc, '%Y-%m') AS utc_mon
 
 
 def upsert_revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged readings into a compacted copy of the stored ones, and show what became of each row."""
+    """Merge the staged readings into a compacted copy of the stored ones, and show what became of each row.
+
+    Unlike a push, a merge lets the last staged version win. ``action`` is ``inserted``, ``updated`` or ``kept``.
+    """
     table = replace_readings(arrivals.first_arrivals(load(spark, data_dir, "hourly")), Sandbox(spark).table("readings"))
     maintain.merge_revisions(load(spark, data_dir, "staged_hourly"), table.name)
     return maintain.with_last_action(table).select(*READING_COLUMNS, "action")
@@ -160,7 +188,10 @@ UNION ALL SELECT *, 'kept' FROM stored ANTI JOIN changed USING ({sql.KEY})"""
 
 
 def merge_location_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy of the site register up to date from the landed listing, and show what became of each site."""
+    """Bring a copy of the site register up to date from the landed listing, and show what became of each site.
+
+    A listed site is replaced whole. The listing is partial, so a site that it leaves out is kept.
+    """
     register = Table(spark, Sandbox(spark).table("sites"), layouts.SITES).ensure()
     register.append(load(spark, data_dir, "locations").dropDuplicates(["id"]))
     maintain.merge_site_listing(load(spark, data_dir, "api_pages"), register.name)

@@ -11,7 +11,10 @@ from airtally.sources.datasets import load
 
 
 def trend_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight-line trend through each sensor's readings."""
+    """A straight-line trend through each sensor's readings.
+
+    ``slope`` is the change per hour, and ``intercept`` the level at the sensor's first reading.
+    """
     return trends.linear_trend(load(spark, data_dir, "hourly"))
 
 
@@ -27,7 +30,10 @@ FROM (
 
 
 def daily_cycle_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's level and daily cycle, fitted in one regression."""
+    """Each sensor's level and daily cycle, fitted in one regression.
+
+    The cycle is one sine wave over the UTC day; ``rmse`` is what that leaves unexplained.
+    """
     return trends.daily_cycle(load(spark, data_dir, "hourly"))
 
 
@@ -48,12 +54,18 @@ FROM points JOIN fits USING (sensor_id) GROUP BY ALL"""
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's trend, fitted so that smoke days and spikes do not dominate it."""
+    """Each sensor's trend, fitted so that smoke days and spikes do not dominate it.
+
+    The line goes through the daily means with the least absolute error, rather than the least squared one.
+    """
     return trends.robust_trend(load(spark, data_dir, "hourly"))
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day on which each sensor's level steps most clearly against the rest of the network."""
+    """The day on which each sensor's level steps most clearly against the rest of the network.
+
+    An ``r2`` near 1 means that the record is really two, as after a recalibration or a move.
+    """
     return trends.level_shifts(load(spark, data_dir, "hourly"))
 
 
@@ -72,12 +84,18 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY round(r2, 6) DESC, sh
 
 
 def network_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's monthly level, corrected for sensors that join and leave."""
+    """The network's monthly level, corrected for sensors that join and leave.
+
+    The raw mean rises when sensors are added in dirty places, even if the air stays as it was.
+    """
     return trends.network_trend(load(spark, data_dir, "hourly"))
 
 
 def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading beside its forecast from the previous seven at that hour of the day."""
+    """Each reading beside its forecast from the previous seven at that hour of the day.
+
+    It uses earlier readings only, and is the baseline for any cleverer hourly model.
+    """
     return forecasts.hourly_forecast(load(spark, data_dir, "hourly"))
 
 
@@ -92,7 +110,10 @@ FORECAST_HOURLY_SQL = f"SELECT * EXCLUDE (naive) FROM {_HISTORY}"
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven-reading forecast scored against repeating the last value, per sensor and month."""
+    """The seven-reading forecast scored against repeating the last value, per sensor and month.
+
+    The forecast earns its keep where ``mae`` is below ``naive_mae``.
+    """
     return forecasts.backtest(load(spark, data_dir, "hourly"))
 
 
@@ -103,7 +124,10 @@ FROM {_HISTORY} WHERE n_used = 7 GROUP BY ALL"""
 
 
 def smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's next daily mean by exponential smoothing."""
+    """Each sensor's next daily mean by exponential smoothing.
+
+    ``alpha`` is the weight that forecast the sensor's own past best; a high one means changeable air.
+    """
     return forecasts.smoothed_forecast(load(spark, data_dir, "hourly"))
 
 
@@ -125,20 +149,32 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY round(squares, 6), al
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tomorrow's mean from one model across all sensors, on the days after its training cut-off."""
+    """Tomorrow's mean from one model across all sensors, on the days after its training cut-off.
+
+    ``previous`` stands beside ``predicted``, since repeating the day before is the forecast to beat.
+    """
     return next_day.forecast_level(load(spark, data_dir, "hourly"), Sandbox(spark).path("model")).rows
 
 
 def predict_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that a sensor's next day is polluted, on the days after the training cut-off."""
+    """The probability that a sensor's next day is polluted, on the days after the training cut-off.
+
+    ``exceeded`` is what then happened, so a threshold for warnings can be chosen from these rows.
+    """
     return next_day.forecast_exceedance(load(spark, data_dir, "hourly")).rows
 
 
 def cluster_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of sensors by level, spread and completeness."""
+    """Four groups of sensors by level, spread and completeness.
+
+    The three figures are standardised first, so that none decides the groups by its scale alone.
+    """
     return clusters.cluster_by_level(load(spark, data_dir, "hourly"))
 
 
 def cluster_daily_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of sensors by the shape of their day."""
+    """Four groups of sensors by the shape of their day.
+
+    Shapes are relative to each sensor's own level, which tells rush-hour, evening and midday sites apart.
+    """
     return clusters.cluster_by_daily_shape(load(spark, data_dir, "hourly")).rows

@@ -13,7 +13,10 @@ from airtally.sources.datasets import load
 
 
 def clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stored readings into an accepted table and its rejects, and return both with the reasons."""
+    """Split the stored readings into an accepted table and its rejects, and return both with the reasons.
+
+    One row per stored row. ``reject_reason`` is null for a row that was accepted.
+    """
     table = Sandbox(spark).table("clean_readings")
     maintain.clean(load(spark, data_dir, "hourly"), table)
     both = stack(spark.table(table), spark.table(layouts.rejects_of(table)))
@@ -29,7 +32,10 @@ FROM hourly h"""
 
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings whose four time columns are missing or disagree."""
+    """The readings whose four time columns are missing or disagree.
+
+    One row per faulty reading, with a flag for each fault. A change of clocks within the hour is none.
+    """
     return quality.timestamp_faults(load(spark, data_dir, "hourly"))
 
 
@@ -49,7 +55,10 @@ FROM hourly WHERE missing_time OR bad_period OR local_mismatch"""
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the raw measurements arrive, day by day."""
+    """How late the raw measurements arrive, day by day.
+
+    It tells how long an hourly mean may go on changing, and what lateness a stream has to allow.
+    """
     return quality.arrival_delays(load(spark, data_dir, "measurements"))
 
 
@@ -61,7 +70,10 @@ FROM (SELECT *, epoch(received_at - datetime_to_utc) AS delay FROM measurements)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's series with holes of up to three hours filled by straight lines."""
+    """Each sensor's series with holes of up to three hours filled by straight lines.
+
+    Models want an unbroken series. ``filled`` marks the added rows, and longer holes stay open.
+    """
     return quality.fill_short_gaps(load(spark, data_dir, "hourly"))
 
 
@@ -78,7 +90,10 @@ FROM steps JOIN range(1, 4) t (k) ON k < hours_on WHERE hours_on IN (2, 3, 4)"""
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of six hours or more in which a sensor repeats one value."""
+    """The stretches of six hours or more in which a sensor repeats one value.
+
+    Real air never holds that still, so such a stretch means that the instrument has frozen.
+    """
     return quality.stuck_runs(load(spark, data_dir, "hourly"))
 
 
@@ -94,7 +109,10 @@ GROUP BY sensor_id, run, value HAVING count(*) >= 6"""
 
 
 def spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that lie far from what their sensor usually reads in that month."""
+    """The readings that lie far from what their sensor usually reads in that month.
+
+    The yardstick is the median absolute deviation, which the spikes themselves do not inflate.
+    """
     return quality.spikes(load(spark, data_dir, "hourly"))
 
 

@@ -18,7 +18,10 @@ from airtally.sources.datasets import load, load_responses
 
 
 def scan_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country in the catalogue's usable responses, with where it was listed."""
+    """Every country in the catalogue's usable responses, with where it was listed.
+
+    A country that is listed twice gives two rows, so changes between listings stay visible.
+    """
     landed = responses.of_endpoint(load(spark, data_dir, "catalog_pages"), responses.COUNTRIES)
     responses.report_unusable(landed)
     return responses.read_countries(landed)
@@ -30,7 +33,10 @@ FROM {sql.elements(sql.sound_responses("countries", "catalog_pages"))}"""
 
 
 def parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measurable quantities, each as it was last listed."""
+    """The measurable quantities, each as it was last listed.
+
+    One row per id. This is where to look up the pollutant name that a selection needs.
+    """
     landed = responses.of_endpoint(load(spark, data_dir, "catalog_pages"), responses.PARAMETERS)
     responses.report_unusable(landed)
     listed = responses.read_parameters(landed).where(F.col("id").isNotNull())
@@ -47,7 +53,10 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY response_id DESC, position D
 
 
 def scan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every listed site in a nested table, and show a flat line for each."""
+    """Store every listed site in a nested table, and show a flat line for each.
+
+    Nothing is filtered or merged, so the result shows exactly what the service said, and where.
+    """
     stored = land.store_site_listings(load(spark, data_dir, "api_pages"), Sandbox(spark).table("site_listings"))
     return sites.flat_sites(stored).select(
         *("response_id", "position", "id", "name", "country_code", "lat", "lon"),
@@ -66,7 +75,10 @@ FROM {sql.LANDED_SITES}"""
 
 
 def discover_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The region's PM2.5 sensors in the landed site listings, repeats included."""
+    """The region's PM2.5 sensors in the landed site listings, repeats included.
+
+    One row per listing, with its site's name, position and last report. An extract pulls these sensors.
+    """
     return land.discover_sensors(load(spark, data_dir, "api_pages"))
 
 
@@ -81,7 +93,10 @@ FROM {_LANDED_PM25_SENSORS} WHERE {sql.IN_MAIN_BOX}"""
 
 
 def first_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five PM2.5 sensors of the draft box in response order, for a trial pull."""
+    """The first five PM2.5 sensors of the draft box in response order, for a trial pull.
+
+    A handful of sensors is enough to try out a change without using up the quota.
+    """
     return sites.first_sensors(responses.read_sites(load(spark, data_dir, "api_pages")), Selection(box=DRAFT_BOX))
 
 
@@ -93,7 +108,10 @@ ORDER BY 1 LIMIT 5"""
 
 
 def scan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw, sub-hourly measurements in the landed responses, with the length of each period."""
+    """The raw, sub-hourly measurements in the landed responses, with the length of each period.
+
+    Values are left as sent, so negative values and periods of no length show up here.
+    """
     measurements = responses.read_readings(load(spark, data_dir, "api_pages"), responses.MEASUREMENTS)
     return measurements.select(
         *("response_id", "position", "sensor_id", "value", "units", "pollutant", "datetime_from_utc"),
@@ -108,7 +126,11 @@ FROM {sql.flat_readings(sql.sound_responses("measurements"))}"""
 
 
 def flatten_hour_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings in every usable hourly response, each with its response and its place there."""
+    """The readings in every usable hourly response, each with its response and its place there.
+
+    Retried pages are not merged, so any stored reading can be traced back to what was received. Failed and
+    malformed responses are set aside in a table.
+    """
     readings = land.flatten_hours(load_responses(spark, data_dir), Sandbox(spark).table("rejected_responses"))
     return readings.select("response_id", "position", *READING_COLUMNS)
 
@@ -118,7 +140,10 @@ SELECT response_id, position, {sql.NINE} FROM {sql.flat_readings(sql.sound_respo
 
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, failures, records fetched and remaining quota for each sensor of each extract."""
+    """Requests, failures, records fetched and remaining quota for each sensor of each extract.
+
+    This is the first place to look when an extract is slow or comes back short.
+    """
     return paging.fetch_audit(load_responses(spark, data_dir))
 
 
@@ -132,7 +157,10 @@ FROM (SELECT *, {sql.SOUND} AS sound FROM api_pages) GROUP BY ALL"""
 
 
 def fetch_stop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each fetch ended, and the page at which an unfinished one must resume."""
+    """Why each fetch ended, and the page at which an unfinished one must resume.
+
+    A failed page looks just like the end of a record once the readings are flattened; this tells them apart.
+    """
     return paging.stop_reasons(paging.assess_pages(load_responses(spark, data_dir)))
 
 
@@ -156,7 +184,10 @@ SELECT *, CASE WHEN stop_reason IN ('failed', 'missing') THEN pages_read + 1 END
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of failed request a retry cures, and after how long."""
+    """Which kinds of failed request a retry cures, and after how long.
+
+    One row per endpoint and kind of first failure, as a guide to the number of attempts worth making.
+    """
     return paging.retry_outcomes(load_responses(spark, data_dir))
 
 
@@ -174,7 +205,10 @@ FROM pages WHERE NOT first_sound GROUP BY ALL"""
 
 
 def quota_usage_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pace of all requests, minute by minute, against the shared quota."""
+    """The pace of all requests, minute by minute, against the shared quota.
+
+    The load is taken over any 60 seconds, since a burst can straddle two clock minutes.
+    """
     return paging.quota_usage(load(spark, data_dir, "api_pages"))
 
 

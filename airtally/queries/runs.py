@@ -18,7 +18,10 @@ _FIRST_LEDGER_COLUMNS = LEDGER_COLUMNS[:6]
 
 
 def recreate_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a six-column ledger to the ten-column schema by dropping and recreating it, measuring each stage."""
+    """Move a six-column ledger to the ten-column schema by dropping and recreating it, measuring each stage.
+
+    The stages show why the drop is needed: asking for a table that exists leaves its old schema in place.
+    """
     history = load(spark, data_dir, "job_ledger")
     table = Table(spark, Sandbox(spark).table("job_ledger"), LEDGER)
 
@@ -54,7 +57,10 @@ FROM (VALUES
 
 
 def job_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger folded into one current row per run."""
+    """The ledger folded into one current row per run.
+
+    A closing row supersedes the opening one, so a run that still shows ``RUNNING`` was never closed.
+    """
     return runs.current_state(load(spark, data_dir, "job_ledger"))
 
 
@@ -68,7 +74,10 @@ QUALIFY row_number() OVER (
 
 
 def recent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten runs that started last, in their current state."""
+    """The ten runs that started last, in their current state.
+
+    This is the quick check that the schedule is alive and that its last runs went well.
+    """
     return runs.recent_runs(load(spark, data_dir, "job_ledger"))
 
 
@@ -78,7 +87,10 @@ FROM ({JOB_CURRENT_STATE_SQL}) ORDER BY 1 LIMIT 10"""
 
 
 def job_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes, rows loaded and run times for each job and month."""
+    """Outcomes, rows loaded and run times for each job and month.
+
+    The run time is a median, which a few hanging runs do not distort.
+    """
     return runs.run_stats(load(spark, data_dir, "job_ledger"))
 
 
@@ -92,7 +104,10 @@ FROM ({JOB_CURRENT_STATE_SQL}) GROUP BY ALL"""
 
 
 def unloaded_source_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of source time that no successful run of a job has loaded."""
+    """The stretches of source time that no successful run of a job has loaded.
+
+    One row per job and stretch. These are the days that a failed or skipped run has left behind.
+    """
     return runs.unloaded_ranges(load(spark, data_dir, "job_ledger"))
 
 
@@ -106,7 +121,10 @@ FROM job_ledger WHERE status = 'SUCCESS' AND source_start_time < source_end_time
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that started while an earlier run of the same job was still going."""
+    """The runs that started while an earlier run of the same job was still going.
+
+    ``busy_until`` is when the last of those ended. Many rows mean that the schedule is too tight.
+    """
     return runs.overlapping_runs(load(spark, data_dir, "job_ledger"))
 
 

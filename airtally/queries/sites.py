@@ -14,7 +14,10 @@ _AFTER_BACKFILL = datetime(2025, 8, 1, tzinfo=UTC)
 
 
 def count_locations_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites and PM2.5 sensors inside each named box."""
+    """The sites and PM2.5 sensors inside each named box.
+
+    One row per box, empty ones included, to compare boxes before an extract is based on one.
+    """
     return sites.box_counts(load(spark, data_dir, "locations"), load(spark, data_dir, "region_boxes"))
 
 
@@ -28,7 +31,10 @@ FROM region_boxes"""
 
 
 def region_sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor catalogue of every named region and every pollutant."""
+    """The sensor catalogue of every named region and every pollutant.
+
+    One row per box, site, sensor and pollutant. Boxes overlap, so a sensor may come under several.
+    """
     return sites.region_sensor_catalog(load(spark, data_dir, "locations"), load(spark, data_dir, "region_boxes"))
 
 
@@ -38,7 +44,10 @@ FROM {sql.LISTINGS} JOIN region_boxes ON {sql.IN_NAMED_BOX} WHERE listed_as IS N
 
 
 def active_sensors(spark: SparkSession, data_dir: str, as_of: datetime = _AFTER_BACKFILL) -> DataFrame:
-    """The region's PM2.5 sensors at sites that reported in the last week, by recency and number of readings."""
+    """The region's PM2.5 sensors at sites that reported in the last week, by recency and number of readings.
+
+    Pulling a site that has gone quiet only uses up quota, so these are the sensors worth keeping on the list.
+    """
     register, hourly = load(spark, data_dir, "locations"), load(spark, data_dir, "hourly")
     return sites.active_sensors(register, hourly, as_of, timedelta(days=7))
 
@@ -53,7 +62,11 @@ FROM (
 
 
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register, the pull list and the stored readings side by side, sensor by sensor."""
+    """The register, the pull list and the stored readings side by side, sensor by sensor.
+
+    It shows sensors that no site lists, sensors that are never pulled, and rows of a pollutant that the sensor is
+    not listed for.
+    """
     return sites.reconcile_catalog(*(load(spark, data_dir, table) for table in ("locations", "sensor_list", "hourly")))
 
 
@@ -71,7 +84,10 @@ WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each PM2.5 site, the three nearest others within five kilometres."""
+    """For each PM2.5 site, the three nearest others within five kilometres.
+
+    They are the candidates to stand in for the site while it is down.
+    """
     return neighbours.nearest_sites(load(spark, data_dir, "locations"))
 
 
@@ -87,7 +103,10 @@ FROM (
 
 
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of sites that steps of at most 100 metres connect."""
+    """Groups of sites that steps of at most 100 metres connect.
+
+    One row per site. A place is often registered several times, and its group lets it be counted once.
+    """
     return neighbours.colocated_groups(load(spark, data_dir, "locations"))
 
 
@@ -104,7 +123,11 @@ SELECT location_id, min(other) AS group_id, count(*) AS group_size FROM reached
 
 
 def neighbour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well sites within ten kilometres of each other agree on daily PM2.5."""
+    """How well sites within ten kilometres of each other agree on daily PM2.5.
+
+    One row per pair with five days in common. A site that disagrees with all around it has probably drifted, or is
+    not where the register says.
+    """
     return neighbours.neighbour_agreement(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"))
 
 
@@ -124,7 +147,10 @@ WHERE {sql.DISTANCE_KM} <= 10 GROUP BY ALL HAVING count(*) >= 5"""
 
 
 def fine_to_coarse_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PM2.5 against PM10 at the sites that measure both at the same times."""
+    """PM2.5 against PM10 at the sites that measure both at the same times.
+
+    A high ratio points to smoke and a low one to dust; one above 1 points to a faulty sensor.
+    """
     return neighbours.fine_to_coarse_ratio(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"))
 
 

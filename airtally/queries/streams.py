@@ -30,7 +30,10 @@ def _monitor(rows: DataFrame, arrival: Column, stream: Callable[..., StreamingQu
 
 
 def stream_ingest_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged readings into a copy of the stored ones, and return what was added."""
+    """Stream the staged readings into a copy of the stored ones, and return what was added.
+
+    The result equals that of one push, whatever the batches. Each batch is a run in the ledger.
+    """
     sandbox = Sandbox(spark)
     table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     stream = partial(ingest.ingest_staged, spark, table=table, ledger_table=sandbox.table("job_ledger"))
@@ -42,7 +45,10 @@ STREAM_INGEST_STAGED_SQL = sql.NEW_STAGED_ROWS
 
 
 def stream_flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed responses into staging files, each page once, and return what was staged."""
+    """Stream the landed responses into staging files, each page once, and return what was staged.
+
+    A page stands alone here: its first usable response counts, and a failed page hides no later one.
+    """
     sandbox = Sandbox(spark)
     staging = sandbox.path("staging")
     stream = partial(ingest.flatten_pages, spark, staging_folder=staging, pages_table=sandbox.table("pages"))
@@ -54,7 +60,10 @@ STREAM_FLATTEN_PAGES_SQL = f"SELECT extract_id, page, position, {sql.NINE} FROM
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's hourly means, kept current from its raw measurements."""
+    """Each sensor's hourly means, kept current from its raw measurements.
+
+    A measurement that comes days late still changes its hour; one that comes twice counts once.
+    """
     measurements = load(spark, data_dir, "measurements").select("received_at", *READING_KEY, "value")
     return _monitor(measurements, F.unix_micros("received_at"), monitors.hourly_means)
 
@@ -66,7 +75,10 @@ FROM (SELECT DISTINCT {sql.KEY}, value FROM measurements WHERE {sql.KEYED} AND {
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's newest usable reading, kept current from the staged rows."""
+    """Each sensor's newest usable reading, kept current from the staged rows.
+
+    Newest goes by the hour that was measured, so an old reading that arrives late displaces nothing.
+    """
     staged = load(spark, data_dir, "staged_hourly").select("ingest_seq", *READING_KEY, "value", "units", "pollutant")
     return _monitor(staged, F.col("ingest_seq"), monitors.latest_readings)
 
@@ -77,7 +89,10 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY datetime_from_utc DES
 
 
 def stream_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completeness report, kept current while readings are loaded."""
+    """The completeness report, kept current while readings are loaded.
+
+    ``distinct_hours`` stands beside ``observations`` to show how much of a record is repeats.
+    """
     hourly = load(spark, data_dir, "hourly").select("ingest_seq", *READING_KEY, "datetime_from_local")
     return _monitor(hourly, F.col("ingest_seq"), monitors.sensor_coverage)
 
@@ -89,7 +104,10 @@ FROM hourly WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each sensor is online, as sessions of measurements separated by silences."""
+    """When each sensor is online, as sessions of measurements separated by silences.
+
+    A silence is over 30 minutes long. A late measurement can close one, and so join two sessions.
+    """
     measurements = load(spark, data_dir, "measurements").select("received_at", *READING_KEY)
     return _monitor(measurements, F.unix_micros("received_at"), monitors.reporting_sessions)
 
@@ -106,7 +124,10 @@ GROUP BY sensor_id, nth"""
 
 
 def stream_region_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each region and hour in which arriving readings show high PM2.5."""
+    """An alert for each region and hour in which arriving readings show high PM2.5.
+
+    ``n_sensors`` tells a single faulty sensor from a whole region under smoke. No revision withdraws an alert.
+    """
     sites, boxes = load(spark, data_dir, "locations"), load(spark, data_dir, "region_boxes")
     staged = load(spark, data_dir, "staged_hourly").select("ingest_seq", *READING_KEY, "value", "pollutant")
     return _monitor(staged, F.col("ingest_seq"), partial(monitors.region_alerts, sites=sites, boxes=boxes))
@@ -120,7 +141,10 @@ WHERE {sql.KEYED} AND pollutant = 'pm25' AND isfinite(value) AND value > 35 GROU
 
 
 def stream_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that were opened but never closed, kept current from the ledger."""
+    """The runs that were opened but never closed, kept current from the ledger.
+
+    A run is ``superseded`` if its job has started again since, which means that it died rather than is slow.
+    """
     written_at = F.unix_micros(F.coalesce("end_time", "start_time"))
     return _monitor(load(spark, data_dir, "job_ledger"), written_at, monitors.open_runs)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
+from airtally.balance import broadcast_if_small
 from airtally.functions.names import extract_name
 
 
@@ -26,7 +27,8 @@ def stage_by_name(staged: DataFrame, requests: DataFrame, folder: str) -> None:
         .groupBy(name.alias("extract_name"))
         .agg(F.max_by("extract_id", F.struct("requested_at", "extract_id")).alias("extract_id"))
     )
-    writer = staged.join(latest, "extract_id").hint("rebalance", "extract_name").write.partitionBy("extract_name")
+    named = staged.join(broadcast_if_small(latest, row_weight=4), "extract_id")
+    writer = named.hint("rebalance", "extract_name").write.partitionBy("extract_name")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 

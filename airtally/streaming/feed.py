@@ -50,7 +50,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, read against a declared schema."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        # By default Spark ignores a file that is a week older than the newest, such as one that was moved here.
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,10 +11,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from airtally.queries import all_queries
 from airtally.sources.datasets import TABLE_SCHEMAS
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
+
 
 def side_by_side(check: Callable[..., None], cases: Iterable[tuple[Hashable, ...]]) -> dict[tuple, Future]:
     """Run a check on many cases at once, and return their outcomes. One small query keeps one core busy."""
@@ -36,6 +45,11 @@ def exact_rows(data_dir: str, statement: str) -> list[tuple]:
         return sorted(zip(*(column.to_pylist() for column in connection.sql(statement).to_arrow_table().columns)))
 
 
+def assert_query_matches(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Assert that a ready-made query gives what its SQL gives."""
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Assert the same column names, types and rows, in any row order."""
     with duck(data_dir) as connection:

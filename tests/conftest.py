@@ -55,6 +55,12 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return folder
 
 
+@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on both the large sample and the awkward folder."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def sandbox(spark: SparkSession) -> Sandbox:
     """A folder and a database for one test."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from airtally.operators import estimates
 from airtally.queries import completeness, levels
@@ -13,11 +12,6 @@ from tests.builders import rows_of
 from tests.comparing import exact_rows
 
 
-@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_close_counts(estimated, exact):
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for (*_, estimate), (*_, truth) in zip(estimated, exact):

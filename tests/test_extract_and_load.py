@@ -139,9 +139,9 @@ def test_detected_types_keep_local_times_as_text(spark, sandbox, tmp_path):
     assert rows_of(spark.table(table)) == [(1, 2.5, at(0), "2023-12-31T16:00:00-08:00")]
 
 
-def test_detection_finds_the_declared_types_of_exported_readings(spark, sample_dir):
-    stored = datasets.load(spark, sample_dir, "hourly").toArrow()
-    assert rows_of(load_csv_with_detected_types(spark, sample_dir)) == [
+def test_detection_finds_the_declared_types_of_exported_readings(spark, awkward_dir):
+    stored = datasets.load(spark, awkward_dir, "hourly").toArrow()
+    assert rows_of(load_csv_with_detected_types(spark, awkward_dir)) == [
         (position, name, kind, sum(value not in (None, "") for value in stored[name].to_pylist()))
         for position, (name, kind) in enumerate(READING_TYPES.items(), 1)
     ]

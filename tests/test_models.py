@@ -16,7 +16,7 @@ from airtally.models.trends import least_absolute_line
 from airtally.queries import modelling
 from airtally.queries import sql_parts as sql
 from airtally.sources.datasets import load
-from tests.builders import at, hourly, reading, rows_of, values_of
+from tests.builders import INF, at, hourly, reading, rows_of, values_of
 from tests.comparing import exact_rows
 
 TEST_CASES = f"""SELECT sensor_id, today.utc_day, today.mean AS actual, yesterday.mean AS previous
@@ -72,9 +72,7 @@ def test_robust_trends_of_dirty_readings(spark, awkward_dir):
         assert error == pytest.approx(least_error(x, y), abs=1e-5)
 
 
-@pytest.mark.parametrize("data", ["large_sample_dir", "awkward_dir"])
-def test_the_network_trend_solves_the_whole_least_squares_problem(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def test_the_network_trend_solves_the_whole_least_squares_problem(spark, data_dir):
     statement = f"""SELECT sensor_id, date_trunc('month', datetime_from_utc)::date, avg(value)
         FROM {sql.PM25_READINGS} GROUP BY ALL"""
     sensor_ids, month_starts, means = map(np.array, zip(*exact_rows(data_dir, statement)))
@@ -89,22 +87,23 @@ def test_the_network_trend_solves_the_whole_least_squares_problem(spark, request
     assert adjusted == pytest.approx(levels)
 
 
-def test_clusters_by_level(spark, large_sample_dir):
+def test_clusters_by_level(spark, data_dir):
     statement = f"""SELECT sensor_id, avg(value), stddev_pop(value), count(*) / 83999 * 100
         FROM {sql.PM25_READINGS} GROUP BY ALL HAVING count(*) >= 24"""
-    result = np.array(rows_of(modelling.cluster_sensors(spark, large_sample_dir)))
-    np.testing.assert_allclose(result[:, :4], exact_rows(large_sample_dir, statement), atol=1e-9)
+    result = np.array(rows_of(modelling.cluster_sensors(spark, data_dir)))
+    np.testing.assert_allclose(result[:, :4], exact_rows(data_dir, statement), atol=1e-9)
     features = result[:, 1:4]
     assert_good_clusters((features - features.mean(axis=0)) / features.std(axis=0), result[:, 4].astype(int))
 
 
-def test_clusters_by_daily_shape(spark, large_sample_dir):
+def test_clusters_by_daily_shape(spark, data_dir):
     statement = f"""SELECT sensor_id, sum(n)::bigint, list(mean ORDER BY written_hour) FROM (
-        SELECT sensor_id, datetime_from_local[12:13] AS written_hour, count(*) AS n, avg(value) AS mean
+        SELECT sensor_id, hour(try_strptime(datetime_from_local[:19], '%Y-%m-%dT%H:%M:%S')) AS written_hour,
+            count(*) AS n, avg(value) AS mean
         FROM {sql.PM25_READINGS} WHERE written_hour IS NOT NULL GROUP BY ALL
     ) GROUP BY ALL HAVING count(*) = 24 AND max(mean) > 0"""
-    sensors = exact_rows(large_sample_dir, statement)
-    found = clusters.cluster_by_daily_shape(load(spark, large_sample_dir, "hourly"))
+    sensors = exact_rows(data_dir, statement)
+    found = clusters.cluster_by_daily_shape(load(spark, data_dir, "hourly"))
     rows = rows_of(found.rows)
     assert [row[:2] for row in rows] == [sensor[:2] for sensor in sensors]
 
@@ -126,6 +125,15 @@ def test_few_different_sensors_get_a_cluster_each(spark, levels):
     assert len(set(values_of(result, "cluster"))) == len(set(levels))
 
 
+def test_each_valid_day_after_a_valid_day_gets_both_forecasts(spark, awkward_dir):
+    levels, warnings = modelling.forecast_next_day(spark, awkward_dir), modelling.predict_exceedance(spark, awkward_dir)
+    rows, cases = rows_of(levels.join(warnings, ["sensor_id", "utc_day"], "full")), exact_rows(awkward_dir, TEST_CASES)
+    assert cases and [row[:2] for row in rows] == [case[:2] for case in cases]
+    for *_, actual, _, predicted, exceeded, probability in rows:
+        assert 0 <= predicted < INF and 0 <= probability <= 1
+        assert exceeded == (round(actual, 6) > 35)
+
+
 def test_the_level_forecast_beats_repeating_the_previous_day(spark, sandbox, large_sample_dir):
     forecast = next_day.forecast_level(load(spark, large_sample_dir, "hourly"), sandbox.path("model"))
     rows, cases = rows_of(forecast.rows), exact_rows(large_sample_dir, TEST_CASES)

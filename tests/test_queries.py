@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
-from airtally.queries import all_queries
-from tests.comparing import assert_matches_sql, side_by_side
-
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+from tests.comparing import STATEMENTS, assert_query_matches, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +12,7 @@ def outcomes(spark, request, sample_dir, awkward_dir):
     """The comparisons of all selected tests, made ahead of them."""
 
     def compare(name, data):
-        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+        assert_query_matches(spark, name, {"sample": sample_dir, "awkward": awkward_dir}[data])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     return side_by_side(compare, [(params["name"], params["data"]) for params in selected])

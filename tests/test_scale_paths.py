@@ -17,15 +17,11 @@ from airtally.scratch import checkpoint
 from airtally.session import overridden
 from airtally.sources.datasets import load
 from tests.builders import at, hourly, reading, rows_of
-from tests.comparing import assert_matches_sql, assert_same_table, side_by_side
-from tests.test_queries import QUERIES, STATEMENTS
+from tests.comparing import QUERIES, assert_query_matches, assert_same_table, side_by_side
 
 
 def assert_all_match(spark, data_dir, *names):
-    def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
-
-    for outcome in side_by_side(compare, [(name,) for name in names]).values():
+    for outcome in side_by_side(assert_query_matches, [(spark, name, data_dir) for name in names]).values():
         outcome.result()
 
 

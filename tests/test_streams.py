@@ -30,11 +30,11 @@ def feed(tmp_path):
 
 @pytest.fixture
 def deliver(spark, feed):
-    """Put a file in the inbox. Each is newer than the last, and makes a batch of its own."""
+    """Put a file in the inbox. Each is by default newer than the last, and makes a batch of its own."""
     seconds = count(int(time.time()) - 100)
 
-    def write(schema, *rows):
-        second = next(seconds)
+    def write(schema, *rows, days_old=0):
+        second = next(seconds) - days_old * 86400
         path = f"{feed.folder}/{second}.parquet"
         pq.write_table(arrow_table(schema, rows), path)
         os.utime(path, (second, second))
@@ -91,6 +91,16 @@ def test_hourly_means_take_late_rows_unless_told_how_late_is_too_late(
     assert means == [(at(0), *first_hour), (at(days=9), 2, 2.0)]
 
 
+def test_the_latest_reading_goes_by_its_hour_and_not_by_the_age_of_its_file(spark, sandbox, feed, deliver):
+    table = sandbox.table("latest")
+    deliver(schemas.STAGED_HOURLY, reading(1, at(5), 1.0, ingest_seq=1), reading(2, at(5), 2.0, ingest_seq=2))
+    monitors.latest_readings(spark, feed, table).awaitTermination()
+    older_and_newer = reading(1, at(4), 3.0, ingest_seq=3), reading(2, at(6), 4.0, ingest_seq=4)
+    deliver(schemas.STAGED_HOURLY, *older_and_newer, days_old=400)
+    monitors.latest_readings(spark, feed, table).awaitTermination()
+    assert values_of(current(spark, table), "value") == [1, 4]
+
+
 def test_coverage_tells_repeats_from_new_hours(spark, sandbox, feed, deliver):
     table = sandbox.table("coverage")
     deliver(schemas.HOURLY, *(reading(1, at(hour)) for hour in range(600)), reading(2, None))
