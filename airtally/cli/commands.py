@@ -88,6 +88,12 @@ def fetch_readings(spark: SparkSession, args: Namespace) -> None:
         land.land_hours(fetches, args.responses, service_of(args), args.save_interval)
 
 
+@command(*opt.SERVICE, opt.LANDING, opt.EXTRACT_ID, opt.READINGS, opt.SAVE_INTERVAL)
+def fetch_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Land the pages for the holes in the stored records."""
+    land.land_gaps(read(spark, args.readings), args.extract_id, args.responses, service_of(args), args.save_interval)
+
+
 @command(*opt.SERVICE, opt.LANDING, opt.SENSORS, opt.TABLE, opt.LEDGER, opt.SAVE_INTERVAL)
 def pull(spark: SparkSession, args: Namespace) -> Run:
     """Fetch what follows each sensor's stored record, and append it to the readings table."""

@@ -1,7 +1,7 @@
 """Choosing among the copies of a key.
 
-A stretch that is pulled again brings its hours again, at times with revised values. Every choice here is
-an aggregate, so each task reduces its own copies before the shuffle, however many a key has.
+A stretch that is pulled again brings its hours again, at times with revised values. In every choice here
+each task reduces its own copies to one before the shuffle, however many a key has.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import finite_or_null, is_concentration
+from airtally.operators.ranking import top_per_group
 from airtally.schemas import READING_KEY
 
 _NO_REPEATS = "_known_unique"
@@ -29,14 +30,14 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), with_columns)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """For each key, the whole row that comes first by ``order``."""
-    return _pick_per_key(rows, key, order, F.min_by)
+    return top_per_group(rows, key, order, 1, "_rank").drop("_rank")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last by ``order``."""
-    return _pick_per_key(rows, key, order, F.max_by)
+    return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
 def first_arrivals(rows: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -89,10 +90,3 @@ def duplicate_report(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .where(F.col("n_stored") + F.col("n_staged") > 1)
         .withColumn("conflicting", ~F.equal_null("min_value", "max_value"))
     )
-
-
-def _pick_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    rest = [name for name in rows.columns if name not in key]
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picked = rows.groupBy(*key).agg(pick(F.struct(*rest), rank).alias("_row"))
-    return picked.select(*key, "_row.*").select(*rows.columns)

@@ -17,10 +17,15 @@ def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group with their ``position``. Spark applies ``n`` before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= n)
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "position"
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered in the column ``rank``.
+
+    For ``n`` up to 1,000, Spark has each task keep only its own best before the shuffle.
+    """
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= n)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -98,8 +98,8 @@ class ResumableExtract:
         return number - first
 
     def readings(self) -> DataFrame:
-        """The saved readings: ``extract_id`` and the nine reading columns."""
-        return self._read("readings", f"extract_id string, {schemas.READINGS}")
+        """The saved readings with their ``extract_id``. A push can take them from ``<folder>/readings``."""
+        return self._read("readings", f"extract_id string, {schemas.HOURLY}")
 
     def progress(self) -> DataFrame:
         """The sensors that are done in each extract, also those that had nothing to read."""
@@ -110,7 +110,7 @@ class ResumableExtract:
         id_range = batch.agg(F.min("first_id"), F.max("last_id")).first()
         landed = responses.where(F.col("response_id").between(*id_range))
         entries = paging.entries_read(landed, paging.assess_pages(landed, page_cap, only=sensors))
-        readings = entries.select("extract_id", *schemas.READING_COLUMNS)
+        readings = entries.select("extract_id", "ingest_seq", *schemas.READING_COLUMNS)
         readings.write.mode("overwrite").parquet(self._path("readings", number))
         sensors.write.mode("overwrite").parquet(self._path("progress", number))
 

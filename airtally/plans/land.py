@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import SAVE_INTERVAL, Selection
+from airtally.functions.times import format_utc
 from airtally.operators import paging
 from airtally.operators.arrivals import first_per_key, stack
+from airtally.operators.extracts import refetch_plan
 from airtally.operators.ranking import in_batches
 from airtally.operators.sites import sensor_catalog
 from airtally.plans import layouts
@@ -74,6 +76,15 @@ def land_hours(fetches: DataFrame, table: str, service: Service, save_interval:
         log.info("landed batch %d of fetches in %s", number, table)
 
 
+def land_gaps(
+    hourly: DataFrame, extract_id: str, table: str, service: Service, save_interval: int | None = SAVE_INTERVAL
+) -> None:
+    """Ask again for every hole in the stored records. Each range is landed as ``<extract_id>/<its start>``."""
+    ranges = refetch_plan(hourly).withColumns({bound: format_utc(bound) for bound in ("date_from", "date_to")})
+    fetches = ranges.withColumn("extract_id", F.concat_ws("/", F.lit(extract_id), "date_from"))
+    land_hours(fetches, table, service, save_interval)
+
+
 def discover_sensors(responses: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The catalogue of the selected sensors in the landed site listings. Unusable responses are reported."""
     bodies.report_unusable(bodies.of_endpoint(responses, bodies.LOCATIONS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -54,6 +55,18 @@ def set_aside_null_keys(rows: DataFrame, table: str) -> None:
     rejects.append(keyless.select(*known.columns).subtract(known))
 
 
+def append_first_arrivals(
+    rows: DataFrame, readings: Table, label: str, order: Sequence[str] = ("ingest_seq",)
+) -> DataFrame:
+    """Append the first arrival of each sensor-hour that the table lacks, with ``label`` in ``loaded_by``.
+
+    Returns the rows with that label as read back. A step that is retried under the same label thus adds
+    only what its first attempt did not, yet gets the rows of both attempts.
+    """
+    readings.append_new(first_arrivals(rows, order).withColumn("loaded_by", F.lit(label)), readings.near(rows))
+    return readings.read().where(readings.partition_filter(rows) & (F.col("loaded_by") == label))
+
+
 def push_staged(
     spark: SparkSession, staging_folder: str, table: str, ledger_table: str, clock: Clock = utc_now
 ) -> PushReport:
@@ -61,7 +74,7 @@ def push_staged(
     with Ledger(spark, ledger_table, clock).track("push_staged", notes=table) as run:
         staged = read_staged(spark, staging_folder)
         set_aside_null_keys(staged, table)
-        run.record(Table(spark, table, layouts.READINGS).ensure().admit(first_arrivals(staged), run.label))
+        run.record(append_first_arrivals(staged, Table(spark, table, layouts.READINGS).ensure(), run.label))
         keyed, keyless = staged.agg(F.count_if(has_key()), F.count_if(~has_key())).first()
     report = PushReport(run.rows_inserted, keyed - run.rows_inserted, keyless)
     log.info("pushed %s to %s: %s", staging_folder, table, report)
@@ -148,9 +161,10 @@ def _append_from_marks(responses: DataFrame, marks: DataFrame, readings: Table,
     """Append the first arrival of each new hour that starts at or after its sensor's ``date_from``."""
     pages = paging.assess_pages(responses, page_cap, only=marks.select("sensor_id"))
     entries = paging.entries_read(responses, pages).join(marks, "sensor_id")
-    latest = first_arrivals(entries.where("datetime_from_utc >= date_from"), ("response_id", "position"))
+    order = ("response_id", "position")
+    latest = entries.where("datetime_from_utc >= date_from").select(*order, "ingest_seq", *READING_COLUMNS)
     with Scratch(responses.sparkSession) as scratch:
-        run.record(readings.admit(scratch.snapshot(latest.select("ingest_seq", *READING_COLUMNS)), run.label))
+        run.record(append_first_arrivals(scratch.snapshot(latest), readings, run.label, order))
     log.info("appended %d readings to %s", run.rows_inserted, readings.name)
 
 

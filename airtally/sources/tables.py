@@ -76,7 +76,8 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
-    """Empty a table and keep its schema."""
+    """Empty a table and keep its schema. An interrupted rewrite is given up, or it would bring rows back."""
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) UNSET TBLPROPERTIES IF EXISTS ('{_PENDING_PROPERTY}')", {"name": name})
     spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": name})
 
 
@@ -134,14 +135,18 @@ class Table:
         Only the partitions of ``rows`` are read, and of each period only the sensors that ``rows`` have in it
         get past the scan. One sensor's late history thus does not send years of the table into a shuffle.
         """
-        return self._near(rows, self.partition_filter(rows))
+        partitioning = self.layout.partitioning
+        period = {"_period": partitioning.first_day(rows)} if partitioning else {}
+        footprint = rows.withColumns(period).select(self.layout.key[0], *period).distinct()
+        stored = self.read().where(self.partition_filter(rows))
+        return narrowed(stored.withColumns(period), footprint).drop("_period")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._arranged(rows).write.insertInto(self.name)
 
     def append_new(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
-        """Add the ``rows`` whose key the table lacks, so that a repeated call adds nothing.
+        """Add those of ``rows``, one per key, whose key the table lacks, so that a repeated call adds nothing.
 
         ``stored`` is the part of the table in which to look for the keys; by default, all of it.
         """
@@ -149,16 +154,6 @@ class Table:
         stored = self.read() if stored is None else stored
         self.append(rows.join(stored.select(*key).distinct(), key, "left_anti"))
 
-    def admit(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add the ``rows`` with new keys, stamped with ``label`` in ``loaded_by``, and read them back.
-
-        A step that is retried under the same label adds only what its first attempt did not, yet gets
-        back the rows of both attempts.
-        """
-        in_partitions = self.partition_filter(rows)
-        self.append_new(rows.withColumn("loaded_by", F.lit(label)), self._near(rows, in_partitions))
-        return self.read().where(in_partitions & (F.col("loaded_by") == label))
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's content with ``rows``, which must not be computed from it.
 
@@ -203,12 +198,6 @@ class Table:
         split = f"PARTITIONED BY ({partitioning.name} string)" if partitioning else ""
         self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.layout.columns}) USING parquet {split}")
 
-    def _near(self, rows: DataFrame, in_partitions: Column) -> DataFrame:
-        partitioning = self.layout.partitioning
-        period = {"_period": partitioning.first_day(rows)} if partitioning else {}
-        footprint = rows.withColumns(period).select(self.layout.key[0], *period).distinct()
-        return narrowed(self.read().where(in_partitions).withColumns(period), footprint).drop("_period")
-
     def _finish_rewrite(self, path: str, scope: list[str]) -> None:
         self._overwrite(self.spark.read.schema(self.layout.columns).parquet(path), scope)
         self._sql(f"ALTER TABLE IDENTIFIER(:table) UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")

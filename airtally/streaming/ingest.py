@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import schemas
-from airtally.operators.arrivals import first_arrivals
 from airtally.operators.paging import PAGE_KEY, hour_responses, readings_of
 from airtally.plans import layouts
 from airtally.plans.ledger import Clock, Ledger, utc_now
-from airtally.plans.push import set_aside_null_keys
+from airtally.plans.push import append_first_arrivals, set_aside_null_keys
 from airtally.scratch import Scratch, path_exists
 from airtally.sources.responses import parse_bodies
 from airtally.sources.tables import Layout, Table
@@ -30,11 +29,10 @@ def ingest_staged(
     readings = Table(spark, table, layouts.READINGS).ensure()
     ledger = Ledger(spark, ledger_table, clock)
 
-    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
+    def step(batch: DataFrame, label: str, _: Scratch) -> None:
         with ledger.track("ingest_staged", notes=label) as run:
-            staged = scratch.snapshot(batch)
-            set_aside_null_keys(staged, table)
-            run.record(readings.admit(first_arrivals(staged), label))
+            set_aside_null_keys(batch, table)
+            run.record(append_first_arrivals(batch, readings, label))
 
     return feed.start(feed.read(spark, schemas.STAGED_HOURLY), step)
 
@@ -60,7 +58,8 @@ def flatten_pages(
         rejects.append_new(assessed.where(unusable))
 
         pages = assessed.where(~unusable).groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
-        fresh = taken.admit(pages, label)
+        taken.append_new(pages.withColumn("loaded_by", F.lit(label)), taken.near(pages))
+        fresh = taken.read().where(F.col("loaded_by") == label)
         readings_of(batch, fresh).withColumn("staged_at", F.lit(clock())).write.mode("overwrite").parquet(target)
 
     return feed.start(hour_responses(feed.read(spark, schemas.API_PAGES)), step)

@@ -8,9 +8,11 @@ import pytest
 
 from airtally import schemas
 from airtally.cli import main, options
-from tests.builders import at, entry, frame, page, reading, responses, rows_of, site, sites, staged, values_of
+from airtally.plans.load import replace_readings
+from tests.builders import at, entry, frame, hourly, page, reading, responses, rows_of, site, sites, staged, values_of
 from tests.fake_service import FakeService
 
+SERVICE = "--base-url https://air.example --pause 0 --responses db.pages"
 RECORDS = {
     "countries": [{"id": 1, "code": "US"}],
     "locations": [site(1, 35.0, -120.0, 10, (11, "o3")), site(2, 50.0, -120.0, 20)],
@@ -32,13 +34,12 @@ def run(spark, sandbox, capsys, monkeypatch):
 
 
 def test_from_the_service_to_a_verified_table(spark, sandbox, run):
-    service = "--base-url https://air.example --pause 0 --responses db.pages"
     landed = "--sites db.sites --responses db.pages"
-    run(f"fetch-catalog {service} --extract-id first")
-    run(f"fetch-sites {service} --extract-id first")
+    run(f"fetch-catalog {SERVICE} --extract-id first")
+    run(f"fetch-sites {SERVICE} --extract-id first")
     assert "'inserted': 2" in run("merge-sites --responses db.pages --table db.sites")
     assert "Site 1" in run("discover --responses db.pages --table db.sensors --box=30,40,-125,-115")
-    run(f"fetch-readings {service} --extract-id first --sensors db.sensors --start 2024-01-01")
+    run(f"fetch-readings {SERVICE} --extract-id first --sensors db.sensors --start 2024-01-01")
 
     assert "rows_staged=3" in run(f"extract-csv {landed} --folder dir/csv --ledger db.jobs")
     assert "rows_loaded=3" in run("load-csv --folder dir/csv --table db.readings")
@@ -49,7 +50,7 @@ def test_from_the_service_to_a_verified_table(spark, sandbox, run):
     four_hours = "--start 2024-01-01 --end 2024-01-01T04:00"
     assert "75.0" in run(f"coverage --readings db.readings {four_hours}")
     assert "75.0" in run(f"landed-coverage {landed} {four_hours}")
-    assert "rows_inserted=0" in run(f"pull {service} --sensors db.sensors --table db.readings --ledger db.jobs")
+    assert "rows_inserted=0" in run(f"pull {SERVICE} --sensors db.sensors --table db.readings --ledger db.jobs")
     assert run("jobs --ledger db.jobs").count("SUCCESS") == 4
     assert run("preview --readings db.readings").count("pm25") == 3
     assert "count_records" in run("top-sensors --table db.detected")
@@ -82,6 +83,17 @@ def test_from_staging_files_to_upkeep_and_reports(spark, sandbox, run):
     assert not spark.catalog.tableExists(sandbox.table("readings"))
 
 
+def test_a_hole_is_fetched_again_and_filled(spark, sandbox, run):
+    replace_readings(hourly(spark, [reading(10, at(0)), reading(10, at(2))]), sandbox.table("readings"))
+    run(f"fetch-gaps {SERVICE} --extract-id holes --readings db.readings")
+    assert "1 batches" in run("extract-batches --responses db.pages --folder dir/saved --save-interval 5")
+    run("push-staged --folder dir/saved/readings --table db.readings --ledger db.jobs")
+
+    assert set(values_of(spark.table(sandbox.table("pages")), "extract_id")) == {"holes/2024-01-01T01:00:00Z"}
+    stored = rows_of(spark.table(sandbox.table("readings")), "datetime_from_utc", "value")
+    assert stored == [(at(0), 1), (at(1), 40), (at(2), 1)]
+
+
 def test_streams_feed_each_other(spark, sandbox, run):
     responses(spark, page(10, 1, *RECORDS["sensors/10/hours"])).write.parquet(sandbox.path("landed"))
     run("stream-pages --inbox dir/landed --checkpoint dir/one --folder dir/staging --table db.taken")
@@ -90,7 +102,6 @@ def test_streams_feed_each_other(spark, sandbox, run):
     assert values_of(spark.table(sandbox.table("readings")), "datetime_from_utc") == [at(0), at(1), at(2)]
     assert values_of(spark.table(sandbox.table("latest")), "datetime_from_utc") == [at(2)]
 
-    assert "1 batches" in run("extract-batches --responses dir/landed --folder dir/saved --save-interval 5")
     again = run("push-latest --sensors dir/landed --responses dir/landed --table db.readings --ledger db.jobs")
     assert "rows_inserted=0" in again
 

@@ -51,6 +51,12 @@ def test_a_push_adds_each_new_hour_once(spark, sandbox, table, batch):
     ]
 
 
+def test_staging_files_without_an_arrival_order_keep_their_values(spark, sandbox):
+    frame(spark, schemas.READINGS, [reading(1, at(0), 7.0)] * 2).write.parquet(sandbox.path("staging"))
+    push.push_staged(spark, sandbox.path("staging"), sandbox.table("readings"), sandbox.table("ledger"))
+    assert stored_values(spark, sandbox.table("readings")) == [7]
+
+
 def test_a_push_that_stops_after_appending_adds_nothing_twice(spark, sandbox, table, batch):
     batch.write.parquet(sandbox.path("staging"))
     arguments = (spark, sandbox.path("staging"), table, sandbox.table("ledger"), ticking_clock())
@@ -139,6 +145,11 @@ def test_cleaning_counts_the_first_reason_of_each_reject(spark, sandbox):
     assert rows_of(spark.table(sandbox.table("clean")), *schemas.READING_COLUMNS) == [tuple(rows[-1].values())]
 
 
+def test_a_table_that_is_cleaned_in_place_keeps_its_rejects(spark, table):
+    assert maintain.clean(spark.table(table), table, min_coverage=101) == {"low_coverage": 3}
+    assert (stored_values(spark, table), stored_values(spark, layouts.rejects_of(table))) == ([], [10, 11, 12])
+
+
 def test_a_refreshed_summary_equals_a_rebuild(spark, sandbox, table, batch):
     stored, summary = spark.table(table), sandbox.table("summary")
     reports.build_daily_summary(stored, summary)

@@ -95,6 +95,12 @@ def test_series_need_two_shuffles_and_no_python(plan_of, name):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir, capsys):
+    first_arrivals(load(spark, sample_dir, "hourly")).explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "WindowGroupLimit" in before_the_shuffle
+
+
 def test_flattening_parses_a_body_once(plan_of):
     assert plan_of("scan_measurements").count("from_json(") == 1
 

@@ -71,7 +71,7 @@ def test_a_page_is_staged_once_even_if_the_stream_stops_after_noting_it(spark, s
     staging, pages = sandbox.path("staging"), sandbox.table("pages")
     deliver(schemas.API_PAGES, page(1, 1, response_id=1), page(1, 2, entry(at(0), 2), response_id=2, status=500))
     deliver(schemas.API_PAGES, page(1, 1, entry(at(0), 3), response_id=3), page(1, 2, entry(at(0), 4), response_id=4))
-    run_with_a_repeat(partial(ingest.flatten_pages, spark, feed, staging, pages), "admit", call=2)
+    run_with_a_repeat(partial(ingest.flatten_pages, spark, feed, staging, pages), "append_new", call=4)
 
     assert values_of(read_staged(spark, staging), "value") == [4]
     assert values_of(current(spark, layouts.rejects_of(pages)), "response_id") == [2]

@@ -78,8 +78,10 @@ def test_the_folder_of_a_database_serves_as_a_data_folder(spark, sandbox):
 
 def test_truncating_keeps_the_schema_and_dropping_twice_is_no_error(spark, table):
     schema = table.read().schema
+    with stopped_at(Table, "_overwrite"):
+        table.upsert(notes(spark, (1, FEBRUARY, "never to come back")))
     truncate_table(spark, table.name)
-    assert (table.read().count(), table.read().schema) == (0, schema)
+    assert (table.ensure().read().count(), table.read().schema) == (0, schema)
 
     drop_table(spark, table.name)
     drop_table(spark, table.name)
