@@ -12,7 +12,7 @@ from airtally.scratch import checkpoint
 # Some 100 MB as a hash table, for rows of a few numbers.
 BROADCAST_ROWS = 2_000_000
 
-# One task sorts this many readings in seconds. Ten years of hours are a fiftieth of it.
+# One task sorts this many readings in seconds.
 ROWS_PER_TASK = 4_000_000
 
 Operator = Callable[[DataFrame], DataFrame]
@@ -69,16 +69,17 @@ def salted_join(
     return left.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def split_hot_keys(rows: DataFrame, key: str, usual: Operator, hot: Operator) -> DataFrame:
-    """Apply ``usual`` to the keys whose rows fit in a task, and the costlier ``hot`` to the few that do not.
+def split_hot_groups(rows: DataFrame, keys: Sequence[str], usual: Operator, hot: Operator) -> DataFrame:
+    """Apply ``usual`` to the groups whose rows fit in a task, and the costlier ``hot`` to the few that do not.
 
-    Both must compute the same thing, key by key.
+    Both must compute the same thing, group by group.
     """
-    hot_keys = checkpoint(rows.groupBy(key).count().where(F.col("count") > ROWS_PER_TASK).select(key))
+    keys = list(keys)
+    hot_keys = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK).select(*keys))
     if hot_keys.isEmpty():
         return usual(rows)
     hot_keys = broadcast_if_small(hot_keys)
-    return usual(rows.join(hot_keys, key, "left_anti")).unionByName(hot(rows.join(hot_keys, key, "left_semi")))
+    return usual(rows.join(hot_keys, keys, "left_anti")).unionByName(hot(rows.join(hot_keys, keys, "left_semi")))
 
 
 def spread(scanned: DataFrame, *unique: str) -> DataFrame:

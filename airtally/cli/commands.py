@@ -6,12 +6,12 @@ from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.cli import options as opt
 from airtally.cli.options import option, positive, read, required, selection_of, service_of, time_range_of
 from airtally.operators.counts import preview as first_rows
 from airtally.operators.coverage import regional_coverage, sensor_coverage
+from airtally.operators.extracts import fetches_of
 from airtally.operators.quality import MIN_COVERAGE_PCT
 from airtally.operators.runs import recent_runs
 from airtally.plans import extract, land, layouts, load, maintain, push, reports
@@ -79,9 +79,7 @@ def fetch_sites(spark: SparkSession, args: Namespace) -> None:
 )
 def fetch_readings(spark: SparkSession, args: Namespace) -> None:
     """Land the pages of the given sensors. A repeated hourly fetch resumes where it stopped."""
-    bounds = time_range_of(args)
-    request = {"extract_id": args.extract_id, "date_from": bounds.start.isoformat(), "date_to": bounds.end.isoformat()}
-    fetches = read(spark, args.sensors).withColumns({name: F.lit(value) for name, value in request.items()})
+    fetches = fetches_of(read(spark, args.sensors), args.extract_id, time_range_of(args))
     if args.raw:
         land.land_measurements(fetches, args.responses, service_of(args))
     else:

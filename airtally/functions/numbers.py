@@ -31,6 +31,11 @@ def settled(number: Column | str) -> Column:
     return F.round(number, 6)
 
 
+def exceeds(name: str, limit: float) -> Column:
+    """Whether a column, once settled, is above a limit. The plain test first spares most rows the slow rounding."""
+    return (F.col(name) > limit - 1e-6) & (settled(name) > limit)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part / whole * 100``, or null if the whole is 0."""
     return F.try_divide(part, whole) * 100

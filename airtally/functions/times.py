@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,11 @@ def format_utc(instant: Column | str, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'")
     return F.nullif(F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC"}), F.lit(""))
 
 
+def from_micros(micros: int | None) -> datetime | None:
+    """The instant of a collected ``unix_micros``. A collected timestamp would come without its zone."""
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def written_date(text: Column) -> Column:
     """The date with which ISO-8601 text begins, with no zone conversion; null if there is none."""
     return F.when(text.rlike(f"^{_DATE}"), F.substring(text, 1, 10)).try_cast("date")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.balance import split_hot_keys
+from airtally.balance import split_hot_groups
 from airtally.config import PM25
 from airtally.functions.numbers import settled
 from airtally.functions.times import utc_hour_of_day, utc_month_start
@@ -73,6 +73,10 @@ def smoothed_forecast(
 
 
 def _same_hour_history(hourly: DataFrame, pollutant: str, depth: int) -> DataFrame:
+    """The readings, each with the count, mean and latest of up to ``depth`` earlier ones at its hour of the day."""
+    series = ["sensor_id", "hour"]
+    hour = {"hour": utc_hour_of_day("datetime_from_utc")}
+
     def history(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(-depth, -1)
         return {
@@ -81,13 +85,12 @@ def _same_hour_history(hourly: DataFrame, pollutant: str, depth: int) -> DataFra
             "latest": F.lag("value").over(window),
         }
 
-    def readings(rows: DataFrame) -> DataFrame:
-        return usable_readings(rows, pollutant).withColumn("hour", utc_hour_of_day("datetime_from_utc"))
-
     def in_one_window(rows: DataFrame) -> DataFrame:
-        return readings(rows).withColumns(history(Window.partitionBy("sensor_id", "hour").orderBy("datetime_from_utc")))
+        readings = usable_readings(rows, pollutant).withColumns(hour)
+        return readings.withColumns(history(Window.partitionBy(*series).orderBy("datetime_from_utc")))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        return over_previous_rows(readings(rows), ["sensor_id", "hour"], "datetime_from_utc", depth, history)
+        readings = usable_readings(rows, pollutant).withColumns(hour)
+        return over_previous_rows(readings, series, "datetime_from_utc", depth, history)
 
-    return split_hot_keys(hourly.where(has_key()), "sensor_id", in_one_window, in_blocks)
+    return split_hot_groups(hourly.where(has_key()).withColumns(hour), series, in_one_window, in_blocks)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.config import MIN_READINGS_PER_DAY, PM25, PM25_LIMIT
-from airtally.functions.numbers import finite_or_null, is_finite
+from airtally.functions.numbers import exceeds, finite_or_null, is_finite
 from airtally.functions.times import utc_hour_of_day
 from airtally.operators.arrivals import usable_readings
-from airtally.operators.summaries import is_polluted, summarise_days
+from airtally.operators.summaries import summarise_days
 from airtally.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,7 @@ def forecast_exceedance(
     If the training cases do not show both outcomes, every day gets their smoothed rate.
     """
     cases = checkpoint(day_cases(hourly, pollutant)).withColumns(
-        {"features": array_to_vector("signals"), "label": is_polluted("actual", limit).cast("double")}
+        {"features": array_to_vector("signals"), "label": exceeds("actual", limit).cast("double")}
     )
     training, test = _split(cases, cut_off)
 

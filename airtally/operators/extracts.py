@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.balance import broadcast_if_small, matching
 from airtally.config import BACKFILL_RANGE, PAGE_SIZE, Selection, TimeRange
-from airtally.functions.times import HOUR, in_range, parse_bound, seconds_between
+from airtally.functions.times import HOUR, format_utc, from_micros, in_range, parse_bound, seconds_between
 from airtally.operators.coverage import gaps
 from airtally.operators.series import merge_spans
 from airtally.operators.sites import selected_sensor_ids
@@ -23,6 +23,23 @@ def selected_readings(
     return matching(dated, selected_sensor_ids(sites, selection)).select(*hourly.columns)
 
 
+def fetches_of(sensors: DataFrame, extract_id: str, time_range: TimeRange = BACKFILL_RANGE) -> DataFrame:
+    """What to ask the service for, so as to get one range of all the given sensors."""
+    bounds = {"date_from": time_range.start, "date_to": time_range.end}
+    texts = (format_utc(F.lit(bound).cast("timestamp")).alias(name) for name, bound in bounds.items())
+    return sensors.select(F.lit(extract_id).alias("extract_id"), "sensor_id", *texts)
+
+
+def overall_range(requests: DataFrame) -> TimeRange:
+    """The one range that serves all requests, so that their overlaps are fetched once. It is open where any is."""
+    widest = (
+        F.when(F.bool_and(F.col(bound).isNotNull()), F.unix_micros(extreme(bound)))
+        for bound, extreme in (("from_utc", F.min), ("to_utc", F.max))
+    )
+    possible = _bounds(requests).where("(from_utc > to_utc) is not true")
+    return TimeRange(*map(from_micros, possible.agg(*widest).first()))
+
+
 def incremental_window(
     sensors: DataFrame, hourly: DataFrame, default_from: datetime = BACKFILL_RANGE.start
 ) -> DataFrame:
@@ -57,9 +74,7 @@ def refetch_plan(hourly: DataFrame, bridge_hours: int = 24, page_size: int = PAG
 
 def range_check(staged: DataFrame, requests: DataFrame) -> DataFrame:
     """Count each extract's staged rows as undated, before, after or inside its optional bounds."""
-    bounds = requests.select(
-        "extract_id", parse_bound(F.col("date_from")).alias("from_utc"), parse_bound(F.col("date_to")).alias("to_utc")
-    )
+    bounds = _bounds(requests)
     start = F.col("datetime_from_utc")
     place = (
         F.when(start.isNull(), "undated")
@@ -73,3 +88,8 @@ def range_check(staged: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(*(F.count_if(place == name).alias(f"n_{name}") for name in ("undated", "before", "after", "inside")))
     )
     return bounds.join(counts, "extract_id", "left").fillna(0)
+
+
+def _bounds(requests: DataFrame) -> DataFrame:
+    from_utc, to_utc = parse_bound(F.col("date_from")), parse_bound(F.col("date_to"))
+    return requests.select("extract_id", from_utc.alias("from_utc"), to_utc.alias("to_utc"))

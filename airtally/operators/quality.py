@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.balance import broadcast_if_small, split_hot_keys
-from airtally.functions.numbers import finite_or_null, settled
+from airtally.balance import broadcast_if_small, split_hot_groups
+from airtally.functions.numbers import exceeds, finite_or_null
 from airtally.functions.times import DAY, HOUR, add_seconds, parse_instant, seconds_between, utc_day, utc_month_start
 from airtally.operators.arrivals import has_key, usable_readings
 from airtally.operators.ranking import exact_median
@@ -109,10 +109,11 @@ def stuck_runs(hourly: DataFrame, min_hours: int = 6) -> DataFrame:
 
 def spikes(hourly: DataFrame, max_score: float = 10.0, min_readings: int = 24) -> DataFrame:
     """The readings over ``max_score`` median absolute deviations from their sensor's median of that month."""
+    dated = _with_month(hourly.where(has_key()))
     return (
-        split_hot_keys(hourly.where(has_key()), "sensor_id", _month_spread_by_window, _month_spread_by_sort)
+        split_hot_groups(dated, ["sensor_id", "month"], _month_spread_by_window, _month_spread_by_sort)
         .withColumn("score", F.try_divide("distance", "month_mad"))
-        .where((F.col("n_readings") >= min_readings) & (settled("score") > max_score))
+        .where((F.col("n_readings") >= min_readings) & exceeds("score", max_score))
         .select("sensor_id", "datetime_from_utc", "value", "month_median", "month_mad", "score")
     )
 
@@ -121,8 +122,7 @@ def _month_spread_by_window(hourly: DataFrame) -> DataFrame:
     """The readings with their month's count, median and median ``distance``; one task holds a sensor's month."""
     month = Window.partitionBy("sensor_id", "month")
     return (
-        usable_readings(hourly)
-        .withColumn("month", utc_month_start("datetime_from_utc"))
+        _with_month(usable_readings(hourly))
         .withColumns({"month_median": F.median("value").over(month), "n_readings": F.count("*").over(month)})
         .withColumn("distance", F.abs(F.col("value") - F.col("month_median")))
         .withColumn("month_mad", F.median("distance").over(month))
@@ -130,15 +130,19 @@ def _month_spread_by_window(hourly: DataFrame) -> DataFrame:
 
 
 def _month_spread_by_sort(hourly: DataFrame) -> DataFrame:
-    """The same for sensors whose months may be too large for a task."""
+    """The same for a sensor's months that are too large for a task."""
     month = ["sensor_id", "month"]
-    readings = checkpoint(usable_readings(hourly).withColumn("month", utc_month_start("datetime_from_utc")))
+    readings = checkpoint(_with_month(usable_readings(hourly)))
     counts = readings.groupBy(*month).agg(F.count("*").alias("n_readings"))
     medians = broadcast_if_small(exact_median(readings, month, "value", "month_median").join(counts, month))
     centred = readings.join(medians, month).withColumn("distance", F.abs(F.col("value") - F.col("month_median")))
     return centred.join(broadcast_if_small(exact_median(centred, month, "distance", "month_mad")), month)
 
 
+def _with_month(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("month", utc_month_start("datetime_from_utc"))
+
+
 def _with_previous_reading(hourly: DataFrame, within_hours: int) -> DataFrame:
     """The readings, each with the one before; that may be left out if it is over ``within_hours`` older."""
 

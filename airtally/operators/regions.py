@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import PM25, PM25_LIMIT
-from airtally.functions.numbers import settled, weighted_mean
+from airtally.functions.numbers import exceeds, settled, weighted_mean
 from airtally.functions.times import period_labels
 from airtally.operators.components import with_component
 from airtally.operators.ranking import top_per_group
 from airtally.operators.sites import listed_sensors, mapped_sites, region_members
-from airtally.operators.summaries import daily_summary, is_polluted, monthly_summary
+from airtally.operators.summaries import daily_summary, monthly_summary
 from airtally.scratch import checkpoint
 
 
@@ -79,7 +79,7 @@ def pollution_events(
         .join(cells, "sensor_id")
         .groupBy("utc_day", "cell_y", "cell_x")
         .agg(weighted_mean(F.col("mean_value"), F.col("n_readings")).alias("level"))
-        .where(is_polluted("level", limit))
+        .where(exceeds("level", limit))
         .withColumn("node", node)
     )
     ahead = polluted.withColumn("step", F.explode(F.lit([step for step in steps if step > 0])))

@@ -31,6 +31,9 @@ _MARGIN_KM = 2e-6
 _SEARCH_LEVELS = 10
 _REFINEMENT_LEVELS = 16
 
+# The curve is cut into sections of this many points. One at the end of a section merely gets a wider radius.
+_CURVE_SECTION = 4096
+
 # Points of a cell that are compared one by one; a cell that has more is divided.
 _POINTS_PER_CELL = 16
 
@@ -84,34 +87,14 @@ def nearest_points(points: DataFrame, point_id: str, k: int, max_km: float) -> D
     * The spot then searches a grid whose cells match that radius, so crowded places use small cells.
     """
     points = points.select(F.col(point_id).alias("id"), "lat", "lon")
-    findable = top_per_group(points, ["lat", "lon"], ["id"], k + 1).withColumnRenamed("position", "at_spot")
+    findable = top_per_group(points, ["lat", "lon"], ["id"], k + 1, "at_spot")
     curve = with_position(findable, [z_order(F.col("lat"), F.col("lon")), "id"])
-
-    here = F.struct("lat", "lon")
-    along = Window.partitionBy(F.floor(F.col("position") / 4096)).orderBy("position")
-    beside = F.array_compact(F.array(*(F.lag(here, step).over(along) for step in range(-k, k + 1) if step)))
-    kth_km = F.get(F.array_sort(F.transform("beside", lambda other: _km_between(here, other))), k - 1)
-    reach_km = max_km + _MARGIN_KM
-    spots = (
-        curve.withColumn("beside", beside)
-        .where("at_spot = 1")
-        .withColumn("radius", F.least(kth_km, F.lit(max_km)) + _MARGIN_KM)
-        .withColumn("level", F.least(F.log(4.0, reach_km / F.col("radius")).cast("int"), F.lit(_SEARCH_LEVELS)))
-    )
-
-    side = 2 * reach_km / F.pow(4.0, "level")
-    probes = _in_cells_near(_in_space(spots), side, F.col("radius"))
-    on_every_level = curve.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_LEVELS))))
-    candidates = salted_join(
-        probes.select("level", *_CELL, "lat", "lon"),
-        _in_cell(_in_space(on_every_level), side).select("level", *_CELL, "id", here.alias("there")),
-        ["level", *_CELL],
-        "id",
-    )
-    measured = candidates.select("lat", "lon", "id", _km_between(here, F.col("there")).alias("km"))
-    closest = top_per_group(measured.where(settled("km") <= max_km), ["lat", "lon"], [settled("km"), "id"], k + 1)
-    found = closest.groupBy("lat", "lon").agg(
-        F.array_sort(F.collect_list(F.struct("position", "id", "km"))).alias("found")
+    candidates = _search(_search_radii(curve, k, max_km), curve, max_km)
+    found = (
+        top_per_group(candidates, ["lat", "lon"], [settled("km"), "id"], k + 1)
+        .where(settled("km") <= max_km)
+        .groupBy("lat", "lon")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "id", "km"))).alias("found"))
     )
 
     others = F.slice(F.filter("found", lambda other: other["id"] != F.col("id")), 1, k)
@@ -141,6 +124,35 @@ def chain_points(points: DataFrame, point_id: str, link_km: float) -> DataFrame:
     return with_component(placed, _linked_nodes(placed, side_km, chord_km)).select(point_id, "component")
 
 
+def _search_radii(curve: DataFrame, k: int, max_km: float) -> DataFrame:
+    """Each spot with a ``radius`` that holds ``k`` other points, going by those beside it on the curve."""
+    here = F.struct("lat", "lon")
+    along = Window.partitionBy(F.floor(F.col("position") / _CURVE_SECTION)).orderBy("position")
+    beside = F.array_compact(F.array(*(F.lag(here, step).over(along) for step in range(-k, k + 1) if step)))
+    kth_km = F.get(F.sort_array(F.transform("beside", lambda other: _km_between(here, other))), k - 1)
+    spots = curve.withColumn("beside", beside).where("at_spot = 1")
+    return spots.select("lat", "lon", (F.least(kth_km, F.lit(max_km)) + _MARGIN_KM).alias("radius"))
+
+
+def _search(spots: DataFrame, points: DataFrame, max_km: float) -> DataFrame:
+    """The ``id`` and ``km`` of all points within each spot's radius, found in the grid that suits the radius."""
+    reach_km = max_km + _MARGIN_KM
+    side = 2 * reach_km / F.pow(4.0, "level")
+    suited = F.least(F.log(4.0, reach_km / F.col("radius")).cast("int"), F.lit(_SEARCH_LEVELS))
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(_SEARCH_LEVELS)))
+    probes = _in_cells_near(_in_space(spots).withColumn("level", suited), side, F.col("radius"))
+    members = _in_cell(_in_space(points).withColumn("level", every_level), side)
+    pairs = salted_join(
+        probes.select("level", *_CELL, "radius", F.struct("lat", "lon", *_AXES).alias("a")),
+        members.select("level", *_CELL, "id", F.struct("lat", "lon", *_AXES).alias("b")),
+        ["level", *_CELL],
+        "id",
+    )
+    a, b = F.col("a"), F.col("b")
+    close = pairs.where(_squared_chord(a, b) <= F.col("radius") * F.col("radius"))
+    return close.select("a.lat", "a.lon", "id", _km_between(a, b).alias("km"))
+
+
 def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFrame:
     """The pairs of cells, as nodes ``a`` and ``b``, that hold two points within ``chord_km`` of each other.
 
@@ -156,10 +168,7 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
 
     gaps = (F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)") for axis in _AXES)
     may_touch = sum(gap * gap for gap in gaps) <= chord_km**2
-    samples_touch = F.exists(
-        "a.sample",
-        lambda p: F.exists("b.sample", lambda q: sum(F.pow(p[axis] - q[axis], 2) for axis in _AXES) <= chord_km**2),
-    )
+    samples_touch = F.exists("a.sample", lambda p: F.exists("b.sample", lambda q: _squared_chord(p, q) <= chord_km**2))
 
     links = []
     for level in range(1, _REFINEMENT_LEVELS + 1):
@@ -207,6 +216,11 @@ def _km_between(a: Column, b: Column) -> Column:
     return great_circle_km(a["lat"], a["lon"], b["lat"], b["lon"])
 
 
+def _squared_chord(a: Column, b: Column) -> Column:
+    """The square of the straight distance, which never exceeds that along the surface and needs no trigonometry."""
+    return sum((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in _AXES)
+
+
 def _in_space(points: DataFrame) -> DataFrame:
     return points.withColumns(earth_centred_km(F.col("lat"), F.col("lon")))
 

@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.config import MIN_READINGS_PER_DAY, PM25, PM25_LIMIT
-from airtally.functions.numbers import settled
+from airtally.functions.numbers import exceeds
 from airtally.functions.times import DAY, utc_day, utc_month_start, written_time
 from airtally.operators.arrivals import usable_readings
 from airtally.operators.series import trailing_sums
 
 
-def is_polluted(level: Column | str, limit: float = PM25_LIMIT) -> Column:
-    """Whether a mean level exceeds the limit."""
-    return settled(level) > limit
-
-
 def summarise_days(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """Count, mean, least and greatest value per sensor and UTC day, and any further ``aggregates``."""
     return readings.groupBy("sensor_id", utc_day("datetime_from_utc").alias("utc_day")).agg(
@@ -90,7 +85,7 @@ def annual_summary(hourly: DataFrame, pollutant: str = PM25, limit: float = PM25
             F.count("*").alias("n_days"),
             F.avg("mean_value").alias("annual_mean"),
             F.sort_array(F.collect_list("mean_value")).alias("means"),
-            F.count_if(is_polluted("mean_value", limit)).alias("n_days_over"),
+            F.count_if(exceeds("mean_value", limit)).alias("n_days_over"),
         )
     )
     p98 = F.element_at("means", F.ceil(98 * F.col("n_days") / 100).cast("int"))
@@ -102,7 +97,7 @@ def pollution_episodes(hourly: DataFrame, pollutant: str = PM25, limit: float =
     nth = F.row_number().over(Window.partitionBy("sensor_id").orderBy("utc_day"))
     return (
         valid_days(hourly, pollutant)
-        .where(is_polluted("mean_value", limit))
+        .where(exceeds("mean_value", limit))
         .withColumn("episode", F.unix_date("utc_day") - nth)
         .groupBy("sensor_id", "episode")
         .agg(

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.names import job_id
+from airtally.functions.times import from_micros
 from airtally.schemas import FAILED, JOB_LEDGER, LEDGER_REQUIRED, LEDGER_TYPES, RUNNING, SUCCESS
 from airtally.sources.tables import Layout, Table
 
@@ -21,8 +22,6 @@ LEDGER = Layout(JOB_LEDGER)
 
 Clock = Callable[[], datetime]
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 def utc_now() -> datetime:
     """The default clock."""
@@ -62,9 +61,7 @@ class Run:
         """Note the count and the source range of the readings that the run inserted."""
         totals = inserted.agg(*load_totals())
         self.rows_inserted, *bounds = totals.select("rows_inserted", *map(F.unix_micros, totals.columns[1:])).first()
-        self.source_start_time, self.source_end_time = (
-            None if micros is None else _EPOCH + timedelta(microseconds=micros) for micros in bounds
-        )
+        self.source_start_time, self.source_end_time = map(from_micros, bounds)
 
 
 class Ledger:

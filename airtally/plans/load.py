@@ -78,10 +78,12 @@ def load_detected(spark: SparkSession, csv_path: str, table: str, multi_line: bo
     The files are read in full before the old table is dropped, so a damaged line leaves it as it was.
     """
     with Scratch(spark) as scratch:
-        rows = scratch.snapshot(read_csv_inferred(spark, csv_path, multi_line))
-        loaded = Table(spark, table, Layout(rows.schema.toDDL()))
-        drop_table(spark, table)
-        loaded.ensure().append(rows)
+        rows = read_csv_inferred(spark, csv_path, multi_line)
+        if spark.catalog.tableExists(table):
+            rows = scratch.snapshot(rows)
+            drop_table(spark, table)
+        loaded = Table(spark, table, Layout(rows.schema.toDDL())).ensure()
+        loaded.append(rows)
     report = LoadReport(rows_loaded=loaded.read().count(), bad_lines=0)
     log.info("loaded %d rows into %s as %s", report.rows_loaded, table, loaded.layout.columns)
     return report

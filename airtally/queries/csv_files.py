@@ -77,11 +77,11 @@ FROM texts GROUP BY file_name, position, column_name"""
 
 
 def load_csv_with_detected_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored readings as CSV, load the files with no declared schema, and describe the new table.
+    """Export the staged readings as CSV, load the files with no declared schema, and describe the new table.
 
     One row per column, with the type that was detected and the number of values that arrived.
     """
     sandbox = Sandbox(spark)
-    write_readings_csv(load(spark, data_dir, "hourly"), sandbox.path("csv"))
+    write_readings_csv(load(spark, data_dir, "staged_hourly"), sandbox.path("csv"))
     load_detected(spark, sandbox.path("csv"), sandbox.table("readings"), multi_line=True)
     return counts.describe_columns(spark.table(sandbox.table("readings")))

@@ -140,7 +140,7 @@ def test_detected_types_keep_local_times_as_text(spark, sandbox, tmp_path):
 
 
 def test_detection_finds_the_declared_types_of_exported_readings(spark, awkward_dir):
-    stored = datasets.load(spark, awkward_dir, "hourly").toArrow()
+    stored = datasets.load(spark, awkward_dir, "staged_hourly").toArrow()
     assert rows_of(load_csv_with_detected_types(spark, awkward_dir)) == [
         (position, name, kind, sum(value not in (None, "") for value in stored[name].to_pylist()))
         for position, (name, kind) in enumerate(READING_TYPES.items(), 1)

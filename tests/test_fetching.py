@@ -11,6 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 from airtally.operators import paging
+from airtally.operators.extracts import fetches_of, overall_range
 from airtally.plans import land, push
 from airtally.plans.load import replace_readings
 from airtally.sources import service
@@ -127,6 +128,14 @@ def test_the_recurring_run_asks_from_the_end_of_each_record(spark, sandbox):
     assert asked == ["2024-01-01T03:00:00Z", "2024-01-01T04:00:00Z"]
 
 
+@pytest.mark.parametrize(("second_end", "date_to"), [("2024-01-03", "2024-01-09T08:00:00Z"), (None, None)])
+def test_one_fetch_can_serve_all_requests(spark, second_end, date_to):
+    bounds = [("2024-01-02", "2024-01-09T00:00:00-08:00"), ("2024-01-01", second_end), ("2030-01-02", "2030-01-01")]
+    requests = frame(spark, "extract_id string, date_from string, date_to string", [("ex", *pair) for pair in bounds])
+    wanted = fetches_of(fetches(spark, 1), "all", overall_range(requests))
+    assert rows_of(wanted) == [("all", 1, "2024-01-01T00:00:00Z", date_to)]
+
+
 def test_the_http_transport_sends_the_key_and_returns_refusals(monkeypatch):
     sent = []
 

@@ -17,7 +17,14 @@ from airtally.scratch import checkpoint
 from airtally.session import overridden
 from airtally.sources.datasets import load
 from tests.builders import at, hourly, reading, rows_of
-from tests.comparing import QUERIES, assert_query_matches, assert_same_table, side_by_side
+from tests.comparing import (
+    QUERIES,
+    STATEMENTS,
+    assert_matches_sql,
+    assert_query_matches,
+    assert_same_table,
+    side_by_side,
+)
 
 
 def assert_all_match(spark, data_dir, *names):
@@ -43,10 +50,13 @@ def test_joins_without_any_broadcast(spark, awkward_dir, nothing_is_small):
         assert_all_match(spark, awkward_dir, *names)
 
 
-def test_sensors_too_large_for_a_task(spark, awkward_dir, monkeypatch):
-    sizes = [row.count_records for row in QUERIES["records_per_sensor"](spark, awkward_dir).collect()]
-    monkeypatch.setattr(balance, "ROWS_PER_TASK", sorted(sizes)[len(sizes) // 2])
-    assert_all_match(spark, awkward_dir, "forecast_hourly", "forecast_backtest", "spike_outliers")
+@pytest.mark.parametrize(("name", "rows_per_task"), [("forecast_hourly", 20), ("spike_outliers", 200)])
+def test_groups_too_large_for_a_task(spark, awkward_dir, monkeypatch, capsys, name, rows_per_task):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", rows_per_task)
+    result = QUERIES[name](spark, awkward_dir)
+    result.explain()
+    assert "Union" in capsys.readouterr().out
+    assert_matches_sql(result, awkward_dir, STATEMENTS[name])
 
 
 def test_a_salted_join_spreads_one_key_over_tasks_and_loses_no_pair(spark):
