@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.cli import options as opt
 from airtally.cli.options import option, positive, read, required, selection_of, service_of, time_range_of
-from airtally.operators.counts import preview as first_rows
+from airtally.operators import counts
 from airtally.operators.coverage import regional_coverage, sensor_coverage
 from airtally.operators.extracts import fetches_of
 from airtally.operators.quality import MIN_COVERAGE_PCT
@@ -251,10 +251,16 @@ def top_sensors(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.busiest_sensors(spark, args.table)
 
 
+@command(opt.TABLE)
+def describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a table's columns, with their types and how many values each has."""
+    return counts.describe_columns(spark.table(args.table))
+
+
 @command(opt.READINGS)
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the ten readings that arrived first."""
-    return first_rows(read(spark, args.readings))
+    return counts.preview(read(spark, args.readings))
 
 
 @command(opt.LEDGER)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import is_concentration
@@ -32,7 +32,7 @@ def distinct_hours(hourly: DataFrame) -> DataFrame:
     """Each sensor's exact row count beside an estimate of its distinct hours."""
     sketch = F.hll_sketch_agg(F.unix_micros("datetime_from_utc"), SKETCH_BITS)
     sensors = hourly.where(has_key()).groupBy("sensor_id")
-    return sensors.agg(F.count("*").alias("n_rows"), F.hll_sketch_estimate(sketch).alias("approx_hours"))
+    return sensors.agg(F.count("*").alias("n_rows"), _estimate(sketch).alias("approx_hours"))
 
 
 def daily_sensor_sketches(hourly: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def reporting_sensors(daily_sketches: DataFrame) -> DataFrame:
     return (
         daily_sketches.withColumn("period", F.explode(period_labels("utc_day", "yyyy-MM-dd", "yyyy-MM", "yyyy")))
         .groupBy("period")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("approx_sensors"))
+        .agg(F.sum("n_rows").alias("n_rows"), _estimate(F.hll_union_agg("sensors")).alias("approx_sensors"))
     )
 
 
@@ -65,3 +65,11 @@ def sample_per_sensor(hourly: DataFrame, size: int = 100, seed: int = 0) -> Data
         .join(available, "sensor_id")
         .select("sensor_id", "pick", "n_available", "datetime_from_utc", "value")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """The distinct count of a sketch, which neither repeats nor the order of the rows can change.
+
+    A sketch that was never merged is read by a method that depends on that order, hence the union.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

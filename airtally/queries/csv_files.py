@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import counts, csv_checks
-from airtally.plans.load import load_detected
+from airtally.operators import csv_checks
 from airtally.queries import sql_parts as sql
-from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS, READING_TYPES
-from airtally.sources.csv_files import write_readings_csv
-from airtally.sources.datasets import load, load_csv_lines
+from airtally.sources.datasets import load_csv_lines
 
 
 def _fits(text: str, kind: str) -> str:
@@ -74,14 +71,3 @@ SELECT file_name, position, column_name, count(field) AS n_values, CASE
     WHEN bool_and(field IS NULL OR {_fits("field", "timestamp")}) THEN 'timestamp'
     ELSE 'string' END AS detected_type
 FROM texts GROUP BY file_name, position, column_name"""
-
-
-def load_csv_with_detected_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staged readings as CSV, load the files with no declared schema, and describe the new table.
-
-    One row per column, with the type that was detected and the number of values that arrived.
-    """
-    sandbox = Sandbox(spark)
-    write_readings_csv(load(spark, data_dir, "staged_hourly"), sandbox.path("csv"))
-    load_detected(spark, sandbox.path("csv"), sandbox.table("readings"), multi_line=True)
-    return counts.describe_columns(spark.table(sandbox.table("readings")))

@@ -14,7 +14,7 @@ from airtally.plans.push import added_rows
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS, READING_KEY, READINGS
-from airtally.sources.datasets import load
+from airtally.sources.datasets import load, load_responses
 from airtally.sources.staging import read_staged
 from airtally.streaming import ingest, monitors
 from airtally.streaming.feed import replay
@@ -52,7 +52,7 @@ def stream_flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     staging = sandbox.path("staging")
     stream = partial(ingest.flatten_pages, spark, staging_folder=staging, pages_table=sandbox.table("pages"))
-    replay(load(spark, data_dir, "api_pages"), F.col("response_id"), sandbox.path("feed"), stream)
+    replay(load_responses(spark, data_dir), F.col("response_id"), sandbox.path("feed"), stream)
     return read_staged(spark, staging, f"extract_id string, page int, position int, {READINGS}")
 
 

@@ -54,6 +54,7 @@ def test_from_the_service_to_a_verified_table(spark, sandbox, run):
     assert run("jobs --ledger db.jobs").count("SUCCESS") == 4
     assert run("preview --readings db.readings").count("pm25") == 3
     assert "count_records" in run("top-sensors --table db.detected")
+    assert "timestamp" in run("describe --table db.detected")
 
 
 def test_from_staging_files_to_upkeep_and_reports(spark, sandbox, run):

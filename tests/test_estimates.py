@@ -8,7 +8,7 @@ from airtally.operators import estimates
 from airtally.queries import completeness, levels
 from airtally.queries import sql_parts as sql
 from airtally.sources.datasets import load
-from tests.builders import rows_of
+from tests.builders import at, hourly, reading, rows_of
 from tests.comparing import exact_rows
 
 
@@ -24,6 +24,12 @@ def test_distinct_hours(spark, data_dir):
     assert_close_counts(rows_of(completeness.approx_distinct_hours(spark, data_dir)), exact_rows(data_dir, statement))
 
 
+def test_repeats_and_their_order_do_not_change_an_estimate(spark):
+    stored = hourly(spark, [reading(sensor_id, at(hour)) for sensor_id in range(3) for hour in range(2000 * sensor_id)])
+    once, twice = (estimates.distinct_hours(rows) for rows in (stored.coalesce(1), stored.union(stored).repartition(5)))
+    assert rows_of(once, "sensor_id", "approx_hours") == rows_of(twice, "sensor_id", "approx_hours")
+
+
 def test_reporting_sensors(spark, data_dir):
     statement = f"""SELECT period, count(*), count(DISTINCT sensor_id) FROM (
         SELECT *, strftime(datetime_from_utc, unnest(['%Y-%m-%d', '%Y-%m', '%Y', 'all'])) AS period
