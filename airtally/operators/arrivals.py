@@ -6,18 +6,22 @@ each task reduces its own copies to one before the shuffle, however many a key h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import finite_or_null, is_concentration
+from airtally.functions.times import HOUR, add_seconds, slot_number
 from airtally.operators.ranking import top_per_group
 from airtally.schemas import READING_KEY
 
 _NO_REPEATS = "_known_unique"
 
+# Wider packs save little more, and cost more for every row that is added to one.
+_HOURS_PER_PACK = 6
+
 
 def has_key() -> Column:
     """Whether a row names both its sensor and its hour."""
@@ -45,6 +49,30 @@ def first_arrivals(rows: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> D
     return first_per_key(rows.where(has_key()), READING_KEY, order)
 
 
+def aggregate_hours(rows: DataFrame, figures: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """Aggregate the copies of each sensor-hour. Rows without a key are left out.
+
+    Most keys come once, so a plain ``groupBy`` would hash and shuffle a row for nearly every reading. Here
+    consecutive hours of a sensor share one row of the aggregate, which takes about half the time.
+
+    ``figures`` gets a test for the rows of one hour, and returns numeric aggregates of just those rows.
+    Hours next to a reading come out as well, with the figures of no rows, and must be filtered out.
+    """
+    place = F.col("_place")
+    hours = [
+        F.struct(*(figure.alias(name) for name, figure in figures(place == hour).items()))
+        for hour in range(_HOURS_PER_PACK)
+    ]
+    return (
+        rows.where(has_key())
+        .withColumn("_place", F.pmod(slot_number("datetime_from_utc", HOUR), _HOURS_PER_PACK))
+        .groupBy("sensor_id", add_seconds("datetime_from_utc", -place * HOUR).alias("_start"))
+        .agg(F.array(*hours).alias("_hours"))
+        .select("sensor_id", "_start", F.posexplode("_hours").alias("_place", "_hour"))
+        .select("sensor_id", add_seconds("_start", place * HOUR).alias("datetime_from_utc"), "_hour.*")
+    )
+
+
 def known_unique(hourly: DataFrame) -> DataFrame:
     """Vouch that no sensor-hour comes twice, which spares every analysis its largest shuffle.
 
@@ -57,36 +85,37 @@ def usable_readings(hourly: DataFrame, pollutant: str | None = None, **extras: C
     """The series that analysis works on: ``sensor_id``, ``datetime_from_utc``, ``value`` and ``extras``.
 
     A sensor-hour is a reading if its first arrival has a finite value of at least 0 and, where one is
-    asked for, that pollutant; a later copy never stands in for a bad first one. Rows are assessed before
+    asked for, that pollutant; a later copy never stands in for a bad first one. Rows are checked before
     the shuffle, so only numbers cross it. Keep ``extras`` numeric too, or Spark has to sort.
     """
     usable = is_concentration(F.col("value"))
     if pollutant:
         usable &= F.col("pollutant") == pollutant
-    columns = {"value": F.when(usable, F.col("value")), **extras}
+    columns = {name: F.when(usable, column) for name, column in {"value": F.col("value"), **extras}.items()}
     if _NO_REPEATS in hourly.columns:
         return hourly.where(has_key() & usable).withColumns(extras).select(*READING_KEY, *columns)
-    return (
-        hourly.where(has_key())
-        .groupBy(*READING_KEY)
-        .agg(*(F.min_by(column, "ingest_seq").alias(name) for name, column in columns.items()))
-        .where(F.col("value").isNotNull())
-    )
+
+    def first_arrival(in_hour: Column) -> dict[str, Column]:
+        return {name: F.min_by(name, F.when(in_hour, F.col("ingest_seq"))) for name in columns}
+
+    return aggregate_hours(hourly.withColumns(columns), first_arrival).where(F.col("value").isNotNull())
 
 
 def duplicate_report(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The sensor-hours that come more than once in both tables together, and whether their values differ."""
+    is_stored, value = F.col("is_stored"), F.col("value")
+
+    def copies(in_hour: Column) -> dict[str, Column]:
+        return {
+            "n_stored": F.count_if(in_hour & is_stored),
+            "n_staged": F.count_if(in_hour & ~is_stored),
+            "min_value": F.min(F.when(in_hour, value)),
+            "max_value": F.max(F.when(in_hour, value)),
+        }
+
     both = stack(stored.withColumn("is_stored", F.lit(True)), staged.withColumn("is_stored", F.lit(False)))
-    value = finite_or_null(F.col("value"))
     return (
-        both.where(has_key())
-        .groupBy(*READING_KEY)
-        .agg(
-            F.count_if("is_stored").alias("n_stored"),
-            F.count_if(~F.col("is_stored")).alias("n_staged"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
+        aggregate_hours(both.withColumn("value", finite_or_null(value)), copies)
         .where(F.col("n_stored") + F.col("n_staged") > 1)
         .withColumn("conflicting", ~F.equal_null("min_value", "max_value"))
     )

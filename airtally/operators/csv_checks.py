@@ -17,8 +17,8 @@ from airtally.schemas import READING_COLUMNS, READING_TYPES
 
 EMPTY, BAD_SHAPE, BAD_TYPE, GOOD = "empty", "bad_shape", "bad_type", "good"
 
-# Tried in this order; each column gets the first type that all its values fit.
-_DETECTED_TYPES = ("bigint", "double", "timestamp")
+# The types in the order of preference, as bits. A column gets the first type that all its values fit.
+_TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -69,26 +69,24 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def infer_types(lines: DataFrame) -> DataFrame:
     """The type of each column of each file, from all its values. Columns named ``*_local`` stay text."""
     header = headers(lines)
-    values = (
-        _with_fields(lines.where("line_no != 1"), header)
+    stays_text = F.transform("names", lambda name: name.endswith("_local"))
+    fitting = F.when(F.get("stays_text", "index"), 0).otherwise(_fitting_types(F.col("text")))
+    evidence = (
+        _with_fields(lines.where("line_no != 1"), header.withColumn("stays_text", stays_text))
         .where(_fits_header())
-        .select("file_name", F.posexplode("fields").alias("index", "text"))
+        .select("file_name", "stays_text", F.posexplode("fields").alias("index", "text"))
         .where(F.col("text") != "")
+        .groupBy("file_name", "index")
+        .agg(F.count("*").alias("n_values"), F.bit_and(fitting).alias("fitting"))
     )
-    evidence = values.groupBy("file_name", "index").agg(
-        F.count("*").alias("n_values"),
-        *(F.bool_and(read_field(F.col("text"), kind).isNotNull()).alias(f"all_{kind}") for kind in _DETECTED_TYPES),
-    )
-    detected = F.when(F.col("column_name").endswith("_local"), "string")
-    for kind in _DETECTED_TYPES:
-        detected = detected.when(F.col(f"all_{kind}"), kind)
+    candidates = (F.when(F.col("fitting").bitwiseAND(bit) > 0, kind) for kind, bit in _TYPE_BITS.items())
     columns = header.select("file_name", F.posexplode("names").alias("index", "column_name"))
     return columns.join(evidence, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("position"),
         "column_name",
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
-        detected.otherwise("string").alias("detected_type"),
+        F.coalesce(*candidates, F.lit("string")).alias("detected_type"),
     )
 
 
@@ -102,3 +100,16 @@ def _with_fields(lines: DataFrame, header: DataFrame) -> DataFrame:
 
 def _fits_header() -> Column:
     return F.equal_null(F.array_size("fields"), "width")
+
+
+def _fitting_types(text: Column) -> Column:
+    """The bits of the types that a field fits. Only instants have a colon, which spares most of the tests."""
+
+    def bit(kind: str) -> Column:
+        return F.nvl2(read_field(text, kind), F.lit(_TYPE_BITS[kind]), F.lit(0))
+
+    return (
+        F.when(text.contains(":"), bit("timestamp"))
+        .when(bit("double") > 0, bit("bigint") + _TYPE_BITS["double"])
+        .otherwise(0)
+    )

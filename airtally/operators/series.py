@@ -15,6 +15,9 @@ from airtally.functions.times import DAY, MICROS_PER_SECOND, add_seconds, slot_n
 
 BLOCK_SECONDS = 32 * DAY
 
+# A block is this many times as long as a window reaches back, so that few rows are needed in two blocks.
+_REACHES_PER_BLOCK = 32
+
 # Takes a window in time order, and returns the columns to add by name.
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -24,15 +27,17 @@ def over_recent_rows(
 ) -> DataFrame:
     """Add window ``columns`` that need no row of the key that is over ``seconds`` older.
 
-    The last rows of a block are lent to the next one, so a single window does all the work.
+    The last rows of a block are lent to the next one, so a single window does all the work. It is
+    ordered by microseconds, which is the unit of a range frame on it.
     """
-    own_block = slot_number(time, BLOCK_SECONDS)
-    blocks_served = F.sequence(own_block, slot_number(add_seconds(time, seconds), BLOCK_SECONDS))
+    block_seconds = seconds * _REACHES_PER_BLOCK
+    own_block = slot_number(time, block_seconds)
+    blocks_served = F.sequence(own_block, slot_number(add_seconds(time, seconds), block_seconds))
     return (
-        rows.withColumn("_block", F.explode(blocks_served))
-        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(time)))
+        rows.select("*", F.unix_micros(time).alias("_micros"), F.explode(blocks_served).alias("_block"))
+        .withColumns(columns(Window.partitionBy(*keys, "_block").orderBy("_micros")))
         .where(F.col("_block") == own_block)
-        .drop("_block")
+        .drop("_micros", "_block")
     )
 
 
@@ -57,25 +62,19 @@ def over_previous_rows(
 def trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, **amounts: Column) -> DataFrame:
     """Add the sum of each amount over the key's rows that are less than ``seconds`` older, and the row itself.
 
-    Cut time into slots of the window's length, and a window is the start of one slot plus the end of the
-    slot before. Both are running sums, so the cost per row does not grow with the rows in a window, and
-    no subtraction lets a spike spoil later sums. Times must be unique per key.
+    Each sum is the difference of two running sums. Spark would add a sliding frame up afresh for every
+    row, which takes quadratic time where rows are dense.
     """
-    lent = F.col("_lent")
-    doubled = rows.withColumn("_lent", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
-        {
-            "_slot": slot_number(time, seconds) + lent.cast("int"),
-            "_offset": F.pmod(F.unix_micros(time), seconds * MICROS_PER_SECOND),
+
+    def sums(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        too_old = window.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND)
+        return {
+            name: F.sum(amount).over(so_far) - F.coalesce(F.sum(amount).over(too_old), F.lit(0))
+            for name, amount in amounts.items()
         }
-    )
-    so_far = Window.partitionBy(*keys, "_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forwards, backwards = so_far.orderBy("_offset"), so_far.orderBy(F.desc("_offset"), "_lent")
-    sums = {
-        name: F.sum(F.when(lent, 0).otherwise(amount)).over(forwards)
-        + F.sum(F.when(lent, amount).otherwise(0)).over(backwards)
-        for name, amount in amounts.items()
-    }
-    return doubled.withColumns(sums).where(~lent).drop("_lent", "_slot", "_offset")
+
+    return over_recent_rows(rows, keys, time, seconds, sums)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], tolerance_seconds: int = 0) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.balance import matching
 from airtally.config import PM25
 from airtally.functions.numbers import is_concentration
 from airtally.functions.times import utc_day
-from airtally.operators.arrivals import has_key, stack
+from airtally.operators.arrivals import aggregate_hours, has_key, stack
 from airtally.operators.estimates import daily_sensor_sketches
 from airtally.operators.regions import region_report
 from airtally.operators.summaries import daily_summary, summarise_days
 from airtally.plans import layouts
-from airtally.schemas import READING_KEY
 from airtally.scratch import Scratch
 from airtally.sources.tables import Layout, Table
 
@@ -39,14 +38,14 @@ def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, table: str) -> D
     day = utc_day("datetime_from_utc").alias("utc_day")
     stored = matching(hourly.select("*", day), staged.select("sensor_id", day))
 
-    is_new = F.count("stored_seq") == 0
-    winner = F.when(is_new, F.min_by("value", "ingest_seq")).otherwise(F.min_by("value", "stored_seq"))
-    readings = (
-        stack(stored.withColumnRenamed("ingest_seq", "stored_seq"), staged)
-        .groupBy(*READING_KEY)
-        .agg(winner.alias("value"), is_new.alias("is_new"))
-        .where(is_concentration(F.col("value")))
-    )
+    def winner(in_hour: Column) -> dict[str, Column]:
+        stored_seq, staged_seq = F.when(in_hour, F.col("stored_seq")), F.when(in_hour, F.col("ingest_seq"))
+        is_new = F.count(stored_seq) == 0
+        value = F.when(is_new, F.min_by("value", staged_seq)).otherwise(F.min_by("value", stored_seq))
+        return {"value": value, "is_new": is_new}
+
+    both = stack(stored.withColumnRenamed("ingest_seq", "stored_seq"), staged)
+    readings = aggregate_hours(both, winner).where(is_concentration(F.col("value")))
     with Scratch(spark) as scratch:
         summary.upsert(scratch.snapshot(summarise_days(readings, F.bool_or("is_new").alias("refreshed"))))
     return summary.read()

@@ -13,7 +13,7 @@ from airtally.plans.load import copy_readings
 from airtally.plans.push import added_rows
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
-from airtally.schemas import READING_COLUMNS, READING_KEY, READINGS
+from airtally.schemas import HOURLY, READING_COLUMNS, READING_KEY
 from airtally.sources.datasets import load, load_responses
 from airtally.sources.staging import read_staged
 from airtally.streaming import ingest, monitors
@@ -53,7 +53,7 @@ def stream_flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = sandbox.path("staging")
     stream = partial(ingest.flatten_pages, spark, staging_folder=staging, pages_table=sandbox.table("pages"))
     replay(load_responses(spark, data_dir), F.col("response_id"), sandbox.path("feed"), stream)
-    return read_staged(spark, staging, f"extract_id string, page int, position int, {READINGS}")
+    return read_staged(spark, staging, f"extract_id string, page int, position int, {HOURLY}").drop("ingest_seq")
 
 
 STREAM_FLATTEN_PAGES_SQL = f"SELECT extract_id, page, position, {sql.NINE} FROM {sql.flat_readings(sql.USED_PAGES)}"

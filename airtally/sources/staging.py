@@ -12,7 +12,12 @@ from airtally.functions.names import extract_name
 
 def read_staged(spark: SparkSession, folder: str, schema: str = schemas.STAGED_HOURLY) -> DataFrame:
     """Read all staging files below ``folder``, however they are arranged, against a declared schema."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    return with_arrival_order(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder))
+
+
+def with_arrival_order(staged: DataFrame) -> DataFrame:
+    """Let the rows of files that have no ``ingest_seq`` count as the earliest, since analysis needs one."""
+    return staged.fillna({"ingest_seq": 0})
 
 
 def stage_by_name(staged: DataFrame, requests: DataFrame, folder: str) -> None:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 import time
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,18 +59,21 @@ class Feed:
     def start(self, rows: DataFrame, step: BatchStep, output_mode: str = "append") -> StreamingQuery:
         """Start a stream that applies ``step`` to each batch of ``rows``."""
         spark = rows.sparkSession
-        stream_name = hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]
+        # The id lasts as long as the checkpoint, but is known only once the stream has started.
+        stream_id: Future[str] = Future()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with Scratch(spark) as scratch:
-                step(batch, f"stream-{stream_name}-{batch_id:06d}", scratch)
+                step(batch, f"stream-{stream_id.result()}-{batch_id:06d}", scratch)
 
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A stream takes its own copy of the settings when it starts.
         with overridden(spark, _STATE_SETTINGS | partitions):
-            return writer.start(checkpointLocation=self.checkpoint)
+            query = writer.start(checkpointLocation=self.checkpoint)
+        stream_id.set_result(query.id)
+        return query
 
     def keep_current(self, aggregate: DataFrame, table: Table) -> StreamingQuery:
         """Start a stream that writes the changed rows of an ``aggregate`` over their old ones in ``table``."""

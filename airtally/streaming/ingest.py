@@ -13,6 +13,7 @@ from airtally.plans.ledger import Clock, Ledger, utc_now
 from airtally.plans.push import append_first_arrivals, set_aside_null_keys
 from airtally.scratch import Scratch, path_exists
 from airtally.sources.responses import parse_bodies
+from airtally.sources.staging import with_arrival_order
 from airtally.sources.tables import Layout, Table
 from airtally.streaming.feed import Feed
 
@@ -34,7 +35,7 @@ def ingest_staged(
             set_aside_null_keys(batch, table)
             run.record(append_first_arrivals(batch, readings, label))
 
-    return feed.start(feed.read(spark, schemas.STAGED_HOURLY), step)
+    return feed.start(with_arrival_order(feed.read(spark, schemas.STAGED_HOURLY)), step)
 
 
 def flatten_pages(

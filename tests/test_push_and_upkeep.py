@@ -54,6 +54,7 @@ def test_a_push_adds_each_new_hour_once(spark, sandbox, table, batch):
 def test_staging_files_without_an_arrival_order_keep_their_values(spark, sandbox):
     frame(spark, schemas.READINGS, [reading(1, at(0), 7.0)] * 2).write.parquet(sandbox.path("staging"))
     push.push_staged(spark, sandbox.path("staging"), sandbox.table("readings"), sandbox.table("ledger"))
+    assert rows_of(daily_summary(spark.table(sandbox.table("readings"))), "n_readings", "mean_value") == [(1, 7)]
     assert stored_values(spark, sandbox.table("readings")) == [7]
 
 

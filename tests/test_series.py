@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import DAY
 from airtally.operators import series
-from tests.builders import at, frame, rows_of
+from airtally.operators.summaries import rolling_day_mean
+from tests.builders import at, frame, hourly, reading, rows_of
 
 SPANS = "key int, start timestamp, end timestamp, weight bigint"
 
@@ -82,3 +83,9 @@ def test_reach_counts_only_spans_that_start_earlier(spark, spans):
         for key, start, end, weight in sorted(spans)
     ]
     assert rows_of(series.with_reach(frame(spark, SPANS, spans), ["key"])) == expected
+
+
+def test_an_absurd_value_leaves_the_rolling_mean_as_soon_as_it_leaves_the_window(spark):
+    stored = hourly(spark, [reading(1, at(hour), 1e30 if hour == 0 else 0.1) for hour in range(26)])
+    means = [mean for _, mean in rows_of(rolling_day_mean(stored), "datetime_from_utc", "mean_24h")]
+    assert means[23:] == pytest.approx([1e30 / 24, 0.1, 0.1], rel=1e-12)
