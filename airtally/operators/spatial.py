@@ -34,7 +34,7 @@ _REFINEMENT_LEVELS = 16
 # The curve is cut into sections of this many points. One at the end of a section merely gets a wider radius.
 _CURVE_SECTION = 4096
 
-# Points of a cell that are compared one by one; a cell that has more is divided.
+# The witnesses of a cell, which are compared one by one. A cell that has more points may have to be divided.
 _POINTS_PER_CELL = 16
 
 
@@ -156,8 +156,9 @@ def _search(spots: DataFrame, points: DataFrame, max_km: float) -> DataFrame:
 def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFrame:
     """The pairs of cells, as nodes ``a`` and ``b``, that hold two points within ``chord_km`` of each other.
 
-    Two cells are apart if their bounding boxes are, and linked if some sampled points are. Only a pair
-    that is still undecided is divided and looked at again.
+    Two cells are apart if their bounding boxes are, and linked if two of their ``witnesses`` are. A pair
+    that is still undecided is divided and looked at again, until all its points are witnesses. The result
+    is exact, since the cells of the last level are a few nanometres wide.
     """
     spots = placed.select("node", *_AXES).distinct()
     cells = checkpoint(_summarise_cells(spots, side_km))
@@ -168,7 +169,7 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
 
     gaps = (F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)") for axis in _AXES)
     may_touch = sum(gap * gap for gap in gaps) <= chord_km**2
-    samples_touch = F.exists("a.sample", lambda p: F.exists("b.sample", lambda q: _squared_chord(p, q) <= chord_km**2))
+    witnessed = F.exists("a.witnesses", lambda p: F.exists("b.witnesses", lambda q: _squared_chord(p, q) <= chord_km**2))
 
     links = []
     for level in range(1, _REFINEMENT_LEVELS + 1):
@@ -178,8 +179,8 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
                 F.col("b.node").alias("node_b"),
                 F.col("a.id").alias("cell_a"),
                 F.col("b.id").alias("cell_b"),
-                samples_touch.alias("linked"),
-                (F.col("a.sampled_whole") & F.col("b.sampled_whole")).alias("decided"),
+                witnessed.alias("linked"),
+                (F.col("a.all_witness") & F.col("b.all_witness")).alias("decided"),
             )
         )
         links.append(assessed.where("linked").select("node_a", "node_b").distinct())
@@ -197,18 +198,18 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
 def _summarise_cells(spots: DataFrame, side_km: float) -> DataFrame:
     """One row per occupied cell: its lowest corner, its ``parent`` in the next coarser grid, and a summary."""
     placed = _in_cell(spots, F.lit(side_km))
-    sampled = top_per_group(placed, _CELL, [F.xxhash64(*_AXES)], _POINTS_PER_CELL)
-    samples = sampled.groupBy(*_CELL).agg(F.collect_list(F.struct(*_AXES)).alias("sample"))
+    chosen = top_per_group(placed, _CELL, [F.xxhash64(*_AXES)], _POINTS_PER_CELL)
+    witnesses = chosen.groupBy(*_CELL).agg(F.collect_list(F.struct(*_AXES)).alias("witnesses"))
     bounds = placed.groupBy(*_CELL).agg(
         F.min("node").alias("node"),
         F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-        (F.count("*") <= _POINTS_PER_CELL).alias("sampled_whole"),
+        (F.count("*") <= _POINTS_PER_CELL).alias("all_witness"),
     )
-    return bounds.join(samples, _CELL).select(
+    return bounds.join(witnesses, _CELL).select(
         "low.*",
         F.struct(*(F.shiftright(name, 2).alias(name) for name in _CELL)).alias("parent"),
-        F.struct(F.struct(*_CELL).alias("id"), "node", "low", "high", "sample", "sampled_whole").alias("cell"),
+        F.struct(F.struct(*_CELL).alias("id"), "node", "low", "high", "witnesses", "all_witness").alias("cell"),
     )
 
 

@@ -1,4 +1,8 @@
-"""Loads that create the readings table or replace all of it."""
+"""Loads that create the readings table or replace all of it.
+
+CSV files carry no arrival order, so a load numbers the rows as it reads them. Where two files disagree on
+a sensor-hour, either may count as the first; push typed staging files where that matters.
+"""
 
 from __future__ import annotations
 
@@ -44,7 +48,10 @@ def replace_readings(rows: DataFrame, table: str, layout: Layout = layouts.READI
 
 
 def copy_readings(rows: DataFrame, table: str) -> Table:
-    """The same for a table laid out like the one that ``rows`` come from. Copying an unsplit one needs no shuffle."""
+    """Copy readings into the named table, which is split by month only if the one that they come from is.
+
+    Copying an unsplit table thus needs no shuffle.
+    """
     is_split = layouts.READING_MONTHS.name in rows.columns
     return replace_readings(rows, table, layouts.READINGS if is_split else layouts.UNSPLIT_READINGS)
 
@@ -53,7 +60,8 @@ def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: f
     """Create or replace the readings table from the CSV files below a folder, whatever their column order.
 
     All lines are checked first, and the bad ones are set aside with their file name and line number.
-    If they exceed ``max_bad_share`` of the lines, the load fails and the table is left as it was.
+    If they exceed ``max_bad_share`` of the lines, the load fails and the table is left as it was. A folder
+    without any lines counts as all bad, so that a wrong path does not empty the table.
     """
     is_bad = F.col("outcome").isin(BAD_SHAPE, BAD_TYPE)
     is_good = F.col("outcome") == GOOD
@@ -65,8 +73,10 @@ def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: f
         bad_lines.replace(assessed.where(is_bad))
 
         report = LoadReport(*assessed.agg(F.count_if(is_good), F.count_if(is_bad)).first())
-        if report.bad_lines > max_bad_share * (report.rows_loaded + report.bad_lines):
-            raise LoadError(f"{table} was not replaced: see the {report.bad_lines} lines in {bad_lines.name}")
+        n_lines = report.rows_loaded + report.bad_lines
+        if (report.bad_lines / n_lines if n_lines else 1.0) > max_bad_share:
+            found = f"{report.rows_loaded} of {n_lines} lines are good"
+            raise LoadError(f"{table} was not replaced: {found}; the others are in {bad_lines.name}")
         replace_readings(assessed.where(is_good), table)
     log.info("loaded %d rows into %s; set %d lines aside", report.rows_loaded, table, report.bad_lines)
     return report

@@ -114,6 +114,8 @@ def test_a_bulk_load_matches_columns_by_name_and_validates_before_it_replaces(sp
 
     with pytest.raises(LoadError, match="was not replaced"):
         bulk_load(spark, folder_with(tmp_path / "bad", headless="\n1,2\n"), table)
+    with pytest.raises(LoadError, match="0 of 0 lines"):
+        bulk_load(spark, folder_with(tmp_path / "empty"), table)
     assert rows_of(spark.table(table), "sensor_id", "units") == [(1, ' a,"b" '), (1, ' a,"b" '), (2, "ppm"), (3, None)]
 
 
