@@ -169,7 +169,9 @@ def _linked_nodes(placed: DataFrame, side_km: float, chord_km: float) -> DataFra
 
     gaps = (F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)") for axis in _AXES)
     may_touch = sum(gap * gap for gap in gaps) <= chord_km**2
-    witnessed = F.exists("a.witnesses", lambda p: F.exists("b.witnesses", lambda q: _squared_chord(p, q) <= chord_km**2))
+    witnessed = F.exists(
+        "a.witnesses", lambda p: F.exists("b.witnesses", lambda q: _squared_chord(p, q) <= chord_km**2)
+    )
 
     links = []
     for level in range(1, _REFINEMENT_LEVELS + 1):
