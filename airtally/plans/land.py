@@ -1,6 +1,6 @@
 """Landing responses of the remote service in a table, and unpacking them.
 
-Responses are stored before anything reads them, so that no retry or later job calls the service again.
+Responses are stored before anything reads them, so that no later job calls the service again.
 """
 
 from __future__ import annotations

@@ -67,10 +67,12 @@ def merge_revisions(staged: DataFrame, table: str) -> dict[str, int]:
     """Let each sensor-hour's last staged row replace the stored one, or add it; return the count per action.
 
     Only months in which something changes are rewritten, and a stop during the merge loses no row.
+    Staged rows without a key are set aside.
     """
     key = list(READING_KEY)
     content = F.struct(*(name for name in READING_COLUMNS if name not in key))
     readings = Table(staged.sparkSession, table, layouts.READINGS).ensure()
+    set_aside_null_keys(staged, table)
     keyed = staged.where(has_key()).select("ingest_seq", *READING_COLUMNS)
     stored = readings.near(keyed).groupBy(*key).agg(F.min_by(content, "ingest_seq").alias("stored"))
     action = F.when(F.col("stored").isNull(), INSERTED).when(~content.eqNullSafe(F.col("stored")), UPDATED)
