@@ -6,6 +6,7 @@ import inspect
 import os
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -14,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.queries import all_queries
-from airtally.sources.datasets import TABLE_SCHEMAS
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -34,8 +34,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of a data folder are views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for table in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 
