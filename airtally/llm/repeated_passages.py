@@ -103,8 +103,11 @@ def _first_occurrences(segments: DataFrame, width: int, shard_bytes: int) -> Dat
     return firsts.unionByName(distinct.select(*KEY, "start", F.lit(1).alias("windows")))
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of the window at each offset. The hashed substrings are a quarter to a half of a window."""
+def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the window at each offset, and whether the window begins with that substring.
+
+    The hashed substrings are a quarter to a half of a window.
+    """
     gram = 1 << max(width.bit_length() - 2, 0)
     length = min(gram, 8)
     hashes = np.ndarray(len(data) - length + 1, f"<u{length}", data, strides=1).astype(np.uint64)
@@ -114,17 +117,17 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
         hashes = ((left ^ (left >> np.uint64(29))) * _MIXER + hashes[length:]) * _MIXER
         length *= 2
     # Positive doubles are ordered as their bits are, and numpy finds their minima much faster.
-    least = (hashes >> np.uint64(2)).view(np.float64)
+    least = hashes = (hashes >> np.uint64(2)).view(np.float64)
     spanned, wanted = 1, width - gram + 1
     while spanned < wanted:
         step = min(spanned, wanted - spanned)
         least = np.minimum(least[:-step], least[step:])
         spanned += step
-    return least.view(np.int64)
+    return least.view(np.int64), least == hashes[: len(least)]
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each run of windows with one anchor, and whether the anchor is already known to be ``repeated``.
+    """Each run of windows that share one occurrence of an anchor, and whether that is known to be ``repeated``.
 
     Of the runs with one anchor in a portion of text, one stands for all in the shuffle. The others get
     arbitrary anchors, so that a hot passage spreads over all tasks.
@@ -135,9 +138,9 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
             data, offsets = arrays.flat_bytes(docs["text"])
             if len(data) < width:
                 continue
-            anchors = _anchors(data, width)
+            anchors, leading = _anchors(data, width)
             limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-            cuts = arrays.starts_run(anchors)
+            cuts = arrays.starts_run(anchors) | np.roll(leading, 1)
             cuts[offsets[offsets < len(cuts)]] = True
             starts = np.flatnonzero(cuts)
             doc = np.searchsorted(offsets, starts, side="right") - 1
@@ -160,7 +163,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             doc, starts, windows = _flat_runs(docs["suspects"], offsets)
             lengths = windows + width - 1
             needed = np.flatnonzero(arrays.covered(starts, starts + width, len(data)))
-            anchors = _anchors(data[needed], width)[np.searchsorted(needed, starts)]
+            anchors = _anchors(data[needed], width)[0][np.searchsorted(needed, starts)]
             content = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
             yield _with_keys(docs, doc, start=starts - offsets[doc], anchor=anchors, bytes=content.cast(pa.binary()))
 
