@@ -177,7 +177,7 @@ def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _merge_words(*columns: np.typing.ArrayLike) -> pa.RecordBatch:
     """Merge neighbouring rows of one word in pairs until each word has one. Bits seen in both are seen twice."""
-    word, once, twice = (np.array(column, np.int64) for column in columns)
+    word, once, twice = (np.asarray(column).copy() for column in columns)
     while not (leads := arrays.starts_run(word)).all():
         places = np.arange(len(word))
         second = (places - np.maximum.accumulate(places * leads)) % 2 == 1
