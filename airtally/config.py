@@ -48,8 +48,9 @@ class TimeRange:
 MAIN_BOX = Box(south=32.5, north=42.0, west=-124.5, east=-114.0)
 DRAFT_BOX = Box(south=32.53, north=42.01, west=-124.48, east=-114.13)
 
-# The range of the full backfill, and that of the two-week trial.
+# The range of the full backfill, the moment after it, and the range of the two-week trial.
 BACKFILL_RANGE = TimeRange(datetime(2016, 1, 1, tzinfo=UTC), datetime(2025, 7, 31, 23, 59, 59, tzinfo=UTC))
+AFTER_BACKFILL = BACKFILL_RANGE.end + timedelta(seconds=1)
 TRIAL_RANGE = TimeRange(datetime(2016, 3, 1, tzinfo=UTC), datetime(2016, 3, 15, tzinfo=UTC))
 
 # Paging and pacing of the remote service, and how many sensors an extract takes between saves.
@@ -59,8 +60,12 @@ QUOTA_PER_MINUTE = 60
 REQUEST_PAUSE_SECONDS = 1.2
 SAVE_INTERVAL = 10
 
+# A site that has not reported for longer than this is taken to have gone quiet.
+MAX_SITE_AGE = timedelta(days=7)
+
 PM25 = "pm25"
 PM10 = "pm10"
+POLLUTANTS = (PM25, PM10, "o3", "no2")
 
 # A PM2.5 level above this is polluted, and a day needs this many hourly readings to count.
 PM25_LIMIT = 35.0
@@ -73,9 +78,11 @@ class Selection:
 
     Registers write 0 for an unknown coordinate, so such sites are left out unless ``drop_zero`` is
     turned off for a box on the equator or the prime meridian. A ``country`` of ``None`` means any.
+    With ``active_since``, only sites whose last report is from then or later are taken.
     """
 
     country: str | None = "US"
     pollutant: str = PM25
     box: Box = MAIN_BOX
     drop_zero: bool = True
+    active_since: datetime | None = None

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import number_array
-from airtally.scratch import checkpoint
+from airtally.scratch import checkpoint, new_folder
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -49,12 +50,20 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def in_batches(rows: DataFrame, order: Sequence[Column | str], size: int | None) -> Iterator[DataFrame]:
-    """Cut a list of work, as it is now, into batches of ``size`` rows by ``order``; ``None`` is one batch."""
-    numbered = with_position(rows, order) if size else checkpoint(rows).withColumn("position", F.lit(1))
-    n_rows = numbered.count()
-    size = size or max(n_rows, 1)
-    for done in range(0, n_rows, size):
-        yield numbered.where(F.col("position").between(done + 1, done + size)).drop("position")
+    """Cut a list of work, as it is now, into batches of ``size`` rows by ``order``; ``None`` is one batch.
+
+    Each batch is stored in a folder of its own, so taking one costs the same however long the list is.
+    """
+    rows = checkpoint(rows)
+    n_rows = rows.count()
+    if not size or n_rows <= size:
+        yield from [rows] if n_rows else []
+        return
+    folder = new_folder(rows.sparkSession)
+    numbered = with_position(rows, order).withColumn("position", F.floor((F.col("position") - 1) / size))
+    numbered.write.partitionBy("position").parquet(folder)
+    for number in range(math.ceil(n_rows / size)):
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/position={number}")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

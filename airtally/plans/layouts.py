@@ -1,20 +1,26 @@
 """The tables that the batch jobs keep."""
 
 from airtally import schemas
-from airtally.sources.tables import Layout, Partitioning
+from airtally.sources.partitions import Folders, Period
+from airtally.sources.responses import ENDPOINT_FOLDERS
+from airtally.sources.tables import Layout
 
-READING_MONTHS = Partitioning("month", "datetime_from_utc")
+READING_MONTHS = Period("month", "datetime_from_utc")
+EXTRACT_FOLDERS = Folders("extract_id")
 
 # ``ingest_seq`` orders the copies of a key. ``loaded_by`` names the run that added the row; it is null
 # for a bulk load.
-READINGS = Layout(f"{schemas.HOURLY}, loaded_by string", schemas.READING_KEY, READING_MONTHS)
-UNSPLIT_READINGS = Layout(READINGS.columns, READINGS.key)
+READINGS = Layout(f"{schemas.HOURLY}, loaded_by string", schemas.READING_KEY, (READING_MONTHS,), "sensor_id")
 REJECTED_READINGS = Layout(f"{schemas.HOURLY}, reject_reason string")
 
+# The end of each sensor's record in each partition of a readings table, and the version of that partition.
+RECORD_ENDS = Layout("part string, version string, sensor_id bigint, datetime_to_utc timestamp")
+
 REJECTED_LINES = Layout(f"{schemas.CSV_LINES}, outcome string")
 
-RESPONSES = Layout(schemas.API_PAGES, ("response_id",))
+RESPONSES = Layout(schemas.API_PAGES, ("response_id",), (ENDPOINT_FOLDERS, EXTRACT_FOLDERS))
 REJECTED_RESPONSES = Layout(f"{schemas.API_PAGES}, problem string", ("response_id",))
+LOST_REQUESTS = Layout("extract_id string, endpoint string, sensor_id bigint, page int, last_status int")
 
 SITE_LISTINGS = Layout(f"response_id bigint, position int, {schemas.LOCATIONS}")
 SITES = Layout(schemas.LOCATIONS, ("id",))
@@ -27,8 +33,10 @@ DAILY_SUMMARY = Layout(
     """sensor_id bigint, utc_day date, n_readings bigint, mean_value double, min_value double,
     max_value double, refreshed boolean""",
     ("sensor_id", "utc_day"),
-    Partitioning("month", "utc_day"),
+    (Period("month", "utc_day"),),
+    "sensor_id",
 )
+SENSOR_COUNTS = Layout("sensor_id bigint, n_readings bigint")
 DAILY_SKETCHES = Layout("utc_day date, n_rows bigint, sensors binary", ("utc_day",))
 REGION_REPORT = Layout(
     "region_code string, period string, n_sensors bigint, n_readings bigint, mean_value double, max_value double"
@@ -41,10 +49,20 @@ def rejects_of(table: str) -> str:
 
 
 def bad_lines_of(table: str) -> str:
-    """The name of the table that holds the CSV lines refused by a table's latest bulk load."""
+    """The name of the table that holds the CSV lines that a table's loads and pushes have refused."""
     return f"{table}_bad_lines"
 
 
 def changes_of(table: str) -> str:
     """The name of the table that holds the rows that a table's latest merge wrote, each with its ``action``."""
     return f"{table}_changes"
+
+
+def record_ends_of(table: str) -> str:
+    """The name of the table that tells the recurring run where each sensor's record in a table ends."""
+    return f"{table}_record_ends"
+
+
+def unlisted_of(table: str) -> str:
+    """The name of the table of the sensors that a table of site-hours leaves out."""
+    return f"{table}_unlisted"

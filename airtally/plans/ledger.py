@@ -41,6 +41,15 @@ def load_totals() -> list[Column]:
     ]
 
 
+def run_totals() -> list[Column]:
+    """The same figures in the form that ``Run.note`` takes. A collected timestamp would come without its zone."""
+    return [
+        F.count("*").alias("n_rows"),
+        F.unix_micros(F.min("datetime_from_utc")).alias("first_micros"),
+        F.unix_micros(F.max("datetime_to_utc")).alias("last_micros"),
+    ]
+
+
 @dataclass
 class Run:
     """An open run, and what its closing row will say."""
@@ -57,11 +66,14 @@ class Run:
         """What the run writes in the ``loaded_by`` column of the rows that it adds."""
         return f"{self.job_name}@{self.start_time.isoformat()}"
 
-    def record(self, inserted: DataFrame) -> None:
+    def note(self, n_rows: int, first_micros: int | None, last_micros: int | None) -> None:
         """Note the count and the source range of the readings that the run inserted."""
-        totals = inserted.agg(*load_totals())
-        self.rows_inserted, *bounds = totals.select("rows_inserted", *map(F.unix_micros, totals.columns[1:])).first()
-        self.source_start_time, self.source_end_time = map(from_micros, bounds)
+        self.rows_inserted = n_rows
+        self.source_start_time, self.source_end_time = from_micros(first_micros), from_micros(last_micros)
+
+    def record(self, inserted: DataFrame) -> None:
+        """Measure the readings that the run inserted, and note the figures."""
+        self.note(*inserted.agg(*run_totals()).first())
 
 
 class Ledger:
@@ -76,13 +88,9 @@ class Ledger:
 
         Parquet tables accept ``NOT NULL`` without enforcing it, hence the check here.
         """
-        given = set(rows.columns)
-        complete = rows.selectExpr(
-            *(f"cast({name if name in given else 'null'} as {kind}) as {name}" for name, kind in LEDGER_TYPES.items())
-        )
+        complete = _with_all_columns(rows)
         if refused := complete.where(" or ".join(f"{name} is null" for name in LEDGER_REQUIRED)).first():
-            lacking = ", ".join(name for name in LEDGER_REQUIRED if refused[name] is None)
-            raise MissingRequiredValue(f"{self.table.name} refuses a row without {lacking}; nothing was written")
+            self._check(refused.asDict())
         self.table.append(complete)
 
     def successes(self) -> DataFrame:
@@ -95,20 +103,18 @@ class Ledger:
 
     def close_all(self, runs: DataFrame, error: BaseException | None = None) -> None:
         """Record the end of many runs: ``FAILED`` with the message if there was an error, else ``SUCCESS``."""
-        status, message = (SUCCESS, None) if error is None else (FAILED, f"{type(error).__name__}: {error}")
-        outcome = {"status": F.lit(status), "error_message": F.lit(message), "end_time": F.lit(self.clock())}
-        self.append(runs.withColumns(outcome))
+        self.append(runs.withColumns(self._outcome(error)))
 
     def open(self, job_name: str, notes: str | None = None) -> Run:
         """Record the start of a run."""
         run = Run(job_name, self.clock(), notes)
-        self.open_all(self._row_of(run))
+        self._append_run(run, {"status": F.lit(RUNNING)})
         log.info("%s started", run.label)
         return run
 
     def close(self, run: Run, error: BaseException | None = None) -> None:
         """Record the end of a run, as failed if there was an error."""
-        self.close_all(self._row_of(run), error)
+        self._append_run(run, self._outcome(error))
         log.info("%s %s", run.label, "succeeded" if error is None else "failed")
 
     @contextmanager
@@ -122,6 +128,23 @@ class Ledger:
             raise
         self.close(run)
 
-    def _row_of(self, run: Run) -> DataFrame:
-        values = {name: F.lit(value) for name, value in vars(run).items()}
-        return self.table.spark.range(1, numPartitions=1).withColumns(values | {"job_id": job_id(values["start_time"])})
+    def _append_run(self, run: Run, outcome: dict[str, Column]) -> None:
+        self._check(vars(run))
+        values = {name: F.lit(value) for name, value in vars(run).items() if value is not None} | outcome
+        row = self.table.spark.range(1, numPartitions=1).withColumns(values | {"job_id": job_id(values["start_time"])})
+        self.table.append(_with_all_columns(row))
+
+    def _outcome(self, error: BaseException | None) -> dict[str, Column]:
+        status, message = (SUCCESS, None) if error is None else (FAILED, f"{type(error).__name__}: {error}")
+        return {"status": F.lit(status), "error_message": F.lit(message), "end_time": F.lit(self.clock())}
+
+    def _check(self, values: dict[str, object]) -> None:
+        if lacking := ", ".join(name for name in LEDGER_REQUIRED if name in values and values[name] is None):
+            raise MissingRequiredValue(f"{self.table.name} refuses a row without {lacking}; nothing was written")
+
+
+def _with_all_columns(rows: DataFrame) -> DataFrame:
+    given = set(rows.columns)
+    return rows.selectExpr(
+        *(f"cast({name if name in given else 'null'} as {kind}) as {name}" for name, kind in LEDGER_TYPES.items())
+    )

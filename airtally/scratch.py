@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,15 +51,34 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern below a folder, relative to it."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(str(found.getPath()).split("/")[-depth:]) for found in file_system.globStatus(location) or ()]
+
+
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move folders, given by their relative paths, from below one folder to the same places below another."""
+    file_system, _ = _locate(spark, target)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        destination = path(target, name)
+        if "/" in name:
+            file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(path(source, name), destination):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 class Scratch:
-    """A new folder for the length of a ``with`` block.
+    """A new folder for the length of a ``with`` block, in the shared folder or else hidden ``below`` another.
 
     The folder is removed when the block succeeds. After an error it stays, for recovery and inspection.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, below: str | None = None) -> None:
         self._spark = spark
-        self._folder = new_folder(spark)
+        self._folder = f"{below}/_airtally-{uuid.uuid4().hex}" if below else new_folder(spark)
 
     def __enter__(self) -> Scratch:
         return self
@@ -68,10 +88,14 @@ class Scratch:
             file_system, location = _locate(self._spark, self._folder)
             file_system.delete(location, True)
 
-    def write(self, rows: DataFrame) -> str:
-        """Write ``rows`` as Parquet and return the path."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+    def new_path(self) -> str:
+        """A path in the folder that nothing has used before."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame, *split_by: str) -> str:
+        """Write ``rows`` as Parquet, in a folder for each value of ``split_by``, and return the path."""
+        path = self.new_path()
+        rows.write.parquet(path, partitionBy=list(split_by))
         return path
 
     def snapshot(self, rows: DataFrame) -> DataFrame:

@@ -2,68 +2,53 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.balance import narrowed
-from airtally.functions.times import utc_day
-from airtally.scratch import Scratch, qualified
+from airtally import balance
+from airtally.scratch import Scratch, checkpoint, move, qualified, subfolders
+from airtally.sources.partitions import Buckets, Folders, Period, Split, default_buckets
 
 log = logging.getLogger(__name__)
 
-UNDATED = "undated"
-
-_LABEL_PATTERNS = {"year": "yyyy", "month": "yyyy-MM", "date": "yyyy-MM-dd"}
 _PENDING_PROPERTY = "airtally.pending_rewrite"
 _LABEL_PROPERTY = "airtally.last_rewrite"
+_BUCKETS_PROPERTY = "airtally.buckets"
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """Splits a table by the UTC ``year``, ``month`` or ``date`` of its date or timestamp column ``source``."""
-
-    period: str
-    source: str
-
-    @property
-    def name(self) -> str:
-        """The name of the partition column, which holds text such as ``2025-07``."""
-        return f"utc_{self.period}"
-
-    def day(self, rows: DataFrame) -> Column:
-        """The UTC date of each row."""
-        return F.col(self.source) if dict(rows.dtypes)[self.source] == "date" else utc_day(self.source)
-
-    def label(self, day: Column) -> Column:
-        """The partition that holds a date."""
-        return F.coalesce(F.date_format(day, _LABEL_PATTERNS[self.period]), F.lit(UNDATED))
-
-    def first_day(self, rows: DataFrame) -> Column:
-        """The first day of each row's period, which is far cheaper to compute than its label."""
-        return self.day(rows) if self.period == "date" else F.trunc(self.day(rows), self.period)
+class Layout:
+    """A table's columns as DDL text, the key by which its rows are matched, and how it is split.
 
-    def labels(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in. The calendar bounds their number."""
-        periods = rows.select(self.first_day(rows).alias("first_day")).distinct()
-        return sorted(label for (label,) in periods.select(self.label(F.col("first_day"))).collect())
+    A table that is ``bucketed_by`` a column gets its number of buckets when it is created; one is no split.
+    """
 
-    def covers(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` fall in, so that a small batch reads little of a table."""
-        return F.col(self.name).isin(self.labels(rows))
+    columns: str
+    key: tuple[str, ...] = ()
+    splits: tuple[Period | Folders, ...] = ()
+    bucketed_by: str | None = None
 
 
 @dataclass(frozen=True)
-class Layout:
-    """A table's columns as DDL text, the key by which its rows are matched, and its partitioning."""
+class Footprint:
+    """Where some rows fall in a table, how many have a whole key and how many do not, and the stored rows ``near``.
 
-    columns: str
-    key: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
+    Those are the rows that might share a key with them. Only their partitions are read, and of each period only
+    their sensors get past the scan, so one sensor's late history does not send years of the table into a shuffle.
+    """
+
+    partitions: list[str]
+    n_keyed: int
+    n_keyless: int
+    near: DataFrame
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -90,7 +75,8 @@ def drop_table(spark: SparkSession, name: str) -> None:
 class Table:
     """A table named ``[catalog.][database.]table``. Rows written to it are matched by column name.
 
-    A table that exists without the partitioning of its layout is treated as one large partition.
+    A partition is named by its labels, joined by slashes. A table that exists without some split of its layout
+    stays so; one without any is a single partition whose name is empty.
     """
 
     spark: SparkSession
@@ -107,69 +93,112 @@ class Table:
             self._create()
         elif pending := self._property(_PENDING_PROPERTY):
             log.warning("finishing an interrupted rewrite of %s", self.name)
+            if self._splits():
+                self._sql("ALTER TABLE IDENTIFIER(:table) RECOVER PARTITIONS")
             self._finish_rewrite(**json.loads(pending))
         return self
 
-    def read(self) -> DataFrame:
-        """All rows as they are now."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now: all of them, or those of some partitions."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def is_split(self) -> bool:
-        """Whether the table has the partition column of its layout."""
-        partitioning = self.layout.partitioning
-        return partitioning is not None and partitioning.name in self.spark.table(self.name).columns
+        rows = self.spark.table(self.name)
+        if partitions is None:
+            return rows
+        names = [split.name for split in self._splits()]
+        if not partitions or not names:
+            return rows.where(F.lit(bool(partitions)))
+        tests = [_one_of(name, labels) for name, *labels in zip(names, *(part.split("/") for part in partitions))]
+        exact = [_one_of(f"concat_ws('/', {', '.join(names)})", partitions)] if len(names) > 1 else []
+        return rows.where(" AND ".join(tests + exact))
 
     def partitions(self) -> list[str]:
-        """The partitions that the table has."""
-        listed = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect() if self.is_split() else []
-        return [spec.partition("=")[2] for (spec,) in listed]
-
-    def partition_filter(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` fall in."""
-        return self.layout.partitioning.covers(rows) if self.is_split() else F.lit(True)
-
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that might share a key with ``rows``.
-
-        Only the partitions of ``rows`` are read, and of each period only the sensors that ``rows`` have in it
-        get past the scan. One sensor's late history thus does not send years of the table into a shuffle.
-        """
-        partitioning = self.layout.partitioning
-        period = {"_period": partitioning.first_day(rows)} if partitioning else {}
-        footprint = rows.withColumns(period).select(self.layout.key[0], *period).distinct()
-        stored = self.read().where(self.partition_filter(rows))
-        return narrowed(stored.withColumns(period), footprint).drop("_period")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``."""
-        self._arranged(rows).write.insertInto(self.name)
-
-    def append_new(self, rows: DataFrame, stored: DataFrame | None = None) -> None:
-        """Add those of ``rows``, one per key, whose key the table lacks, so that a repeated call adds nothing.
+        """The partitions that a split table has."""
+        listed = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect() if self._splits() else []
+        return [_partition_at(folder.split("/")) for (folder,) in listed]
+
+    def partition_name(self) -> Column:
+        """The partition of each row that is read from the table."""
+        return F.concat_ws("/", *(split.name for split in self._splits()))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in. The calendar and the buckets bound their number."""
+        if not (splits := self._splits()):
+            return [""]
+        values = rows.select(*(split.value(rows).alias(split.name) for split in splits)).distinct()
+        names = values.select(F.concat_ws("/", *(split.label(F.col(split.name)) for split in splits)))
+        return sorted({name for (name,) in names.collect()})
+
+    def versions(self) -> dict[str, str]:
+        """For each partition that has files a digest of their names, which changes with every write to it."""
+        depth, digests = len(self._splits()), defaultdict(hashlib.sha256)
+        for path in sorted(self.read().inputFiles()):
+            digests[_partition_at(unquote(path).split("/")[-1 - depth : -1])].update(path.encode())
+        return {partition: digest.hexdigest() for partition, digest in digests.items()}
+
+    def footprint(self, rows: DataFrame) -> Footprint:
+        """Size ``rows`` up in a single pass."""
+        splits, key = self._splits(), self.layout.key
+        values = {f"_{split.name}": split.value(rows) for split in (*self.layout.splits, *splits)}
+        keyed = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
+        counts = F.count_if(keyed).alias("n_keyed"), F.count_if(~keyed).alias("n_keyless")
+        cells = checkpoint(rows.withColumns(values).groupBy(key[0], *values).agg(*counts))
+
+        name = F.concat_ws("/", *(split.label(F.col(f"_{split.name}")) for split in splits))
+        found = cells.groupBy(name).agg(F.count("*"), F.sum("n_keyed"), F.sum("n_keyless")).collect()
+        n_cells, n_keyed, n_keyless = (sum(row[place] for row in found) for place in (1, 2, 3))
+        partitions = sorted(partition for partition, _, keyed_rows, _ in found if keyed_rows)
+
+        near = self.read(partitions)
+        if n_cells <= balance.BROADCAST_ROWS:
+            near = near.withColumns(values).join(F.broadcast(cells), [key[0], *values], "left_semi").drop(*values)
+        return Footprint(partitions, n_keyed, n_keyless, near)
+
+    def append(self, rows: DataFrame, *measures: Column) -> dict[str, object]:
+        """Add ``rows``, and return the named aggregates of them, which are taken while they are written."""
+        rows, observation = self._arranged(rows), Observation()
+        (rows.observe(observation, *measures) if measures else rows).write.insertInto(self.name)
+        return observation.get if measures else {}
+
+    def append_new(self, rows: DataFrame, stored: DataFrame | None = None, *measures: Column) -> dict[str, object]:
+        """Append those of ``rows``, one per key, whose key the table lacks, so that a repeated call adds nothing.
 
         ``stored`` is the part of the table in which to look for the keys; by default, all of it.
         """
         key = list(self.layout.key)
         stored = self.read() if stored is None else stored
-        self.append(rows.join(stored.select(*key).distinct(), key, "left_anti"))
+        return self.append(rows.join(stored.select(*key).distinct(), key, "left_anti"), *measures)
+
+    def top_up(self, rows: DataFrame) -> None:
+        """Append as many copies of each row as the table lacks. This is for rows that have no key."""
+        stored = self.read()
+        self.append(rows.select(*stored.columns).exceptAll(stored))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's content with ``rows``, which must not be computed from it.
 
         A split table keeps its old rows until all the new ones are written.
         """
-        self._overwrite(rows, self.partitions())
+        before = self.partitions()
+        emptied = set(before).difference(self.partitions_of(rows)) if before else ()
+        self._overwrite(rows)
+        self._alter_partitions("DROP IF EXISTS", ", ", emptied)
 
-    def rewrite(self, rows: DataFrame, scope: Sequence[str] = (), label: str = "") -> None:
+    def rewrite(self, rows: DataFrame, scope: Iterable[str] = (), label: str = "") -> None:
         """Replace the partitions that ``rows`` fall in; ``rows`` may be computed from the table itself.
 
-        The rows are first saved in full and noted on the table, so a stop at any point loses none:
-        either the table is untouched, or the next ``ensure`` finishes the rewrite. Partitions in
-        ``scope`` that get no rows are emptied. ``label`` is what ``last_rewrite`` returns afterwards.
+        The rows are first saved in full and noted on the table, so a stop at any point loses none: either the
+        table is untouched, or the next ``ensure`` finishes the rewrite. The new partitions are written once, and
+        moved into place; only an unsplit or external table has to copy them. Partitions in ``scope`` that get no
+        rows are emptied. ``label`` is what ``last_rewrite`` returns afterwards.
         """
-        with Scratch(self.spark) as scratch:
-            pending = {"path": scratch.write(rows), "scope": list(scope)}
+        names = [split.name for split in self._splits()]
+        details = {name: value for name, value, _ in self._sql("DESCRIBE EXTENDED IDENTIFIER(:table)").collect()}
+        home = details["Location"] if names and details["Type"] == "MANAGED" else None
+        typed = self._arranged(rows).to(self.spark.table(self.name).schema)
+        with Scratch(self.spark, home) as scratch:
+            path = scratch.write(typed, *names)
+            emptied = set(scope).difference(self._saved_partitions(path)) if names else ()
+            pending = {"path": path, "scope": sorted(emptied), "home": home}
             self._sql(
                 f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES "
                 f"('{_PENDING_PROPERTY}' = :pending, '{_LABEL_PROPERTY}' = :label)",
@@ -178,14 +207,16 @@ class Table:
             )
             self._finish_rewrite(**pending)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, and add those with new keys.
+    def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their keys, add the others, and drop the ``removed`` keys.
 
-        ``rows`` are read several times, so pass a snapshot if they are costly to compute.
+        Both are read several times, so pass snapshots if they are costly to compute.
         """
         key = list(self.layout.key)
-        kept = self.read().where(self.partition_filter(rows)).join(rows.select(*key), key, "left_anti")
-        self.rewrite(kept.select(*rows.columns).unionByName(rows))
+        touched = rows if removed is None else rows.unionByName(removed)
+        partitions = self.partitions_of(touched)
+        kept = self.read(partitions).join(touched.select(*key), key, "left_anti")
+        self.rewrite(kept.select(*rows.columns).unionByName(rows), partitions, label)
 
     def last_rewrite(self) -> str | None:
         """The label of the latest rewrite, by which a retried step can tell that it is done."""
@@ -194,37 +225,72 @@ class Table:
     def _create(self) -> None:
         if database := self.name.rpartition(".")[0]:
             create_database(self.spark, database)
-        partitioning = self.layout.partitioning
-        split = f"PARTITIONED BY ({partitioning.name} string)" if partitioning else ""
-        self._sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.layout.columns}) USING parquet {split}")
-
-    def _finish_rewrite(self, path: str, scope: list[str]) -> None:
-        self._overwrite(self.spark.read.schema(self.layout.columns).parquet(path), scope)
+        buckets = default_buckets(self.spark) if self.layout.bucketed_by else 1
+        names = [split.name for split in self.layout.splits] + [Buckets.name] * (buckets > 1)
+        split = f"PARTITIONED BY ({', '.join(f'{name} string' for name in names)})" if names else ""
+        self._sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({self.layout.columns}) USING parquet {split} "
+            f"TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{buckets}')"
+        )
+
+    def _splits(self) -> list[Split]:
+        """The splits that the table really has."""
+        columns = self.spark.table(self.name).columns if self.layout.splits or self.layout.bucketed_by else ()
+        splits: list[Split] = [split for split in self.layout.splits if split.name in columns]
+        if self.layout.bucketed_by and Buckets.name in columns:
+            splits.append(Buckets(self.layout.bucketed_by, int(self._property(_BUCKETS_PROPERTY))))
+        return splits
+
+    def _saved_partitions(self, path: str) -> dict[str, str]:
+        """The relative folder of each partition that lies below ``path``."""
+        folders = subfolders(self.spark, path, "/".join(f"{split.name}=*" for split in self._splits()))
+        return {_partition_at(folder.split("/")): folder for folder in folders}
+
+    def _finish_rewrite(self, path: str, scope: list[str], home: str | None = None) -> None:
+        if home:
+            waiting = self._saved_partitions(path)
+            self._alter_partitions("DROP IF EXISTS", ", ", [*scope, *waiting])
+            move(self.spark, waiting.values(), path, home)
+            self._alter_partitions("ADD IF NOT EXISTS", " ", waiting)
+        else:
+            self._alter_partitions("DROP IF EXISTS", ", ", scope)
+            self._overwrite(self.spark.read.schema(self.spark.table(self.name).schema).parquet(path))
         self._sql(f"ALTER TABLE IDENTIFIER(:table) UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
 
-    def _overwrite(self, rows: DataFrame, scope: Sequence[str]) -> None:
-        """Write over the partitions that ``rows`` fall in, and drop the other partitions in ``scope``."""
-        partitioning = self.layout.partitioning
-        emptied = set(scope).difference(partitioning.labels(rows)) if scope else ()
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Write over the partitions that ``rows`` fall in."""
         statement = "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'dynamic') TABLE {rows}"
         self.spark.sql(statement, {"table": self.name}, rows=self._arranged(rows))
-        for label in emptied:
-            self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS PARTITION ({partitioning.name} = :at)", at=label)
+
+    def _alter_partitions(self, action: str, separator: str, partitions: Collection[str]) -> None:
+        if partitions:
+            pattern = "PARTITION (" + ", ".join(f"{split.name} = '{{}}'" for split in self._splits()) + ")"
+            clauses = separator.join(pattern.format(*partition.split("/")) for partition in partitions)
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) {action} {clauses}")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Put columns in table order, and gather each partition's rows into few files.
+        """Put columns in table order, and gather the rows of each period and bucket into few files.
 
         Unlike a plain repartition, a rebalance splits a crowded partition over many tasks.
         """
-        columns = self.spark.table(self.name).columns
-        partitioning = self.layout.partitioning
-        if not partitioning or partitioning.name not in columns:
-            return rows.select(*columns)
-        labelled = rows.withColumn(partitioning.name, partitioning.label(partitioning.day(rows)))
-        return labelled.select(*columns).hint("rebalance", partitioning.name)
+        splits = self._splits()
+        labelled = rows.withColumns({split.name: split.label(split.value(rows)) for split in splits})
+        ordered = labelled.select(*self.spark.table(self.name).columns)
+        gathered = [split.name for split in splits if not isinstance(split, Folders)]
+        return ordered.hint("rebalance", *gathered) if gathered else ordered
 
     def _property(self, name: str) -> str | None:
         return dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect()).get(name)
 
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement, {"table": self.name, **arguments})
+
+
+def _partition_at(folders: Iterable[str]) -> str:
+    """The partition in nested folders such as ``utc_month=2025-07`` and ``bucket=3``."""
+    return "/".join(unquote(folder.partition("=")[2]) for folder in folders)
+
+
+def _one_of(expression: str, labels: Iterable[str]) -> str:
+    """A test as SQL text. ``Column.isin`` would make a call to the JVM for each label."""
+    return f"{expression} IN ({', '.join(map(repr, sorted(set(labels))))})"

@@ -54,6 +54,18 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def files_of(spark: SparkSession, *tables: str) -> set[str]:
+    """The paths of the files that some tables consist of now."""
+    for table in tables:
+        spark.catalog.refreshTable(table)
+    return {path for table in tables for path in spark.table(table).inputFiles()}
+
+
+def folders_of(paths: Iterable[str]) -> set[str]:
+    """The folders in which some files lie."""
+    return {path.rpartition("/")[0] for path in paths}
+
+
 def reading(sensor_id: int | None, start: datetime | None, value: float | None = 1.0, **others: object) -> dict:
     """A sound PM2.5 reading of one hour, unless ``others`` say otherwise."""
     end = start and start + timedelta(hours=1)
@@ -75,6 +87,18 @@ def hourly(spark: SparkSession, readings: Iterable[dict]) -> DataFrame:
     return frame(spark, schemas.HOURLY, ({"ingest_seq": seq} | row for seq, row in enumerate(readings, 1)))
 
 
+def whole_days(spark: SparkSession, levels_by_sensor: dict[int, Iterable[float | None]]) -> DataFrame:
+    """Stored readings that stay at one level through each day. A day without a level has no readings."""
+    rows = [
+        reading(sensor_id, at(hour, day), float(level))
+        for sensor_id, levels in levels_by_sensor.items()
+        for day, level in enumerate(levels)
+        if level is not None
+        for hour in range(24)
+    ]
+    return hourly(spark, rows)
+
+
 def staged(spark: SparkSession, readings: Iterable[dict], first_seq: int = 1001) -> DataFrame:
     """Staged readings that arrived in the order given."""
     stamps = {"extract_id": "ex", "staged_at": START}

@@ -11,11 +11,19 @@ from pyspark.sql import SparkSession
 from airtally import balance
 from airtally.queries.sandbox import Sandbox
 from airtally.session import build_session
+from airtally.sources.partitions import BUCKETS_SETTING
 from tests.awkward import write_data_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def sample_folder(name: str) -> str:
+    """The path of one of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session that retries a failed task. Its time zone is far from UTC, which must change no result."""
@@ -38,13 +46,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """A sample data folder with enough sensors and days to assess estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +79,11 @@ def sandbox(spark: SparkSession) -> Sandbox:
 def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every job take the path that it would take for tables too large to broadcast."""
     monkeypatch.setattr(balance, "BROADCAST_ROWS", -1)
+
+
+@pytest.fixture
+def many_buckets(spark: SparkSession) -> Iterator[None]:
+    """Give new tables the buckets that they would get on a large cluster."""
+    spark.conf.set(BUCKETS_SETTING, "16")
+    yield
+    spark.conf.unset(BUCKETS_SETTING)

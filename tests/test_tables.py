@@ -14,12 +14,14 @@ from airtally.operators.runs import recent_runs
 from airtally.plans.ledger import Ledger, MissingRequiredValue
 from airtally.plans.load import replace_readings
 from airtally.scratch import Scratch, shared_folder
+from airtally.sources import tables
 from airtally.sources.datasets import load
-from airtally.sources.tables import Layout, Partitioning, Table, drop_table, truncate_table
+from airtally.sources.partitions import Period
+from airtally.sources.tables import Layout, Table, drop_table, truncate_table
 from tests.builders import at, frame, hourly, reading, rows_of, ticking_clock, values_of
 from tests.faults import stopped_at
 
-NOTES = Layout("id bigint, time timestamp, note string", ("id", "time"), Partitioning("month", "time"))
+NOTES = Layout("id bigint, time timestamp, note string", ("id", "time"), (Period("month", "time"),))
 JANUARY, FEBRUARY = at(days=30, hours=23), at(days=31)
 
 
@@ -44,13 +46,32 @@ def test_an_upsert_leaves_the_files_of_other_months_alone(spark, table):
 
 
 def test_a_rewrite_that_stops_after_its_partition_is_gone_loses_no_row(spark, table):
-    with stopped_at(Table, "_overwrite"):
+    with stopped_at(Table, "_finish_rewrite"):
         table.upsert(notes(spark, (1, FEBRUARY, "changed")))
     spark.sql(f"TRUNCATE TABLE {table.name} PARTITION (utc_month = '2024-02')")
 
     assert rows_of(table.ensure().read(), "id", "note") == [(1, "a"), (1, "changed"), (2, "c")]
 
 
+@pytest.mark.parametrize("n_moved", [0, 1, 2])
+def test_a_rewrite_that_stops_while_it_moves_partitions_loses_no_row(spark, table, monkeypatch, n_moved):
+    move = tables.move
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "move", lambda spark, names, *folders: move(spark, list(names)[:n_moved], *folders))
+        with stopped_at(tables, "move", after=True):
+            table.upsert(notes(spark, (1, JANUARY, "x"), (1, FEBRUARY, "y")))
+    assert rows_of(table.ensure().read(), "id", "note") == [(1, "x"), (1, "y"), (2, "c")]
+
+
+def test_an_external_table_is_rewritten_too(spark, sandbox):
+    where = f"PARTITIONED BY (utc_month string) LOCATION '{sandbox.path('elsewhere')}'"
+    spark.sql(f"CREATE TABLE {sandbox.table('notes')} ({NOTES.columns}) USING parquet {where}")
+    table = Table(spark, sandbox.table("notes"), NOTES).ensure()
+    table.append(notes(spark, (1, JANUARY, "a"), (1, FEBRUARY, "b")))
+    table.upsert(notes(spark, (1, FEBRUARY, "changed")))
+    assert values_of(table.read(), "note") == ["a", "changed"]
+
+
 def test_replacing_drops_the_months_that_get_no_rows(spark, table):
     table.replace(notes(spark, (5, None, "x")))
     assert rows_of(table.read(), "id", "utc_month") == [(5, "undated")]
@@ -78,7 +99,7 @@ def test_the_folder_of_a_database_serves_as_a_data_folder(spark, sandbox):
 
 def test_truncating_keeps_the_schema_and_dropping_twice_is_no_error(spark, table):
     schema = table.read().schema
-    with stopped_at(Table, "_overwrite"):
+    with stopped_at(Table, "_finish_rewrite"):
         table.upsert(notes(spark, (1, FEBRUARY, "never to come back")))
     truncate_table(spark, table.name)
     assert (table.ensure().read().count(), table.read().schema) == (0, schema)
