@@ -9,8 +9,9 @@ from airtally.functions.times import parse_instant
 
 # A field with its leading comma. A quote that is never closed takes the rest of the line.
 _FIELD = r',((?:"[^"]*+"?+)*+[^,]*+)'
-_WHOLE_NUMBER = r"^[+-]?\d+\z"
-_DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+
+# How a number of each type is written.
+NUMBER_PATTERNS = {"bigint": r"^[+-]?\d+\z", "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"}
 
 
 def split_fields(line: Column) -> Column:
@@ -33,5 +34,4 @@ def read_field(text: Column, kind: str) -> Column:
         return text
     if kind == "timestamp":
         return parse_instant(text)
-    pattern = {"bigint": _WHOLE_NUMBER, "double": _DECIMAL_NUMBER}[kind]
-    return F.when(text.rlike(pattern), text).try_cast(kind)
+    return F.when(text.rlike(NUMBER_PATTERNS[kind]), text).try_cast(kind)

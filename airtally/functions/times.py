@@ -44,7 +44,7 @@ def parse_bound(text: Column) -> Column:
 def format_utc(instant: Column | str, pattern: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> Column:
     """Write an instant as its time in UTC, by default in ISO-8601 to the second."""
     # Unlike ``date_format``, the CSV writer takes a time zone of its own.
-    return F.nullif(F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC"}), F.lit(""))
+    return F.when(F.isnotnull(instant), F.to_csv(F.struct(instant), {"timestampFormat": pattern, "timeZone": "UTC"}))
 
 
 def from_micros(micros: int | None) -> datetime | None:

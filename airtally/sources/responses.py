@@ -3,59 +3,78 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from airtally import schemas
-from airtally.config import PAGE_SIZE
+from airtally.functions.csv_text import NUMBER_PATTERNS
 from airtally.functions.times import parse_instant
+from airtally.sources.partitions import Folders
 
 log = logging.getLogger(__name__)
 
 HOURS, MEASUREMENTS, LOCATIONS = "hours", "measurements", "locations"
 COUNTRIES, PARAMETERS = "countries", "parameters"
+LISTINGS = (LOCATIONS, COUNTRIES, PARAMETERS)
 
 # A record without fields: the elements of ``results`` are counted, but not decoded.
 NO_FIELDS = ""
 
+ENDPOINT_FOLDERS = Folders("endpoint")
+
+# The room that each response has in ``ingest_seq``: a thousand times the entries that are asked for.
+_ENTRIES_PER_RESPONSE = 1_000_000
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unread",
 }
 
+# A key that no body can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Keep the responses of one endpoint."""
+    """Keep the responses of one endpoint. Of a table that is split by endpoint, no other folder is read."""
+    if ENDPOINT_FOLDERS.name in responses.columns:
+        responses = responses.where(F.col(ENDPOINT_FOLDERS.name) == ENDPOINT_FOLDERS.label(F.lit(endpoint)))
     return responses.where(F.col("endpoint") == endpoint)
 
 
 def parse_bodies(responses: DataFrame, record: str = NO_FIELDS) -> DataFrame:
     """Add each response's ``results``, as an array of ``record``, and its ``problem``.
 
-    The problem is ``failed`` if the status is not 200, ``malformed`` if the body is not a JSON object,
-    and null otherwise. It keeps a cut body from passing for the empty last page. A field of the wrong
-    type is no problem of the response: just that field becomes null.
+    The problem is ``failed`` if the status is not 200, ``malformed`` if the body is not one JSON object, and null
+    otherwise. It keeps a cut body from passing for the empty last page. Neither it nor the number of results
+    depends on ``record``: a field of the wrong type just becomes null.
     """
-    # Spark's parsers ignore whatever follows the first JSON value; inside an envelope that is an error.
-    envelope = F.when(F.col("status") == 200, F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}')))
-    shape = f"body struct<results: array<struct<{record}>>>, closed boolean"
-
-    # The typed parser is about twice as fast, but cannot tell bad syntax from a field of the wrong type.
-    # The few bodies it stumbles on are read again as variants, which can.
+    # Spark's parser ignores whatever follows the first JSON value. So the body is made the first of two items in
+    # a sealed list, which holds exactly those two only if the body is a single value.
+    envelope = F.when(F.col("status") == 200, F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":1}}]}}')))
+    item = f"struct<results: array<struct<{record}>>, {_SEAL}: int>"
     typed = F.col("_typed")
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{shape}>")
-    parsed = F.when(typed["unread"].isNull(), typed.dropFields("unread")).otherwise(lenient)
 
-    sound = F.col("_parsed.closed") & F.col("_parsed.body").isNotNull()
+    # The typed parser cannot tell bad syntax from a value of the wrong type. The few bodies that it stumbles on
+    # are read again level by level as text, which every value fits.
+    texts = F.from_json(envelope, f"{_SEAL} array<string>, unread string", _STRICT_JSON)
+    lenient = F.expr(f"transform(_texts.{_SEAL}, item -> {_leniently('item', item)})")
+    items = F.when(typed["unread"].isNull(), typed[_SEAL]).when(F.col("_texts.unread").isNull(), lenient)
+
+    sealed = (F.array_size("_items") == 2) & F.get("_items", 1)[_SEAL].isNotNull()
+    sound = sealed & F.col("body").rlike(r"\A\s*\{")
     problem = F.when(sound, None).when(F.col("status") == 200, "malformed").otherwise("failed")
     return (
-        responses.withColumn("_typed", F.from_json(envelope, f"{shape}, unread string", _STRICT_JSON))
+        responses.withColumn("_typed", F.from_json(envelope, f"{_SEAL} array<{item}>, unread string", _STRICT_JSON))
+        .withColumn("_texts", F.when(typed["unread"].isNotNull(), texts))
         # Filters are not pushed below a generator, so none of them parses the body a second time.
-        .withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumns({"problem": problem, "results": F.when(sound, F.col("_parsed.body.results"))})
-        .drop("_typed", "_parsed")
+        .withColumn("_items", F.explode(F.array(items)))
+        .withColumns({"problem": problem, "results": F.when(sound, F.get("_items", 0)["results"])})
+        .drop("_typed", "_texts", "_items")
     )
 
 
@@ -72,46 +91,47 @@ def report_unusable(responses: DataFrame) -> dict[str, int]:
     return counts
 
 
-def records(responses: DataFrame, record: str, *carried: str) -> DataFrame:
+def records(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per element of ``results``: ``response_id``, ``position`` from 1, ``carried`` and its fields."""
-    return (
-        parse_bodies(responses, record)
-        .select("response_id", *carried, F.posexplode("results").alias("index", "record"))
-        .select("response_id", (F.col("index") + 1).alias("position"), *carried, "record.*")
-    )
+    elements = parsed.select("response_id", *carried, F.posexplode("results").alias("index", "record"))
+    return elements.select("response_id", (F.col("index") + 1).alias("position"), *carried, "record.*")
 
 
 def read_countries(responses: DataFrame) -> DataFrame:
     """Every listed country."""
-    return records(of_endpoint(responses, COUNTRIES), schemas.COUNTRY_RECORD)
+    return records(parse_bodies(of_endpoint(responses, COUNTRIES), schemas.COUNTRY_RECORD))
 
 
 def read_parameters(responses: DataFrame) -> DataFrame:
     """Every listed measurable quantity."""
-    listed = records(of_endpoint(responses, PARAMETERS), schemas.PARAMETER_RECORD)
+    listed = records(parse_bodies(of_endpoint(responses, PARAMETERS), schemas.PARAMETER_RECORD))
     return listed.withColumnRenamed("displayName", "display_name")
 
 
 def read_sites(responses: DataFrame) -> DataFrame:
     """Every listed site, in the nested shape of the site register."""
-    listed = records(of_endpoint(responses, LOCATIONS), schemas.SITE_RECORD)
+    listed = records(parse_bodies(of_endpoint(responses, LOCATIONS), schemas.SITE_RECORD))
     return listed.withColumnRenamed("datetimeLast", "datetime_last")
 
 
 def read_readings(responses: DataFrame, endpoint: str = HOURS) -> DataFrame:
-    """Flatten hourly means or raw measurements into the nine reading columns.
+    """The ``flat_readings`` of the hourly means or the raw measurements."""
+    return flat_readings(parse_bodies(of_endpoint(responses, endpoint), schemas.READING_RECORD))
+
+
+def flat_readings(parsed: DataFrame) -> DataFrame:
+    """Flatten the parsed results of responses into the nine reading columns.
 
     Entries do not name their sensor, so it comes from the request. ``extract_id``, ``page``,
     ``response_id`` and ``position`` trace each reading back to where it was found, and ``ingest_seq``
     folds the last two into one arrival order.
     """
-    entries = records(of_endpoint(responses, endpoint), schemas.READING_RECORD, "extract_id", "page", "sensor_id")
-    return entries.select(
+    return records(parsed, "extract_id", "page", "sensor_id").select(
         "extract_id",
         "page",
         "response_id",
         "position",
-        F.try_add(F.try_multiply("response_id", F.lit(PAGE_SIZE)), "position").alias("ingest_seq"),
+        F.try_add(F.try_multiply("response_id", F.lit(_ENTRIES_PER_RESPONSE)), "position").alias("ingest_seq"),
         "sensor_id",
         "value",
         F.col("parameter.units").alias("units"),
@@ -122,3 +142,23 @@ def read_readings(responses: DataFrame, endpoint: str = HOURS) -> DataFrame:
         F.col("period.datetimeTo.local").alias("datetime_to_local"),
         F.col("coverage.percentCoverage").alias("coverage_pct"),
     )
+
+
+@cache
+def _leniently(text: str, kind: str) -> str:
+    """SQL that reads JSON ``text`` as a type, giving null for just those parts that do not fit."""
+
+    def read(text: str, kind: DataType, depth: int) -> str:
+        part = f"part_{depth}"
+        if isinstance(kind, ArrayType):
+            return f"transform(from_json({text}, 'array<string>'), {part} -> {read(part, kind.elementType, depth + 1)})"
+        if isinstance(kind, StructType):
+            as_texts = ", ".join(f"{name}: string" for name in kind.names)
+            fields = ", ".join(f"'{one.name}', {read(f'{part}.{one.name}', one.dataType, depth + 1)}" for one in kind)
+            once = f"transform(array(from_json({text}, 'struct<{as_texts}>')), {part} -> named_struct({fields}))[0]"
+            return f"CASE WHEN startswith({text}, '{{') THEN {once} END"
+        if pattern := NUMBER_PATTERNS.get(kind.simpleString()):
+            return f"try_cast(CASE WHEN {text} RLIKE r'{pattern}' THEN {text} END AS {kind.simpleString()})"
+        return text
+
+    return read(text, DataType.fromDDL(kind), 0)

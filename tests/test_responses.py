@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from contextlib import suppress
+from random import Random
+
 import pytest
 
 from airtally import schemas
@@ -18,6 +23,7 @@ def test_only_a_whole_json_object_is_sound(spark, record):
     sound = ["{}", ' {"results": null}\n', '{"results": 5}', '{"results": [{"value": "high"}]}', '{"results": [3]}']
     malformed = ["", "null", "[]", '"text"', '{"results": [{}', '{"results": []} {}', "{'results': []}", "{}}"]
     malformed += ['{"results": [{"value": NaN}]}', '{"results": [{"value": "high"}]', '{"results": [{},]}']
+    malformed += ['{"results": [{"value": 1}]}, "x": 1', '{}, {}', '{}], "x": [{}', '"{}"', '{"a": "\\x"}']
     landed = responses(spark, *(page(1, 1, body=body) for body in sound + malformed))
     problems = dict(rows_of(parse_bodies(landed, record), "body", "problem"))
     assert problems == dict.fromkeys(sound) | dict.fromkeys(malformed, "malformed")
@@ -39,6 +45,37 @@ def test_a_field_of_the_wrong_type_spoils_no_other(spark):
     assert values_of(paging.fetch_audit(landed), "n_records") == [4]
 
 
+def test_only_a_number_is_a_value(spark):
+    values = ["1.5", '"2.5"', "3e0", "true", '"1d"', '"NaN"', '"Infinity"', '""', "[1]", '{"value": 1}']
+    body = '{"a": 1, "a": 2, "results": [' + ", ".join(f'{{"value": {value}}}' for value in values) + "]}"
+    found = rows_of(read_readings(responses(spark, page(1, 1, body=body))), "position", "value")
+    assert [value for _, value in found] == [1.5, 2.5, 3.0, *[None] * 7]
+
+
+def test_a_response_is_either_set_aside_or_gives_the_rows_that_the_audit_counts(spark, sandbox):
+    rng, whole = Random(1), json.dumps({"a": [1], "results": [{"value": 1, "parameter": {"name": "x"}}, {}, 7]})
+    cuts = (sorted(rng.choices(range(len(whole) + 1), k=2)) for _ in range(3000))
+    inserts = ("", "", ",", "}", "]", '"', "true", '"a": 2, ', "[]", "{}", " x")
+    bodies = [whole[:start] + rng.choice(inserts) + whole[rng.choice([start, end]) :] for start, end in cuts]
+
+    def n_results(body):
+        with suppress(AttributeError, ValueError):
+            return len(results) if isinstance(results := json.loads(body).get("results"), list) else 0
+
+    landed = responses(spark, *(page(number, 1, body=body) for number, body in enumerate(bodies)))
+    n_rows = Counter(values_of(land.flatten_hours(landed, sandbox.table("rejects")), "sensor_id"))
+    set_aside = set(values_of(spark.table(sandbox.table("rejects")), "sensor_id"))
+    for number, n_records in rows_of(paging.fetch_audit(landed), "sensor_id", "n_records"):
+        expected = n_results(bodies[number])
+        assert (number in set_aside) == (expected is None), bodies[number]
+        assert n_rows[number] == n_records == (expected or 0), bodies[number]
+
+
+def test_entries_of_an_overlong_page_still_arrive_before_the_next_page(spark):
+    flat = read_readings(responses(spark, page(1, 1, *[{}] * 2500), page(1, 2, {}, {})))
+    assert [page for _, page in rows_of(flat, "ingest_seq", "page")] == [1] * 2500 + [2] * 2
+
+
 def test_each_fetch_stops_for_its_own_reason(spark):
     landed = responses(
         spark,
