@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.balance import broadcast_if_small, matching
 from airtally.config import BACKFILL_RANGE, PAGE_SIZE, Selection, TimeRange
-from airtally.functions.times import HOUR, format_utc, from_micros, in_range, parse_bound, seconds_between
+from airtally.functions.times import HOUR, format_utc, in_range, parse_bound, seconds_between
 from airtally.operators.coverage import gaps
 from airtally.operators.series import merge_spans
 from airtally.operators.sites import selected_sensor_ids
@@ -30,16 +30,6 @@ def fetches_of(sensors: DataFrame, extract_id: str, time_range: TimeRange = BACK
     return sensors.select(F.lit(extract_id).alias("extract_id"), "sensor_id", *texts)
 
 
-def overall_range(requests: DataFrame) -> TimeRange:
-    """The one range that serves all requests, so that their overlaps are fetched once. It is open where any is."""
-    widest = (
-        F.when(F.bool_and(F.col(bound).isNotNull()), F.unix_micros(extreme(bound)))
-        for bound, extreme in (("from_utc", F.min), ("to_utc", F.max))
-    )
-    possible = _bounds(requests).where("(from_utc > to_utc) is not true")
-    return TimeRange(*map(from_micros, possible.agg(*widest).first()))
-
-
 def incremental_window(
     sensors: DataFrame, hourly: DataFrame, default_from: datetime = BACKFILL_RANGE.start
 ) -> DataFrame:
@@ -57,18 +47,20 @@ def incremental_window(
     )
 
 
-def refetch_plan(hourly: DataFrame, bridge_hours: int = 24, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The ranges to request in order to fill every hole in the sensors' records, and their pages of data.
+def refetch_plan(hourly: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The ranges to ask for in order to fill every hole in the sensors' records, and the requests that each costs.
 
-    The quota counts requests rather than rows, so holes at most ``bridge_hours`` apart share one range.
+    ``n_pages`` is for a service that has every hour of the range, both ends included, and counts the empty page
+    that closes a fetch. As each range pays for that one, holes up to a page of hours apart share a range.
     """
     holes = gaps(hourly).toDF("sensor_id", "start", "end", "weight")
-    return merge_spans(holes, ["sensor_id"], bridge_hours * HOUR).select(
+    n_hours = seconds_between("start", "end") / HOUR + 1
+    return merge_spans(holes, ["sensor_id"], page_size * HOUR).select(
         "sensor_id",
         F.col("start").alias("date_from"),
         F.col("end").alias("date_to"),
         F.col("weight").alias("missing_hours"),
-        F.ceil(seconds_between("start", "end") / HOUR / page_size).alias("n_pages"),
+        (F.ceil(n_hours / page_size) + 1).alias("n_pages"),
     )
 
 

@@ -14,12 +14,14 @@ from airtally.config import PAGE_CAP, QUOTA_PER_MINUTE
 from airtally.functions.numbers import length_or_zero, total
 from airtally.functions.times import MINUTE, seconds_between, slot_start
 from airtally.operators.series import trailing_sums
-from airtally.sources.responses import HOURS, NO_FIELDS, of_endpoint, parse_bodies, read_readings
+from airtally.sources.responses import HOURS, LISTINGS, NO_FIELDS, of_endpoint, parse_bodies, read_readings
 
 FETCH_KEY = ("extract_id", "sensor_id")
 PAGE_KEY = (*FETCH_KEY, "page")
+ENTRY_ORDER = ("response_id", "position")
 
 COMPLETE, CAPPED, FAILED, MISSING = "complete", "page_cap", "failed", "missing"
+ALL_LOST, LISTING_LOST, SOME_LOST = "all_lost", "listing_lost", "some_lost"
 
 
 def hour_responses(responses: DataFrame) -> DataFrame:
@@ -97,6 +99,38 @@ def stop_reasons(assessed_pages: DataFrame, page_cap: int = PAGE_CAP) -> DataFra
     )
 
 
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per page asked for: whether it is ``lost``, for want of any usable response, and how it last went."""
+    return (
+        parse_bodies(responses)
+        .groupBy("endpoint", *PAGE_KEY)
+        .agg(
+            F.bool_and(F.col("problem").isNotNull()).alias("lost"),
+            F.min("fetched_at").alias("first_sent"),
+            F.max("response_id").alias("last_id"),
+            F.max_by("status", "response_id").alias("last_status"),
+        )
+    )
+
+
+def run_outcomes(requests: DataFrame) -> DataFrame:
+    """Sum ``request_outcomes`` up for each extract and endpoint. ``reason`` is null if nothing was lost."""
+    lost, n_lost = F.col("lost"), F.col("n_lost")
+    reason = (
+        F.when(n_lost == F.col("n_requests"), ALL_LOST)
+        .when((n_lost > 0) & F.col("endpoint").isin(*LISTINGS), LISTING_LOST)
+        .when(n_lost > 0, SOME_LOST)
+    )
+    runs = requests.groupBy("extract_id", "endpoint").agg(
+        F.min("first_sent").alias("start_time"),
+        F.count("*").alias("n_requests"),
+        F.count_if(lost).alias("n_lost"),
+        F.count_distinct(F.when(lost, F.col("sensor_id"))).alias("n_sensors_warned"),
+        F.max_by("last_status", F.when(lost, F.col("last_id"))).alias("last_http_status"),
+    )
+    return runs.withColumn("reason", reason)
+
+
 def fetch_audit(responses: DataFrame) -> DataFrame:
     """Requests, failures, records and remaining quota for each extract, endpoint and sensor."""
 

@@ -11,78 +11,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import SAVE_INTERVAL, Selection
-from airtally.functions.times import format_utc
+from airtally.functions.times import format_utc, parse_instant
 from airtally.operators import paging
-from airtally.operators.arrivals import first_per_key, stack
+from airtally.operators.arrivals import first_per_key, last_per_key, stack
 from airtally.operators.extracts import refetch_plan
 from airtally.operators.ranking import in_batches
 from airtally.operators.sites import sensor_catalog
 from airtally.plans import layouts
+from airtally.schemas import READING_RECORD
+from airtally.scratch import checkpoint
 from airtally.sources import responses as bodies
-from airtally.sources.service import Service, fetch_pages, listing_request, sensor_requests
+from airtally.sources.service import CONTINUED, Service, fetch_pages, listing_request, sensor_requests
 from airtally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-def land(requests: DataFrame, table: str, service: Service) -> None:
-    """Fetch the pages of ``requests`` and append every response, failures included, to the named table."""
-    landed = Table(requests.sparkSession, table, layouts.RESPONSES).ensure()
-    (last_id,) = landed.read().agg(F.max("response_id")).first()
-    landed.append(fetch_pages(requests, service, first_response_id=(last_id or 0) + 1))
+class FetchError(RuntimeError):
+    """A listing lost a page, or no request at all succeeded. The responses have been landed all the same."""
+
+
+def land(requests: DataFrame, landed: Table, service: Service, last_id: int) -> int:
+    """Append every response to ``requests``, failures included, numbered on from ``last_id``; return the last id."""
+    figures = landed.append(fetch_pages(requests, service, last_id + 1), F.max("response_id").alias("last_id"))
+    return figures["last_id"] or last_id
 
 
 def land_site_listing(
     spark: SparkSession, extract_id: str, table: str, service: Service, selection: Selection = Selection()
 ) -> None:
-    """Land every page of the sites that the service lists for the selection's country and pollutant."""
+    """Land every page of the sites listed for the selection's country and pollutant. A lost page is an error."""
     request = listing_request(
         spark, extract_id, bodies.LOCATIONS, country=selection.country, parameters=selection.pollutant
     )
-    land(request, table, service)
+    _land_at_once(request, table, service)
 
 
 def land_catalog(spark: SparkSession, extract_id: str, table: str, service: Service) -> None:
-    """Land every page of the countries and of the measurable quantities that the service knows."""
+    """Land every page of the countries and of the measurable quantities. A lost page is an error."""
     requests = (listing_request(spark, extract_id, endpoint) for endpoint in (bodies.COUNTRIES, bodies.PARAMETERS))
-    land(stack(*requests), table, service)
+    _land_at_once(stack(*requests), table, service)
 
 
 def land_measurements(fetches: DataFrame, table: str, service: Service) -> None:
-    """Land the raw measurements for rows of ``extract_id``, ``sensor_id``, ``date_from`` and ``date_to``."""
-    land(sensor_requests(_once_each(fetches), bodies.MEASUREMENTS), table, service)
+    """Land all raw measurements for rows of ``extract_id``, ``sensor_id``, ``date_from`` and ``date_to``.
+
+    A sensor that loses a page is warned of; it is an error if all requests are lost.
+    """
+    _land_at_once(sensor_requests(_once_each(fetches), bodies.MEASUREMENTS), table, service)
 
 
-def land_hours(fetches: DataFrame, table: str, service: Service, save_interval: int | None = SAVE_INTERVAL) -> None:
-    """Land the hourly pages for rows of ``extract_id``, ``sensor_id``, ``date_from`` and ``date_to``.
+def land_hours(
+    fetches: DataFrame, table: str, service: Service, save_interval: int | None = SAVE_INTERVAL
+) -> dict[str, int]:
+    """Land all hourly pages for rows of ``extract_id``, ``sensor_id``, ``date_from`` and ``date_to``.
 
     Responses are saved after every ``save_interval`` fetches, or once at the end if that is ``None``.
     A sensor listed twice is fetched once. A fetch that the table shows as finished is skipped, and one
-    that was cut short resumes at the page where it stopped.
+    that was cut short resumes where it stopped. Returns the number of fetches by the reason they stopped.
+    Each unfinished one is warned of, and it is an error if no request has succeeded.
     """
-    key = list(paging.FETCH_KEY)
-    landed = Table(fetches.sparkSession, table, layouts.RESPONSES).ensure().read()
-    extracts = fetches.agg(F.min("extract_id"), F.max("extract_id")).first()
-    assessed = paging.assess_pages(landed.where(F.col("extract_id").between(*extracts)), service.page_cap)
-    first_page = F.when(F.col("stop_reason").isNull(), 1).otherwise(F.col("resume_page"))
-    pending = (
-        sensor_requests(_once_each(fetches), bodies.HOURS)
-        .join(paging.stop_reasons(assessed, service.page_cap), key, "left")
-        .select(*key, "endpoint", "arguments", first_page.alias("first_page"))
-        .where(F.col("first_page").isNotNull())
-    )
-    for number, batch in enumerate(in_batches(pending, key, save_interval), 1):
-        land(batch, table, service)
+    landed = Table(fetches.sparkSession, table, layouts.RESPONSES).ensure()
+    fetches = checkpoint(_once_each(fetches).withColumn("endpoint", F.lit(bodies.HOURS)))
+    if not fetches.where(F.col("extract_id").contains(CONTINUED)).isEmpty():
+        raise ValueError(f"{CONTINUED!r} marks the continuation of a fetch, and cannot be part of an extract_id")
+    partitions, last_id = landed.partitions_of(fetches), _last_id(landed)
+
+    pending = _next_requests(_progress(fetches, landed.read(partitions), service.page_cap))
+    for number, batch in enumerate(in_batches(pending, paging.FETCH_KEY, save_interval), 1):
+        last_id = land(batch, landed, service, last_id)
         log.info("landed batch %d of fetches in %s", number, table)
+    return _report(checkpoint(_progress(fetches, landed.read(partitions), service.page_cap)))
 
 
 def land_gaps(
     hourly: DataFrame, extract_id: str, table: str, service: Service, save_interval: int | None = SAVE_INTERVAL
-) -> None:
+) -> dict[str, int]:
     """Ask again for every hole in the stored records. Each range is landed as ``<extract_id>/<its start>``."""
-    ranges = refetch_plan(hourly).withColumns({bound: format_utc(bound) for bound in ("date_from", "date_to")})
+    ranges = refetch_plan(hourly, service.page_size)
+    ranges = ranges.withColumns({bound: format_utc(bound) for bound in ("date_from", "date_to")})
     fetches = ranges.withColumn("extract_id", F.concat_ws("/", F.lit(extract_id), "date_from"))
-    land_hours(fetches, table, service, save_interval)
+    return land_hours(fetches, table, service, save_interval)
+
+
+def landed_hours(spark: SparkSession, table: str, extract_id: str) -> DataFrame:
+    """The hourly responses of one extract and its continuations. No other extract's files are read."""
+    landed = Table(spark, table, layouts.RESPONSES)
+    folder = landed.read(landed.partitions_of(listing_request(spark, extract_id, bodies.HOURS)))
+    return folder.where(F.substring_index("extract_id", CONTINUED, 1) == extract_id)
 
 
 def discover_sensors(responses: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -101,10 +117,66 @@ def store_site_listings(responses: DataFrame, table: str) -> DataFrame:
 
 def flatten_hours(responses: DataFrame, rejects_table: str) -> DataFrame:
     """The readings in every hourly response. Unusable responses are set aside in the named table."""
-    hours = bodies.of_endpoint(responses, bodies.HOURS)
-    rejects = Table(responses.sparkSession, rejects_table, layouts.REJECTED_RESPONSES).ensure()
-    rejects.append_new(bodies.unusable_responses(hours))
-    return bodies.read_readings(hours)
+    unusable = F.col("problem").isNotNull()
+    parsed = bodies.parse_bodies(bodies.of_endpoint(responses, bodies.HOURS), READING_RECORD)
+    parsed = checkpoint(parsed.withColumn("body", F.when(unusable, F.col("body"))))
+    Table(responses.sparkSession, rejects_table, layouts.REJECTED_RESPONSES).ensure().append_new(parsed.where(unusable))
+    return bodies.flat_readings(parsed)
+
+
+def _land_at_once(requests: DataFrame, table: str, service: Service) -> None:
+    landed = Table(requests.sparkSession, table, layouts.RESPONSES).ensure()
+    last_id = _last_id(landed)
+    land(requests, landed, service, last_id)
+
+    responses = landed.read(landed.partitions_of(requests)).where(F.col("response_id") > last_id)
+    outcomes = checkpoint(paging.request_outcomes(responses))
+    for request in outcomes.where("lost").select("page", "endpoint", "sensor_id", "last_status").toLocalIterator():
+        log.warning("lost page %d of %s, sensor %s: status %s", *request)
+    if failed := paging.run_outcomes(outcomes).where(F.col("reason") != paging.SOME_LOST).first():
+        raise FetchError(f"{failed.endpoint}: {failed.reason}; the last HTTP status was {failed.last_http_status}")
+
+
+def _last_id(landed: Table) -> int:
+    return landed.read().agg(F.max("response_id")).first()[0] or 0
+
+
+def _progress(fetches: DataFrame, landed: DataFrame, page_cap: int) -> DataFrame:
+    """Each fetch with the ``part`` of it that was landed last: how that stopped, and the time that it ``reached``."""
+    key = list(paging.FETCH_KEY)
+    ends = F.transform("results.period.datetimeTo.utc", lambda text: parse_instant(text))
+    reached = F.when(F.col("page") == page_cap, F.array_max(ends))
+    record = "period struct<datetimeTo: struct<utc: string>>"
+    pages = checkpoint(paging.assess_pages(landed, page_cap, record=record, reached=reached))
+    parts = (
+        paging.stop_reasons(pages, page_cap)
+        .join(pages.groupBy(*key).agg(format_utc(F.max("reached")).alias("reached")), key)
+        .join(landed.groupBy(*key).agg(F.max_by("status", "response_id").alias("last_status")), key)
+        .withColumns({"part": F.col("extract_id"), "extract_id": F.substring_index("extract_id", CONTINUED, 1)})
+    )
+    return fetches.join(last_per_key(parts, key, ["part"]), key, "left")
+
+
+def _next_requests(progress: DataFrame) -> DataFrame:
+    """What to ask for so as to begin, resume or continue each fetch that is not finished."""
+    following = F.concat("extract_id", F.lit(CONTINUED), "reached")
+    goes_on = (F.col("stop_reason") == paging.CAPPED) & (following > F.col("part"))
+    part = F.when(goes_on, following).otherwise(F.coalesce("part", "extract_id"))
+    date_from = F.when(part.contains(CONTINUED), F.substring_index(part, CONTINUED, -1)).otherwise(F.col("date_from"))
+    first_page = F.when(F.col("stop_reason").isNull() | goes_on, 1).otherwise(F.col("resume_page"))
+    pending = progress.withColumns({"extract_id": part, "date_from": date_from, "first_page": first_page})
+    return sensor_requests(pending.where(F.col("first_page").isNotNull()), bodies.HOURS)
+
+
+def _report(progress: DataFrame) -> dict[str, int]:
+    unfinished = progress.where(F.col("stop_reason") != paging.COMPLETE)
+    for fetch in unfinished.select("sensor_id", "part", "pages_read", "stop_reason", "last_status").toLocalIterator():
+        log.warning("sensor %s of %s is cut short after %d pages: %s, status %s", *fetch)
+    got_nothing = F.expr(f"stop_reason = '{paging.FAILED}' AND pages_read = 0 AND part = extract_id")
+    all_lost, status = progress.agg(F.bool_and(got_nothing), F.mode("last_status")).first()
+    if all_lost:
+        raise FetchError(f"{bodies.HOURS}: {paging.ALL_LOST}; the most frequent HTTP status was {status}")
+    return dict(progress.groupBy("stop_reason").count().collect())
 
 
 def _once_each(fetches: DataFrame) -> DataFrame:

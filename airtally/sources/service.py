@@ -6,6 +6,7 @@ import json
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from airtally import schemas
 from airtally.config import PAGE_CAP, PAGE_SIZE, REQUEST_PAUSE_SECONDS
 from airtally.session import ship_with_tasks
+from airtally.sources.responses import HOURS
 
 ship_with_tasks(__name__)
 
@@ -33,6 +35,9 @@ QUOTA_HEADERS = {
     "rate_reset": "X-RateLimit-Reset",
 }
 
+# An hourly fetch that reaches the page cap goes on as ``<extract_id>~<its new start>``.
+CONTINUED = "~"
+
 _RESPONSES_PER_BATCH = 100
 _LANDED = pa.schema(
     {
@@ -111,7 +116,8 @@ class Service:
 def sensor_requests(fetches: DataFrame, endpoint: str) -> DataFrame:
     """Requests for rows of ``extract_id``, ``sensor_id`` and the optional ISO bounds ``date_from``, ``date_to``."""
     arguments = _arguments(datetime_from=F.col("date_from"), datetime_to=F.col("date_to"))
-    return fetches.select("extract_id", F.lit(endpoint).alias("endpoint"), "sensor_id", arguments)
+    resuming = {"first_page"}.intersection(fetches.columns)
+    return fetches.select("extract_id", F.lit(endpoint).alias("endpoint"), "sensor_id", arguments, *resuming)
 
 
 def listing_request(spark: SparkSession, extract_id: str, endpoint: str, **filters: str | None) -> DataFrame:
@@ -127,8 +133,9 @@ def listing_request(spark: SparkSession, extract_id: str, endpoint: str, **filte
 def fetch_pages(requests: DataFrame, service: Service, first_response_id: int = 1) -> DataFrame:
     """Page through each request, from its ``first_page`` if it has one. Every attempt becomes a row.
 
-    A request ends at an empty page, at a page that keeps failing, or at the page cap; it never affects
-    another. Each evaluation of the result calls the service again, so write it out before using it.
+    A request ends at an empty page or at a page that keeps failing; it never affects another. An hourly one
+    that reaches the page cap goes on as a new fetch, from the end of the last period that it got. Each evaluation
+    of the result calls the service again, so write it out before using it.
     """
     if "first_page" not in requests.columns:
         requests = requests.withColumn("first_page", F.lit(1))
@@ -150,15 +157,20 @@ class _Lane:
         if request["sensor_id"] is not None:
             path = f"sensors/{request['sensor_id']}/{path}"
 
-        page, failures = request["first_page"], 0
-        while page <= self._service.page_cap and failures < self._service.attempts:
-            response = self._send(path, dict(request["arguments"], limit=self._service.page_size, page=page), failures)
+        arguments, page, failures = dict(request["arguments"]), request["first_page"], 0
+        while failures < self._service.attempts:
+            response = self._send(path, arguments | {"limit": self._service.page_size, "page": page}, failures)
             yield origin | {"page": page} | response
-            more = _has_results(response)
-            if more:
-                page, failures = page + 1, 0
-            elif more is None and _may_pass(response.get("status")):
+            results = _results(response)
+            if results is None and _may_pass(response.get("status")):
                 failures += 1
+            elif not results:
+                return
+            elif request["endpoint"] != HOURS or page < self._service.page_cap:
+                page, failures = page + 1, 0
+            elif start := _later_start(results, arguments.get("datetime_from")):
+                origin["extract_id"] = origin["extract_id"].partition(CONTINUED)[0] + CONTINUED + start
+                arguments["datetime_from"], page, failures = start, 1, 0
             else:
                 return
 
@@ -197,15 +209,37 @@ def _arguments(**values: Column) -> Column:
     return F.map_filter(pairs.cast("map<string, string>"), lambda _, value: value != "").alias("arguments")
 
 
-def _has_results(response: dict) -> bool | None:
-    """Whether a response lists anything, or ``None`` if it is unusable."""
+def _results(response: dict) -> list | None:
+    """What a response lists, or ``None`` if it is unusable."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     if response.get("status") != 200:
         return None
     try:
-        body = json.loads(response["body"])
-    except ValueError:
+        body = json.loads(response["body"], parse_constant=refuse)
+    except (TypeError, ValueError):
         return None
-    return bool(body.get("results")) if isinstance(body, dict) else None
+    if not isinstance(body, dict):
+        return None
+    return body["results"] if isinstance(body.get("results"), list) else []
+
+
+def _later_start(entries: list, start: str | None) -> str | None:
+    """The end of the latest period among some entries, unless none has a readable one after ``start``."""
+
+    def instant(text: str) -> datetime:
+        moment = datetime.fromisoformat(text)
+        return moment.replace(microsecond=0, tzinfo=moment.tzinfo or UTC).astimezone(UTC)
+
+    ends = []
+    for entry in entries:
+        with suppress(KeyError, TypeError, ValueError):
+            ends.append(instant(entry["period"]["datetimeTo"]["utc"]))
+    with suppress(TypeError, ValueError):
+        ends = [end for end in ends if end > instant(start)]
+    return f"{max(ends):%Y-%m-%dT%H:%M:%SZ}" if ends else None
 
 
 def _may_pass(status: int | None) -> bool:

@@ -33,7 +33,8 @@ class FakeService:
                 raise fault
             return fault
         end = arguments["page"] * arguments["limit"]
-        results = self._records.get(path, [])[end - arguments["limit"] : end]
+        offered = [record for record in self._records.get(path, []) if _within_bounds(record, arguments)]
+        results = offered[end - arguments["limit"] : end]
         return Reply(200, json.dumps({"asked": dict(arguments), "results": results}), {"x-ratelimit-limit": "60"})
 
     def _clock(self) -> float:
@@ -41,3 +42,10 @@ class FakeService:
 
     def _sleep(self, seconds: float) -> None:
         self._now += seconds
+
+
+def _within_bounds(record: dict, arguments: Mapping[str, object]) -> bool:
+    if "period" not in record:
+        return True
+    start = record["period"]["datetimeFrom"]["utc"]
+    return arguments.get("datetime_from", start) <= start <= arguments.get("datetime_to", start)

@@ -11,13 +11,15 @@ import pytest
 from pyspark import TaskContext
 
 from airtally.operators import paging
-from airtally.operators.extracts import fetches_of, overall_range
+from airtally.operators.extracts import refetch_plan
+from airtally.operators.runs import current_state
 from airtally.plans import land, push
+from airtally.plans.fetch_runs import close_fetch_runs
 from airtally.plans.load import replace_readings
 from airtally.sources import service
-from airtally.sources.responses import read_countries, read_readings
+from airtally.sources.responses import read_countries, read_readings, read_sites
 from airtally.sources.service import HttpTransport, Reply, Service, fetch_pages, sensor_requests
-from tests.builders import at, entry, frame, hourly, reading, rows_of, site, ticking_clock, values_of
+from tests.builders import at, entry, frame, hourly, page, reading, responses, rows_of, site, ticking_clock, values_of
 from tests.fake_service import FakeService
 from tests.faults import stopped_at
 
@@ -35,9 +37,80 @@ def fetched(spark, fake, *sensor_ids, **settings):
     return sorted(pages.collect(), key=lambda response: (response.sensor_id, response.response_id))
 
 
-def test_a_short_page_does_not_end_a_fetch_but_an_empty_one_or_the_cap_does(spark):
+def values_read(landed, page_cap=100):
+    return values_of(paging.entries_read(landed, paging.assess_pages(landed, page_cap)), "value")
+
+
+def test_only_an_empty_page_ends_a_fetch_and_at_the_cap_it_goes_on_as_a_new_one(spark):
     assert [response.page for response in fetched(spark, FakeService(RECORDS), 1)] == [1, 2, 3, 4]
-    assert [response.page for response in fetched(spark, FakeService(RECORDS), 1, page_cap=2)] == [1, 2]
+    parts = [(response.extract_id, response.page) for response in fetched(spark, FakeService(RECORDS), 1, page_cap=2)]
+    assert parts == [("ex", 1), ("ex", 2), ("ex~2024-01-01T04:00:00Z", 1), ("ex~2024-01-01T04:00:00Z", 2)]
+
+
+def test_120_pages_of_sites_measurements_and_hours_land_in_full(spark, sandbox):
+    table, hours = sandbox.table("responses"), [entry(at(hour), hour) for hour in range(240)]
+    records = {"locations": [{"id": n} for n in range(240)], "sensors/1/measurements": hours, "sensors/1/hours": hours}
+    stand_in = FakeService(records).service()
+    land.land_site_listing(spark, "ex", table, stand_in)
+    land.land_measurements(fetches(spark, 1), table, stand_in)
+    assert land.land_hours(fetches(spark, 1), table, stand_in) == {"complete": 1}
+
+    landed = spark.table(table)
+    assert read_sites(landed).count() == read_readings(landed, "measurements").count() == 240
+    assert values_read(land.landed_hours(spark, table, "ex")) == list(range(240))
+    assert landed.select("response_id").distinct().count() == landed.count() == 3 * 121
+
+
+def test_a_fetch_resumes_within_its_continuation_or_after_an_old_cap(spark, sandbox):
+    table, later = sandbox.table("responses"), "ex~2024-01-01T04:00:00Z"
+    capped = [page(sensor_id, n + 1, *FIVE_HOURS[2 * n : 2 * n + 2]) for sensor_id in (1, 2) for n in (0, 1)]
+    responses(spark, *capped, page(2, 1, extract_id=later, status=500)).write.saveAsTable(table)
+    assert land.land_hours(fetches(spark, 1, 2), table, FakeService(RECORDS).service(page_cap=2)) == {"complete": 2}
+    assert values_read(spark.table(table), page_cap=2) == sorted([*range(5)] * 2)
+
+
+def test_a_failed_listing_raises_after_it_has_landed(spark, sandbox):
+    down = FakeService({"locations": [{"id": n} for n in range(4)]}, {("locations", 2): [Reply(403, "")]})
+    with pytest.raises(land.FetchError, match="listing_lost.* 403"):
+        land.land_site_listing(spark, "ex", sandbox.table("responses"), down.service())
+    assert rows_of(spark.table(sandbox.table("responses")), "page", "status") == [(1, 200), (2, 403)]
+
+
+def test_a_pull_warns_of_each_failed_sensor_and_fails_if_all_do(spark, sandbox, caplog):
+    tables, clock = [sandbox.table(name) for name in ("responses", "readings", "ledger")], ticking_clock()
+
+    def pull(*refused):
+        refusing = FakeService(RECORDS, {(f"sensors/{sensor_id}/hours", 1): [Reply(401, "")] for sensor_id in refused})
+        push.pull_and_push(fetches(spark, 1, 2).select("sensor_id"), refusing.service(), *tables, clock)
+
+    pull(2)
+    assert "sensor 2 of pull_and_push" in caplog.text and "sensor 1 " not in caplog.text
+    with pytest.raises(land.FetchError, match="401"):
+        pull(1, 2)
+    runs = current_state(spark.table(tables[2]))
+    assert rows_of(runs, "status", "rows_inserted") == [("FAILED", None), ("SUCCESS", 5)]
+
+
+def test_fetch_runs_are_closed_once_by_what_they_lost(spark, sandbox):
+    landed = responses(
+        spark,
+        *(page(1, 1, status=500, extract_id="retried"), page(1, 1, extract_id="retried")),
+        *(page(1, 1), page(2, 1, body="{"), page(2, 2, status=None)),
+        page(1, 1, status=401, extract_id="refused"),
+        *(page(None, number, status=200 * number, endpoint="countries", extract_id=None) for number in (1, 2)),
+    )
+    ledger, warnings = sandbox.table("ledger"), sandbox.table("warnings")
+    for _ in range(2):
+        closed = close_fetch_runs(landed, ledger, warnings)
+
+    assert rows_of(closed.runs, "extract_id", "status", "reason", "n_lost", "n_sensors_warned", "last_http_status") == [
+        (None, "FAILED", "listing_lost", 1, 0, 400),
+        ("ex", "SUCCESS", "some_lost", 2, 1, None),
+        ("refused", "FAILED", "all_lost", 1, 1, 401),
+        ("retried", "SUCCESS", None, 0, 0, None),
+    ]
+    assert values_of(closed.failed, "error_message")[0] == "all_lost; the last HTTP status was 401"
+    assert (spark.table(ledger).count(), spark.table(warnings).count()) == (8, 4)
 
 
 def test_every_attempt_lands_and_a_failing_sensor_stops_no_other(spark):
@@ -46,9 +119,9 @@ def test_every_attempt_lands_and_a_failing_sensor_stops_no_other(spark):
         ("sensors/2/hours", 2): [Reply(500, "")] * 9,
         ("sensors/3/hours", 1): [Reply(404, "")],
     }
-    landed = fetched(spark, FakeService(RECORDS, faults), 1, 2, 3, page_cap=2)
+    landed = fetched(spark, FakeService(RECORDS, faults), 1, 2, 3)
     assert [(response.sensor_id, response.page, response.status) for response in landed] == [
-        *[(1, 1, None), (1, 1, 200), (1, 1, 200), (1, 2, 200)],
+        *[(1, 1, None), (1, 1, 200), (1, 1, 200), (1, 2, 200), (1, 3, 200), (1, 4, 200)],
         *[(2, 1, 200), (2, 2, 500), (2, 2, 500), (2, 2, 500)],
         (3, 1, 404),
     ]
@@ -128,12 +201,15 @@ def test_the_recurring_run_asks_from_the_end_of_each_record(spark, sandbox):
     assert asked == ["2024-01-01T03:00:00Z", "2024-01-01T04:00:00Z"]
 
 
-@pytest.mark.parametrize(("second_end", "date_to"), [("2024-01-03", "2024-01-09T08:00:00Z"), (None, None)])
-def test_one_fetch_can_serve_all_requests(spark, second_end, date_to):
-    bounds = [("2024-01-02", "2024-01-09T00:00:00-08:00"), ("2024-01-01", second_end), ("2030-01-02", "2030-01-01")]
-    requests = frame(spark, "extract_id string, date_from string, date_to string", [("ex", *pair) for pair in bounds])
-    wanted = fetches_of(fetches(spark, 1), "all", overall_range(requests))
-    assert rows_of(wanted) == [("all", 1, "2024-01-01T00:00:00Z", date_to)]
+def test_the_refetch_plan_counts_the_requests_that_are_sent(spark, sandbox):
+    stored = hourly(spark, [reading(1, at(hour)) for hour in set(range(40)) - {1, 2, 7, 20, 30, 31, 32}])
+    stand_in = FakeService({"sensors/1/hours": [entry(at(hour)) for hour in range(40)]}).service(page_size=4)
+    land.land_gaps(stored, "holes", sandbox.table("responses"), stand_in)
+
+    plan = rows_of(refetch_plan(stored, page_size=4).drop("sensor_id"))
+    assert plan == [(at(1), at(8), 3, 3), (at(20), at(21), 1, 2), (at(30), at(33), 3, 2)]
+    sent = rows_of(spark.table(sandbox.table("responses")).groupBy("extract_id").count())
+    assert [n_requests for _, n_requests in sent] == [n_pages for *_, n_pages in plan]
 
 
 def test_the_http_transport_sends_the_key_and_returns_refusals(monkeypatch):
