@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,8 @@ def selected_sites(sites: DataFrame, selection: Selection) -> DataFrame:
     flat = located_sites(sites) if selection.drop_zero else flat_sites(sites)
     if selection.country:
         flat = flat.where(F.col("country_code").isNull() | (F.col("country_code") == selection.country))
+    if selection.active_since:
+        flat = flat.where(parse_instant(F.col("last_utc")) >= F.lit(selection.active_since))
     return flat.where(in_box(F.col("lat"), F.col("lon"), selection.box))
 
 
@@ -100,9 +103,8 @@ def active_sensors(
 ) -> DataFrame:
     """The selected sensors at sites that reported within ``max_age``, by recency and number of readings."""
     active = (
-        selected_sensors(sites, selection)
+        selected_sensors(sites, replace(selection, active_since=as_of - max_age))
         .select("location_id", "sensor_id", parse_instant(F.col("last_utc")).alias("last_utc"))
-        .where(F.col("last_utc") >= F.lit(as_of - max_age))
         .distinct()
     )
     counted = active.join(count_records(hourly), "sensor_id", "left").fillna({"count_records": 0})

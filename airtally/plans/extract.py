@@ -5,21 +5,28 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from itertools import count, islice, takewhile
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
-from airtally.config import PAGE_CAP, Selection
+from airtally.balance import broadcast_if_small
+from airtally.config import BACKFILL_RANGE, PAGE_CAP, Selection, TimeRange
+from airtally.functions.times import in_range
 from airtally.operators import paging
+from airtally.operators.arrivals import last_per_key
 from airtally.operators.ranking import in_batches
 from airtally.operators.sites import selected_sensor_ids
 from airtally.plans.ledger import Clock, Ledger, utc_now
-from airtally.scratch import Scratch, path_exists
+from airtally.schemas import READING_COLUMNS
+from airtally.scratch import Scratch, checkpoint, path_exists
 from airtally.sources.csv_files import read_readings_csv, write_readings_csv
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = "batch int, extract_id string, sensor_id bigint, saved_up_to bigint, finished boolean"
+
 
 @dataclass(frozen=True)
 class ExtractReport:
@@ -47,29 +54,53 @@ def extract_to_csv(
     spark = responses.sparkSession
     with Ledger(spark, ledger_table, clock).track("extract_to_csv", notes=folder) as run, Scratch(spark) as scratch:
         pages = scratch.snapshot(paging.assess_pages(responses, page_cap, only=selected_sensor_ids(sites, selection)))
-        write_readings_csv(paging.entries_read(responses, pages), folder, per_extract=True)
+        write_readings_csv(paging.entries_read(responses, pages), folder, per_extract=True, order=paging.ENTRY_ORDER)
         run.record(read_readings_csv(spark, folder, per_extract=True))
-        by_reason = paging.stop_reasons(pages, page_cap).groupBy("stop_reason")
-        stops = by_reason.agg(F.count("*").alias("n_fetches"), F.sum("rows_read").alias("n_entries")).collect()
-
-    report = ExtractReport(
-        entries_read=sum(stop.n_entries for stop in stops),
-        rows_staged=run.rows_inserted,
-        n_columns=len(schemas.READING_COLUMNS),
-        fetches={stop.stop_reason: stop.n_fetches for stop in stops},
-    )
-    if cut_short := {reason: n for reason, n in report.fetches.items() if reason != paging.COMPLETE}:
-        log.warning("fetches cut short, by reason: %s", cut_short)
+        entries_read, fetches = _sum_up(pages, page_cap)
+
+    report = ExtractReport(entries_read, run.rows_inserted, len(READING_COLUMNS), fetches)
     log.info("staged %d rows of %d columns in %s", report.rows_staged, report.n_columns, folder)
     return report
 
 
+@dataclass(frozen=True)
+class NamedExtract:
+    """The readings of a range, staged as CSV in a folder below ``staging_folder`` that is named after them."""
+
+    staging_folder: str
+    prefix: str = "air_hourly"
+    region: str = "ca"
+    time_range: TimeRange = BACKFILL_RANGE
+
+    @property
+    def name(self) -> str:
+        """``prefix_region_yyyyMMdd_to_yyyyMMdd``, with ``open`` for a missing bound."""
+        first, last = (f"{bound:%Y%m%d}" if bound else "open" for bound in (self.time_range.start, self.time_range.end))
+        return f"{self.prefix}_{self.region}_{first}_to_{last}"
+
+    @property
+    def folder(self) -> str:
+        """The extract's own folder."""
+        return f"{self.staging_folder}/{quote(self.name, safe='')}"
+
+    def stage(
+        self, sites: DataFrame, responses: DataFrame, selection: Selection = Selection(), page_cap: int = PAGE_CAP
+    ) -> dict[str, int]:
+        """Replace this name's files, and no others; return the number of fetches by the reason they stopped."""
+        with Scratch(responses.sparkSession) as scratch:
+            pages = scratch.snapshot(paging.assess_pages(responses, page_cap, selected_sensor_ids(sites, selection)))
+            entries = paging.entries_read(responses, pages).where(in_range(F.col("datetime_from_utc"), self.time_range))
+            write_readings_csv(entries, self.folder, order=paging.ENTRY_ORDER)
+            return _sum_up(pages, page_cap)[1]
+
+
 class ResumableExtract:
     """A long extract that is saved below ``folder`` batch by batch, and can be stopped and started again.
 
     A batch is its readings and then its progress, the list of its sensors. It counts once the progress
     is committed; a half-saved batch is invisible to readers, and is written over by the next run.
-    Progress is kept per extract, so a sensor that is done in one is still taken from a later one.
+    Progress is kept per extract, so a sensor that is done in one is still taken from a later one. A fetch that
+    was cut short is saved again, whole, once further responses have landed for it; its newest batch counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -85,10 +116,13 @@ class ResumableExtract:
         ``max_batches`` ends the run early, for instance to fit a maintenance window.
         """
         responses = paging.hour_responses(responses)
+        done = F.col("finished") | (F.col("saved_up_to") >= F.col("last_id"))
         unsaved = (
             responses.groupBy(*paging.FETCH_KEY)
             .agg(F.min("response_id").alias("first_id"), F.max("response_id").alias("last_id"))
-            .join(self.progress(), list(paging.FETCH_KEY), "left_anti")
+            .join(self.progress(), list(paging.FETCH_KEY), "left")
+            .where(~done.eqNullSafe(True))
+            .select(*paging.FETCH_KEY, "first_id", "last_id")
         )
         first = number = len(self._saved_batches())
         for batch in islice(in_batches(unsaved, ["first_id"], save_interval), max_batches):
@@ -98,27 +132,43 @@ class ResumableExtract:
         return number - first
 
     def readings(self) -> DataFrame:
-        """The saved readings with their ``extract_id``. A push can take them from ``<folder>/readings``."""
-        return self._read("readings", f"extract_id string, {schemas.HOURLY}")
+        """The saved readings with their ``extract_id``. A push, which skips repeats, can read ``<folder>/readings``."""
+        saved = self._read("readings", f"batch int, extract_id string, {schemas.HOURLY}")
+        versions = [*paging.FETCH_KEY, "batch"]
+        outdated = self._read("progress", _PROGRESS).join(self.progress(), versions, "left_anti").select(*versions)
+        return saved.join(broadcast_if_small(outdated, row_weight=4), versions, "left_anti").drop("batch")
 
     def progress(self) -> DataFrame:
-        """The sensors that are done in each extract, also those that had nothing to read."""
-        return self._read("progress", "extract_id string, sensor_id bigint")
+        """Each saved fetch with its newest ``batch``, the last response seen then, and whether it is ``finished``."""
+        return last_per_key(self._read("progress", _PROGRESS), paging.FETCH_KEY, ["batch"])
 
     def _save(self, number: int, batch: DataFrame, responses: DataFrame, page_cap: int) -> None:
-        sensors = batch.select(*paging.FETCH_KEY)
+        key, numbered = list(paging.FETCH_KEY), F.lit(number).alias("batch")
         id_range = batch.agg(F.min("first_id"), F.max("last_id")).first()
         landed = responses.where(F.col("response_id").between(*id_range))
-        entries = paging.entries_read(landed, paging.assess_pages(landed, page_cap, only=sensors))
-        readings = entries.select("extract_id", "ingest_seq", *schemas.READING_COLUMNS)
+        pages = checkpoint(paging.assess_pages(landed, page_cap, only=batch.select(*key)))
+        readings = paging.entries_read(landed, pages).select(numbered, "extract_id", "ingest_seq", *READING_COLUMNS)
         readings.write.mode("overwrite").parquet(self._path("readings", number))
-        sensors.write.mode("overwrite").parquet(self._path("progress", number))
+
+        state = F.col("last_id").alias("saved_up_to"), F.col("resume_page").isNull().alias("finished")
+        progress = batch.join(paging.stop_reasons(pages, page_cap), key).select(numbered, *key, *state)
+        progress.write.mode("overwrite").parquet(self._path("progress", number))
 
     def _saved_batches(self) -> list[int]:
         return list(takewhile(lambda n: path_exists(self._spark, f"{self._path('progress', n)}/_SUCCESS"), count()))
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(self._path(part, n) for n in self._saved_batches()))
+        rows = self._spark.read.schema(schema).parquet(*(self._path(part, n) for n in self._saved_batches()))
+        return rows.fillna({"batch": -1})
 
     def _path(self, part: str, batch: int) -> str:
         return f"{self._folder}/{part}/batch-{batch:06d}"
+
+
+def _sum_up(pages: DataFrame, page_cap: int) -> tuple[int, dict[str, int]]:
+    """The entries read, and the fetches by the reason they stopped. Those that were cut short are warned of."""
+    stops = paging.stop_reasons(pages, page_cap).groupBy("stop_reason").agg(F.count("*"), F.sum("rows_read")).collect()
+    fetches = {reason: n_fetches for reason, n_fetches, _ in stops}
+    if cut_short := {reason: n for reason, n in fetches.items() if reason != paging.COMPLETE}:
+        log.warning("fetches cut short, by reason: %s", cut_short)
+    return sum(n_entries for *_, n_entries in stops), fetches

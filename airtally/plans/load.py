@@ -1,7 +1,7 @@
 """Loads that create the readings table or replace all of it.
 
-CSV files carry no arrival order, so a load numbers the rows as it reads them. Where two files disagree on
-a sensor-hour, either may count as the first; push typed staging files where that matters.
+CSV files carry no arrival order, so where lines disagree on a sensor-hour, the first by file name and line number
+counts as the first arrival.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import PAGE_CAP, Selection
@@ -19,14 +19,11 @@ from airtally.plans import layouts
 from airtally.plans.extract import extract_to_csv
 from airtally.plans.ledger import Clock, Ledger, utc_now
 from airtally.scratch import Scratch
-from airtally.sources.csv_files import first_lines, read_csv_inferred, read_lines, read_readings_csv, with_line_numbers
+from airtally.sources import csv_files
 from airtally.sources.tables import Layout, Table, drop_table
 
 log = logging.getLogger(__name__)
 
-# Files in which most lines are bad are the wrong files.
-MAX_BAD_SHARE = 0.5
-
 
 class LoadError(RuntimeError):
     """A load failed one of its checks."""
@@ -40,44 +37,51 @@ class LoadReport:
     bad_lines: int
 
 
-def replace_readings(rows: DataFrame, table: str, layout: Layout = layouts.READINGS) -> Table:
+def replace_readings(rows: DataFrame, table: str) -> Table:
     """Create the named readings table, split by month, unless it exists; then replace its content with ``rows``."""
-    readings = Table(rows.sparkSession, table, layout).ensure()
-    readings.replace(rows if "loaded_by" in rows.columns else rows.withColumn("loaded_by", F.lit(None)))
+    readings = Table(rows.sparkSession, table, layouts.READINGS).ensure()
+    readings.replace(with_loaded_by(rows))
     return readings
 
 
-def copy_readings(rows: DataFrame, table: str) -> Table:
-    """Copy readings into the named table, which is split by month only if the one that they come from is.
+def with_loaded_by(rows: DataFrame) -> DataFrame:
+    """Let rows that name no run count as bulk loaded."""
+    return rows if "loaded_by" in rows.columns else rows.withColumn("loaded_by", F.lit(None).cast("string"))
+
+
+def checked_lines(spark: SparkSession, csv_folder: str, scratch: Scratch, with_text: Column) -> DataFrame:
+    """The numbered lines after the headers of the files below a folder, with their readings and ``outcome``.
 
-    Copying an unsplit table thus needs no shuffle.
+    They are parsed once and stored. Only those for which ``with_text`` holds keep their ``line``.
     """
-    is_split = layouts.READING_MONTHS.name in rows.columns
-    return replace_readings(rows, table, layouts.READINGS if is_split else layouts.UNSPLIT_READINGS)
+    lines = csv_files.read_lines(spark, csv_folder)
+    assessed = assess_lines(lines, headers(csv_files.first_lines(lines)))
+    stored = scratch.snapshot(assessed.withColumn("line", F.when(with_text, F.col("line"))))
+    return csv_files.with_line_numbers(stored).where(F.col("line_no") != 1)
 
 
-def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: float = MAX_BAD_SHARE) -> LoadReport:
-    """Create or replace the readings table from the CSV files below a folder, whatever their column order.
+def bulk_load(spark: SparkSession, csv_folder: str, table: str, max_bad_share: float = 1.0) -> LoadReport:
+    """Create or replace the readings table from the good lines of the CSV files below a folder.
 
-    All lines are checked first, and the bad ones are set aside with their file name and line number.
-    If they exceed ``max_bad_share`` of the lines, the load fails and the table is left as it was. A folder
-    without any lines counts as all bad, so that a wrong path does not empty the table.
+    Columns may come in any order. All lines are checked first, and the bad ones are set aside with their file name
+    and line number. The table is left as it was if those exceed ``max_bad_share`` of the lines, by default never,
+    or if it has rows and the folder has no files, which is more likely a wrong path than a wish to empty it.
     """
-    is_bad = F.col("outcome").isin(BAD_SHAPE, BAD_TYPE)
-    is_good = F.col("outcome") == GOOD
+    is_bad, is_good = F.col("outcome").isin(BAD_SHAPE, BAD_TYPE), F.col("outcome") == GOOD
+    if not csv_files.read_lines(spark, csv_folder).inputFiles():
+        _refuse_to_empty(spark, table, f"there are no files in {csv_folder}")
     with Scratch(spark) as scratch:
-        lines = read_lines(spark, csv_folder)
-        assessed = assess_lines(lines, headers(first_lines(lines))).withColumn("line", F.when(is_bad, F.col("line")))
-        assessed = with_line_numbers(scratch.snapshot(assessed)).where(F.col("line_no") != 1)
+        lines, counts = checked_lines(spark, csv_folder, scratch, is_bad), Observation()
+        counted = lines.observe(counts, F.count_if(is_good).alias("rows_loaded"), F.count_if(is_bad).alias("bad_lines"))
         bad_lines = Table(spark, layouts.bad_lines_of(table), layouts.REJECTED_LINES).ensure()
-        bad_lines.replace(assessed.where(is_bad))
+        bad_lines.top_up(scratch.snapshot(counted.where(is_bad).select(*bad_lines.read().columns)))
 
-        report = LoadReport(*assessed.agg(F.count_if(is_good), F.count_if(is_bad)).first())
+        report = LoadReport(**counts.get)
         n_lines = report.rows_loaded + report.bad_lines
-        if (report.bad_lines / n_lines if n_lines else 1.0) > max_bad_share:
+        if report.bad_lines > max_bad_share * n_lines:
             found = f"{report.rows_loaded} of {n_lines} lines are good"
             raise LoadError(f"{table} was not replaced: {found}; the others are in {bad_lines.name}")
-        replace_readings(assessed.where(is_good), table)
+        replace_readings(lines.where(is_good), table)
     log.info("loaded %d rows into %s; set %d lines aside", report.rows_loaded, table, report.bad_lines)
     return report
 
@@ -88,7 +92,7 @@ def load_detected(spark: SparkSession, csv_path: str, table: str, multi_line: bo
     The files are read in full before the old table is dropped, so a damaged line leaves it as it was.
     """
     with Scratch(spark) as scratch:
-        rows = read_csv_inferred(spark, csv_path, multi_line)
+        rows = csv_files.read_csv_inferred(spark, csv_path, multi_line)
         if spark.catalog.tableExists(table):
             rows = scratch.snapshot(rows)
             drop_table(spark, table)
@@ -108,18 +112,23 @@ def backfill(
     selection: Selection = Selection(),
     page_cap: int = PAGE_CAP,
     clock: Clock = utc_now,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Extract to CSV, replace the readings table from those files, and return its ten largest sensors.
 
-    The entries read, the lines staged and the rows loaded are counted separately, and must agree.
+    The entries read, the lines staged and the rows loaded are counted separately, and must agree. An extract
+    without any rows replaces a filled table only with ``allow_empty``.
     """
     spark = responses.sparkSession
     extract = extract_to_csv(sites, responses, folder, ledger_table, selection, page_cap, clock)
     with Ledger(spark, ledger_table, clock).track("backfill_load", notes=table) as run:
         if extract.rows_staged != extract.entries_read:
             raise LoadError(f"{extract.entries_read} entries were read, but {extract.rows_staged} lines staged")
-        staged = read_readings_csv(spark, folder, per_extract=True)
-        run.record(replace_readings(staged.withColumn("ingest_seq", F.monotonically_increasing_id()), table).read())
+        if not extract.rows_staged and not allow_empty:
+            _refuse_to_empty(spark, table, "the extract has no rows")
+        with Scratch(spark) as scratch:
+            staged = csv_files.in_file_order(csv_files.read_readings_csv(spark, folder, per_extract=True), scratch)
+            run.record(replace_readings(staged, table).read())
         if run.rows_inserted != extract.rows_staged:
             raise LoadError(f"{extract.rows_staged} lines were staged, but {run.rows_inserted} rows loaded")
     return busiest_sensors(spark, table).withColumn("table_rows", F.lit(run.rows_inserted).cast("bigint"))
@@ -128,3 +137,9 @@ def backfill(
 def busiest_sensors(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
     """The ``n`` sensors with the most rows in the named table or view."""
     return top_sensors(spark.table(table), n)
+
+
+def _refuse_to_empty(spark: SparkSession, table: str, why: str) -> None:
+    if spark.catalog.tableExists(table) and not Table(spark, table, layouts.READINGS).ensure().read().isEmpty():
+        raise LoadError(f"{table} was not replaced: {why}")
+    log.warning("%s stays empty: %s", table, why)

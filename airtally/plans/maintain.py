@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from airtally.operators.arrivals import first_arrivals, has_key, last_per_key
 from airtally.operators.quality import MIN_COVERAGE_PCT, with_reject_reason
 from airtally.plans import layouts
-from airtally.plans.load import copy_readings, replace_readings
+from airtally.plans.load import replace_readings, with_loaded_by
 from airtally.plans.push import set_aside_null_keys
 from airtally.schemas import READING_COLUMNS, READING_KEY
+from airtally.scratch import Scratch
 from airtally.sources.responses import read_sites
 from airtally.sources.tables import Layout, Table
 
@@ -33,12 +34,18 @@ class CompactionReport:
 
 
 def clean(hourly: DataFrame, table: str, min_coverage: float = MIN_COVERAGE_PCT) -> dict[str, int]:
-    """Write the accepted rows to the named table and the others to its rejects; return the count per reason."""
-    assessed = with_reject_reason(hourly, min_coverage)
-    rejects = Table(hourly.sparkSession, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure()
-    rejects.replace(assessed.where(F.col("reject_reason").isNotNull()))
-    copy_readings(assessed.where(F.col("reject_reason").isNull()), table)
-    counts = dict(rejects.read().groupBy("reject_reason").count().collect())
+    """Make the accepted rows the content of the named table, which may be their source; return the rejects by reason.
+
+    The other rows are first added to the table's rejects. Those keep what they hold, and get no row twice.
+    """
+    spark, accepted = hourly.sparkSession, F.col("reject_reason").isNull()
+    assessed = with_reject_reason(with_loaded_by(hourly), min_coverage)
+    with Scratch(spark) as scratch:
+        rejected = scratch.snapshot(assessed.where(~accepted))
+        Table(spark, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure().top_up(rejected)
+        counts = dict(rejected.groupBy("reject_reason").count().collect())
+    readings = Table(spark, table, layouts.READINGS).ensure()
+    readings.rewrite(assessed.where(accepted), readings.partitions())
     log.info("cleaned into %s; rejects by reason: %s", table, counts)
     return counts
 
@@ -49,13 +56,18 @@ def compact(spark: SparkSession, table: str, months: Sequence[str] = ()) -> Comp
     ``months`` such as ``2025-07`` limit the work to those partitions. Rows without a key are set aside.
     """
     readings = Table(spark, table, layouts.READINGS).ensure()
-    in_scope = F.col(layouts.READING_MONTHS.name).isin(*months) if months else F.lit(True)
+    scope = [partition for partition in readings.partitions() if not months or partition.split("/")[0] in months]
+
+    def in_scope() -> DataFrame:
+        return readings.read(scope if months else None)
 
     def write(kept: DataFrame) -> DataFrame:
-        readings.rewrite(kept, scope=months or readings.partitions())
-        return readings.read().where(in_scope)
+        readings.rewrite(kept, scope)
+        return in_scope()
 
-    return _compact(readings.read().where(in_scope), table, write)
+    if months and layouts.READING_MONTHS.name not in in_scope().columns:
+        raise ValueError(f"{table} is not split by month, and can only be compacted whole")
+    return _compact(in_scope(), table, write)
 
 
 def compact_into(source: DataFrame, table: str) -> CompactionReport:
@@ -66,7 +78,7 @@ def compact_into(source: DataFrame, table: str) -> CompactionReport:
 def merge_revisions(staged: DataFrame, table: str) -> dict[str, int]:
     """Let each sensor-hour's last staged row replace the stored one, or add it; return the count per action.
 
-    Only months in which something changes are rewritten, and a stop during the merge loses no row.
+    Only partitions in which something changes are rewritten, once each, and a stop during the merge loses no row.
     Staged rows without a key are set aside.
     """
     key = list(READING_KEY)
@@ -74,7 +86,7 @@ def merge_revisions(staged: DataFrame, table: str) -> dict[str, int]:
     readings = Table(staged.sparkSession, table, layouts.READINGS).ensure()
     set_aside_null_keys(staged, table)
     keyed = staged.where(has_key()).select("ingest_seq", *READING_COLUMNS)
-    stored = readings.near(keyed).groupBy(*key).agg(F.min_by(content, "ingest_seq").alias("stored"))
+    stored = readings.footprint(keyed).near.groupBy(*key).agg(F.min_by(content, "ingest_seq").alias("stored"))
     action = F.when(F.col("stored").isNull(), INSERTED).when(~content.eqNullSafe(F.col("stored")), UPDATED)
     changes = (
         last_per_key(keyed, key, ["ingest_seq"])

@@ -4,39 +4,50 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.balance import broadcast_if_small
-from airtally.config import BACKFILL_RANGE, PAGE_CAP, SAVE_INTERVAL
+from airtally.config import BACKFILL_RANGE, MAX_SITE_AGE, PAGE_CAP, SAVE_INTERVAL, Selection
 from airtally.functions.names import job_id
 from airtally.functions.times import format_utc
 from airtally.operators import paging
 from airtally.operators.arrivals import first_arrivals, has_key
+from airtally.operators.csv_checks import EMPTY, GOOD
 from airtally.operators.extracts import incremental_window
 from airtally.operators.ranking import in_batches
 from airtally.plans import layouts
-from airtally.plans.land import land_hours
-from airtally.plans.ledger import Clock, Ledger, Run, load_totals, utc_now
+from airtally.plans.extract import NamedExtract
+from airtally.plans.land import land_hours, landed_hours
+from airtally.plans.ledger import Clock, Ledger, Run, load_totals, run_totals, utc_now
+from airtally.plans.load import checked_lines
 from airtally.schemas import READING_COLUMNS, RUN_KEY
 from airtally.scratch import Scratch, checkpoint
+from airtally.sources.csv_files import in_file_order, read_readings_csv
 from airtally.sources.service import Service
 from airtally.sources.staging import read_staged
-from airtally.sources.tables import Table
+from airtally.sources.tables import Footprint, Table
 
 log = logging.getLogger(__name__)
 
+NULL_KEY = "null_key"
+
+_BACKLOG_JOB = "backlog_load/"
+_RUN_ORDER = ("start_time", "extract_id")
+
 
 @dataclass(frozen=True)
 class PushReport:
-    """What became of the staged rows; the three counts add up to their number."""
+    """What became of the staged rows or lines; the counts add up to their number."""
 
     rows_inserted: int
     duplicates_skipped: int
     null_keys: int
+    bad_lines: int = 0
 
 
 def added_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -49,36 +60,73 @@ def set_aside_null_keys(rows: DataFrame, table: str) -> None:
 
     A null key matches nothing, so such a row would look new on every run.
     """
-    rejects = Table(rows.sparkSession, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure()
-    known = rejects.read()
-    keyless = rows.where(~has_key()).withColumn("reject_reason", F.lit("null_key"))
-    rejects.append(keyless.select(*known.columns).subtract(known))
+    keyless = rows.where(~has_key()).select("ingest_seq", *READING_COLUMNS, F.lit(NULL_KEY).alias("reject_reason"))
+    Table(rows.sparkSession, layouts.rejects_of(table), layouts.REJECTED_READINGS).ensure().top_up(keyless.distinct())
 
 
 def append_first_arrivals(
-    rows: DataFrame, readings: Table, label: str, order: Sequence[str] = ("ingest_seq",)
-) -> DataFrame:
-    """Append the first arrival of each sensor-hour that the table lacks, with ``label`` in ``loaded_by``.
+    rows: DataFrame, readings: Table, order: Sequence[str] = ("ingest_seq",)
+) -> tuple[Footprint, dict[str, int]]:
+    """Append the first arrival of each sensor-hour that the table lacks, and set rows without a key aside.
 
-    Returns the rows with that label as read back. A step that is retried under the same label thus adds
-    only what its first attempt did not, yet gets the rows of both attempts.
+    ``rows`` name their run in ``loaded_by``. Returns their footprint, and the ``run_totals`` of what was appended.
     """
-    readings.append_new(first_arrivals(rows, order).withColumn("loaded_by", F.lit(label)), readings.near(rows))
-    return readings.read().where(readings.partition_filter(rows) & (F.col("loaded_by") == label))
+    footprint = readings.footprint(rows)
+    if footprint.n_keyless:
+        set_aside_null_keys(rows, readings.name)
+    return footprint, readings.append_new(first_arrivals(rows, order), footprint.near, *run_totals())
 
 
 def push_staged(
     spark: SparkSession, staging_folder: str, table: str, ledger_table: str, clock: Clock = utc_now
 ) -> PushReport:
-    """Append the first arrival of every sensor-hour in the staging files that the table lacks, however old."""
+    """Append the first arrival of every sensor-hour in the Parquet staging files that the table lacks, however old."""
     with Ledger(spark, ledger_table, clock).track("push_staged", notes=table) as run:
-        staged = read_staged(spark, staging_folder)
-        set_aside_null_keys(staged, table)
-        run.record(append_first_arrivals(staged, Table(spark, table, layouts.READINGS).ensure(), run.label))
-        keyed, keyless = staged.agg(F.count_if(has_key()), F.count_if(~has_key())).first()
-    report = PushReport(run.rows_inserted, keyed - run.rows_inserted, keyless)
-    log.info("pushed %s to %s: %s", staging_folder, table, report)
-    return report
+        return _push(read_staged(spark, staging_folder).withColumn("loaded_by", F.lit(run.label)), table, run)
+
+
+def push_csv(spark: SparkSession, csv_folder: str, table: str, ledger_table: str, clock: Clock = utc_now) -> PushReport:
+    """Append the sensor-hours that the table lacks from the CSV files below a folder, each read by its own header.
+
+    The first line by file name and line number counts, and ``loaded_by`` names its file after the run. Lines that
+    are damaged or lack a key join the table's bad lines, once each; however many they are, the others are pushed.
+    """
+    outcome = F.col("outcome")
+    usable, keyless = (outcome == GOOD) & has_key(), (outcome == GOOD) & ~has_key()
+    with Ledger(spark, ledger_table, clock).track("push_csv", notes=table) as run, Scratch(spark) as scratch:
+        lines = checked_lines(spark, csv_folder, scratch, with_text=~usable).where(outcome != EMPTY)
+        refused = lines.where(~usable).withColumn("outcome", F.when(keyless, NULL_KEY).otherwise(outcome))
+        Table(spark, layouts.bad_lines_of(table), layouts.REJECTED_LINES).ensure().top_up(refused)
+        null_keys, bad_lines = refused.agg(F.count_if(outcome == NULL_KEY), F.count_if(outcome != NULL_KEY)).first()
+
+        loaded_by = F.concat_ws(" ", F.lit(run.label), "file_name")
+        report = _push(lines.where(usable).withColumn("loaded_by", loaded_by), table, run)
+    log.info("set %d lines of %s aside", null_keys + bad_lines, csv_folder)
+    return replace(report, null_keys=null_keys, bad_lines=bad_lines)
+
+
+def extract_and_push(
+    sites: DataFrame,
+    responses: DataFrame,
+    extract: NamedExtract,
+    table: str,
+    ledger_table: str,
+    selection: Selection = Selection(),
+    max_site_age: timedelta | None = MAX_SITE_AGE,
+    clock: Clock = utc_now,
+    page_cap: int = PAGE_CAP,
+) -> PushReport:
+    """Stage a named CSV extract, and append the new readings from its files, as one tracked run.
+
+    Only sites that reported within ``max_site_age`` before the start of the run are taken; ``None`` takes all.
+    """
+    spark = responses.sparkSession
+    with Ledger(spark, ledger_table, clock).track("extract_and_push", extract.name) as run, Scratch(spark) as scratch:
+        if max_site_age is not None:
+            selection = replace(selection, active_since=run.start_time - max_site_age)
+        extract.stage(sites, responses, selection, page_cap)
+        staged = in_file_order(read_readings_csv(spark, extract.folder), scratch)
+        return _push(staged.withColumn("loaded_by", F.lit(run.label)), table, run)
 
 
 def push_latest(
@@ -94,7 +142,7 @@ def push_latest(
     spark = responses.sparkSession
     with Ledger(spark, ledger_table, clock).track("push_latest", notes=table) as run:
         readings = Table(spark, table, layouts.READINGS).ensure()
-        marks = broadcast_if_small(incremental_window(sensor_list, readings.read(), default_from))
+        marks = broadcast_if_small(incremental_window(sensor_list, record_ends(readings), default_from))
         _append_from_marks(responses, marks, readings, run, page_cap)
     return run
 
@@ -111,19 +159,39 @@ def pull_and_push(
 ) -> Run:
     """The recurring run: ask the service for what follows each listed sensor's stored record, and append it.
 
-    The responses are landed in ``responses_table`` first, as an extract that is named after the run.
+    The responses are landed in ``responses_table`` first, as an extract that is named after the run. The
+    ledger's notes tell how the fetches ended, and the run fails if no request succeeded.
     """
     spark = sensor_list.sparkSession
     with Ledger(spark, ledger_table, clock).track("pull_and_push", notes=table) as run:
         readings = Table(spark, table, layouts.READINGS).ensure()
-        marks = broadcast_if_small(incremental_window(sensor_list, readings.read(), default_from))
+        marks = broadcast_if_small(incremental_window(sensor_list, record_ends(readings), default_from))
         request = {"extract_id": F.lit(run.label), "date_from": format_utc("date_from"), "date_to": F.lit("")}
-        land_hours(marks.withColumns(request), responses_table, service, save_interval)
-        landed = spark.table(responses_table).where(F.col("extract_id") == run.label)
-        _append_from_marks(landed, marks, readings, run, service.page_cap)
+        fetches = land_hours(marks.withColumns(request), responses_table, service, save_interval)
+        run.notes = f"{table}; fetches by the reason they stopped: {fetches}"
+        _append_from_marks(landed_hours(spark, responses_table, run.label), marks, readings, run, service.page_cap)
     return run
 
 
+def record_ends(readings: Table) -> DataFrame:
+    """The latest ``datetime_to_utc`` of each ``sensor_id`` in each partition of a readings table.
+
+    They are kept in a small table beside it, with the version of the partition that they come from. So only the
+    partitions that were written to since the last call are read, whoever wrote to them.
+    """
+    spark = readings.spark
+    ends = Table(spark, layouts.record_ends_of(readings.name), layouts.RECORD_ENDS).ensure()
+    known, versions = dict(ends.read().select("part", "version").distinct().collect()), readings.versions()
+    if known != versions:
+        changed = readings.read([part for part, version in versions.items() if known.get(part) != version])
+        by_part = changed.groupBy(readings.partition_name().alias("part"), "sensor_id")
+        fresh = by_part.agg(F.max("datetime_to_utc").alias("datetime_to_utc"))
+        listed = pa.table({"part": list(versions), "version": list(versions.values())})
+        current = spark.createDataFrame(listed, "part string, version string")
+        ends.rewrite(ends.read().join(current, current.columns, "left_semi").unionByName(fresh.join(current, "part")))
+    return ends.read()
+
+
 def load_backlog(
     requests: DataFrame,
     staged: DataFrame,
@@ -136,36 +204,59 @@ def load_backlog(
 
     Runs go by ``requested_at``, then ``extract_id``, and a sensor-hour belongs to the first run that
     supplies it. One pass over the table settles that for ``runs_per_pass`` runs, by default for all.
-    An error fails the runs of its pass and ends the load; a restart skips the runs that succeeded.
+    If a pass fails, its runs are taken one by one, so that a bad extract fails only its own run. The first error
+    is raised once all runs are closed; a restart skips those that succeeded.
     """
     ledger = Ledger(staged.sparkSession, ledger_table, clock)
     runs = requests.select(
         "extract_id",
         job_id(F.col("requested_at")).alias("job_id"),
-        F.concat(F.lit("backlog_load/"), "extract_id").alias("job_name"),
+        F.concat(F.lit(_BACKLOG_JOB), "extract_id").alias("job_name"),
         F.col("requested_at").alias("start_time"),
     )
     pending = runs.join(ledger.successes(), list(RUN_KEY), "left_anti")
-    for batch in in_batches(pending, ["start_time", "extract_id"], runs_per_pass):
+    errors = []
+    for batch in in_batches(pending, _RUN_ORDER, runs_per_pass):
         ledger.open_all(batch)
-        try:
-            totals = _load_runs(batch, staged, table)
-        except BaseException as error:
-            ledger.close_all(batch, error)
-            raise
-        ledger.close_all(totals)
+        errors += _load_and_close(batch, staged, table, ledger)
+    if errors:
+        raise errors[0]
     return runs.join(ledger.successes(), list(RUN_KEY))
 
 
+def _push(rows: DataFrame, table: str, run: Run, order: Sequence[str] = ("ingest_seq",)) -> PushReport:
+    footprint, totals = append_first_arrivals(rows, Table(rows.sparkSession, table, layouts.READINGS).ensure(), order)
+    run.note(**totals)
+    report = PushReport(run.rows_inserted, footprint.n_keyed - run.rows_inserted, footprint.n_keyless)
+    log.info("pushed to %s: %s", table, report)
+    return report
+
+
 def _append_from_marks(responses: DataFrame, marks: DataFrame, readings: Table, run: Run, page_cap: int) -> None:
     """Append the first arrival of each new hour that starts at or after its sensor's ``date_from``."""
     pages = paging.assess_pages(responses, page_cap, only=marks.select("sensor_id"))
     entries = paging.entries_read(responses, pages).join(marks, "sensor_id")
-    order = ("response_id", "position")
-    latest = entries.where("datetime_from_utc >= date_from").select(*order, "ingest_seq", *READING_COLUMNS)
+    latest = entries.where("datetime_from_utc >= date_from").select(*paging.ENTRY_ORDER, "ingest_seq", *READING_COLUMNS)
     with Scratch(responses.sparkSession) as scratch:
-        run.record(append_first_arrivals(scratch.snapshot(latest), readings, run.label, order))
-    log.info("appended %d readings to %s", run.rows_inserted, readings.name)
+        labelled = scratch.snapshot(latest).withColumn("loaded_by", F.lit(run.label))
+        _push(labelled, readings.name, run, paging.ENTRY_ORDER)
+
+
+def _load_and_close(runs: DataFrame, staged: DataFrame, table: str, ledger: Ledger) -> list[Exception]:
+    """Load open runs together or, failing that, one by one. Close each, and return the errors of those that failed."""
+    try:
+        totals = _load_runs(runs, staged, table)
+    except Exception as error:
+        if runs.count() > 1:
+            singles = in_batches(runs, _RUN_ORDER, 1)
+            return [failure for run in singles for failure in _load_and_close(run, staged, table, ledger)]
+        ledger.close_all(runs, error)
+        return [error]
+    except BaseException as interruption:
+        ledger.close_all(runs, interruption)
+        raise
+    ledger.close_all(totals)
+    return []
 
 
 def _load_runs(runs: DataFrame, staged: DataFrame, table: str) -> DataFrame:
@@ -175,10 +266,10 @@ def _load_runs(runs: DataFrame, staged: DataFrame, table: str) -> DataFrame:
     """
     readings = Table(staged.sparkSession, table, layouts.READINGS).ensure()
     labels = runs.select("extract_id", "start_time", F.col("job_name").alias("loaded_by"))
+    staged = staged.where(F.col("extract_id").between(*runs.agg(F.min("extract_id"), F.max("extract_id")).first()))
     supplied = staged.join(broadcast_if_small(labels, row_weight=4), "extract_id")
-    set_aside_null_keys(supplied, table)
-    readings.append_new(first_arrivals(supplied, ("start_time", "extract_id", "ingest_seq")), readings.near(supplied))
+    footprint, _ = append_first_arrivals(supplied, readings, (*_RUN_ORDER, "ingest_seq"))
 
-    added = added_rows(staged.sparkSession, table).where(readings.partition_filter(supplied))
+    added = readings.read(footprint.partitions).where(F.col("loaded_by").startswith(_BACKLOG_JOB))
     totals = added.groupBy(F.col("loaded_by").alias("job_name")).agg(*load_totals())
     return checkpoint(runs.join(totals, "job_name", "left").fillna({"rows_inserted": 0}))

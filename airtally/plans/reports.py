@@ -2,55 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.balance import matching
-from airtally.config import PM25
-from airtally.functions.numbers import is_concentration
+from airtally.config import PM25, POLLUTANTS
+from airtally.functions.numbers import total
 from airtally.functions.times import utc_day
-from airtally.operators.arrivals import aggregate_hours, has_key, stack
+from airtally.operators.arrivals import has_key, usable_readings
 from airtally.operators.estimates import daily_sensor_sketches
 from airtally.operators.regions import region_report
+from airtally.operators.site_hours import site_hours, unlisted_sensors
 from airtally.operators.summaries import daily_summary, summarise_days
 from airtally.plans import layouts
+from airtally.schemas import READING_KEY
 from airtally.scratch import Scratch
+from airtally.sources.partitions import Period
 from airtally.sources.tables import Layout, Table
 
+log = logging.getLogger(__name__)
+
 
 def build_daily_summary(hourly: DataFrame, table: str) -> DataFrame:
     """Write the daily summary of all stored readings to the named table, and return the table."""
     return publish(daily_summary(hourly).withColumn("refreshed", F.lit(False)), table, layouts.DAILY_SUMMARY)
 
 
-def refresh_daily_summary(hourly: DataFrame, staged: DataFrame, table: str) -> DataFrame:
-    """Work out afresh the sensor-days that staged rows touch, however old, and return the summary table.
+def refresh_daily_summary(readings_table: str, pushed: DataFrame, table: str) -> DataFrame:
+    """Work out afresh the sensor-days that a push has touched, however old, and return the summary table.
 
-    A stored row outranks a staged one for the same hour, as it does in a push. The figures are therefore
-    the same before and after ``staged`` is pushed, and applying it twice changes nothing. ``refreshed``
-    marks the days with a reading that only ``staged`` has.
+    The figures come from the readings table alone, so refreshes may be repeated and come in any order. It is an
+    error if that lacks an hour of ``pushed``. ``refreshed`` marks the days with a reading added since the bulk load.
     """
-    spark = hourly.sparkSession
+    spark, day = pushed.sparkSession, utc_day("datetime_from_utc").alias("utc_day")
     summary = Table(spark, table, layouts.DAILY_SUMMARY).ensure()
-    staged = staged.where(has_key())
-    if layouts.READING_MONTHS.name in hourly.columns:
-        hourly = hourly.where(layouts.READING_MONTHS.covers(staged))
-    day = utc_day("datetime_from_utc").alias("utc_day")
-    stored = matching(hourly.select("*", day), staged.select("sensor_id", day))
-
-    def winner(in_hour: Column) -> dict[str, Column]:
-        stored_seq, staged_seq = F.when(in_hour, F.col("stored_seq")), F.when(in_hour, F.col("ingest_seq"))
-        is_new = F.count(stored_seq) == 0
-        value = F.when(is_new, F.min_by("value", staged_seq)).otherwise(F.min_by("value", stored_seq))
-        return {"value": value, "is_new": is_new}
-
-    both = stack(stored.withColumnRenamed("ingest_seq", "stored_seq"), staged)
-    readings = aggregate_hours(both, winner).where(is_concentration(F.col("value")))
+    keys = pushed.where(has_key()).select(*READING_KEY)
+    near = Table(spark, readings_table, layouts.READINGS).footprint(keys).near
+    if not keys.subtract(near.select(*READING_KEY)).isEmpty():
+        raise ValueError(f"push the staged readings to {readings_table} before refreshing {table}")
+
+    touched = matching(near.select("*", day), keys.select("sensor_id", day))
+    readings = usable_readings(touched, is_new=F.col("loaded_by").isNotNull())
     with Scratch(spark) as scratch:
         summary.upsert(scratch.snapshot(summarise_days(readings, F.bool_or("is_new").alias("refreshed"))))
     return summary.read()
 
 
+def build_site_hours(hourly: DataFrame, sites: DataFrame, table: str, pollutants: Sequence[str] = POLLUTANTS) -> int:
+    """Write one row per site and hour, with a column for each pollutant, to the named table, split by month.
+
+    Returns the number of readings left out because no site lists their sensor; ``<table>_unlisted`` has them by sensor.
+    """
+    rows = site_hours(hourly, sites, pollutants)
+    publish(rows, table, Layout(rows.schema.toNullable().toDDL(), splits=(Period("month", "hour_start"),)))
+    unlisted = publish(unlisted_sensors(hourly, sites, pollutants), layouts.unlisted_of(table), layouts.SENSOR_COUNTS)
+    if n_readings := unlisted.agg(total("n_readings")).first()[0]:
+        log.warning("%s leaves out %d readings of sensors that no site lists", table, n_readings)
+    return n_readings
+
+
 def build_region_report(
     hourly: DataFrame, sites: DataFrame, boxes: DataFrame, table: str, pollutant: str = PM25
 ) -> DataFrame:

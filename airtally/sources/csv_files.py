@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -26,13 +28,18 @@ _STRICT = {"enforceSchema": "false", "mode": "FAILFAST"}
 _READ_OPTIONS = _DIALECT | _STRICT | {"lineSep": "\n", "multiLine": "true"}
 
 
-def write_readings_csv(readings: DataFrame, folder: str, per_extract: bool = False) -> None:
+def write_readings_csv(readings: DataFrame, folder: str, per_extract: bool = False, order: Sequence[str] = ()) -> None:
     """Write the nine reading columns to ``<folder>/readings``, replacing the earlier output there.
 
-    With ``per_extract``, each ``extract_id`` gets a folder of its own. Text survives a round trip
-    unchanged, except that empty text comes back null.
+    With ``per_extract``, each ``extract_id`` gets a folder of its own. With an ``order``, the copies of a
+    sensor-hour are written in that order, by file name and line. Text survives a round trip unchanged, except
+    that empty text comes back null.
     """
     split = ["extract_id"] if per_extract else []
+    if order:
+        # Rows without an hour are no copies of each other, and need not crowd into one task.
+        apart = F.when(F.col("datetime_from_utc").isNull(), F.xxhash64(*order))
+        readings = readings.repartition(*schemas.READING_KEY, apart).sortWithinPartitions(*split, *order)
     writer = readings.select(*schemas.READING_COLUMNS, *split).write.options(**_WRITE_OPTIONS)
     writer.partitionBy(*split).mode("overwrite").csv(f"{folder}/readings")
 
@@ -46,6 +53,11 @@ def read_readings_csv(spark: SparkSession, folder: str, per_extract: bool = Fals
     return readings.select("extract_id", *schemas.READING_COLUMNS)
 
 
+def in_file_order(scanned: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number the rows of a scan of files in ``ingest_seq``, by file name and then by their place in the file."""
+    return with_line_numbers(scratch.snapshot(scanned.select("*", *_origin())))
+
+
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files of one unknown layout, detecting the column types from all their values.
 
@@ -69,16 +81,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A large file is read in several blocks. ``ingest_seq`` is unique, and counts up by one within a block.
     """
-    return (
-        spark.read.options(recursiveFileLookup="true", lineSep="\n")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("ingest_seq"),
-            F.rtrim("value", F.lit("\r")).alias("line"),
-        )
-    )
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folder)
+    return lines.select(*_origin(), F.rtrim("value", F.lit("\r")).alias("line"))
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -88,15 +92,30 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(stored_lines: DataFrame) -> DataFrame:
-    """Add each line's ``line_no`` in its file, from the blocks' line counts and without a sort.
+    """Add each line's ``line_no`` in its file, and let ``ingest_seq`` count all lines by file name and number.
 
-    The lines must have been stored, since a second scan of the files may cut other blocks.
+    Only the line counts of the blocks are sorted, one row per input split. The lines must have been stored,
+    since a second scan of the files may cut other blocks.
     """
-    so_far = Window.partitionBy("file_name").orderBy("block")
+    decoded = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    shifts = {
+        "in_file": F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("last_seq"),
+        "overall": F.sum("n_lines").over(Window.orderBy("path", "block")) - F.col("last_seq"),
+    }
     blocks = (
         stored_lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("ingest_seq").alias("last_seq"))
-        .select("file_name", "block", (F.sum("n_lines").over(so_far) - F.col("last_seq")).alias("shift"))
+        .agg(decoded.alias("path"), F.count("*").alias("n_lines"), F.max("ingest_seq").alias("last_seq"))
+        .withColumns(shifts)
+        .drop("n_lines", "last_seq")
     )
-    shifted = stored_lines.join(broadcast_if_small(blocks, row_weight=10), ["file_name", "block"])
-    return shifted.withColumn("line_no", F.col("ingest_seq") + F.col("shift")).drop("block", "shift")
+    shifted = stored_lines.join(broadcast_if_small(blocks, row_weight=20), ["file_name", "block"])
+    numbers = {name: F.col("ingest_seq") + F.col(shift) for name, shift in zip(("line_no", "ingest_seq"), shifts)}
+    return shifted.withColumns(numbers | {"file_name": F.col("path")}).drop("block", "path", *shifts)
+
+
+def _origin() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("ingest_seq"),
+    ]

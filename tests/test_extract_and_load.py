@@ -19,7 +19,22 @@ from airtally.schemas import READING_COLUMNS
 from airtally.session import overridden
 from airtally.sources.csv_files import read_readings_csv, write_readings_csv
 from airtally.sources.staging import read_staged, read_staged_by_name, stage_by_name
-from tests.builders import INF, NAN, at, entry, frame, hourly, page, reading, responses, rows_of, site, sites, staged
+from tests.builders import (
+    INF,
+    NAN,
+    at,
+    entry,
+    frame,
+    hourly,
+    page,
+    reading,
+    responses,
+    rows_of,
+    site,
+    sites,
+    staged,
+    values_of,
+)
 from tests.comparing import assert_same_table
 from tests.faults import stopped_at
 
@@ -84,6 +99,18 @@ def test_a_half_saved_batch_leaves_no_repeats_and_a_finished_extract_stays_as_it
     assert job.readings().count() == 9
 
 
+def test_a_resumed_extract_takes_up_the_pages_that_were_retried(spark, sandbox, landed):
+    job = ResumableExtract(spark, sandbox.path("extract"))
+    job.run(landed, save_interval=9)
+    retried = landed.union(responses(spark, page(2, 2, entry(at(8))), page(1, 1, entry(at(7))), first_id=100))
+    assert [job.run(retried, save_interval=1) for _ in range(2)] == [1, 0]
+
+    unbroken = ResumableExtract(spark, sandbox.path("unbroken"))
+    unbroken.run(retried, save_interval=9)
+    assert rows_of(job.readings()) == rows_of(unbroken.readings())
+    assert values_of(job.readings().where("sensor_id = 2"), "datetime_from_utc") == [at(0), at(1), at(8), at(9)]
+
+
 def test_restaging_a_name_leaves_the_others_untouched(spark, sandbox):
     folder = sandbox.path("staging")
     arguments = [("a", "ca", at(0)), ("b", "nv", at(0)), ("c", "ca", at(1))]
@@ -113,12 +140,28 @@ def test_a_bulk_load_matches_columns_by_name_and_validates_before_it_replaces(sp
     assert bad_lines == [("reordered.csv", 3, "ppm,x,two", "bad_type"), ("reordered.csv", 4, "ppm,2", "bad_shape")]
 
     with pytest.raises(LoadError, match="was not replaced"):
-        bulk_load(spark, folder_with(tmp_path / "bad", headless="\n1,2\n"), table)
-    with pytest.raises(LoadError, match="0 of 0 lines"):
+        bulk_load(spark, folder_with(tmp_path / "bad", headless="\n1,2\n"), table, max_bad_share=0.5)
+    with pytest.raises(LoadError, match="no files"):
         bulk_load(spark, folder_with(tmp_path / "empty"), table)
     assert rows_of(spark.table(table), "sensor_id", "units") == [(1, ' a,"b" '), (1, ' a,"b" '), (2, "ppm"), (3, None)]
 
 
+def test_the_good_lines_replace_the_table_however_many_are_bad(spark, sandbox, tmp_path):
+    table = load.replace_readings(hourly(spark, [reading(9, at(0))]), sandbox.table("readings")).name
+    assert bulk_load(spark, folder_with(tmp_path / "csv", mostly_bad="sensor_id\nx\ny\n1"), table) == LoadReport(1, 2)
+    assert values_of(spark.table(table), "sensor_id") == [1]
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "1g"])
+def test_loaded_rows_arrive_by_file_name_and_line_however_files_are_split(spark, sandbox, tmp_path, split_bytes):
+    numbers = {"a b": range(5), "a!": range(5, 400), "a+": range(400, 420)}
+    files = {name: "\n".join(["sensor_id", *map(str, own)]) for name, own in numbers.items()}
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        bulk_load(spark, folder_with(tmp_path / "csv", **files), sandbox.table("readings"))
+    arrivals = rows_of(spark.table(sandbox.table("readings")), "ingest_seq", "sensor_id")
+    assert [sensor_id for _, sensor_id in arrivals] == list(range(420))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, sandbox, tmp_path):
     lines = ["sensor_id", *(f"bad {n}" if n % 500 == 0 else str(n) for n in range(2, 3001))]
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -146,3 +189,16 @@ def test_a_backfill_fails_if_a_step_loses_rows(spark, sandbox, register, landed,
     with pytest.raises(LoadError, match="4 .* but 2"):
         load.backfill(register, landed, sandbox.path("csv"), sandbox.table("readings"), sandbox.table("ledger"))
     assert rows_of(spark.table(sandbox.table("ledger")).where("status = 'FAILED'"), "job_name") == [("backfill_load",)]
+
+
+def test_a_backfill_that_reads_nothing_leaves_a_filled_table_alone_unless_told(spark, sandbox, register, landed):
+    table = load.replace_readings(hourly(spark, [reading(9, at(0))]), sandbox.table("readings"))
+    mistyped = Selection(pollutant="pm2.5")
+    arguments = (register, landed, sandbox.path("csv"), table.name, sandbox.table("ledger"), mistyped)
+    with pytest.raises(LoadError, match="no rows"):
+        load.backfill(*arguments)
+    assert values_of(table.read(), "sensor_id") == [9]
+    assert "FAILED" in values_of(spark.table(sandbox.table("ledger")), "status")
+
+    load.backfill(*arguments, allow_empty=True)
+    assert table.read().isEmpty()

@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from airtally import schemas
+from airtally.config import TimeRange
 from airtally.operators.runs import current_state
 from airtally.operators.summaries import daily_summary
 from airtally.plans import layouts, maintain, push, reports
+from airtally.plans.extract import NamedExtract
 from airtally.plans.load import replace_readings
 from airtally.plans.maintain import CompactionReport
 from airtally.plans.push import PushReport
 from airtally.sources.tables import Table
-from tests.builders import NAN, at, entry, frame, hourly, page, reading, responses, rows_of, site, staged, ticking_clock
+from tests.builders import (
+    NAN,
+    at,
+    entry,
+    files_of,
+    folders_of,
+    frame,
+    hourly,
+    page,
+    reading,
+    responses,
+    rows_of,
+    site,
+    sites,
+    staged,
+    ticking_clock,
+)
 from tests.faults import stopped_at
 
 YEARS_AGO = at(days=-2000)
@@ -100,6 +122,85 @@ def test_a_backlog_goes_on_from_the_run_that_failed(spark, sandbox, table):
     ]
 
 
+def test_a_bad_extract_fails_only_its_own_run(spark, sandbox, table):
+    asked = [{"extract_id": name, "requested_at": at(hour)} for hour, name in enumerate("abc")]
+    supplies = [reading(2, at(hour), 30.0 + hour, extract_id=name) for hour, name in enumerate("abc")]
+    staged(spark, supplies).write.parquet(sandbox.path("staging"))
+    unreadable = F.when(F.col("extract_id") == "b", F.raise_error("unreadable")).otherwise(F.col("value"))
+    rows = spark.read.parquet(sandbox.path("staging")).withColumn("value", unreadable)
+    with pytest.raises(Exception, match="unreadable"):
+        push.load_backlog(frame(spark, schemas.EXTRACT_REQUESTS, asked), rows, table, sandbox.table("ledger"))
+
+    runs = rows_of(current_state(spark.table(sandbox.table("ledger"))), "start_time", "status", "n_entries")
+    assert runs == [(at(0), "SUCCESS", 2), (at(1), "FAILED", 2), (at(2), "SUCCESS", 2)]
+    assert stored_values(spark, table) == [10, 11, 12, 30, 32]
+
+
+def test_a_csv_push_that_is_stopped_and_repeated_adds_no_row_or_reject_twice(spark, sandbox, table, tmp_path):
+    # The damaged lines are made up for the test.
+    stored_hour, new_hour = "2024-01-01T00:00:00Z", "2024-01-01T05:00:00Z"
+    (tmp_path / "b.csv").write_text(f"sensor_id,value,datetime_from_utc\n1,21,{new_hour}\n1,22,{stored_hour}\n\n1,x,\n")
+    (tmp_path / "a.csv").write_text(f"datetime_from_utc,sensor_id,value\n,1,19\n{new_hour},1,20\ncut\n")
+    arguments = (spark, str(tmp_path), table, sandbox.table("ledger"), ticking_clock())
+    with stopped_at(Table, "append_new"):
+        push.push_csv(*arguments)
+    assert push.push_csv(*arguments) == PushReport(rows_inserted=1, duplicates_skipped=2, null_keys=1, bad_lines=2)
+    assert push.push_csv(*arguments).rows_inserted == 0
+
+    assert stored_values(spark, table) == [10, 11, 12, 20]
+    refused = rows_of(spark.table(layouts.bad_lines_of(table)), "line", "outcome")
+    assert refused == [(",1,19", "null_key"), ("1,x,", "bad_type"), ("cut", "bad_shape")]
+
+
+def test_a_named_extract_of_the_active_sites_is_pushed_once_and_leaves_other_names_alone(spark, sandbox, table):
+    last_reports = {1: "2025-07-30T00:00:00Z", 2: "2025-07-20T00:00:00Z"}
+    register = sites(spark, *(site(n, 35.0, -120.0, n, datetime_last={"utc": utc}) for n, utc in last_reports.items()))
+    first = page(1, 1, entry(at(1), 20), entry(at(2), 21), entry(at(2), 22), entry(at(99), 23), extract_id="z")
+    landed = responses(spark, first, page(1, 1, entry(at(2), 24)), page(2, 1, entry(at(2), 25)))
+    extract = NamedExtract(sandbox.path("staging"), "air", "c/a", TimeRange(at(0), at(days=1)))
+    other = replace(extract, time_range=TimeRange(at(0)))
+    other.stage(register, landed)
+    other_files = set(Path(other.folder).rglob("*"))
+
+    arguments, clock = (register, landed, extract, table, sandbox.table("ledger")), ticking_clock()
+    assert push.extract_and_push(*arguments, clock=clock) == PushReport(1, 3, 0)
+    assert push.extract_and_push(*arguments, clock=clock) == PushReport(0, 4, 0)
+    assert (extract.name, other.name) == ("air_c/a_20240101_to_20240102", "air_c/a_20240101_to_open")
+    assert stored_values(spark, table) == [10, 11, 12, 21] and set(Path(other.folder).rglob("*")) == other_files
+
+
+def test_record_ends_follow_every_write_and_reread_only_what_changed(spark, sandbox, many_buckets):
+    stored = [reading(1, YEARS_AGO), reading(1, at(0)), reading(2, at(3))]
+    readings = replace_readings(hourly(spark, stored), sandbox.table("readings"))
+
+    def ends():
+        return rows_of(push.record_ends(readings).groupBy("sensor_id").agg(F.max("datetime_to_utc")))
+
+    assert ends() == [(1, at(1)), (2, at(4))]
+    # A file that can no longer be read shows that its partition is left alone.
+    next(Path(sandbox.path("tables/readings")).glob("utc_month=2018-*/*/*.parquet")).write_text("spoilt")
+    readings.append(hourly(spark, [reading(1, at(7))]).withColumn("loaded_by", F.lit("by hand")))
+    assert ends() == [(1, at(8)), (2, at(4))]
+    replace_readings(hourly(spark, [reading(1, at(days=-40))]), readings.name)
+    assert ends() == [(1, at(1, days=-40))]
+
+
+def test_a_merge_writes_only_the_changed_partition_and_that_once(spark, sandbox, many_buckets, monkeypatch):
+    stored = [reading(sensor_id, at(days=day)) for sensor_id in range(1, 5) for day in (0, 40)]
+    table = replace_readings(hourly(spark, stored), sandbox.table("readings")).name
+    before, finish, saved = files_of(spark, table), Table._finish_rewrite, []
+
+    def noting_saved_files(self, path, **pending):
+        saved.extend(file.name for file in Path(path.removeprefix("file:")).rglob("*.parquet"))
+        finish(self, path, **pending)
+
+    monkeypatch.setattr(Table, "_finish_rewrite", noting_saved_files)
+    assert maintain.merge_revisions(staged(spark, [reading(1, at(0), 2.0)]), table) == {"updated": 1}
+    after = files_of(spark, table)
+    assert len(folders_of(before)) > 2 and len(folders_of(before ^ after)) == 1
+    assert [Path(file).name for file in after - before] == saved
+
+
 def test_compaction_in_place_keeps_first_arrivals(spark, sandbox):
     stored = [reading(1, at(0), None), reading(1, at(0), 2.0), reading(1, None, 3.0), reading(2, at(0), 4.0)]
     table = replace_readings(hourly(spark, stored), sandbox.table("readings"))
@@ -142,23 +243,29 @@ def test_a_listing_replaces_its_sites_whole_and_keeps_the_others(spark, sandbox)
 def test_cleaning_counts_the_first_reason_of_each_reject(spark, sandbox):
     rows = [reading(None, at(0), -1.0), reading(1, at(0), NAN), reading(1, at(0), -1.0, coverage_pct=1.0)]
     rows += [reading(1, at(0), 5.0, coverage_pct=49.9), reading(1, at(0), 0.0, coverage_pct=50.0)]
-    counts = maintain.clean(hourly(spark, rows), sandbox.table("clean"), min_coverage=50)
+    for _ in range(2):
+        counts = maintain.clean(hourly(spark, rows), sandbox.table("clean"), min_coverage=50)
+    assert spark.table(layouts.rejects_of(sandbox.table("clean"))).count() == 4
     assert counts == {"null_key": 1, "null_value": 1, "negative_value": 1, "low_coverage": 1}
     assert rows_of(spark.table(sandbox.table("clean")), *schemas.READING_COLUMNS) == [tuple(rows[-1].values())]
 
 
 def test_a_table_that_is_cleaned_in_place_keeps_its_rejects(spark, table):
     assert maintain.clean(spark.table(table), table, min_coverage=101) == {"low_coverage": 3}
+    assert maintain.clean(spark.table(table), table, min_coverage=101) == {}
     assert (stored_values(spark, table), stored_values(spark, layouts.rejects_of(table))) == ([], [10, 11, 12])
 
 
-def test_a_refreshed_summary_equals_a_rebuild(spark, sandbox, table, batch):
-    stored, summary = spark.table(table), sandbox.table("summary")
-    reports.build_daily_summary(stored, summary)
-    once = rows_of(reports.refresh_daily_summary(stored, batch, summary))
-    twice = reports.refresh_daily_summary(stored, batch, summary)
+def test_refreshes_follow_their_pushes_in_any_order_and_equal_a_rebuild(spark, sandbox, table, batch):
+    summary, second = sandbox.table("summary"), staged(spark, [reading(2, at(2), 25.0)], first_seq=2000)
+    reports.build_daily_summary(spark.table(table), summary)
+    with pytest.raises(ValueError, match="push the staged readings"):
+        reports.refresh_daily_summary(table, batch, summary)
 
-    rebuilt = daily_summary(stored.unionByName(batch, allowMissingColumns=True))
-    assert rows_of(twice) == once
-    assert rows_of(twice, *rebuilt.columns) == rows_of(rebuilt)
-    assert rows_of(twice, "mean_value", "refreshed") == [(11, False), (21, True), (23, True)]
+    batch.union(second).write.parquet(sandbox.path("staging"))
+    push.push_staged(spark, sandbox.path("staging"), table, sandbox.table("ledger"))
+    for pushed in (second, batch, second):
+        refreshed = reports.refresh_daily_summary(table, pushed, summary)
+    rebuilt = daily_summary(spark.table(table))
+    assert rows_of(refreshed, *rebuilt.columns) == rows_of(rebuilt)
+    assert rows_of(refreshed, "mean_value", "refreshed") == [(11, False), (21, True), (24, True)]

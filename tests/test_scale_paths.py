@@ -68,11 +68,21 @@ def test_a_salted_join_spreads_one_key_over_tasks_and_loses_no_pair(spark):
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
 
 
-def test_a_batch_is_compared_only_with_its_own_sensors_and_months(spark, sandbox):
+def test_a_batch_is_compared_only_with_its_own_sensors_and_months(spark, sandbox, many_buckets, capsys):
     stored = [reading(sensor_id, at(days=day)) for sensor_id in (1, 2) for day in (0, 40, 70)]
     table = replace_readings(hourly(spark, stored), sandbox.table("readings"))
     batch = hourly(spark, [reading(1, at(days=1)), reading(2, at(days=71))])
-    assert rows_of(table.near(batch), "sensor_id", layouts.READING_MONTHS.name) == [(1, "2024-01"), (2, "2024-03")]
+    near = table.footprint(batch).near
+    assert rows_of(near, "sensor_id", layouts.READING_MONTHS.name) == [(1, "2024-01"), (2, "2024-03")]
+    near.explain("formatted")
+    (pruning,) = re.findall(r"PartitionFilters: (.*)", capsys.readouterr().out)
+    assert re.search(r"utc_month#\d+ IN \(2024-01,2024-03\)", pruning) and re.search(r"bucket#\d+ IN", pruning)
+
+
+def test_jobs_on_tables_with_buckets(spark, awkward_dir, many_buckets):
+    names = ["push_staged_new_rows", "pull_and_push_latest", "upsert_revised_readings", "refresh_daily_summary"]
+    names += ["compact_hourly", "stream_reporting_sessions", "stream_sensor_coverage"]
+    assert_all_match(spark, awkward_dir, *names)
 
 
 @pytest.mark.parametrize(
@@ -112,7 +122,9 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir, capsy
 
 
 def test_flattening_parses_a_body_once(plan_of):
-    assert plan_of("scan_measurements").count("from_json(") == 1
+    of_whole_bodies = re.findall(r"(THEN )?from_json\(StructField\(seal_", plan_of("scan_measurements"))
+    # The second is the fallback for the bodies on which the first stumbles.
+    assert sorted(of_whole_bodies) == ["", "THEN "]
 
 
 def test_a_table_known_to_be_unique_gives_the_same_figures_with_one_shuffle(spark, awkward_dir, capsys):
