@@ -1,5 +1,6 @@
 """Continuous jobs on folders into which Parquet files arrive.
 
-A newly found sensor brings years of history, so by default no stream has a watermark and no row is ever
-too late. State is kept in RocksDB, off the heap, and each batch writes only the rows that it changed.
+A newly found sensor brings years of history, so no stream has a watermark and no row is ever too late. What a
+stream has to remember of single rows is kept in tables beside its report, split by time and sensor. A batch reads
+and writes only the partitions that its rows fall in, and so costs the same however long the history is.
 """

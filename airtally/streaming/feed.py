@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.balance import full_width
 from airtally.scratch import Scratch
 from airtally.session import overridden
-from airtally.sources.tables import Table
 
 # Takes a batch, its label and a scratch folder. After a stop, the last batch comes again with the same label.
 BatchStep = Callable[[DataFrame, str, Scratch], None]
@@ -75,11 +74,6 @@ class Feed:
         stream_id.set_result(query.id)
         return query
 
-    def keep_current(self, aggregate: DataFrame, table: Table) -> StreamingQuery:
-        """Start a stream that writes the changed rows of an ``aggregate`` over their old ones in ``table``."""
-        table.ensure()
-        return self.start(aggregate, lambda changed, _, scratch: table.upsert(scratch.snapshot(changed)), "update")
-
 
 def replay(
     rows: DataFrame, arrival: Column, folder: str, stream: Callable[[Feed], StreamingQuery], slices: int = 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +12,20 @@ from airtally import schemas
 from airtally.operators.paging import PAGE_KEY, hour_responses, readings_of
 from airtally.plans import layouts
 from airtally.plans.ledger import Clock, Ledger, utc_now
-from airtally.plans.push import append_first_arrivals, set_aside_null_keys
+from airtally.plans.push import append_first_arrivals
 from airtally.scratch import Scratch, path_exists
 from airtally.sources.responses import parse_bodies
 from airtally.sources.staging import with_arrival_order
 from airtally.sources.tables import Layout, Table
 from airtally.streaming.feed import Feed
 
-TAKEN_PAGES = Layout("extract_id string, sensor_id bigint, page int, response_id bigint, loaded_by string", PAGE_KEY)
+TAKEN_PAGES = Layout(
+    "extract_id string, sensor_id bigint, page int, response_id bigint, loaded_by string",
+    ("sensor_id", "extract_id", "page"),
+    (layouts.EXTRACT_FOLDERS,),
+    "sensor_id",
+)
+REJECTED_PAGES = replace(layouts.REJECTED_RESPONSES, splits=(layouts.EXTRACT_FOLDERS,))
 
 
 def ingest_staged(
@@ -30,10 +38,11 @@ def ingest_staged(
     readings = Table(spark, table, layouts.READINGS).ensure()
     ledger = Ledger(spark, ledger_table, clock)
 
-    def step(batch: DataFrame, label: str, _: Scratch) -> None:
+    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
         with ledger.track("ingest_staged", notes=label) as run:
-            set_aside_null_keys(batch, table)
-            run.record(append_first_arrivals(batch, readings, label))
+            footprint, _ = append_first_arrivals(batch.withColumn("loaded_by", F.lit(label)), readings)
+            # A batch that comes again is credited with what its first attempt had appended, too.
+            run.record(readings.read(footprint.partitions).where(F.col("loaded_by") == label))
 
     return feed.start(with_arrival_order(feed.read(spark, schemas.STAGED_HOURLY)), step)
 
@@ -47,7 +56,7 @@ def flatten_pages(
     Each batch is staged in a folder of its own, in the form that a push reads.
     """
     taken = Table(spark, pages_table, TAKEN_PAGES).ensure()
-    rejects = Table(spark, layouts.rejects_of(pages_table), layouts.REJECTED_RESPONSES).ensure()
+    rejects = Table(spark, layouts.rejects_of(pages_table), REJECTED_PAGES).ensure()
     unusable = F.col("problem").isNotNull()
 
     def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
@@ -56,11 +65,14 @@ def flatten_pages(
             return
         parsed = parse_bodies(batch).drop("results")
         assessed = scratch.snapshot(parsed.withColumn("body", F.when(unusable, F.col("body"))))
-        rejects.append_new(assessed.where(unusable))
+        refused = assessed.where(unusable)
+        rejects.append_new(refused, rejects.read(rejects.partitions_of(refused)))
 
         pages = assessed.where(~unusable).groupBy(*PAGE_KEY).agg(F.min("response_id").alias("response_id"))
-        taken.append_new(pages.withColumn("loaded_by", F.lit(label)), taken.near(pages))
-        fresh = taken.read().where(F.col("loaded_by") == label)
+        known = taken.footprint(pages).near
+        earlier = known.where(F.col("loaded_by") != label)
+        fresh = scratch.snapshot(pages.join(earlier, list(PAGE_KEY), "left_anti").withColumn("loaded_by", F.lit(label)))
+        taken.append_new(fresh, known.where(F.col("loaded_by") == label))
         readings_of(batch, fresh).withColumn("staged_at", F.lit(clock())).write.mode("overwrite").parquet(target)
 
     return feed.start(hour_responses(feed.read(spark, schemas.API_PAGES)), step)

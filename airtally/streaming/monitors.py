@@ -7,80 +7,107 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import schemas
-from airtally.balance import broadcast_if_small
+from airtally.balance import broadcast_if_small, matching
 from airtally.config import BACKFILL_RANGE, PM25, PM25_LIMIT, TimeRange
-from airtally.functions.numbers import is_concentration, is_finite
-from airtally.functions.times import HOUR, MINUTE, add_seconds, slot_number, slot_start, utc_day
+from airtally.functions.numbers import is_concentration, is_finite, total
+from airtally.functions.times import HOUR, MINUTE, add_seconds, slot_number, slot_start
 from airtally.operators.arrivals import has_key, stack
 from airtally.operators.coverage import presence_pct
 from airtally.operators.series import merge_spans
 from airtally.operators.sites import region_members
 from airtally.schemas import READING_KEY, RUN_KEY, RUNNING
 from airtally.scratch import Scratch
-from airtally.sources.tables import Layout, Partitioning, Table
+from airtally.sources.partitions import Period
+from airtally.sources.tables import Layout, Table
 from airtally.streaming.feed import Feed
 
+# The reports.
+
 HOURLY_MEANS = Layout(
     "sensor_id bigint, hour_start timestamp, n_measurements bigint, mean_value double, max_value double",
     ("sensor_id", "hour_start"),
-    Partitioning("date", "hour_start"),
+    (Period("date", "hour_start"),),
+    "sensor_id",
 )
 LATEST_READINGS = Layout(
     "sensor_id bigint, datetime_from_utc timestamp, value double, units string, pollutant string, ingest_seq bigint",
     ("sensor_id",),
+    bucketed_by="sensor_id",
 )
-COVERAGE = Layout("sensor_id bigint, observations bigint, presence_pct double, distinct_hours bigint", ("sensor_id",))
-COVERAGE_BLOCKS = Layout(
-    "sensor_id bigint, block_start timestamp, observations bigint, distinct_hours int",
-    ("sensor_id", "block_start"),
-    Partitioning("year", "block_start"),
+COVERAGE = Layout(
+    "sensor_id bigint, observations bigint, presence_pct double, distinct_hours bigint",
+    ("sensor_id",),
+    bucketed_by="sensor_id",
 )
 SESSIONS = Layout(
     "sensor_id bigint, first_utc timestamp, last_utc timestamp, n_times bigint",
     ("sensor_id", "first_utc"),
-    Partitioning("month", "last_utc"),
+    (Period("date", "last_utc"),),
+    "sensor_id",
 )
 ALERTS = Layout(
     "region_code string, hour_start timestamp, n_sensors bigint, max_value double",
     ("region_code", "hour_start"),
-    Partitioning("year", "hour_start"),
+    (Period("month", "hour_start"),),
 )
 OPEN_RUNS = Layout("job_id string, job_name string, start_time timestamp, superseded boolean", RUN_KEY)
 
-# The coverage stream remembers a sensor's hours as bits, in blocks of this many 64-bit words.
-_WORDS_PER_BLOCK = 8
+# What the streams remember, in ``<table>_seen``.
+
+_BY_DATE = (Period("date", "datetime_from_utc"),)
+SEEN_MEASUREMENTS = Layout(
+    "sensor_id bigint, datetime_from_utc timestamp, value double", (*READING_KEY, "value"), _BY_DATE, "sensor_id"
+)
+SEEN_TIMES = Layout(
+    "sensor_id bigint, datetime_from_utc timestamp, loaded_by string", READING_KEY, _BY_DATE, "sensor_id"
+)
+SEEN_HOURS = Layout(
+    "sensor_id bigint, block_start timestamp, hours bigint",
+    ("sensor_id", "block_start"),
+    (Period("month", "block_start"),),
+    "sensor_id",
+)
+SEEN_HIGH_HOURS = Layout(
+    "sensor_id bigint, hour_start timestamp", ("sensor_id", "hour_start"), (Period("month", "hour_start"),), "sensor_id"
+)
+SEEN_CLOSINGS = Layout(
+    "job_id string, job_name string, start_time timestamp", RUN_KEY, (Period("month", "start_time"),)
+)
+LATEST_STARTS = Layout("job_name string, latest_start timestamp", ("job_name",), bucketed_by="job_name")
+
+_HOURS_PER_BLOCK = 64
 
 
-def hourly_means(spark: SparkSession, feed: Feed, table: str, max_lateness: str | None = None) -> StreamingQuery:
+def hourly_means(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each sensor's hourly count, mean and peak of its raw measurements. An exact repeat counts once.
 
-    To know a repeat however late it comes, the stream remembers every measurement. Where deliveries have
-    a known ``max_lateness`` such as ``"7 days"``, pass it: older state is then let go, and later rows too.
+    A batch adds its new measurements to those seen, and works out afresh the sensor-hours that it touches.
     """
-    measurements = (
-        feed.read(spark, schemas.MEASUREMENTS)
-        .where(has_key() & is_concentration(F.col("value")))
-        # State compares bits, and would tell -0.0 from 0.0.
-        .select(*READING_KEY, F.abs("value").alias("value"))
-    )
-    if max_lateness:
-        measurements = measurements.withWatermark("datetime_from_utc", max_lateness)
-    means = (
-        measurements.dropDuplicates()
-        .groupBy("sensor_id", F.window("datetime_from_utc", "1 hour"))
-        .agg(
-            F.count("*").alias("n_measurements"),
-            F.avg("value").alias("mean_value"),
-            F.max("value").alias("max_value"),
+    means, seen = Table(spark, table, HOURLY_MEANS).ensure(), _memory(spark, table, SEEN_MEASUREMENTS)
+    hour = slot_start("datetime_from_utc", HOUR).alias("hour_start")
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sensor_id", "hour_start").agg(
+            F.count("*").alias("n_measurements"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value")
         )
-        .withColumn("hour_start", F.col("window.start"))
-        .drop("window")
-    )
-    return feed.keep_current(means, Table(spark, table, HOURLY_MEANS))
+
+    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
+        arrived = scratch.snapshot(batch.distinct())
+        footprint = seen.footprint(arrived)
+        seen.append_new(arrived, footprint.near)
+        known = seen.read(footprint.partitions).select("*", hour)
+        means.upsert(scratch.snapshot(matching(known, arrived.select("sensor_id", hour), summarise)), label)
+
+    usable = feed.read(spark, schemas.MEASUREMENTS).where(has_key() & is_concentration(F.col("value")))
+    return feed.start(usable.select(*READING_KEY, "value"), step)
 
 
 def latest_readings(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep each sensor's newest usable staged reading; of several for that hour, the first to have arrived."""
+    """Keep each sensor's newest usable staged reading; of several for that hour, the first to have arrived.
+
+    This is the only stream with state of its own: one row per sensor.
+    """
+    latest = Table(spark, table, LATEST_READINGS).ensure()
     reading = F.struct("datetime_from_utc", "value", "units", "pollutant", "ingest_seq")
     newest = (
         feed.read(spark, schemas.STAGED_HOURLY)
@@ -89,7 +116,7 @@ def latest_readings(spark: SparkSession, feed: Feed, table: str) -> StreamingQue
         .agg(F.max_by(reading, F.struct("datetime_from_utc", F.bitwise_not("ingest_seq"))).alias("reading"))
         .select("sensor_id", "reading.*")
     )
-    return feed.keep_current(newest, Table(spark, table, LATEST_READINGS))
+    return feed.start(newest, lambda changed, label, scratch: latest.upsert(scratch.snapshot(changed), label), "update")
 
 
 def sensor_coverage(
@@ -97,34 +124,30 @@ def sensor_coverage(
 ) -> StreamingQuery:
     """Keep each sensor's observations beside its exact number of distinct hours, which shows its repeats.
 
-    State holds a bit per hour rather than a row. A block takes the hours that start at the same time past
-    the hour, so starts at half past or at odd seconds stay apart. The counts per block are kept in
-    ``<table>_blocks``, from which the report is added up.
+    The hours seen are remembered as bits, 64 to a row. A block takes the hours that start at the same time past
+    the hour, so starts at half past or at odd seconds stay apart. A batch adds its counts to its sensors' rows.
     """
-    coverage = Table(spark, table, COVERAGE).ensure()
-    blocks = Table(spark, f"{table}_blocks", COVERAGE_BLOCKS).ensure()
-
-    def step(changed: DataFrame, _: str, scratch: Scratch) -> None:
-        blocks.upsert(scratch.snapshot(changed))
-        coverage.replace(
-            blocks.read()
-            .groupBy("sensor_id")
-            .agg(F.sum("observations").alias("observations"), F.sum("distinct_hours").alias("distinct_hours"))
-            .withColumn("presence_pct", presence_pct(F.col("observations"), time_range))
-        )
+    coverage, seen = Table(spark, table, COVERAGE).ensure(), _memory(spark, table, SEEN_HOURS)
+    block, counts = list(SEEN_HOURS.key), ("observations", "distinct_hours")
+    place = F.pmod(slot_number("datetime_from_utc", HOUR), _HOURS_PER_BLOCK).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    hour = F.col("hour_in_block")
-    block_start = F.coalesce(add_seconds("datetime_from_utc", -hour * HOUR), F.timestamp_seconds(F.lit(0)))
-    bit = F.expr("shiftleft(1L, hour_in_block % 64)")
-    words = [F.bit_or(F.when(F.shiftright(hour, 6) == word, bit).otherwise(0)) for word in range(_WORDS_PER_BLOCK)]
-    counts = (
-        feed.read(spark, schemas.HOURLY)
-        .where(F.col("sensor_id").isNotNull())
-        .withColumn("hour_in_block", F.pmod(slot_number("datetime_from_utc", HOUR), 64 * _WORDS_PER_BLOCK).cast("int"))
-        .groupBy("sensor_id", block_start.alias("block_start"))
-        .agg(F.count("datetime_from_local").alias("observations"), sum(map(F.bit_count, words)).alias("distinct_hours"))
-    )
-    return feed.start(counts, step, "update")
+    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
+        blocks = batch.groupBy("sensor_id", add_seconds("datetime_from_utc", -place * HOUR).alias("block_start"))
+        arrived = blocks.agg(F.count("datetime_from_local").alias("observations"), F.bit_or(bit).alias("hours"))
+        arrived = scratch.snapshot(arrived)
+        known = seen.footprint(arrived).near.groupBy(*block).agg(F.bit_or("hours").alias("known"))
+        unknown = F.col("hours").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+        news = scratch.snapshot(arrived.join(known, block, "left").withColumn("hours", unknown))
+
+        if coverage.last_rewrite() != label:
+            both = stack(news.withColumn("distinct_hours", F.bit_count("hours")), _rows_for(coverage, news))
+            sums = both.groupBy("sensor_id").agg(*(total(count).alias(count) for count in counts))
+            report = sums.withColumn("presence_pct", presence_pct(F.col("observations"), time_range))
+            coverage.upsert(scratch.snapshot(report), label)
+        seen.append(news.where("hours != 0"))
+
+    return feed.start(feed.read(spark, schemas.HOURLY).where(F.col("sensor_id").isNotNull()), step)
 
 
 def reporting_sessions(
@@ -133,33 +156,31 @@ def reporting_sessions(
     """Keep each sensor's sessions of measurements. A late measurement can join two sessions into one.
 
     Spark's session windows would hold all of a sensor's sessions in one task, and without a watermark emit
-    them all in every batch. Here the new times are merged into the stored sessions that they can reach.
+    them all in every batch. Here the new times are merged into the stored sessions that they can reach, and only
+    the partitions in which a session changes are written.
     """
-    sessions = Table(spark, table, SESSIONS).ensure()
-    months = SESSIONS.partitioning
-    as_spans = {"first_utc": "start", "last_utc": "end", "n_times": "weight"}
+    sessions, seen = Table(spark, table, SESSIONS).ensure(), _memory(spark, table, SEEN_TIMES)
+    columns = ("sensor_id", "first_utc", "last_utc", "n_times")
 
-    def step(new_times: DataFrame, label: str, scratch: Scratch) -> None:
-        # Times within one slot of the silence belong together, so a busy sensor leaves few spans.
-        spans = scratch.snapshot(
-            new_times.groupBy("sensor_id", slot_number("datetime_from_utc", max_silence_seconds).alias("slot")).agg(
-                F.min("datetime_from_utc").alias("start"),
-                F.max("datetime_from_utc").alias("end"),
-                F.count("*").alias("weight"),
-            )
-        )
+    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
         if sessions.last_rewrite() == label:
             return
-        (first_month,) = spans.agg(months.label(utc_day(add_seconds(F.min("start"), -max_silence_seconds)))).first()
-        open_months = [month for month in sessions.partitions() if month >= first_month]
+        arrived = scratch.snapshot(batch.distinct())
+        footprint = seen.footprint(arrived)
+        seen.append_new(arrived.withColumn("loaded_by", F.lit(label)), footprint.near)
+
+        # Times within one slot of the silence belong together, so a busy sensor leaves few spans.
+        new_times = seen.read(footprint.partitions).where(F.col("loaded_by") == label)
+        slots = new_times.groupBy("sensor_id", slot_number("datetime_from_utc", max_silence_seconds).alias("slot"))
+        spans = slots.agg(F.min("datetime_from_utc"), F.max("datetime_from_utc"), F.count("*")).drop("slot")
+        spans = scratch.snapshot(spans.toDF(*columns))
 
-        stored = sessions.read().where(F.col(months.name).isin(open_months)).withColumnsRenamed(as_spans)
-        both = stack(stored, spans).select("sensor_id", *as_spans.values())
-        merged = merge_spans(both, ["sensor_id"], max_silence_seconds).toDF("sensor_id", *as_spans)
-        sessions.rewrite(merged, open_months, label)
+        reached = scratch.snapshot(_sessions_near(sessions, spans, max_silence_seconds).select(*columns))
+        both = reached.union(spans).toDF("sensor_id", "start", "end", "weight")
+        merged = scratch.snapshot(merge_spans(both, ["sensor_id"], max_silence_seconds).toDF(*columns))
+        sessions.upsert(merged.subtract(reached), label, removed=reached.subtract(merged))
 
-    times = feed.read(spark, schemas.MEASUREMENTS).where(has_key()).select(*READING_KEY)
-    return feed.start(times.dropDuplicates(), step)
+    return feed.start(feed.read(spark, schemas.MEASUREMENTS).where(has_key()).select(*READING_KEY), step)
 
 
 def region_alerts(
@@ -176,42 +197,73 @@ def region_alerts(
     Every high row may raise the peak, but only the first of a sensor and hour adds to the sensors. Which
     sensors a region has is settled when the stream starts.
     """
-    value = F.col("value")
-    high = (
-        feed.read(spark, schemas.STAGED_HOURLY)
-        .where(has_key() & (F.col("pollutant") == pollutant) & is_finite(value) & (value > limit))
-        .select("sensor_id", slot_start("datetime_from_utc", HOUR).alias("hour_start"), "value")
-    )
-    first_of_hour = high.drop("value").dropDuplicates().withColumn("is_first", F.lit(True))
-    alerts = (
-        stack(high, first_of_hour)
-        .join(broadcast_if_small(region_members(sites, boxes)), "sensor_id")
-        .groupBy("region_code", "hour_start")
-        .agg(F.count("is_first").alias("n_sensors"), F.max("value").alias("max_value"))
-    )
-    return feed.keep_current(alerts, Table(spark, table, ALERTS))
+    alerts, seen = Table(spark, table, ALERTS).ensure(), _memory(spark, table, SEEN_HIGH_HOURS)
+    members, value = broadcast_if_small(region_members(sites, boxes)), F.col("value")
+
+    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
+        hours = batch.groupBy("sensor_id", slot_start("datetime_from_utc", HOUR).alias("hour_start"))
+        peaks = scratch.snapshot(hours.agg(F.max(value).alias("max_value")))
+        firsts = scratch.snapshot(peaks.join(seen.footprint(peaks).near, list(SEEN_HIGH_HOURS.key), "left_anti"))
+
+        if alerts.last_rewrite() != label:
+            news = stack(peaks, firsts.withColumn("n_sensors", F.lit(1))).join(members, "sensor_id")
+            both = stack(news, _rows_for(alerts, news)).groupBy(*ALERTS.key)
+            raised = both.agg(total("n_sensors").alias("n_sensors"), F.max("max_value").alias("max_value"))
+            alerts.upsert(scratch.snapshot(raised), label)
+        seen.append(firsts)
+
+    is_high = has_key() & (F.col("pollutant") == pollutant) & is_finite(value) & (value > limit)
+    return feed.start(feed.read(spark, schemas.STAGED_HOURLY).where(is_high), step)
 
 
 def open_runs(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the runs that were opened and never closed, and whether their job has started again since.
 
-    A closing row closes a run for good, even if it arrives before the opening row.
+    A closing row closes a run for good, even if it arrives before the opening row. Each job's latest start is
+    kept in ``<table>_jobs``.
     """
-    listed = Table(spark, table, OPEN_RUNS).ensure()
+    listed, closed = Table(spark, table, OPEN_RUNS).ensure(), _memory(spark, table, SEEN_CLOSINGS)
+    jobs = Table(spark, f"{table}_jobs", LATEST_STARTS).ensure()
     key = list(RUN_KEY)
 
-    def step(batch: DataFrame, _: str, scratch: Scratch) -> None:
-        changed = scratch.snapshot(batch)
-        jobs = changed.where(F.col("job_id").isNull()).select("job_name", "latest_start")
-        runs = changed.where(F.col("job_id").isNotNull())
-        still_open = stack(listed.read().join(runs, key, "left_anti"), runs.where("not closed").select(*key))
-        superseded = F.coalesce(F.col("start_time") < F.col("latest_start"), "superseded")
-        listed.rewrite(still_open.join(jobs, "job_name", "left").withColumn("superseded", superseded))
-
-    # Every ledger row updates its run and its job, so a changed run comes with its job's latest start.
-    runs_and_jobs = (
-        feed.read(spark, schemas.JOB_LEDGER)
-        .groupingSets([key, ["job_name"]], *key)
-        .agg(F.bool_or(F.col("status") != RUNNING).alias("closed"), F.max("start_time").alias("latest_start"))
-    )
-    return feed.start(runs_and_jobs, step, "update")
+    def step(batch: DataFrame, label: str, scratch: Scratch) -> None:
+        runs = scratch.snapshot(batch.groupBy(*key).agg(F.bool_or(F.col("status") != RUNNING).alias("closed")))
+        months = closed.partitions_of(runs)
+        closed.append_new(runs.where("closed"), closed.read(months))
+        starts = stack(runs.withColumnRenamed("start_time", "latest_start"), _rows_for(jobs, runs))
+        jobs.upsert(scratch.snapshot(starts.groupBy("job_name").agg(F.max("latest_start").alias("latest_start"))))
+
+        still_open = stack(listed.read(), runs).select(*key).subtract(closed.read(months).select(*key))
+        superseded = F.col("start_time") < F.col("latest_start")
+        listed.rewrite(still_open.join(jobs.read(), "job_name").withColumn("superseded", superseded), label=label)
+
+    return feed.start(feed.read(spark, schemas.JOB_LEDGER), step)
+
+
+def _memory(spark: SparkSession, table: str, layout: Layout) -> Table:
+    return Table(spark, f"{table}_seen", layout).ensure()
+
+
+def _rows_for(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that have the key of one of ``rows``."""
+    return table.read(table.partitions_of(rows)).join(rows, list(table.layout.key), "left_semi")
+
+
+def _sessions_near(sessions: Table, spans: DataFrame, seconds: int) -> DataFrame:
+    """The stored sessions of each sensor from ``seconds`` before its first span to as long after its last.
+
+    A session is filed under its last day, so those are in the sensors' buckets from that day on.
+    """
+    since, until = add_seconds(F.min("first_utc"), -seconds), add_seconds(F.max("last_utc"), seconds)
+    reaches = spans.groupBy("sensor_id").agg(since.alias("since"), until.alias("until"))
+    first_days: dict[str, str] = {}
+    for partition in sessions.partitions_of(reaches.withColumn("last_utc", F.col("since"))):
+        day, _, bucket = partition.partition("/")
+        first_days.setdefault(bucket, day)
+
+    def may_hold_one(partition: str) -> bool:
+        day, _, bucket = partition.partition("/")
+        return bucket in first_days and day >= first_days[bucket]
+
+    stored = sessions.read(list(filter(may_hold_one, sessions.partitions())))
+    return stored.join(reaches, "sensor_id").where("last_utc >= since AND first_utc <= until")

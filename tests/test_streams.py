@@ -18,7 +18,21 @@ from airtally.sources.staging import read_staged
 from airtally.sources.tables import Table
 from airtally.streaming import ingest, monitors
 from airtally.streaming.feed import Feed, replay
-from tests.builders import arrow_table, at, entry, frame, page, reading, rows_of, site, sites, ticking_clock, values_of
+from tests.builders import (
+    arrow_table,
+    at,
+    entry,
+    files_of,
+    folders_of,
+    frame,
+    page,
+    reading,
+    rows_of,
+    site,
+    sites,
+    ticking_clock,
+    values_of,
+)
 from tests.faults import stopped_at
 
 
@@ -77,18 +91,31 @@ def test_a_page_is_staged_once_even_if_the_stream_stops_after_noting_it(spark, s
     assert values_of(current(spark, layouts.rejects_of(pages)), "response_id") == [2]
 
 
-@pytest.mark.parametrize(("max_lateness", "first_hour"), [(None, (2, 3.0)), ("1 day", (1, 0.0))])
-def test_hourly_means_take_late_rows_unless_told_how_late_is_too_late(
-    spark, sandbox, feed, deliver, max_lateness, first_hour
-):
+def test_hourly_means_take_late_rows_and_count_a_repeat_once(spark, sandbox, feed, deliver):
     table = sandbox.table("means")
     deliver(schemas.MEASUREMENTS, reading(1, at(0), 0.0), reading(1, at(days=9), 1.0))
     deliver(schemas.MEASUREMENTS, reading(1, at(0), -0.0), reading(1, at(days=9), 3.0))
     deliver(schemas.MEASUREMENTS, reading(1, at(0.5), 6.0))
-    run_with_a_repeat(partial(monitors.hourly_means, spark, feed, table, max_lateness), "upsert", call=2)
+    run_with_a_repeat(partial(monitors.hourly_means, spark, feed, table), "upsert", call=2)
 
     means = rows_of(current(spark, table), "hour_start", "n_measurements", "mean_value")
-    assert means == [(at(0), *first_hour), (at(days=9), 2, 2.0)]
+    assert means == [(at(0), 2, 3.0), (at(days=9), 2, 2.0)]
+
+
+@pytest.mark.parametrize("stream", [monitors.hourly_means, monitors.reporting_sessions, monitors.sensor_coverage])
+def test_one_late_row_touches_one_partition_of_each_table_and_no_state(
+    spark, sandbox, feed, deliver, many_buckets, stream
+):
+    tables = sandbox.table("report"), sandbox.table("report_seen")
+    deliver(schemas.HOURLY, *(reading(sensor_id, at(days=day)) for sensor_id in (1, 2, 3) for day in (9, 10, 50)))
+    stream(spark, feed, tables[0]).awaitTermination()
+    before = [files_of(spark, table) for table in tables]
+
+    deliver(schemas.HOURLY, reading(1, at(0.25, days=9)))
+    stream(spark, feed, tables[0]).awaitTermination()
+    for table, files in zip(tables, before):
+        assert len(folders_of(files)) >= 3 and len(folders_of(files ^ files_of(spark, table))) == 1
+    assert not os.path.exists(f"{feed.checkpoint}/state")
 
 
 def test_the_latest_reading_goes_by_its_hour_and_not_by_the_age_of_its_file(spark, sandbox, feed, deliver):
