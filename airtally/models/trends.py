@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 # The search for a robust slope ends when what is left of it moves no point of the line by more than this.
 _LINE_TOLERANCE = 1e-7
 
+# How often the sensors' offsets are refined in the search for level shifts.
+OFFSET_SWEEPS = 4
+
 
 def linear_trend(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
     """Each sensor's least-squares line of value on the hours since its first reading.
@@ -163,19 +166,31 @@ def daily_series(hourly: DataFrame, pollutant: str, min_days: int) -> DataFrame:
 def level_shifts(hourly: DataFrame, pollutant: str = PM25, min_days: int = 7) -> DataFrame:
     """The day from which each sensor's level differs most from before, as after a recalibration or a move.
 
-    A valid day counts as log(1 + mean) less the network's average of that, so shared weather cancels out.
-    ``shift`` is the step in this figure, with at least ``min_days`` on either side, and ``r2`` the share
-    of the sensor's variance that the step explains. Sensors without any variance are left out.
+    A valid day counts as log(1 + mean) less the level of the other sensors that day, so shared weather cancels
+    out; days without another sensor are left out. Each of those counts by how far it lies from its own usual level,
+    so that none moves the baseline by joining or leaving. ``shift`` is the step in this figure, with at least
+    ``min_days`` on either side, and ``r2`` the share of the sensor's variance that the step explains. Sensors
+    without any variance are left out.
     """
     days = checkpoint(valid_days(hourly, pollutant).select("sensor_id", "utc_day", F.log1p("mean_value").alias("own")))
-    network = broadcast_if_small(days.groupBy("utc_day").agg(F.avg("own").alias("network")))
+    # Sensors' offsets and days' levels are estimated in turn, each from the other.
+    levelled = days.withColumn("network", F.lit(0.0))
+    for _ in range(OFFSET_SWEEPS):
+        offsets = levelled.groupBy("sensor_id").agg(F.avg(F.col("own") - F.col("network")).alias("offset"))
+        centred = days.join(offsets, "sensor_id").withColumn("centred", F.col("own") - F.col("offset"))
+        by_day = centred.groupBy("utc_day").agg(F.avg("centred").alias("network"), F.count("*").alias("n_sensors"))
+        network = broadcast_if_small(by_day)
+        levelled = days.join(network, "utc_day")
+    n_sensors = F.col("n_sensors")
+    above_others = (F.col("centred") - F.col("network")) * F.try_divide(n_sensors, n_sensors - 1)
 
     whole = Window.partitionBy("sensor_id")
     before = whole.orderBy("utc_day").rowsBetween(Window.unboundedPreceding, -1)
     n, n_before = F.col("n_days"), F.col("n_before")
     splits = (
-        days.join(network, "utc_day")
-        .withColumn("excess", F.col("own") - F.col("network"))
+        centred.join(network, "utc_day")
+        .where(n_sensors > 1)
+        .withColumn("excess", above_others)
         .select(
             "sensor_id",
             F.col("utc_day").alias("shift_day"),

@@ -12,7 +12,7 @@ from airtally.functions.times import slot_number
 from airtally.operators.arrivals import has_key, usable_readings
 from airtally.operators.series import BLOCK_SECONDS
 from airtally.operators.sites import flat_sites, listed_sensors, mapped_sites, sensors_measuring
-from airtally.operators.spatial import chain_points, nearest_points, pairs_within
+from airtally.operators.spatial import chain_points, grid_points_within, nearest_points, pairs_within
 from airtally.operators.summaries import daily_summary
 from airtally.scratch import checkpoint
 
@@ -34,6 +34,40 @@ def colocated_groups(sites: DataFrame, link_km: float = 0.1) -> DataFrame:
     return members.join(groups, "component").drop("component")
 
 
+def daily_site_levels(hourly: DataFrame, sites: DataFrame, pollutant: str = PM25) -> DataFrame:
+    """The ``level`` of each mapped site on each UTC day: the mean of all readings of the sensors that it lists."""
+    listings = listed_sensors(mapped_sites(sites)).select("sensor_id", "location_id", "lat", "lon").distinct()
+    return (
+        daily_summary(hourly, pollutant)
+        .join(listings, "sensor_id")
+        .groupBy("location_id", "lat", "lon", "utc_day")
+        .agg(weighted_mean(F.col("mean_value"), F.col("n_readings")).alias("level"))
+    )
+
+
+def daily_surface(
+    hourly: DataFrame, sites: DataFrame, max_km: float = 25.0, per_degree: int = 10, pollutant: str = PM25
+) -> DataFrame:
+    """Estimate each day's level at the nodes of a grid, from all sites within ``max_km`` that have one.
+
+    A site weighs one over its squared distance, which counts as 1 km at least. Each site's nodes are worked out
+    once. Its days are added up by node where they are joined, so a node amid a crowd of sites is no hot key.
+    """
+    levels = checkpoint(daily_site_levels(hourly, sites, pollutant))
+    nodes = grid_points_within(levels.select("lat", "lon").distinct(), max_km, per_degree)
+    spots = levels.groupBy("lat", "lon", "utc_day").agg(F.count("*").alias("n_sites"), F.avg("level").alias("level"))
+    weight = F.col("n_sites") / F.pow(F.greatest("km", F.lit(1.0)), 2)
+    return (
+        spots.join(nodes, ["lat", "lon"])
+        .groupBy("grid_y", "grid_x", "utc_day")
+        .agg(
+            F.sum("n_sites").alias("n_sites"),
+            F.min("km").alias("nearest_km"),
+            weighted_mean(F.col("level"), weight).alias("estimate"),
+        )
+    )
+
+
 def neighbour_agreement(
     hourly: DataFrame, sites: DataFrame, max_km: float = 10.0, min_days: int = 5, pollutant: str = PM25
 ) -> DataFrame:
@@ -42,12 +76,8 @@ def neighbour_agreement(
     Sites meet once per month that both report in, each carrying that month's levels. Pairs that share no
     month are never formed, and a pair's days are added up in the task that forms it.
     """
-    listings = listed_sensors(mapped_sites(sites)).select("sensor_id", "location_id", "lat", "lon").distinct()
     site_months = (
-        daily_summary(hourly, pollutant)
-        .join(listings, "sensor_id")
-        .groupBy("location_id", "lat", "lon", "utc_day")
-        .agg(weighted_mean(F.col("mean_value"), F.col("n_readings")).alias("level"))
+        daily_site_levels(hourly, sites, pollutant)
         .groupBy("location_id", "lat", "lon", F.trunc("utc_day", "month").alias("month"))
         .agg(F.map_from_entries(F.collect_list(F.struct("utc_day", "level"))).alias("levels"))
     )

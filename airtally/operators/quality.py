@@ -9,8 +9,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.balance import broadcast_if_small, split_hot_groups
-from airtally.functions.numbers import exceeds, finite_or_null
-from airtally.functions.times import DAY, HOUR, add_seconds, parse_instant, seconds_between, utc_day, utc_month_start
+from airtally.functions.numbers import exceeds, finite_or_null, is_concentration
+from airtally.functions.times import (
+    DAY,
+    HOUR,
+    add_seconds,
+    parse_instant,
+    seconds_between,
+    slot_number,
+    utc_day,
+    utc_month_start,
+)
 from airtally.operators.arrivals import has_key, usable_readings
 from airtally.operators.ranking import exact_median
 from airtally.operators.series import merge_spans, over_recent_rows
@@ -54,7 +63,7 @@ def timestamp_faults(hourly: DataFrame) -> DataFrame:
 def arrival_delays(measurements: DataFrame) -> DataFrame:
     """For each UTC day of receipt, how long after the end of their period the raw measurements came in.
 
-    This tells for how long an hourly mean may still change, and what lateness a stream has to allow.
+    This tells for how long an hourly mean may still change.
     """
     delay = seconds_between("datetime_to_utc", "received_at")
     return (
@@ -70,6 +79,32 @@ def arrival_delays(measurements: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_raw(hourly: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Each usable reading that has raw measurements in its hour, with their number and mean, and the difference.
+
+    Of a measurement that was sent several times the last counts. Only the readings from the time of the
+    measurements are read, and the two meet by sensor and clock hour, so a busy sensor spreads over many tasks.
+    """
+    start, taken = F.col("datetime_from_utc"), F.col("taken")
+    usable = measurements.where(has_key() & is_concentration(F.col("value")))
+    latest = F.max(F.struct("received_at", "value"))["value"].alias("raw")
+    raw = usable.groupBy("sensor_id", start.alias("taken")).agg(latest).withColumn("hour", slot_number(taken, HOUR))
+
+    span = usable.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(start))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+    hours_touched = F.sequence(slot_number(start, HOUR), slot_number(add_seconds(start, HOUR), HOUR))
+    return (
+        usable_readings(hourly.where(start.between(add_seconds(first, -HOUR), last)))
+        .withColumn("hour", F.explode(hours_touched))
+        .where(F.timestamp_seconds((F.col("hour") - 1) * HOUR) < start)
+        .join(raw, ["sensor_id", "hour"])
+        .where((start <= taken) & (taken < add_seconds(start, HOUR)))
+        .groupBy("sensor_id", "datetime_from_utc", "value")
+        .agg(F.count("*").alias("n_measurements"), F.avg("raw").alias("raw_mean"))
+        .withColumn("difference", F.col("value") - F.col("raw_mean"))
+    )
+
+
 def fill_short_gaps(hourly: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     """Every reading, plus points on the straight line across holes of a few whole hours, marked ``filled``."""
     hours, back = F.col("hours_since_previous"), F.col("back")

@@ -5,11 +5,11 @@ Jobs that start in the same second share an id, so a run is a ``job_id``, ``job_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.numbers import total
-from airtally.functions.times import seconds_between, utc_month_start
+from airtally.functions.times import DAY, add_seconds, seconds_between, utc_month_start
 from airtally.operators.ranking import exact_median, top
 from airtally.operators.series import with_reach
 from airtally.schemas import FAILED, LEDGER_COLUMNS, RUN_KEY, RUNNING, SUCCESS
@@ -75,15 +75,23 @@ def unloaded_ranges(ledger: DataFrame) -> DataFrame:
     return after_a_gap.select("job_name", F.col("reach").alias("gap_start"), F.col("start").alias("gap_end"))
 
 
-def overlapping_runs(ledger: DataFrame) -> DataFrame:
-    """The runs that started before an earlier run of the same job had ended, and when the last of those did.
+def overlapping_runs(ledger: DataFrame, dead_after_seconds: int = DAY) -> DataFrame:
+    """The runs that started before an earlier run of the same job had ended.
 
-    Tables expect one writer at a time, so these are the runs that may have added a row twice.
+    Tables expect one writer at a time, so these are the runs that may have added a row twice. ``busy_until`` is when
+    the last of the closed ones ended. ``earlier_unclosed`` tells that one was never closed: such a run counts as
+    going until ``dead_after_seconds`` after its start, or every later run would overlap a run that died.
     """
-    runs = current_state(ledger).select("job_id", "job_name", "start_time", "end_time")
-    spans = runs.withColumnsRenamed({"start_time": "start", "end_time": "end"})
-    return (
-        with_reach(spans, ["job_name"])
-        .where("start < reach")
-        .select("job_id", "job_name", F.col("start").alias("start_time"), F.col("reach").alias("busy_until"))
+    start, never_closed = F.col("start"), F.col("status") == RUNNING
+    runs = current_state(ledger).select("job_id", "job_name", F.col("start_time").alias("start"), "status", "end_time")
+
+    def reached(spans: DataFrame, end: Column, name: str) -> DataFrame:
+        reaching = with_reach(spans.withColumn("end", end), ["job_name"])
+        return reaching.withColumn(name, F.when(start < F.col("reach"), F.col("reach"))).drop("reach")
+
+    runs = reached(checkpoint(runs), F.when(~never_closed, F.col("end_time")), "busy_until")
+    runs = reached(runs, F.when(never_closed, add_seconds(start, dead_after_seconds)), "open_until")
+    unclosed = F.col("open_until").isNotNull()
+    return runs.where(F.col("busy_until").isNotNull() | unclosed).select(
+        "job_id", "job_name", start.alias("start_time"), "busy_until", unclosed.alias("earlier_unclosed")
     )

@@ -62,19 +62,22 @@ def over_previous_rows(
 def trailing_sums(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, **amounts: Column) -> DataFrame:
     """Add the sum of each amount over the key's rows that are less than ``seconds`` older, and the row itself.
 
-    Each sum is the difference of two running sums. Spark would add a sliding frame up afresh for every
-    row, which takes quadratic time where rows are dense.
+    Time is cut into slots of ``seconds``, so a window is the end of one slot and the start of the next. Those are
+    a backward and a forward running sum: linear work however dense the rows are, and since nothing is subtracted,
+    no amount outside a window can spoil its sum.
     """
-
-    def sums(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        too_old = window.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND)
-        return {
-            name: F.sum(amount).over(so_far) - F.coalesce(F.sum(amount).over(too_old), F.lit(0))
-            for name, amount in amounts.items()
-        }
-
-    return over_recent_rows(rows, keys, time, seconds, sums)
+    width, own = seconds * MICROS_PER_SECOND, F.col("_lent") == 0
+    in_slot = Window.partitionBy(*keys, "_slot")
+    forward = in_slot.orderBy("_offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    backward = in_slot.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+    sums = {
+        name: F.sum(F.when(own, amount)).over(forward)
+        + F.coalesce(F.sum(F.when(~own, amount)).over(backward), F.lit(0))
+        for name, amount in amounts.items()
+    }
+    place = {"_slot": slot_number(time, seconds) + F.col("_lent"), "_offset": F.pmod(F.unix_micros(time), width)}
+    twice = rows.withColumn("_lent", F.explode(F.lit([0, 1]))).withColumns(place)
+    return twice.withColumns(sums).where(own).drop("_lent", *place)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], tolerance_seconds: int = 0) -> DataFrame:

@@ -55,6 +55,32 @@ def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def grid_points_within(points: DataFrame, max_km: float, per_degree: int) -> DataFrame:
+    """Repeat each point for the nodes of a latitude and longitude grid at most ``max_km`` away, with their ``km``.
+
+    A node lies at ``grid_y`` and ``grid_x`` over ``per_degree``. Nodes are listed from the bounding box of the
+    point's circle, which wraps around at the date line and takes in all longitudes next to a pole.
+    """
+    lat, lon, columns = F.col("lat"), F.col("lon"), 360 * per_degree
+    angle = (max_km + _MARGIN_KM) / EARTH_RADIUS_KM
+    reach = math.degrees(angle)
+    widest = F.degrees(F.asin(math.sin(angle) / F.cos(F.radians(lat))))
+    half_width = F.when(F.abs(lat) + reach < 90, widest).otherwise(180.0)
+
+    west = F.floor((lon - half_width) * per_degree)
+    across = F.sequence(west, F.least(F.ceil((lon + half_width) * per_degree), west + columns - 1))
+    down = F.sequence(F.floor((lat - reach) * per_degree), F.ceil((lat + reach) * per_degree))
+    grid_y, grid_x = F.col("grid_y"), F.col("grid_x")
+    return (
+        points.withColumn("grid_y", F.explode(down.cast("array<int>")))
+        .where(F.abs(grid_y) <= 90 * per_degree)
+        .withColumn("grid_x", F.explode(across.cast("array<int>")))
+        .withColumn("grid_x", F.pmod(grid_x + columns // 2, columns) - columns // 2)
+        .withColumn("km", great_circle_km(lat, lon, grid_y / per_degree, grid_x / per_degree))
+        .where(F.col("km") <= max_km)
+    )
+
+
 def pairs_within(points: DataFrame, point_id: str, max_km: float, on: Sequence[str] = ()) -> DataFrame:
     """The pairs of points at most ``max_km`` apart that agree in the columns ``on``.
 

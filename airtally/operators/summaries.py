@@ -11,9 +11,6 @@ from airtally.functions.times import DAY, utc_day, utc_month_start, written_time
 from airtally.operators.arrivals import usable_readings
 from airtally.operators.series import trailing_sums
 
-# Values above this get a running sum of their own, or one would drown the digits of the weeks after it.
-_ABSURD_VALUE = 1e4
-
 
 def summarise_days(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """Count, mean, least and greatest value per sensor and UTC day, and any further ``aggregates``."""
@@ -67,19 +64,10 @@ def diurnal_profile(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
 
 def rolling_day_mean(hourly: DataFrame, pollutant: str = PM25) -> DataFrame:
     """At every reading, the mean of the trailing 24 hours; null if they hold too few readings."""
-    value, readings = F.col("value"), usable_readings(hourly, pollutant)
-    windows = trailing_sums(
-        readings,
-        ["sensor_id"],
-        "datetime_from_utc",
-        DAY,
-        n_readings=F.lit(1),
-        ordinary=F.when(value <= _ABSURD_VALUE, value).otherwise(0.0),
-        absurd=F.when(value > _ABSURD_VALUE, value).otherwise(0.0),
-    )
-    n_readings = F.col("n_readings")
-    mean = F.when(n_readings >= MIN_READINGS_PER_DAY, (F.col("ordinary") + F.col("absurd")) / n_readings)
-    return windows.select(*readings.columns, n_readings, mean.alias("mean_24h"))
+    readings = usable_readings(hourly, pollutant)
+    sums = trailing_sums(readings, ["sensor_id"], "datetime_from_utc", DAY, n_readings=F.lit(1), total=F.col("value"))
+    mean = F.when(F.col("n_readings") >= MIN_READINGS_PER_DAY, F.col("total") / F.col("n_readings"))
+    return sums.select(*readings.columns, "n_readings", mean.alias("mean_24h"))
 
 
 def annual_summary(hourly: DataFrame, pollutant: str = PM25, limit: float = PM25_LIMIT) -> DataFrame:

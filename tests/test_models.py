@@ -16,7 +16,7 @@ from airtally.models.trends import least_absolute_line
 from airtally.queries import modelling
 from airtally.queries import sql_parts as sql
 from airtally.sources.datasets import load
-from tests.builders import INF, at, hourly, reading, rows_of, values_of
+from tests.builders import INF, at, rows_of, values_of, whole_days
 from tests.comparing import exact_rows
 
 TEST_CASES = f"""SELECT sensor_id, today.utc_day, today.mean AS actual, yesterday.mean AS previous
@@ -42,16 +42,6 @@ def assert_good_clusters(points, labels):
     return own
 
 
-def whole_days(spark, levels_by_sensor):
-    rows = [
-        reading(sensor_id, at(hour, day), float(level))
-        for sensor_id, levels in levels_by_sensor.items()
-        for day, level in enumerate(levels)
-        for hour in range(24)
-    ]
-    return hourly(spark, rows)
-
-
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.integers(0, 3500), st.sampled_from([0.0, 5.0]) | st.floats(0, 2000), min_size=3, max_size=25))
 def test_the_robust_line_has_the_least_absolute_error(points):

@@ -89,3 +89,10 @@ def test_an_absurd_value_leaves_the_rolling_mean_as_soon_as_it_leaves_the_window
     stored = hourly(spark, [reading(1, at(hour), 1e30 if hour == 0 else 0.1) for hour in range(26)])
     means = [mean for _, mean in rows_of(rolling_day_mean(stored), "datetime_from_utc", "mean_24h")]
     assert means[23:] == pytest.approx([1e30 / 24, 0.1, 0.1], rel=1e-12)
+
+
+@pytest.mark.parametrize("fills", [{0: 3.4e38}, {0: 1e308, 1: 1e308}, {36: 1e308, 35: 1e308}])
+def test_the_rolling_mean_depends_on_no_reading_outside_its_window(spark, fills):
+    values = dict.fromkeys(range(60), 10.0) | fills | {60: 20_000.0}
+    means = rolling_day_mean(hourly(spark, [reading(1, at(hour), value) for hour, value in values.items()]))
+    assert rows_of(means, "datetime_from_utc", "mean_24h")[-1] == (at(60), pytest.approx(20_230 / 24, rel=1e-12))
