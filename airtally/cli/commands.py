@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.cli import options as opt
 from airtally.cli.options import option, positive, read, required, selection_of, service_of, time_range_of
+from airtally.config import POLLUTANTS
 from airtally.operators import counts
 from airtally.operators.coverage import regional_coverage, sensor_coverage
 from airtally.operators.extracts import fetches_of
 from airtally.operators.quality import MIN_COVERAGE_PCT
 from airtally.operators.runs import recent_runs
-from airtally.plans import extract, land, layouts, load, maintain, push, reports
+from airtally.plans import extract, fetch_runs, land, layouts, load, maintain, push, reports
 from airtally.plans.ledger import Run
 from airtally.queries import all_queries
 from airtally.sources.staging import read_staged, stage_by_name
@@ -40,6 +41,7 @@ _MONITORS = {
     "sessions": monitors.reporting_sessions,
     "open-runs": monitors.open_runs,
 }
+_EXTRACT_AND_LOAD = (opt.SITES, opt.RESPONSES, opt.FOLDER, opt.TABLE, opt.LEDGER, *opt.SELECTION, opt.PAGE_CAP)
 _BOXES = required("--boxes", "the named regions: a table or a Parquet path")
 
 
@@ -77,19 +79,25 @@ def fetch_sites(spark: SparkSession, args: Namespace) -> None:
     opt.SAVE_INTERVAL,
     option("--raw", "fetch raw measurements rather than hourly means", action="store_true"),
 )
-def fetch_readings(spark: SparkSession, args: Namespace) -> None:
+def fetch_readings(spark: SparkSession, args: Namespace) -> dict[str, int] | None:
     """Land the pages of the given sensors. A repeated hourly fetch resumes where it stopped."""
     fetches = fetches_of(read(spark, args.sensors), args.extract_id, time_range_of(args))
     if args.raw:
-        land.land_measurements(fetches, args.responses, service_of(args))
-    else:
-        land.land_hours(fetches, args.responses, service_of(args), args.save_interval)
+        return land.land_measurements(fetches, args.responses, service_of(args))
+    return land.land_hours(fetches, args.responses, service_of(args), args.save_interval)
 
 
 @command(*opt.SERVICE, opt.LANDING, opt.EXTRACT_ID, opt.READINGS, opt.SAVE_INTERVAL)
-def fetch_gaps(spark: SparkSession, args: Namespace) -> None:
+def fetch_gaps(spark: SparkSession, args: Namespace) -> dict[str, int]:
     """Land the pages for the holes in the stored records."""
-    land.land_gaps(read(spark, args.readings), args.extract_id, args.responses, service_of(args), args.save_interval)
+    readings = read(spark, args.readings)
+    return land.land_gaps(readings, args.extract_id, args.responses, service_of(args), args.save_interval)
+
+
+@command(opt.RESPONSES, opt.LEDGER, required("--warnings", "the table that lists the lost requests"))
+def close_fetches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Enter each landed extract in the ledger as a run, and show those that failed."""
+    return fetch_runs.close_fetch_runs(read(spark, args.responses), args.ledger, args.warnings).failed
 
 
 @command(*opt.SERVICE, opt.LANDING, opt.SENSORS, opt.TABLE, opt.LEDGER, opt.SAVE_INTERVAL)
@@ -149,7 +157,7 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 @command(
     opt.FOLDER,
     opt.TABLE,
-    option("--max-bad-share", "refuse the load above this share of bad lines", type=float, default=load.MAX_BAD_SHARE),
+    option("--max-bad-share", "refuse the load above this share of bad lines", type=float, default=1.0),
     option("--detect-types", "take the columns and their types from the files", action="store_true"),
 )
 def load_csv(spark: SparkSession, args: Namespace) -> load.LoadReport:
@@ -159,11 +167,30 @@ def load_csv(spark: SparkSession, args: Namespace) -> load.LoadReport:
     return load.bulk_load(spark, args.folder, args.table, args.max_bad_share)
 
 
-@command(opt.SITES, opt.RESPONSES, opt.FOLDER, opt.TABLE, opt.LEDGER, *opt.SELECTION, opt.PAGE_CAP)
+@command(*_EXTRACT_AND_LOAD, option("--allow-empty", "let an empty extract empty the table", action="store_true"))
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract to CSV, replace the readings table from the files, and verify the counts."""
-    sites, responses = read(spark, args.sites), read(spark, args.responses)
-    return load.backfill(sites, responses, args.folder, args.table, args.ledger, selection_of(args), args.page_cap)
+    inputs = read(spark, args.sites), read(spark, args.responses), args.folder, args.table, args.ledger
+    return load.backfill(*inputs, selection_of(args), args.page_cap, allow_empty=args.allow_empty)
+
+
+@command(
+    *_EXTRACT_AND_LOAD,
+    *opt.TIME_RANGE,
+    option("--prefix", "the first part of the extract's name", default=extract.NamedExtract.prefix),
+    option("--region", "the second part of the extract's name", default=extract.NamedExtract.region),
+)
+def extract_and_push(spark: SparkSession, args: Namespace) -> push.PushReport:
+    """Stage a CSV extract named by prefix, region and dates, and append the new readings from its files."""
+    named = extract.NamedExtract(args.folder, args.prefix, args.region, time_range_of(args))
+    inputs = read(spark, args.sites), read(spark, args.responses), named, args.table, args.ledger
+    return push.extract_and_push(*inputs, selection_of(args), max_site_age=None, page_cap=args.page_cap)
+
+
+@command(opt.FOLDER, opt.TABLE, opt.LEDGER)
+def push_csv(spark: SparkSession, args: Namespace) -> push.PushReport:
+    """Append the new readings of the CSV files below a folder."""
+    return push.push_csv(spark, args.folder, args.table, args.ledger)
 
 
 @command(opt.FOLDER, opt.TABLE, opt.LEDGER)
@@ -269,13 +296,19 @@ def jobs(spark: SparkSession, args: Namespace) -> DataFrame:
     return recent_runs(read(spark, args.ledger))
 
 
-@command(opt.READINGS, opt.TABLE, option("--folder", "refresh only the days that this staging folder touches"))
+@command(opt.READINGS, opt.TABLE, option("--folder", "after a push of this staging folder, refresh only its days"))
 def summarise(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build or refresh the table of daily figures per sensor."""
-    readings = read(spark, args.readings)
     if args.folder:
-        return reports.refresh_daily_summary(readings, read_staged(spark, args.folder), args.table)
-    return reports.build_daily_summary(readings, args.table)
+        return reports.refresh_daily_summary(args.readings, read_staged(spark, args.folder), args.table)
+    return reports.build_daily_summary(read(spark, args.readings), args.table)
+
+
+@command(opt.READINGS, opt.SITES, opt.TABLE, option("--pollutants", "a column each", nargs="+", default=POLLUTANTS))
+def site_hours(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the table of each site's hours, with the pollutants side by side."""
+    reports.build_site_hours(read(spark, args.readings), read(spark, args.sites), args.table, args.pollutants)
+    return spark.table(args.table)
 
 
 @command(opt.READINGS, opt.SITES, _BOXES, opt.TABLE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +49,7 @@ LEDGER = required("--ledger", "the job ledger table")
 FOLDER = required("--folder", "the staging folder")
 LANDING = required("--responses", "the table in which responses are landed")
 EXTRACT_ID = required("--extract-id", "the name under which the responses are landed")
-PAGE_CAP = option("--page-cap", "the most pages to take for one sensor", type=positive, default=config.PAGE_CAP)
+PAGE_CAP = option("--page-cap", "the pages in one part of an hourly fetch", type=positive, default=config.PAGE_CAP)
 SAVE_INTERVAL = option("--save-interval", "sensors between saves", type=positive, default=config.SAVE_INTERVAL)
 
 RESPONSES = required("--responses", "landed responses: a table or a Parquet path")
@@ -63,6 +63,7 @@ SELECTION = (
     option("--pollutant", "the pollutant of the sensors", default=Selection.pollutant),
     option("--box", "south,north,west,east in degrees", type=box, default=Selection.box),
     option("--keep-zero", "take a coordinate of 0 as real rather than unknown", action="store_true"),
+    option("--max-site-age", "take only sites that have reported within this many days", type=positive),
 )
 TIME_RANGE = (
     option("--start", "the start of the range", type=instant, default=config.BACKFILL_RANGE.start),
@@ -79,7 +80,8 @@ SERVICE = (
 
 def selection_of(args: Namespace) -> Selection:
     """The sensors that the ``SELECTION`` options ask for."""
-    return Selection(args.country or None, args.pollutant, args.box, drop_zero=not args.keep_zero)
+    active_since = args.max_site_age and datetime.now(UTC) - timedelta(days=args.max_site_age)
+    return Selection(args.country or None, args.pollutant, args.box, not args.keep_zero, active_since)
 
 
 def time_range_of(args: Namespace) -> TimeRange:

@@ -150,18 +150,19 @@ FROM (
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Few requests that together cover every hole, with the pages that each will cost.
 
-    Holes at most a day apart share a request, since the quota counts requests rather than rows.
+    The quota counts requests rather than rows, so holes up to a page of hours apart share a range. The empty
+    page that closes a fetch is counted too.
     """
     return extracts.refetch_plan(load(spark, data_dir, "hourly"))
 
 
 REFETCH_PLAN_SQL = f"""
 WITH marked AS (
-    SELECT *, gap_start > lag(gap_end) OVER (PARTITION BY sensor_id ORDER BY gap_start) + INTERVAL 24 HOUR AS opens
+    SELECT *, gap_start > lag(gap_end) OVER (PARTITION BY sensor_id ORDER BY gap_start) + INTERVAL 1000 HOUR AS opens
     FROM ({GAP_REPORT_SQL})
 )
 SELECT sensor_id, min(gap_start) AS date_from, max(gap_end) AS date_to, sum(missing_hours)::bigint AS missing_hours,
-    ceil(date_diff('hour', date_from, date_to) / 1000)::bigint AS n_pages
+    date_diff('hour', date_from, date_to) // 1000 + 2 AS n_pages
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY gap_start) AS nth FROM marked)
 GROUP BY sensor_id, nth"""
 

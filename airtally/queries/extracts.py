@@ -16,7 +16,7 @@ from airtally.sources.csv_files import read_readings_csv, write_readings_csv
 from airtally.sources.datasets import load, load_responses
 from airtally.sources.staging import read_staged_by_name, stage_by_name
 
-_AFTER_CSV = ", ".join(
+AFTER_CSV = ", ".join(
     f"nullif({name}, '') AS {name}" for name in ("units", "pollutant", "datetime_from_local", "datetime_to_local")
 )
 
@@ -34,7 +34,7 @@ def extract_hourly_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_HOURLY_TO_CSV_SQL = f"""
-SELECT extract_id, {sql.NINE} FROM (SELECT * REPLACE ({_AFTER_CSV}) FROM {sql.ENTRIES_READ})
+SELECT extract_id, {sql.NINE} FROM (SELECT * REPLACE ({AFTER_CSV}) FROM {sql.ENTRIES_READ})
 WHERE sensor_id IN {sql.CHOSEN_SENSORS}"""
 
 
@@ -74,7 +74,7 @@ def units_spot_check(spark: SparkSession, data_dir: str, time_range: TimeRange =
 UNITS_SPOT_CHECK_SQL = f"""
 SELECT sensor_id, pollutant, units, count(*) AS n_rows,
     min(datetime_from_utc) AS first_utc, max(datetime_from_utc) AS last_utc
-FROM (SELECT * REPLACE ({_AFTER_CSV}) FROM hourly)
+FROM (SELECT * REPLACE ({AFTER_CSV}) FROM hourly)
 WHERE datetime_from_utc BETWEEN '2016-03-01 00:00:00Z' AND '2016-03-15 00:00:00Z' GROUP BY ALL"""
 
 

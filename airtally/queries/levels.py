@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import air_quality_index, estimates, regions, summaries
 from airtally.plans import reports
+from airtally.plans.load import replace_readings
+from airtally.plans.push import push_staged
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
-from airtally.sources.datasets import load
+from airtally.sources.datasets import load, table_path
 
 _REGION_TABLES = ("hourly", "locations", "region_boxes")
 _DAY_FIGURES = """sensor_id, datetime_from_utc::date AS utc_day, count(*) AS n_readings, avg(value) AS mean_value,
@@ -27,13 +29,16 @@ DAILY_SUMMARY_SQL = f"SELECT {_DAY_FIGURES} FROM {sql.READINGS} GROUP BY ALL"
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily summary, then refresh the days that the staged readings touch.
+    """Store the daily summary, push the staged readings to a copy of the stored ones, and refresh their days.
 
     The figures equal those of a full rebuild. ``refreshed`` marks the days that gained a reading.
     """
-    hourly, table = load(spark, data_dir, "hourly"), Sandbox(spark).table("daily_summary")
-    reports.build_daily_summary(hourly, table)
-    return reports.refresh_daily_summary(hourly, load(spark, data_dir, "staged_hourly"), table).drop("utc_month")
+    sandbox, hourly = Sandbox(spark), load(spark, data_dir, "hourly")
+    readings, summary = replace_readings(hourly, sandbox.table("readings")).name, sandbox.table("daily_summary")
+    reports.build_daily_summary(hourly, summary)
+    push_staged(spark, table_path(spark, data_dir, "staged_hourly"), readings, sandbox.table("job_ledger"))
+    refreshed = reports.refresh_daily_summary(readings, load(spark, data_dir, "staged_hourly"), summary)
+    return refreshed.drop("utc_month", "bucket")
 
 
 REFRESH_DAILY_SUMMARY_SQL = f"""

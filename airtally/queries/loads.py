@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import schemas
+from airtally.config import AFTER_BACKFILL
 from airtally.operators import arrivals
 from airtally.operators.sites import flat_sites
 from airtally.plans import layouts, maintain, push
-from airtally.plans.load import backfill, copy_readings, replace_readings
+from airtally.plans.extract import NamedExtract
+from airtally.plans.load import backfill, replace_readings
 from airtally.queries import sql_parts as sql
-from airtally.queries.extracts import INCREMENTAL_WINDOW_SQL
+from airtally.queries.extracts import AFTER_CSV, INCREMENTAL_WINDOW_SQL
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import READING_COLUMNS
 from airtally.scratch import checkpoint
@@ -42,7 +44,7 @@ def pull_and_push_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     and the range of what was added.
     """
     sandbox = Sandbox(spark)
-    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     sensors, responses = load(spark, data_dir, "sensor_list"), load_responses(spark, data_dir)
     push.push_latest(sensors, responses, table, sandbox.table("job_ledger"))
     return push.added_rows(spark, table).select(*READING_COLUMNS)
@@ -61,7 +63,7 @@ def push_staged_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Only sensor-hours that the table lacks are added, each from its first arrival and however old it is.
     """
     sandbox = Sandbox(spark)
-    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     push.push_staged(spark, table_path(spark, data_dir, "staged_hourly"), table, sandbox.table("job_ledger"))
     return push.added_rows(spark, table).select("ingest_seq", *READING_COLUMNS)
 
@@ -69,13 +71,36 @@ def push_staged_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 PUSH_STAGED_NEW_ROWS_SQL = sql.NEW_STAGED_ROWS
 
 
+def extract_active_and_push(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage a named CSV extract of the sites that still report, push it, and return what was added.
+
+    This is the whole cycle on a copy of the stored readings, as if run just after the backfill range has ended.
+    """
+    sandbox = Sandbox(spark)
+    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    sites, responses = load(spark, data_dir, "locations"), load_responses(spark, data_dir)
+    extract = NamedExtract(sandbox.path("staging"))
+    push.extract_and_push(sites, responses, extract, table, sandbox.table("job_ledger"), clock=lambda: AFTER_BACKFILL)
+    return push.added_rows(spark, table).select(F.lit(extract.name).alias("extract_name"), *READING_COLUMNS)
+
+
+EXTRACT_ACTIVE_AND_PUSH_SQL = f"""
+SELECT 'air_hourly_ca_20160101_to_20250731' AS extract_name, {sql.NINE}
+FROM (SELECT * REPLACE ({AFTER_CSV}) FROM {sql.ENTRIES_READ}) ANTI JOIN hourly USING ({sql.KEY})
+WHERE datetime_from_utc BETWEEN '2016-01-01 00:00:00Z' AND '2025-07-31 23:59:59Z' AND sensor_id IN (
+    SELECT sensor_id FROM {sql.LISTINGS}
+    WHERE listed_as = 'pm25' AND {sql.IN_MAIN_BOX} AND {sql.instant("last_utc")} >= '2025-07-25 00:00:00Z'
+)
+QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY response_id, position) = 1"""
+
+
 def tracked_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every requested extract into a copy of the stored readings, and return each run's closing row.
 
     Extracts overlap, so a run is credited only with the hours that neither the table nor an earlier run had.
     """
     sandbox = Sandbox(spark)
-    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     requests, staged = load(spark, data_dir, "extract_requests"), load(spark, data_dir, "staged_hourly")
     return push.load_backlog(requests, staged, table, sandbox.table("job_ledger")).select(
         "extract_id", "job_id", "start_time", "status", "rows_inserted", "source_start_time", "source_end_time"
@@ -162,7 +187,7 @@ def compact_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = Sandbox(spark).table("readings")
     maintain.compact_into(load(spark, data_dir, "hourly"), table)
-    return spark.table(table).drop("loaded_by")
+    return spark.table(table).drop("loaded_by", "bucket")
 
 
 COMPACT_HOURLY_SQL = f"SELECT *, strftime(datetime_from_utc, '%Y-%m') AS utc_month FROM {sql.first_arrivals('hourly')}"

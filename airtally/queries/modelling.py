@@ -69,10 +69,21 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.level_shifts(load(spark, data_dir, "hourly"))
 
 
+_SWEEPS = ", ".join(
+    f"""sweep_{number + 1} AS (
+    SELECT *, avg(centred) OVER (PARTITION BY utc_day) AS network FROM (
+        SELECT sensor_id, utc_day, own, own - avg(own - network) OVER (PARTITION BY sensor_id) AS centred
+        FROM sweep_{number}))"""
+    for number in range(trends.OFFSET_SWEEPS)
+)
+
 LEVEL_SHIFTS_SQL = f"""
-WITH days AS (
-    SELECT sensor_id, utc_day, ln(1 + mean) - avg(ln(1 + mean)) OVER (PARTITION BY utc_day) AS excess
-    FROM {sql.PM25_DAYS} WHERE n >= 18
+WITH sweep_0 AS (SELECT sensor_id, utc_day, ln(1 + mean) AS own, 0 AS network FROM {sql.PM25_DAYS} WHERE n >= 18),
+{_SWEEPS}, days AS (
+    SELECT sensor_id, utc_day, centred - avg(centred) OVER (
+        PARTITION BY utc_day ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    ) AS excess
+    FROM sweep_{trends.OFFSET_SWEEPS} QUALIFY excess IS NOT NULL
 ), sides AS (
     SELECT sensor_id, cut.utc_day AS shift_day, days.excess, (days.utc_day >= cut.utc_day)::int AS is_after
     FROM days JOIN days cut USING (sensor_id)

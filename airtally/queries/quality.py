@@ -31,6 +31,24 @@ SELECT ingest_seq, {sql.KEY}, CASE WHEN isfinite(h.value) THEN h.value END AS va
 FROM hourly h"""
 
 
+def check_hourly_against_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly means, which the service computed, beside the mean of the raw measurements of that hour.
+
+    A large ``difference`` points to an hour that was revised, or to measurements that never came.
+    """
+    return quality.compare_with_raw(load(spark, data_dir, "hourly"), load(spark, data_dir, "measurements"))
+
+
+CHECK_HOURLY_AGAINST_RAW_SQL = f"""
+SELECT {sql.KEY}, value, count(*) AS n_measurements, avg(raw) AS raw_mean, value - avg(raw) AS difference
+FROM {sql.READINGS} JOIN (
+    SELECT sensor_id, datetime_from_utc AS taken, value AS raw FROM measurements WHERE {sql.KEYED} AND {sql.USABLE}
+    QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY received_at DESC, value DESC) = 1
+) USING (sensor_id)
+WHERE datetime_from_utc <= taken AND epoch_us(taken) < epoch_us(datetime_from_utc) + 3600000000
+GROUP BY {sql.KEY}, value"""
+
+
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose four time columns are missing or disagree.
 

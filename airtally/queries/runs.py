@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from airtally.operators import runs
 from airtally.operators.arrivals import stack
+from airtally.plans import fetch_runs
 from airtally.plans.ledger import LEDGER, Ledger
+from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
 from airtally.schemas import LEDGER_COLUMNS, LEDGER_TYPES, RUN_KEY, ddl
 from airtally.scratch import checkpoint
-from airtally.sources.datasets import load
+from airtally.sources.datasets import load, load_responses
 from airtally.sources.tables import Layout, Table, drop_table
 
 _FIRST_LEDGER_COLUMNS = LEDGER_COLUMNS[:6]
@@ -123,13 +125,50 @@ FROM job_ledger WHERE status = 'SUCCESS' AND source_start_time < source_end_time
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that started while an earlier run of the same job was still going.
 
-    ``busy_until`` is when the last of those ended. Many rows mean that the schedule is too tight.
+    ``busy_until`` is when the last of the closed ones ended, and ``earlier_unclosed`` tells of one from the last
+    24 hours that was never closed. Many rows mean that the schedule is too tight.
     """
     return runs.overlapping_runs(load(spark, data_dir, "job_ledger"))
 
 
 OVERLAPPING_RUNS_SQL = f"""
 WITH runs AS ({JOB_CURRENT_STATE_SQL})
-SELECT run.job_id, run.job_name, run.start_time, max(earlier.end_time) AS busy_until
+SELECT run.job_id, run.job_name, run.start_time,
+    max(earlier.end_time) FILTER (earlier.status <> 'RUNNING') AS busy_until,
+    bool_or(earlier.status = 'RUNNING') AS earlier_unclosed
 FROM runs run JOIN runs earlier USING (job_name)
-WHERE earlier.start_time < run.start_time AND run.start_time < earlier.end_time GROUP BY ALL"""
+WHERE earlier.start_time < run.start_time
+    AND run.start_time < if(earlier.status = 'RUNNING', earlier.start_time + INTERVAL 24 HOUR, earlier.end_time)
+GROUP BY ALL"""
+
+
+def close_fetch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter each landed extract and catalogue in a ledger as a run, and show how each was closed.
+
+    A run fails if it lost all its requests, or any page of a listing. A sensor that lost a page is only warned of.
+    """
+    sandbox = Sandbox(spark)
+    responses = stack(load_responses(spark, data_dir), load(spark, data_dir, "catalog_pages"))
+    closed = fetch_runs.close_fetch_runs(responses, sandbox.table("job_ledger"), sandbox.table("lost_requests"))
+    figures = ("reason", "n_requests", "n_lost", "n_sensors_warned", "last_http_status")
+    return closed.runs.select("extract_id", "endpoint", F.col("status").alias("run_status"), *figures)
+
+
+CLOSE_FETCH_RUNS_SQL = f"""
+WITH requests AS (
+    SELECT extract_id, endpoint, sensor_id, page, NOT bool_or({sql.SOUND}) AS lost, max(response_id) AS last_id,
+        last(status ORDER BY response_id) AS last_status
+    FROM (FROM api_pages UNION ALL BY NAME FROM catalog_pages) GROUP BY extract_id, endpoint, sensor_id, page
+), runs AS (
+    SELECT extract_id, endpoint,
+        CASE WHEN bool_and(lost) THEN 'all_lost' WHEN NOT bool_or(lost) THEN NULL
+            WHEN endpoint IN ('locations', 'countries', 'parameters') THEN 'listing_lost'
+            ELSE 'some_lost' END AS reason,
+        count(*) AS n_requests, count(*) FILTER (lost) AS n_lost,
+        count(DISTINCT sensor_id) FILTER (lost) AS n_sensors_warned,
+        last(last_status ORDER BY last_id) FILTER (lost) AS last_http_status
+    FROM requests GROUP BY extract_id, endpoint
+)
+SELECT extract_id, endpoint, if(reason <> 'some_lost', 'FAILED', 'SUCCESS') AS run_status,
+    * EXCLUDE (extract_id, endpoint)
+FROM runs"""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.config import AFTER_BACKFILL, MAX_SITE_AGE, POLLUTANTS
 from airtally.operators import neighbours, sites
+from airtally.plans import reports
 from airtally.queries import sql_parts as sql
+from airtally.queries.sandbox import Sandbox
 from airtally.sources.datasets import load
 
-_AFTER_BACKFILL = datetime(2025, 8, 1, tzinfo=UTC)
-
 
 def count_locations_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites and PM2.5 sensors inside each named box.
@@ -43,13 +44,13 @@ SELECT DISTINCT region_code, location_id, sensor_id, listed_as AS pollutant, loc
 FROM {sql.LISTINGS} JOIN region_boxes ON {sql.IN_NAMED_BOX} WHERE listed_as IS NOT NULL"""
 
 
-def active_sensors(spark: SparkSession, data_dir: str, as_of: datetime = _AFTER_BACKFILL) -> DataFrame:
+def active_sensors(spark: SparkSession, data_dir: str, as_of: datetime = AFTER_BACKFILL) -> DataFrame:
     """The region's PM2.5 sensors at sites that reported in the last week, by recency and number of readings.
 
     Pulling a site that has gone quiet only uses up quota, so these are the sensors worth keeping on the list.
     """
     register, hourly = load(spark, data_dir, "locations"), load(spark, data_dir, "hourly")
-    return sites.active_sensors(register, hourly, as_of, timedelta(days=7))
+    return sites.active_sensors(register, hourly, as_of, MAX_SITE_AGE)
 
 
 ACTIVE_SENSORS_SQL = f"""
@@ -163,3 +164,46 @@ FROM (
     FROM {sql.READINGS} JOIN (SELECT DISTINCT location_id, sensor_id FROM {sql.LISTINGS}) USING (sensor_id)
     GROUP BY ALL
 ) WHERE fine IS NOT NULL AND coarse IS NOT NULL GROUP BY ALL"""
+
+
+def build_site_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table that exploration and models start from, and return it.
+
+    It has one row per site and hour, with the site's place and its PM2.5, PM10, ozone and NO2 side by side.
+    """
+    table = Sandbox(spark).table("site_hours")
+    reports.build_site_hours(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"), table)
+    return spark.table(table).drop("utc_month")
+
+
+BUILD_SITE_HOUR_TABLE_SQL = f"""
+SELECT location_id, date_trunc('hour', datetime_from_utc) AS hour_start, location_name, country_code, lat, lon,
+    count(*) AS n_readings, {", ".join(f"avg(value) FILTER (pollutant = '{name}') AS {name}" for name in POLLUTANTS)}
+FROM {sql.READINGS} JOIN (SELECT DISTINCT * EXCLUDE (listed_as) FROM {sql.LISTINGS}) USING (sensor_id)
+WHERE pollutant IN {POLLUTANTS} GROUP BY ALL"""
+
+
+def interpolate_daily_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's PM2.5 on a grid of a tenth of a degree, estimated from the sites within 25 km.
+
+    This is for maps, and for places without a sensor. ``n_sites`` and ``nearest_km`` tell how far to trust a value.
+    """
+    return neighbours.daily_surface(load(spark, data_dir, "hourly"), load(spark, data_dir, "locations"))
+
+
+INTERPOLATE_DAILY_SURFACE_SQL = f"""
+WITH levels AS (
+    SELECT location_id, lat, lon, datetime_from_utc::date AS utc_day, avg(value) AS level FROM {sql.PM25_READINGS}
+    JOIN (SELECT DISTINCT sensor_id, location_id, lat, lon FROM {sql.LISTINGS} WHERE {sql.ON_MAP}) USING (sensor_id)
+    GROUP BY ALL
+), a AS (
+    SELECT *, unnest(range(floor(lat * 10)::int - 3, floor(lat * 10)::int + 5))::int AS grid_y
+    FROM (SELECT DISTINCT location_id, lat, lon FROM levels)
+), b AS (
+    SELECT grid_y, grid_x::int AS grid_x, grid_y / 10 AS lat, grid_x / 10 AS lon
+    FROM (SELECT grid_y, unnest(range(-1800, 1800)) AS grid_x FROM (SELECT DISTINCT grid_y FROM a))
+    WHERE abs(grid_y) <= 900
+), near AS (SELECT location_id, grid_y, grid_x, {sql.DISTANCE_KM} AS km FROM a JOIN b USING (grid_y) WHERE km <= 25)
+SELECT grid_y, grid_x, utc_day, count(*) AS n_sites, min(km) AS nearest_km,
+    sum(level / pow(greatest(km, 1), 2)) / sum(1 / pow(greatest(km, 1), 2)) AS estimate
+FROM levels JOIN near USING (location_id) GROUP BY ALL"""

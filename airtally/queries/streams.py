@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.plans.load import copy_readings
+from airtally.plans.load import replace_readings
 from airtally.plans.push import added_rows
 from airtally.queries import sql_parts as sql
 from airtally.queries.sandbox import Sandbox
@@ -21,12 +21,12 @@ from airtally.streaming.feed import replay
 
 
 def _monitor(rows: DataFrame, arrival: Column, stream: Callable[..., StreamingQuery]) -> DataFrame:
-    """Replay the columns that a monitor reads through it, and return its table without the partition column."""
+    """Replay the columns that a monitor reads through it, and return its table without the partition columns."""
     spark = rows.sparkSession
     sandbox = Sandbox(spark)
     table = sandbox.table("report")
     replay(rows, arrival, sandbox.path("feed"), lambda feed: stream(spark, feed, table))
-    return spark.table(table).drop("utc_year", "utc_month", "utc_date")
+    return spark.table(table).drop("utc_month", "utc_date", "bucket")
 
 
 def stream_ingest_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_ingest_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     The result equals that of one push, whatever the batches. Each batch is a run in the ledger.
     """
     sandbox = Sandbox(spark)
-    table = copy_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
+    table = replace_readings(load(spark, data_dir, "hourly"), sandbox.table("readings")).name
     stream = partial(ingest.ingest_staged, spark, table=table, ledger_table=sandbox.table("job_ledger"))
     replay(load(spark, data_dir, "staged_hourly"), F.col("ingest_seq"), sandbox.path("feed"), stream)
     return added_rows(spark, table).select("ingest_seq", *READING_COLUMNS)

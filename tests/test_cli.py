@@ -56,6 +56,13 @@ def test_from_the_service_to_a_verified_table(spark, sandbox, run):
     assert "count_records" in run("top-sensors --table db.detected")
     assert "timestamp" in run("describe --table db.detected")
 
+    target = "--folder dir/named --table db.pushed --ledger db.jobs"
+    assert "rows_inserted=0" in run(f"extract-and-push {landed} {target} --max-site-age 7")
+    assert "rows_inserted=3" in run(f"extract-and-push {landed} {target}")
+    assert "duplicates_skipped=3" in run(f"push-csv {target}")
+    assert run("site-hours --readings db.pushed --sites db.sites --table db.wide --pollutants pm25").count("40.0") == 3
+    assert "FAILED" not in run("close-fetches --responses db.pages --ledger db.jobs --warnings db.lost")
+
 
 def test_from_staging_files_to_upkeep_and_reports(spark, sandbox, run):
     staged(spark, [reading(10, at(0), 1.0), reading(10, at(0), 50.0)]).write.parquet(sandbox.path("typed"))
