@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.scratch import new_folder
+from airtally.scratch import Scratch, new_folder
 from airtally.session import overridden
 from airtally.sources.datasets import table_path
 
@@ -69,13 +69,13 @@ def given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them from there.
+def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, for good or for as long as ``scratch`` lasts, and read them from there.
 
     The copy outlives any executor, so the shuffle files that led to it are freed at once.
     """
     spark = rows.sparkSession
-    path = new_folder(spark)
+    path = scratch.new_path() if scratch else new_folder(spark)
     with overridden(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm import arrays
 from airtally.llm.documents import KEY, KEY_SCHEMA, attach, given, keyed_texts, stored, unused_name, whole_text
+from airtally.scratch import Scratch
 
 # A twice-seen filter of up to this many words, 64 MB, is broadcast. A larger one is joined to the lines' hashes.
 BROADCAST_WORDS = 1 << 23
@@ -47,10 +48,8 @@ def remove_repeated_lines(
     Adds ``n_lines``, the numbers from 0 of the ``dropped_lines``, and ``kept``: the rest, joined by line feeds.
     """
     docs = attach(docs, _confirm(suspected_repeats(docs, min_chars, bits_per_line), min_documents, keep_first))
-    dropped = F.col("dropped_lines")
-    return docs.withColumns(
-        {"n_lines": _line_count(), "dropped_lines": F.coalesce(dropped, F.array()), "kept": _rest(whole_text(), dropped)}
-    )
+    kept, dropped = _rest(whole_text(), F.col("dropped_lines")), F.coalesce("dropped_lines", F.array())
+    return docs.withColumns({"n_lines": _line_count(), "dropped_lines": dropped, "kept": kept})
 
 
 def without_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
@@ -82,14 +81,15 @@ def _confirm(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataF
     """Count the documents of each suspected key, and list the ``dropped_lines`` of those that lose any."""
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
-    holders = stored(suspects.groupBy(*KEY, "key").agg(F.sort_array(F.collect_set("line")).alias("lines")))
-    counted = holders.groupBy("key").agg(F.count("*").alias("n_documents"), F.min(F.struct(*KEY)).alias("first"))
-    # Adaptive execution splits the hot keys of a join only if neither side is an aggregate in the same stage.
-    confirmed = holders.join(stored(counted.where(F.col("n_documents") >= min_documents)), "key")
-
+    lines = F.sort_array(F.collect_set("line")).alias("lines")
     spared = (F.lit(keep_first) & (F.struct(*KEY) == F.col("first"))).cast("int")
     dropped = F.sort_array(F.flatten(F.collect_list(F.slice("lines", spared + 1, F.size("lines")))))
-    return confirmed.groupBy(*KEY).agg(dropped.alias("dropped_lines"))
+    with Scratch(suspects.sparkSession) as scratch:
+        holders = stored(suspects.groupBy(*KEY, "key").agg(lines), scratch)
+        counted = holders.groupBy("key").agg(F.count("*").alias("n_documents"), F.min(F.struct(*KEY)).alias("first"))
+        # Adaptive execution splits the hot keys of a join only if neither side is an aggregate in the same stage.
+        common = stored(counted.where(F.col("n_documents") >= min_documents), scratch)
+        return stored(holders.join(common, "key").groupBy(*KEY).agg(dropped.alias("dropped_lines")))
 
 
 def _rest(text: Column, dropped: Column) -> Column:

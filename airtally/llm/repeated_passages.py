@@ -26,6 +26,7 @@ from airtally.balance import broadcast_if_small
 from airtally.llm import arrays
 from airtally.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, stored, unused_name, whole_text, with_fields
 from airtally.llm.suffix_arrays import permuted_common_prefixes, suffix_array
+from airtally.scratch import Scratch
 
 # Sorting a shard takes some 60 bytes of memory for each of its bytes.
 SHARD_BYTES = 1 << 20
@@ -35,6 +36,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # A run of windows in a document: the offset of the first, and their number.
 _RUN_SCHEMA = f"{KEY_SCHEMA}, start bigint, windows bigint"
+_SEGMENT_SCHEMA = f"{KEY_SCHEMA}, start bigint, anchor bigint, bytes binary"
 _RESULT_SCHEMA = "kept binary, removed_spans array<struct<start bigint, end bigint>>"
 
 
@@ -48,15 +50,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, shard_bytes:
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = keyed_texts(docs)
-    suspects = stored(_runs_per_document(_suspect_runs(texts, min_bytes), "suspects"))
-    segments = texts.join(suspects, list(KEY)).mapInArrow(
-        partial(_cut_segments, width=min_bytes), f"{KEY_SCHEMA}, start bigint, anchor bigint, bytes binary"
-    )
-    firsts = _first_occurrences(stored(_earliest(segments, "anchor", "bytes")), min_bytes, shard_bytes)
-
     runs = unused_name()
-    findings = suspects.join(_runs_per_document(firsts, "firsts"), list(KEY), "left")
+    findings = _find_runs(keyed_texts(docs), min_bytes, shard_bytes)
     docs = attach(docs, findings.select(*KEY, F.struct("suspects", "firsts").alias(runs)))
 
     @F.arrow_udf(_RESULT_SCHEMA)
@@ -67,8 +62,19 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, shard_bytes:
     return with_fields(docs, cut(whole_text(), F.col(runs).suspects, F.col(runs).firsts)).drop(runs)
 
 
+def _find_runs(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """For each document that has any, the runs of windows that are ``suspects``, and the ``firsts`` among those."""
+    with Scratch(texts.sparkSession) as scratch:
+        suspects = stored(_runs_per_document(_suspect_runs(texts, width), "suspects"), scratch)
+        segments = texts.join(suspects, list(KEY)).mapInArrow(partial(_cut_segments, width=width), _SEGMENT_SCHEMA)
+        firsts = _first_occurrences(stored(_earliest(segments, "anchor", "bytes"), scratch), width, shard_bytes)
+        return stored(suspects.join(_runs_per_document(firsts, "firsts"), list(KEY), "left"))
+
+
 def _suspect_runs(texts: DataFrame, width: int) -> DataFrame:
-    runs = texts.mapInArrow(partial(_anchored_runs, width=width), f"{_RUN_SCHEMA}, anchor bigint, repeated boolean")
+    # Where a run is sent depends on its neighbours, so a task that is run again must see them in the same order.
+    ordered = texts.sortWithinPartitions(*KEY)
+    runs = ordered.mapInArrow(partial(_anchored_runs, width=width), f"{_RUN_SCHEMA}, anchor bigint, repeated boolean")
     occurrences = F.count("*").over(Window.partitionBy("anchor"))
     return runs.withColumn("repeated", F.col("repeated") | (occurrences > 1)).where("repeated")
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from airtally.functions.numbers import number_array
 from airtally.llm.documents import KEY, NO_ID, attach, key_columns, stored, unused_name, whole_text
 from airtally.operators.components import connected_components
+from airtally.scratch import Scratch
 
 SEED = 42
 
@@ -99,15 +100,16 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     """For each document its ``fingerprint``, its number of rows, and the key of the ``first`` of its group."""
     rows = docs.select(*key_columns(), simhash(whole_text(), shingle_words).alias("fingerprint"))
     prints = stored(rows.groupBy(*KEY, "fingerprint").agg(F.count("*").alias("n_rows")))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
-
-    links = stored(near_pairs(distinct, max_distance))
-    components = connected_components(links.repartition(links.count() // _LINKS_PER_TASK + 1))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = linked.join(leaders, "component").select("fingerprint", "leader")
-    firsts = distinct.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("leader", "first").alias("first"))
-    return prints.join(stored(firsts), "fingerprint")
+    with Scratch(docs.sparkSession) as scratch:
+        distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")), scratch)
+        links = stored(near_pairs(distinct, max_distance), scratch)
+        components = connected_components(links.repartition(links.count() // _LINKS_PER_TASK + 1))
+        linked = stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), scratch)
+        # With both sides stored, adaptive execution can split a huge group in these joins.
+        leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader")), scratch)
+        led = distinct.join(linked.join(leaders, "component").select("fingerprint", "leader"), "fingerprint", "left")
+        firsts = stored(led.select("fingerprint", F.coalesce("leader", "first").alias("first")))
+    return prints.join(firsts, "fingerprint")
 
 
 def _point(fingerprint: Column) -> Column:

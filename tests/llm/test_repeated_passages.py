@@ -29,8 +29,8 @@ def by_brute_force(texts, width):
 
 
 def assert_right(spark, texts, width, **options):
-    found = rows_of(remove_repeated_passages(documents(spark, texts), width, **options), "doc_id", "kept", "removed_spans")
-    assert [row[1:] for row in found] == list(by_brute_force(texts, width))
+    found = remove_repeated_passages(documents(spark, texts), width, **options)
+    assert [row[1:] for row in rows_of(found, "doc_id", "kept", "removed_spans")] == list(by_brute_force(texts, width))
 
 
 @pytest.mark.parametrize("width", [1, 7, 100])
@@ -62,8 +62,8 @@ def test_small_shards_and_boilerplate_that_overflows_one(spark):
 def test_rows_are_ordered_by_id_and_a_repeated_row_is_one_document(spark):
     text = prose(Random(3), 40)
     docs = frame(spark, DOCUMENTS, [(None, text), (7, text), (-2, text), (-2, text)])
-    whole = text.encode()
-    assert rows_of(remove_repeated_passages(docs), "doc_id", "kept") == [(None, b""), (-2, whole), (-2, whole), (7, b"")]
+    found = rows_of(remove_repeated_passages(docs), "doc_id", "kept")
+    assert found == [(None, b""), (-2, text.encode()), (-2, text.encode()), (7, b"")]
 
 
 def test_the_report_on_the_sample(spark, sample_dir):

@@ -69,7 +69,7 @@ def test_every_occurrence_of_every_phrase_is_located(symbols, phrases):
     index, lengths = FMIndex(np.array(symbols, np.int32)), np.array([len(phrase) for phrase in phrases])
     located = index.locate(*index.find(np.concatenate(phrases), np.cumsum(lengths), lengths))
     starts = range(len(symbols))
-    expected = [(n, at) for n, phrase in enumerate(phrases) for at in starts if symbols[at : at + len(phrase)] == phrase]
+    expected = [(n, at) for n, phrase in enumerate(phrases) for at in starts if symbols[at:][: len(phrase)] == phrase]
     assert sorted(zip(*located)) == expected
 
 
