@@ -21,6 +21,7 @@ from airtally.llm.mixing import mix_sources, repeat_copies
 from airtally.llm.quality import drop_low_quality, train_quality_model
 from airtally.llm.repeated_lines import without_repeated_lines
 from airtally.llm.simhash import drop_near_duplicates
+from airtally.scratch import Scratch
 from airtally.session import build_session
 
 
@@ -61,10 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder. Only the last stage's files stay."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with Scratch(spark) as scratch:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            docs = stored(stage(spark, docs, sf_dir), scratch if number < len(STAGES) else None)
     return docs
 
 
