@@ -138,22 +138,20 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
     Of the runs with one anchor in a portion of text, one stands for all in the shuffle. The others get
     arbitrary anchors, so that a hot passage spreads over all tasks.
     """
-    for batch in batches:
-        for part in arrays.portions(batch["text"], _PORTION_BYTES):
-            docs = batch[part]
-            data, offsets = arrays.flat_bytes(docs["text"])
-            if len(data) < width:
-                continue
-            anchors, leading = _anchors(data, width)
-            limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
+    for docs in batches:
+        data, offsets = arrays.flat_bytes(docs["text"])
+        limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
+        for base in range(0, len(data) - width + 1, _PORTION_BYTES):
+            anchors, leading = _anchors(data[base : base + _PORTION_BYTES + width - 1], width)
+            end = base + len(anchors)
             cuts = arrays.starts_run(anchors) | np.roll(leading, 1)
-            cuts[offsets[offsets < len(cuts)]] = True
-            starts = np.flatnonzero(cuts)
+            cuts[offsets[(base <= offsets) & (offsets < end)] - base] = True
+            starts = np.flatnonzero(cuts) + base
             doc = np.searchsorted(offsets, starts, side="right") - 1
-            windows = np.minimum(np.append(starts[1:], len(anchors)), limits[doc]) - starts
+            windows = np.minimum(np.append(starts[1:], end), limits[doc]) - starts
             starts, doc, windows = (column[windows > 0] for column in (starts, doc, windows))
 
-            anchors = anchors[starts]
+            anchors = anchors[starts - base]
             _, first, group, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
             anchors += np.arange(len(anchors)) - first[group]
             yield _with_keys(
@@ -162,16 +160,17 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in arrays.portions(batch["text"], _PORTION_BYTES):
-            docs = batch[part]
-            data, offsets = arrays.flat_bytes(docs["text"])
-            doc, starts, windows = _flat_runs(docs["suspects"], offsets)
+    at_once = _PORTION_BYTES // width + 1
+    for docs in batches:
+        data, offsets = arrays.flat_bytes(docs["text"])
+        runs = _flat_runs(docs["suspects"], offsets)
+        for first in range(0, len(runs[0]), at_once):
+            doc, starts, windows = (column[first : first + at_once] for column in runs)
             lengths = windows + width - 1
-            needed = np.flatnonzero(arrays.covered(starts, starts + width, len(data)))
-            anchors = _anchors(data[needed], width)[0][np.searchsorted(needed, starts)]
-            content = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
-            yield _with_keys(docs, doc, start=starts - offsets[doc], anchor=anchors, bytes=content.cast(pa.binary()))
+            content, bounds = data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)
+            anchors, _ = _anchors(content, width)
+            segments = arrays.binary_array(content, bounds).cast(pa.binary())
+            yield _with_keys(docs, doc, start=starts - offsets[doc], anchor=anchors[bounds[:-1]], bytes=segments)
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], width: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -208,15 +207,17 @@ def _first_windows(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 def _cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, width: int) -> pa.Array:
     data, offsets = arrays.flat_bytes(texts)
+    # In these offsets a spare place follows each text, so that no span of one touches a span of the next.
+    spaced = offsets + np.arange(len(offsets))
 
     def window_starts(runs: pa.Array) -> np.ndarray:
-        _, starts, windows = _flat_runs(runs, offsets)
-        return arrays.covered(starts, starts + windows, len(data))
+        _, starts, windows = _flat_runs(runs, spaced)
+        return arrays.covered(starts, starts + windows, spaced[-1])
 
-    repeats = np.flatnonzero(window_starts(suspects) & ~window_starts(firsts))
-    doc = np.searchsorted(offsets, repeats, side="right") - 1
-    opens = arrays.starts_run(doc) | (np.diff(repeats, prepend=0) > width)
-    starts, ends, doc = repeats[opens], repeats[np.roll(opens, -1)] + width, doc[opens]
+    starts, ends = arrays.true_runs(window_starts(suspects) & ~window_starts(firsts))
+    starts, ends = arrays.true_runs(arrays.covered(starts, ends + width - 1, spaced[-1]))
+    doc = np.searchsorted(spaced, starts, side="right") - 1
+    starts, ends = starts - doc, ends - doc
 
     removed = np.bincount(doc, ends - starts, len(texts)).astype(np.int64)
     kept = arrays.binary_array(data[~arrays.covered(starts, ends, len(data))], offsets - arrays.offsets_of(removed))

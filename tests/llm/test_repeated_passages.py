@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from airtally.llm import repeated_passages
 from airtally.llm.queries import repeated_passage_report
 from airtally.llm.repeated_passages import remove_repeated_passages
 from tests.builders import frame, rows_of
@@ -53,7 +54,8 @@ def test_a_passage_must_be_whole_and_within_one_document(spark):
     assert_right(spark, texts, 100)
 
 
-def test_small_shards_and_boilerplate_that_overflows_one(spark):
+def test_small_shards_and_boilerplate_that_overflows_one(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PORTION_BYTES", 150)
     rng = Random(2)
     notice, endings = prose(rng, 14), [prose(rng, 20) for _ in range(40)]
     assert_right(spark, [prose(rng, 20) + notice + rng.choice(endings) for _ in range(200)], 100, shard_bytes=2000)
