@@ -67,7 +67,7 @@ def format_conversations(
     ``piece`` after the other. Joined in the order of those two columns, the rows are the whole conversation.
     """
     if parts is None:
-        parts = F.array(F.struct(F.col("text").alias("text")))
+        parts = F.array(F.struct(F.make_valid_utf8("text").alias("text")))
     role = F.coalesce("role", F.lit("")).alias("role")
     turns = turns.select("conv_id", section(turns_per_row).alias("section"), "turn", role, parts.alias("parts"))
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_SCHEMA)])

@@ -69,18 +69,32 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     if window < 1:
         raise ValueError("window must be at least 1")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
+    n_blocks = _count_blocks(items, block_bytes)
 
     name = unused_name()
     found = F.col(name)
     docs = docs.withColumn(name, F.struct(F.lit(0), F.array(), F.array()).cast(_FINDINGS))
     for number in range(n_blocks):
-        search = _searcher(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number), window)
+        search = _searcher(items.where(_block(n_blocks) == number), window)
         docs = (stored(docs) if number else docs).withColumn(name, search(whole_text(), found))
     return docs, name
 
 
+def _count_blocks(items: DataFrame, block_bytes: int) -> int:
+    """A number of blocks at which none exceeds ``block_bytes`` by more than the largest item."""
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    fullest, largest = items.agg(F.sum(size), F.max(size)).first()
+    n_blocks = 1
+    while fullest and fullest > block_bytes + largest:
+        n_blocks = math.ceil(n_blocks * fullest / block_bytes)
+        (fullest,) = items.groupBy(_block(n_blocks)).agg(F.sum(size).alias("size")).agg(F.max("size")).first()
+    return n_blocks
+
+
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+
+
 def _searcher(items: DataFrame, window: int) -> Callable[[Column, Column], Column]:
     """A function of a text and its findings so far that adds those for one block of the benchmark."""
     block = items.sparkSession.sparkContext.broadcast(items.toArrow())
