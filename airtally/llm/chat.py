@@ -59,6 +59,7 @@ def format_conversations(
     and ``pages``; by default it is the column ``text`` as one part. A part without a type is text, and one of an
     unknown type a document. Null roles, texts and parts are empty. Turns are ordered by ``turn``, null last, then
     by role and content; repeated rows are repeated turns, and all rows without a ``conv_id`` are one conversation.
+    Texts are never cut short, and an empty table gives an empty result.
 
     A result row has ``conv_id``, ``n_turns``, the ``formatted`` text, the ``loss_spans`` of what the assistant
     wrote, the ``attachments`` in the order of their placeholders, and the sum of their ``attachment_tokens``.

@@ -35,10 +35,12 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII characters,
     with A-Z lower-cased. A shorter item is one phrase, and one without words matches nothing. Each text under
-    a repeated ``item_id`` is searched; an item without an id marks words but is not listed.
+    a repeated ``item_id`` is searched; an item without an id marks words but is not listed. A null or empty
+    document has no words.
 
     Adds ``n_words``, ``n_hit``, the ``item_ids`` found, as sorted strings, and ``hit_spans``: the maximal runs
     of marked words, by ``first_word`` and ``n_words`` and by byte offsets ``start`` and ``end`` (exclusive).
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     docs, found = _search(docs, benchmark, window, block_bytes)
     docs = with_fields(docs, F.col(found)).drop(found)

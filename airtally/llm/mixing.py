@@ -52,6 +52,7 @@ def mix_sources(
 
     Adds ``size``, ``source_size``, the source's ``target`` and ``copies``. Documents stay whole, and rows with equal
     draws, such as repeated rows, are taken together; a source misses its target by at most half of one such lot.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     size = F.coalesce((word_count() if size is None else size).cast("bigint"), F.lit(0))
     draw = document_draw() if draw is None else draw

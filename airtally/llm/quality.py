@@ -44,7 +44,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the probability of label 1 given the whole text. An empty text is one chunk of padding."""
+    """Add ``score``, the probability of label 1 given the whole text.
+
+    A null or empty text is one chunk of padding.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
+    """
     return docs.withColumn("score", scores(docs.sparkSession, model, logits))
 
 

@@ -46,6 +46,7 @@ def remove_repeated_lines(
     has no effect on the result.
 
     Adds ``n_lines``, the numbers from 0 of the ``dropped_lines``, and ``kept``: the rest, joined by line feeds.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     docs = attach(docs, _confirm(suspected_repeats(docs, min_chars, bits_per_line), min_documents, keep_first))
     kept, dropped = _rest(whole_text(), F.col("dropped_lines")), F.coalesce("dropped_lines", F.array())

@@ -47,6 +47,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, shard_bytes:
     documents, and are judged on the input. Adds ``removed_spans``, the maximal removed runs as byte offsets
     with exclusive ends, and ``kept``, the other bytes. That is binary, as a cut may fall inside a character.
     Null, empty and short texts lose nothing, and a repeated row is no repeat of itself.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

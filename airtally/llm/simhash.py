@@ -43,6 +43,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Adds the ``fingerprint``, as a signed 64-bit number, and ``component_id``, the least ``doc_id`` that links lead
     to; that is null only where no document of a group has an id. Texts without words have fingerprint 0, and are
     linked like any other. Copies are reduced to one fingerprint first, so no pair of them is ever formed.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return attach(docs, groups.select(*KEY, "fingerprint", F.nullif("first.id", F.lit(NO_ID)).alias("component_id")))

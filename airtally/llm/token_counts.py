@@ -45,6 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, n_common: i
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the machine that starts the job, by default
     ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. A special token's string inside a text is one token, as in that
     library. A null or empty text has none. ``n_common`` has no effect on the result.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     specials = _special_strings(json.loads(definition))

@@ -54,7 +54,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the probability of label 1 given the whole text. An empty text is one window of padding."""
+    """Add ``score``, the probability of label 1 given the whole text.
+
+    A text that is null or has no words is one window of padding.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
+    """
     return docs.withColumn("score", scores(docs.sparkSession, model, logits))
 
 

@@ -25,7 +25,11 @@ _POSITION_MASK = 2**31 - 1
 
 
 def fingerprint_documents(docs: DataFrame, k: int = 5, window: int = 8, unit: str = WORDS) -> DataFrame:
-    """Add ``fingerprint``, the marks that ``winnow`` gives for each whole text. No row is shuffled."""
+    """Add ``fingerprint``, the marks that ``winnow`` gives for each whole text. No row is shuffled.
+
+    A null or empty text has no marks.
+    Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
+    """
     return docs.withColumn("fingerprint", winnow(F.col("text"), k, window, unit))
 
 
