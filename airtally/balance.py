@@ -47,9 +47,9 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: str, share: int = 256
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: str, share: int = 256, how: str = "inner"
 ) -> DataFrame:
-    """An inner join in which the members of a crowded key are dealt out in shares of about ``share``.
+    """An ``inner`` or ``right`` join in which the members of a crowded key are dealt out in shares of about ``share``.
 
     This is for joins whose output is far larger than their input. Adaptive execution goes by input
     size, so it would neither split such a key nor keep the join spread over the cluster.
@@ -66,7 +66,22 @@ def salted_join(
 
     left = dealt(probes, F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
     right = dealt(members, F.pmod(F.xxhash64(member_id), shares))
-    return left.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, outer: bool = False, row_weight: int = 1
+) -> DataFrame:
+    """Join rows to a table that has one row per key; ``outer`` keeps those that it lacks.
+
+    No task gets all rows of a hot key, whatever the session's settings: a small table is broadcast, and
+    otherwise such rows are dealt out by their ``row_id``.
+    """
+    table = checkpoint(table)
+    if table.count() * row_weight <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), "left" if outer else "inner")
+    joined = salted_join(table, rows, keys, row_id, ROWS_PER_TASK, "right" if outer else "inner")
+    return joined.select(*dict.fromkeys([*keys, *rows.columns, *table.columns]))
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str], usual: Operator, hot: Operator) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.balance import look_up
 from airtally.scratch import checkpoint
 from airtally.session import ship_with_tasks
 
@@ -41,8 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = steps.pop()
     for leaders in reversed(steps):
-        relabelled = leaders.join(labels.toDF("component", "merged_into"), "component", "left")
-        labels = checkpoint(relabelled.select("node", F.coalesce("merged_into", "component").alias("component")))
+        relabelled = look_up(leaders, labels.toDF("component", "merged_into"), ["component"], "node", outer=True)
+        labels = relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.balance import narrowed
+from airtally.balance import look_up, narrowed
 from airtally.config import PM10, PM25
 from airtally.functions.numbers import weighted_mean
 from airtally.functions.times import slot_number
@@ -29,9 +29,9 @@ def nearest_sites(sites: DataFrame, k: int = 3, max_km: float = 5.0, pollutant:
 def colocated_groups(sites: DataFrame, link_km: float = 0.1) -> DataFrame:
     """Group the sites that chains of short distances connect. A group is named by its lowest site id."""
     points = mapped_sites(sites).select("location_id", "lat", "lon").distinct()
-    members = chain_points(points, "location_id", link_km)
+    members = checkpoint(chain_points(points, "location_id", link_km))
     groups = members.groupBy("component").agg(F.min("location_id").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").drop("component")
+    return look_up(members, groups, ["component"], "location_id").drop("component")
 
 
 def daily_site_levels(hourly: DataFrame, sites: DataFrame, pollutant: str = PM25) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.balance import broadcast_if_small, salted_join
+from airtally.balance import broadcast_if_small, look_up, salted_join
 from airtally.functions.geo import EARTH_RADIUS_KM, earth_centred_km, great_circle_km, z_order
 from airtally.functions.numbers import settled
 from airtally.operators.arrivals import stack
@@ -125,7 +125,7 @@ def nearest_points(points: DataFrame, point_id: str, k: int, max_km: float) -> D
 
     others = F.slice(F.filter("found", lambda other: other["id"] != F.col("id")), 1, k)
     return (
-        points.join(found, ["lat", "lon"])
+        look_up(points, found, ["lat", "lon"], "id", row_weight=k + 2)
         .select("id", F.posexplode(others).alias("index", "other"))
         .select(
             F.col("id").alias(point_id),
@@ -146,7 +146,7 @@ def chain_points(points: DataFrame, point_id: str, link_km: float) -> DataFrame:
     side_km = 0.99 * chord_km / math.sqrt(3)
     placed = _in_cell(_in_space(points), F.lit(side_km))
     nodes = placed.groupBy(*_CELL).agg(F.min(point_id).alias("node"))
-    placed = checkpoint(placed.join(nodes, _CELL).select(point_id, "node", *_AXES))
+    placed = checkpoint(look_up(placed, nodes, _CELL, point_id, row_weight=2).select(point_id, "node", *_AXES))
     return with_component(placed, _linked_nodes(placed, side_km, chord_km)).select(point_id, "component")
 
 

@@ -46,6 +46,7 @@ def plan_of(spark, sample_dir, capsys):
 def test_joins_without_any_broadcast(spark, awkward_dir, nothing_is_small):
     names = ["readings_for_sensors", "regional_coverage_report", "csv_load_audit", "fine_to_coarse_ratio"]
     names += ["nearest_sites", "refresh_daily_summary", "pull_and_push_latest", "tracked_backlog_load"]
+    names += ["colocated_site_groups", "build_site_hour_table", "stream_region_alerts"]
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_all_match(spark, awkward_dir, *names)
 
@@ -68,6 +69,16 @@ def test_a_salted_join_spreads_one_key_over_tasks_and_loses_no_pair(spark):
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
 
 
+@pytest.mark.parametrize("outer", [False, True])
+def test_a_look_up_in_a_large_table_spreads_a_hot_key(spark, nothing_is_small, monkeypatch, outer):
+    monkeypatch.setattr(balance, "ROWS_PER_TASK", 20)
+    rows = spark.range(600).select("id", F.greatest(F.col("id") - 590, F.lit(0)).alias("key"))
+    table = spark.range(5).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    joined = rows_of(balance.look_up(rows, table, ["key"], "id", outer).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in joined] == rows_of(rows.join(table, "key", "left" if outer else "inner"))
+    assert max(Counter(task for *_, task in joined).values()) < len(joined) / 3
+
+
 def test_a_batch_is_compared_only_with_its_own_sensors_and_months(spark, sandbox, many_buckets, capsys):
     stored = [reading(sensor_id, at(days=day)) for sensor_id in (1, 2) for day in (0, 40, 70)]
     table = replace_readings(hourly(spark, stored), sandbox.table("readings"))
