@@ -18,7 +18,11 @@ KEY_SCHEMA = "id bigint, version bigint"
 
 NO_ID = 2**63 - 1
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way into a Python worker, whose memory no setting limits.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -76,6 +80,6 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch.new_path() if scratch else new_folder(spark)
-    with overridden(spark, _FREE_SHUFFLE_FILES):
+    with overridden(spark, _STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
