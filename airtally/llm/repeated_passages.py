@@ -31,6 +31,9 @@ from airtally.scratch import Scratch
 # Sorting a shard takes some 60 bytes of memory for each of its bytes.
 SHARD_BYTES = 1 << 20
 
+# An anchor is crowded if its distinct segments would fill more than this share of a shard.
+_CROWDED_SHARE = 1 / 8
+
 _PORTION_BYTES = 1 << 19
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,11 +95,11 @@ def _earliest(segments: DataFrame, *content: str) -> DataFrame:
 def _first_occurrences(segments: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """The runs of windows that occur nowhere earlier.
 
-    Boilerplate amid ever different text can give one anchor more distinct segments than a shard holds.
-    Those are split into single windows, which spread over the cluster by their own bytes.
+    Boilerplate amid ever different text can give one anchor any number of distinct segments. Those of a crowded
+    anchor are split into single windows, which spread over the cluster by their own bytes.
     """
     sizes = segments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"))
-    crowded = broadcast_if_small(sizes.where(F.col("size") > shard_bytes).select("anchor"))
+    crowded = broadcast_if_small(sizes.where(F.col("size") > shard_bytes * _CROWDED_SHARE).select("anchor"))
 
     sharded = segments.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     firsts = sharded.mapInArrow(partial(_search_shards, width=width, shard_bytes=shard_bytes), _RUN_SCHEMA)
