@@ -19,7 +19,7 @@ from airtally.operators.ranking import in_batches
 from airtally.operators.sites import sensor_catalog
 from airtally.plans import layouts
 from airtally.schemas import READING_RECORD
-from airtally.scratch import checkpoint
+from airtally.scratch import checkpoint, new_folder
 from airtally.sources import responses as bodies
 from airtally.sources.service import CONTINUED, Service, fetch_pages, listing_request, sensor_requests
 from airtally.sources.tables import Table
@@ -117,11 +117,19 @@ def store_site_listings(responses: DataFrame, table: str) -> DataFrame:
 
 def flatten_hours(responses: DataFrame, rejects_table: str) -> DataFrame:
     """The readings in every hourly response. Unusable responses are set aside in the named table."""
-    unusable = F.col("problem").isNotNull()
+    spark, unusable = responses.sparkSession, F.col("problem").isNotNull()
     parsed = bodies.parse_bodies(bodies.of_endpoint(responses, bodies.HOURS), READING_RECORD)
-    parsed = checkpoint(parsed.withColumn("body", F.when(unusable, F.col("body"))))
-    Table(responses.sparkSession, rejects_table, layouts.REJECTED_RESPONSES).ensure().append_new(parsed.where(unusable))
-    return bodies.flat_readings(parsed)
+    # An unusable response rides along on one empty reading, so that a single pass yields both.
+    marked = {
+        "refused": F.when(unusable, F.struct(*responses.columns, "problem")),
+        "results": F.when(unusable, F.array(F.lit(None))).otherwise(F.col("results")),
+    }
+    both, folder = bodies.flat_readings(parsed.withColumns(marked), "refused"), new_folder(spark)
+    both.write.parquet(folder)
+    both = spark.read.schema(both.schema).parquet(folder)
+    rejects = Table(spark, rejects_table, layouts.REJECTED_RESPONSES).ensure()
+    rejects.append_new(both.where("refused.problem IS NOT NULL").select("refused.*"))
+    return both.where("refused.problem IS NULL").drop("refused")
 
 
 def _land_at_once(requests: DataFrame, table: str, service: Service) -> None:

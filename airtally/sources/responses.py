@@ -119,14 +119,14 @@ def read_readings(responses: DataFrame, endpoint: str = HOURS) -> DataFrame:
     return flat_readings(parse_bodies(of_endpoint(responses, endpoint), schemas.READING_RECORD))
 
 
-def flat_readings(parsed: DataFrame) -> DataFrame:
-    """Flatten the parsed results of responses into the nine reading columns.
+def flat_readings(parsed: DataFrame, *carried: str) -> DataFrame:
+    """Flatten the parsed results of responses into the nine reading columns, followed by any ``carried`` ones.
 
     Entries do not name their sensor, so it comes from the request. ``extract_id``, ``page``,
     ``response_id`` and ``position`` trace each reading back to where it was found, and ``ingest_seq``
     folds the last two into one arrival order.
     """
-    return records(parsed, "extract_id", "page", "sensor_id").select(
+    return records(parsed, "extract_id", "page", "sensor_id", *carried).select(
         "extract_id",
         "page",
         "response_id",
@@ -141,6 +141,7 @@ def flat_readings(parsed: DataFrame) -> DataFrame:
         parse_instant(F.col("period.datetimeTo.utc")).alias("datetime_to_utc"),
         F.col("period.datetimeTo.local").alias("datetime_to_local"),
         F.col("coverage.percentCoverage").alias("coverage_pct"),
+        *carried,
     )
 
 
