@@ -29,16 +29,17 @@ from airtally.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from airtally.scratch import Scratch
 
 # Sorting a shard takes some 60 bytes of memory for each of its bytes.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 # An anchor is crowded if its distinct segments would fill more than this share of a shard.
-_CROWDED_SHARE = 1 / 8
+_CROWDED_SHARE = 1 / 4
 
-_PORTION_BYTES = 1 << 19
+_PORTION_BYTES = 1 << 18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# A run of windows in a document: the offset of the first, and their number.
-_RUN_SCHEMA = f"{KEY_SCHEMA}, start bigint, windows bigint"
+# A run of windows in a document is one number: the offset of the first times ``_RUN_BASE``, plus their count.
+_RUN_BASE = 1 << 32
+_RUN_SCHEMA = f"{KEY_SCHEMA}, run bigint"
 _SEGMENT_SCHEMA = f"{KEY_SCHEMA}, start bigint, anchor bigint, bytes binary"
 _RESULT_SCHEMA = "kept binary, removed_spans array<struct<start bigint, end bigint>>"
 
@@ -84,7 +85,7 @@ def _suspect_runs(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _runs_per_document(runs: DataFrame, name: str) -> DataFrame:
-    return runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows")).alias(name))
+    return runs.groupBy(*KEY).agg(F.collect_set("run").alias(name))
 
 
 def _earliest(segments: DataFrame, *content: str) -> DataFrame:
@@ -110,7 +111,7 @@ def _first_occurrences(segments: DataFrame, width: int, shard_bytes: int) -> Dat
         {"start": F.col("start") + F.col("shift"), "bytes": F.substring("bytes", F.col("shift") + 1, width)}
     )
     distinct = _earliest(windows.withColumn("anchor", F.xxhash64("bytes")), "anchor", "bytes")
-    return firsts.unionByName(distinct.select(*KEY, "start", F.lit(1).alias("windows")))
+    return firsts.unionByName(distinct.select(*KEY, (F.col("start") * _RUN_BASE + 1).alias("run")))
 
 
 def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,23 +159,23 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
             anchors = anchors[starts - base]
             _, first, group, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
             anchors += np.arange(len(anchors)) - first[group]
-            yield _with_keys(
-                docs, doc, start=starts - offsets[doc], windows=windows, anchor=anchors, repeated=counts[group] > 1
-            )
+            runs = (starts - offsets[doc]) * _RUN_BASE + windows
+            yield _with_keys(docs, doc, run=runs, anchor=anchors, repeated=counts[group] > 1)
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    at_once = _PORTION_BYTES // width + 1
     for docs in batches:
         data, offsets = arrays.flat_bytes(docs["text"])
         runs = _flat_runs(docs["suspects"], offsets)
-        for first in range(0, len(runs[0]), at_once):
-            doc, starts, windows = (column[first : first + at_once] for column in runs)
-            lengths = windows + width - 1
-            content, bounds = data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)
-            anchors, _ = _anchors(content, width)
-            segments = arrays.binary_array(content, bounds).cast(pa.binary())
-            yield _with_keys(docs, doc, start=starts - offsets[doc], anchor=anchors[bounds[:-1]], bytes=segments)
+        portion = runs[1] // _PORTION_BYTES
+        for number in np.unique(portion):
+            doc, starts, windows = (column[portion == number] for column in runs)
+            # Each run's anchor is that of its first window, so only the bytes of those are hashed again.
+            base, lengths = number * _PORTION_BYTES, windows + width - 1
+            needed = base + np.flatnonzero(arrays.covered(starts - base, starts - base + width, _PORTION_BYTES + width))
+            anchors = _anchors(data[needed], width)[0][np.searchsorted(needed, starts)]
+            content = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths))
+            yield _with_keys(docs, doc, start=starts - offsets[doc], anchor=anchors, bytes=content.cast(pa.binary()))
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], width: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -206,7 +207,7 @@ def _first_windows(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
     runs = np.flatnonzero(arrays.starts_run(firsts - np.arange(len(firsts)) + segment))
     segment = segment[runs]
     starts = shard["start"].to_numpy()[segment] + firsts[runs] - offsets[segment]
-    return _with_keys(shard, segment, start=starts, windows=np.diff(runs, append=len(firsts)))
+    return _with_keys(shard, segment, run=starts * _RUN_BASE + np.diff(runs, append=len(firsts)))
 
 
 def _cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, width: int) -> pa.Array:
@@ -232,7 +233,7 @@ def _cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, width: i
 def _flat_runs(runs: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lists of runs, one per text, as the text, the offset among all bytes and the length of each run."""
     doc = arrays.owners(runs.value_lengths().fill_null(0).to_numpy())
-    starts, windows = (field.to_numpy() for field in runs.flatten().flatten())
+    starts, windows = np.divmod(runs.flatten().to_numpy(), _RUN_BASE)
     return doc, offsets[doc] + starts, windows
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from airtally.llm.arrays import offsets_of, ranges, starts_run
@@ -15,11 +17,11 @@ _FEW = 48
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of a string of small non-negative integers, in sorted order."""
     if not len(symbols):
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.intp)
     text = np.zeros(len(symbols) + 1, np.uint16 if symbols.max() < 2**16 - 1 else np.int32)
     text[:-1] = symbols
     text[:-1] += 1
-    return _sort_suffixes(text)[1:]
+    return _sort_suffixes(text)[1:].astype(np.intp)
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -29,7 +31,7 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     positions are compared, eight bytes at a time (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     size = len(data)
-    before = np.full(size, size, np.int32)
+    before = np.full(size, size)
     before[order[1:]] = order[:-1]
     follows = np.concatenate([[-1], data[:-1], [-2]], dtype=np.int16, casting="unsafe")
     compared = np.flatnonzero(follows[:size] != follows[before])
@@ -52,14 +54,30 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a string that ends in its only zero."""
     smaller = _classify(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    number = np.full(len(text), _EMPTY, np.int32)
+    number = np.full(len(text), _EMPTY)
     number[leftmost] = np.arange(len(leftmost))
 
-    by_substring = number[_induce(text, smaller, leftmost[_stable_order(text[leftmost])])]
-    by_substring = by_substring[by_substring != _EMPTY]
-    names = _name_substrings(text, leftmost, by_substring)
-    by_suffix = by_substring if names.max() + 1 == len(names) else _sort_suffixes(names)
-    return _induce(text, smaller, leftmost[by_suffix])
+    induce = _inducer(text, smaller)
+    by_substring = number.take(induce(leftmost[_stable_order(text[leftmost])]))
+    by_substring = by_substring.compress(by_substring != _EMPTY)
+    return induce(leftmost[_break_ties(_name_substrings(text, leftmost, by_substring), by_substring)])
+
+
+def _break_ties(names: np.ndarray, by_name: np.ndarray) -> np.ndarray:
+    """Sort the suffixes of the string of names, recursively.
+
+    A unique name ends any comparison, so the recursion needs only the other names and the first after each.
+    """
+    shared = np.bincount(names)[names] > 1
+    if not shared.any():
+        return by_name
+    needed = shared | np.roll(shared, 1)
+    needed[-1] = True
+    renamed = np.cumsum(np.bincount(names[needed]) > 0) - 1
+    reduced = renamed.astype(np.uint16 if renamed[-1] < 2**16 else np.int32)[names[needed]]
+    order = by_name.copy()
+    order[needed[by_name]] = np.flatnonzero(needed)[_sort_suffixes(reduced)]
+    return order
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -74,20 +92,20 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, by_substring: np.nd
     starts = leftmost[by_substring]
     lengths = (np.diff(leftmost, append=leftmost[-1]) + 1)[by_substring]
     differs = starts_run(lengths) | starts_run(text[starts])
-    alike = np.flatnonzero(~differs)
-    if len(alike):
-        rest = lengths[alike] - 1
-        here = ranges(starts[alike] + 1, rest)
-        there = here + np.repeat(starts[alike - 1] - starts[alike], rest)
-        unequal = np.flatnonzero(text[here] != text[there])
-        differs[alike[np.searchsorted(np.cumsum(rest), unequal, side="right")]] = True
-    names = np.empty(len(starts), np.uint16 if np.count_nonzero(differs) < 2**16 else np.int32)
+    alike, compared = np.flatnonzero(~differs), 1
+    while len(alike):
+        steps = np.minimum(np.arange(compared, 2 * compared)[:, None], lengths[alike] - 1)
+        unequal = (text[starts[alike] + steps] != text[starts[alike - 1] + steps]).any(axis=0)
+        differs[alike] = unequal
+        compared *= 2
+        alike = alike.compress(~unequal & (lengths[alike] > compared))
+    names = np.empty(len(starts), np.intp)
     names[by_substring] = np.cumsum(differs) - 1
     return names
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Derive the order of all suffixes from that of the leftmost-smaller ones.
+def _inducer(text: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that derives the order of all suffixes from that of the leftmost-smaller ones.
 
     A scan from the left places the larger suffixes at the heads of their buckets, and one from the right
     the smaller suffixes at the tails. Suffix 0 induces nothing, so it fills the slots that a scan must pass.
@@ -96,18 +114,22 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     kinds = np.bincount(text.astype(np.intp) * 2 + smaller, minlength=2 * (int(text.max()) + 1))
     bounds = offsets_of(kinds)[::2]
     holds_smaller = np.repeat(np.arange(len(kinds)) % 2 == 1, kinds)
-
-    order = holds_smaller.astype(np.int32) + _EMPTY
-    symbols = text[seeds]
-    to_tail = bounds[1:] - np.cumsum(np.bincount(symbols, minlength=len(bounds) - 1))
-    order[np.arange(len(seeds)) + to_tail[symbols]] = seeds
-    _scan(order, bounds[:-1].copy(), np.roll(text * ~smaller, 1))
-
-    order[holds_smaller] = _EMPTY
-    order[0] = size - 1
-    order = order[::-1].copy()
-    _scan(order, size - bounds[1:], np.roll(text * smaller, 1))
-    return order[::-1]
+    larger_before, smaller_before = np.roll(text * ~smaller, 1), np.roll(text * smaller, 1)
+
+    def induce(seeds: np.ndarray) -> np.ndarray:
+        order = holds_smaller.astype(np.int32) + _EMPTY
+        symbols = text[seeds].astype(np.intp)
+        to_tail = bounds[1:] - np.cumsum(np.bincount(symbols, minlength=len(bounds) - 1))
+        order[np.arange(len(seeds)) + to_tail[symbols]] = seeds
+        _scan(order, bounds[:-1].copy(), larger_before)
+
+        order[holds_smaller] = _EMPTY
+        order[0] = size - 1
+        order = order[::-1].copy()
+        _scan(order, size - bounds[1:], smaller_before)
+        return order[::-1]
+
+    return induce
 
 
 def _scan(order: np.ndarray, free: np.ndarray, bucket_before: np.ndarray) -> None:
