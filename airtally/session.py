@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _OVERRIDING = threading.RLock()
+_JOINT_OVERRIDES: dict[tuple, tuple[dict, int]] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -37,19 +38,42 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a short ``with`` block. Threads take turns."""
     with _OVERRIDING:
-        before = {name: spark.conf.get(name, None) for name in settings}
+        before = _swap(spark, settings)
         try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
             yield
         finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+            _swap(spark, before)
+
+
+@contextmanager
+def jointly_overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """The same for a long block and settings that harm no other work. They last until the last thread leaves."""
+    key = (spark, *settings.items())
+    with _OVERRIDING:
+        before, n_threads = _JOINT_OVERRIDES.get(key) or (_swap(spark, settings), 0)
+        _JOINT_OVERRIDES[key] = before, n_threads + 1
+    try:
+        yield
+    finally:
+        with _OVERRIDING:
+            before, n_threads = _JOINT_OVERRIDES.pop(key)
+            if n_threads > 1:
+                _JOINT_OVERRIDES[key] = before, n_threads - 1
+            else:
+                _swap(spark, before)
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _swap(spark: SparkSession, settings: dict[str, str | None]) -> dict[str, str | None]:
+    """Apply settings, unsetting those that are ``None``, and return their former values."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+    return before

@@ -37,8 +37,8 @@ class Feed:
     """A folder that files arrive in, and the checkpoint that records how far one stream has read it.
 
     Without a ``poll_interval`` such as ``"5 minutes"``, a stream takes the files that are there when it
-    starts and then stops. ``state_partitions`` is fixed on the first start, and defaults to the session's
-    shuffle partitions. A checkpoint belongs with the tables of its stream: keep or discard them together.
+    starts and then stops. For a stream with state, ``state_partitions`` is fixed on the first start, and defaults
+    to the session's shuffle partitions. Keep or discard a checkpoint together with the tables of its stream.
     """
 
     folder: str

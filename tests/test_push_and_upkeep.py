@@ -14,7 +14,7 @@ from airtally.operators.runs import current_state
 from airtally.operators.summaries import daily_summary
 from airtally.plans import layouts, maintain, push, reports
 from airtally.plans.extract import NamedExtract
-from airtally.plans.load import replace_readings
+from airtally.plans.load import replace_readings, with_loaded_by
 from airtally.plans.maintain import CompactionReport
 from airtally.plans.push import PushReport
 from airtally.sources.tables import Table
@@ -101,6 +101,14 @@ def test_the_latest_readings_are_pushed_once_to_tables_made_on_demand(spark, san
     assert stored_values(spark, sandbox.table("readings")) == [1, 3]
 
 
+def test_a_readings_table_that_exists_unsplit_is_pushed_to_all_the_same(spark, sandbox):
+    table, sensors = sandbox.table("readings"), frame(spark, schemas.SENSOR_LIST, [(1, None)])
+    with_loaded_by(hourly(spark, [reading(1, at(1), 10.0)])).write.saveAsTable(table)
+    landed = responses(spark, page(1, 1, *(entry(at(hour), hour) for hour in range(3))))
+    push.push_latest(sensors, landed, table, sandbox.table("ledger"))
+    assert stored_values(spark, table) == [2, 10]
+
+
 def test_a_backlog_goes_on_from_the_run_that_failed(spark, sandbox, table):
     asked = [{"extract_id": name, "requested_at": at(hour)} for hour, name in enumerate("abc")]
     requests = frame(spark, schemas.EXTRACT_REQUESTS, asked)

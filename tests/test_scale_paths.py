@@ -14,7 +14,7 @@ from airtally.operators.summaries import diurnal_profile
 from airtally.plans import layouts
 from airtally.plans.load import replace_readings
 from airtally.scratch import checkpoint
-from airtally.session import overridden
+from airtally.session import jointly_overridden
 from airtally.sources.datasets import load
 from tests.builders import at, hourly, reading, rows_of
 from tests.comparing import (
@@ -47,7 +47,7 @@ def test_joins_without_any_broadcast(spark, awkward_dir, nothing_is_small):
     names = ["readings_for_sensors", "regional_coverage_report", "csv_load_audit", "fine_to_coarse_ratio"]
     names += ["nearest_sites", "refresh_daily_summary", "pull_and_push_latest", "tracked_backlog_load"]
     names += ["colocated_site_groups", "build_site_hour_table", "stream_region_alerts"]
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with jointly_overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_all_match(spark, awkward_dir, *names)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +15,7 @@ from airtally.operators.runs import recent_runs
 from airtally.plans.ledger import Ledger, MissingRequiredValue
 from airtally.plans.load import replace_readings
 from airtally.scratch import Scratch, shared_folder
+from airtally.session import jointly_overridden
 from airtally.sources import tables
 from airtally.sources.datasets import load
 from airtally.sources.partitions import Period
@@ -156,6 +158,15 @@ def test_scratch_lies_in_the_shared_folder_and_outlives_only_an_error(spark):
     assert (os.path.exists(finished), os.path.exists(abandoned)) == (False, True)
 
 
+def test_a_joint_override_lasts_until_its_last_user_leaves(spark):
+    with ExitStack() as first, ExitStack() as second:
+        for user in (first, second):
+            user.enter_context(jointly_overridden(spark, {"spark.airtally.example": "on"}))
+        first.close()
+        assert spark.conf.get("spark.airtally.example") == "on"
+    assert spark.conf.get("spark.airtally.example", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
