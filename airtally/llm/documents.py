@@ -54,11 +54,16 @@ def unused_name() -> str:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to ``findings``, which have at most one row per ``KEY``."""
+    """Join documents to ``findings``, which have at most one row per ``KEY``.
+
+    Findings grow with the corpus, and their compressed size says little of what they take in memory. So they are
+    never broadcast, but hashed partition by partition, which also spares the documents a sort.
+    """
     names = [unused_name() for _ in KEY]
     added = [column for column in findings.columns if column not in KEY]
     keyed = docs.withColumns(dict(zip(names, key_columns()))).drop(*added)
-    return keyed.join(findings.withColumnsRenamed(dict(zip(KEY, names))), names, how).drop(*names)
+    findings = findings.withColumnsRenamed(dict(zip(KEY, names))).hint("shuffle_hash")
+    return keyed.join(findings, names, how).drop(*names)
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
