@@ -72,7 +72,7 @@ def suspected_repeats(docs: DataFrame, min_chars: int = 1, bits_per_line: int =
             yield _merge_words(lines["word"], lines["bits"], np.zeros(len(lines), np.int64))
 
     parts = texts.mapInArrow(fill, _FILTER_SCHEMA).repartition("word").sortWithinPartitions("word")
-    twice = parts.mapInArrow(_merge_filters, _FILTER_SCHEMA).where("twice != 0").select("word", "twice")
+    twice = stored(parts.mapInArrow(_merge_filters, _FILTER_SCHEMA).where("twice != 0").select("word", "twice"))
     if n_words <= BROADCAST_WORDS:
         return _probe_in_place(texts, split, twice, n_words)
     return _probe_by_join(texts, split, twice)
