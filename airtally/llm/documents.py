@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.scratch import Scratch, new_folder
-from airtally.session import overridden
+from airtally.session import jointly_overridden
 from airtally.sources.datasets import table_path
 
 # The two columns that identify a document in intermediate tables. Neither is ever null.
@@ -85,6 +85,6 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch.new_path() if scratch else new_folder(spark)
-    with overridden(spark, _STEP_SETTINGS):
+    with jointly_overridden(spark, _STEP_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
