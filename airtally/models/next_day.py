@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,7 +121,10 @@ def forecast_exceedance(
     n_cases, n_exceeded = _outcomes(training)
     if 0 < n_exceeded < n_cases:
         model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
-        scored = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
+        # ``model.transform`` would send the model's session to the executors, which fails in Spark 4.1 once any
+        # job of that session has used an ``Observation``.
+        margin = sum((F.col("signals")[n] * float(weight) for n, weight in enumerate(model.coefficients)), F.lit(0.0))
+        scored = test.withColumn("probability", 1 / (1 + F.exp(-margin - model.intercept)))
     else:
         scored = test.withColumn("probability", F.lit((n_exceeded + 1) / (n_cases + 2)))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from airtally.models import clusters, next_day
@@ -116,6 +117,8 @@ def test_few_different_sensors_get_a_cluster_each(spark, levels):
 
 
 def test_each_valid_day_after_a_valid_day_gets_both_forecasts(spark, awkward_dir):
+    # As after a push, the session has observed a query and can no longer be serialised.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     levels, warnings = modelling.forecast_next_day(spark, awkward_dir), modelling.predict_exceedance(spark, awkward_dir)
     rows, cases = rows_of(levels.join(warnings, ["sensor_id", "utc_day"], "full")), exact_rows(awkward_dir, TEST_CASES)
     assert cases and [row[:2] for row in rows] == [case[:2] for case in cases]
