@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.numbers import total
 from airtally.llm import arrays
 from airtally.llm.documents import KEY, KEY_SCHEMA, attach, given, keyed_texts, stored, unused_name, whole_text
 from airtally.scratch import Scratch
 
-# A twice-seen filter of up to this many words, 64 MB, is broadcast. A larger one is joined to the lines' hashes.
+# A twice-seen filter of up to this many words, 64 MB, is broadcast. A larger one is mostly zeros, and is folded to
+# this size while that leaves a third of the bits clear, for up to a billion lines. Beyond that it is joined.
 BROADCAST_WORDS = 1 << 23
 
 _BITS_SET = 4
@@ -75,6 +77,9 @@ def suspected_repeats(docs: DataFrame, min_chars: int = 1, bits_per_line: int =
     twice = stored(parts.mapInArrow(_merge_filters, _FILTER_SCHEMA).where("twice != 0").select("word", "twice"))
     if n_words <= BROADCAST_WORDS:
         return _probe_in_place(texts, split, twice, n_words)
+    if twice.agg(total(F.bit_count("twice"))).first()[0] < 64 * BROADCAST_WORDS:
+        folded = twice.groupBy((F.col("word") % BROADCAST_WORDS).alias("word")).agg(F.bit_or("twice").alias("twice"))
+        return _probe_in_place(texts, split, folded, BROADCAST_WORDS)
     return _probe_by_join(texts, split, twice)
 
 
@@ -109,8 +114,8 @@ def _probe_in_place(texts: DataFrame, split: partial, twice: DataFrame, n_words:
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lines in split(batches):
-            bits = lines["bits"].to_numpy()
-            yield lines.select(_SUSPECT_COLUMNS).filter(shared.value[lines["word"].to_numpy()] & bits == bits)
+            word, bits = lines["word"].to_numpy() % n_words, lines["bits"].to_numpy()
+            yield lines.select(_SUSPECT_COLUMNS).filter(shared.value[word] & bits == bits)
 
     return texts.mapInArrow(probe, _SUSPECT_SCHEMA)
 

@@ -47,10 +47,14 @@ def test_lines_that_differ_in_case_and_blanks(spark, either_filter, rules, bits_
     assert rows_of(found, "doc_id", "n_lines", "dropped_lines", "kept") == list(by_brute_force(texts, *rules))
 
 
-def test_the_filters_pass_every_repeat_and_few_other_lines(spark, either_filter):
+@pytest.mark.parametrize(
+    ("n_words", "most_others"), [(1 << 23, 300), (1500, 600), (100, 300)], ids=["broadcast", "folded 5 times", "joined"]
+)
+def test_the_filters_pass_every_repeat_and_few_other_lines(spark, monkeypatch, n_words, most_others):
+    monkeypatch.setattr(repeated_lines, "BROADCAST_WORDS", n_words)
     texts = ["\n".join([f"shared {n // 2}", *(f"line {n} {m}" for m in range(100))]) for n in range(300)]
     suspects = Counter(key.split()[0] for key in values_of(suspected_repeats(documents(spark, texts)), "key"))
-    assert suspects[b"shared"] == 300 and suspects[b"line"] < 300
+    assert suspects[b"shared"] == 300 and suspects[b"line"] < most_others
 
 
 def test_repeats_within_a_document_and_repeated_rows_count_once(spark):
