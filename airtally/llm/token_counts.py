@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from airtally.llm import arrays
@@ -30,7 +30,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 COMMON_PRE_TOKENS = 1 << 19
 _COMMON_BYTES = 32
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _PORTIONS_PER_TALLY = 8
 
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
@@ -66,8 +66,9 @@ def _special_strings(definition: dict) -> list[str]:
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     stripping = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-    if not plain or stripping or definition["normalizer"] or definition["model"].get("dropout"):
-        raise ValueError("only byte-level tokenizers without normaliser, prefix space or dropout are supported")
+    fixed_merges = "merges" in definition["model"] and not definition["model"].get("dropout")
+    if not plain or stripping or definition["normalizer"] or not fixed_merges:
+        raise ValueError("only byte-level BPE tokenizers without normaliser, prefix space or dropout are supported")
     return sorted((token["content"] for token in added), key=len, reverse=True)
 
 
@@ -100,14 +101,21 @@ def _with_pieces(vocabulary: DataFrame, definition: str) -> DataFrame:
 
     @F.arrow_udf("int")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        spell, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        merge = _model_without_cache(json.loads(shared.value)["model"]).tokenize
         for batch in batches:
             yield pa.array([len(merge(spell(text)[0][0])) for text in batch.cast(pa.string()).to_pylist()], pa.int32())
 
     return vocabulary.withColumn("pieces", pieces("pre_token"))
 
 
+def _model_without_cache(model: dict) -> BPE:
+    """No pre-token comes twice, and the library never frees a model's cache, so a worker would grow with each task."""
+    merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    options = {name: value for name, value in model.items() if value and name not in ("type", "vocab", "merges")}
+    return BPE(model["vocab"], merges, cache_capacity=0, **options)
+
+
 def _frequency_after(vocabulary: DataFrame, n: int) -> int:
     """The least frequency that at most ``n`` pre-tokens exceed."""
     for frequency, count in vocabulary.groupBy("frequency").count().orderBy(F.desc("frequency")).take(n + 1):
