@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from airtally.llm.arrays import offsets_of, ranges, starts_run
+from airtally.llm.arrays import offsets_of, starts_run
 
 _EMPTY = -1
 
