@@ -15,6 +15,9 @@ BROADCAST_ROWS = 2_000_000
 # One task sorts this many readings in seconds.
 ROWS_PER_TASK = 4_000_000
 
+# Shares fall to tasks by their hash, so they must be smaller than a task's load for the loads to even out.
+_SHARES_PER_TASK = 4
+
 Operator = Callable[[DataFrame], DataFrame]
 
 
@@ -57,16 +60,22 @@ def salted_join(
     keys = list(keys)
     crowded = members.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_shares")).where("_shares > 1")
     crowded = broadcast_if_small(crowded)
-    shares = F.coalesce("_shares", F.lit(1))
-    tasks = full_width(members.sparkSession)
+    probes, members = (side.join(crowded, keys, "left") for side in (probes, members))
+    return _join_in_shares(probes, members, keys, [member_id], how)
 
-    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
-        salted = rows.join(crowded, keys, "left").withColumn("_salt", salt).drop("_shares")
-        return salted.repartition(tasks, *keys, "_salt")
 
-    left = dealt(probes, F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
-    right = dealt(members, F.pmod(F.xxhash64(member_id), shares))
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, count: str, row_id: Sequence[str]) -> DataFrame:
+    """Join rows to stored ``totals``, which have one row per ``key`` with a ``count`` that its rows do not exceed.
+
+    The rows of a hot key are dealt out by their ``row_id``, whatever the session's settings, and are read only once.
+    Only the hashes of the hot keys are broadcast, and there are fewer than four of those for each task.
+    """
+    n_rows = totals.agg(F.sum(count)).first()[0] or 0
+    share = n_rows // (_SHARES_PER_TASK * full_width(rows.sparkSession)) + 1
+    hot = totals.where(F.col(count) > share).groupBy(F.xxhash64(key).alias("_hash"))
+    hot = F.broadcast(hot.agg(F.ceil(F.max(count) / share).alias("_shares")))
+    totals, rows = (side.join(hot, F.xxhash64(key) == F.col("_hash"), "left").drop("_hash") for side in (totals, rows))
+    return _join_in_shares(totals, rows, [key], row_id, "inner")
 
 
 def look_up(
@@ -109,3 +118,18 @@ def spread(scanned: DataFrame, *unique: str) -> DataFrame:
 def full_width(spark: SparkSession) -> int:
     """The number of tasks for a stage that should occupy the whole cluster."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _join_in_shares(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], member_id: Sequence[str], how: str
+) -> DataFrame:
+    """Send each member to one of its key's ``_shares``, of which null means one, and each probe to all of them."""
+    shares = F.coalesce("_shares", F.lit(1))
+    tasks = full_width(members.sparkSession)
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn("_salt", salt).drop("_shares").repartition(tasks, *keys, "_salt")
+
+    left = dealt(probes, F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)))
+    right = dealt(members, F.pmod(F.xxhash64(*member_id), shares))
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -69,6 +69,16 @@ def test_a_salted_join_spreads_one_key_over_tasks_and_loses_no_pair(spark):
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 3
 
 
+def test_a_join_to_totals_spreads_a_hot_key_and_loses_no_row(spark):
+    rows = spark.range(3000).select("id", F.greatest(F.col("id") - 2000, F.lit(0)).cast("string").alias("key"))
+    totals = checkpoint(rows.groupBy("key").count().where("key != '7'"))
+    joined = balance.join_totals(rows, totals, "key", "count", ["id"]).withColumn("task", F.spark_partition_id())
+    found = rows_of(joined, "id", "key", "count", "task")
+    assert [row[:-1] for row in found] == rows_of(rows.join(totals, "key"), "id", "key", "count")
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 4
+    assert balance.join_totals(rows, totals.limit(0), "key", "count", ["id"]).isEmpty()
+
+
 @pytest.mark.parametrize("outer", [False, True])
 def test_a_look_up_in_a_large_table_spreads_a_hot_key(spark, nothing_is_small, monkeypatch, outer):
     monkeypatch.setattr(balance, "ROWS_PER_TASK", 20)
