@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.balance import join_totals
 from airtally.functions.numbers import number_array
 from airtally.llm.documents import KEY, NO_ID, attach, key_columns, stored, unused_name, whole_text
 from airtally.operators.components import connected_components
@@ -93,7 +94,8 @@ def near_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     shortest = steps_a.bitwiseAND(steps_b) == 0
     halfway = (F.bit_count(steps_a) - F.bit_count(steps_b)).between(0, 1)
     in_order = F.shiftrightunsigned(_segments_up_to_last(steps_a), 2).bitwiseAND(steps_b) == 0
-    meetings = near.join(far, "cell").where((a < b) & shortest & halfway & in_order)
+    # Spark would take the visits to be as small as the fingerprints that they multiply, and broadcast them.
+    meetings = near.join(far.hint("merge"), "cell").where((a < b) & shortest & halfway & in_order)
     return meetings.where(F.bit_count(a.bitwiseXOR(b)) <= max_distance).select("a", "b")
 
 
@@ -101,16 +103,18 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     """For each document its ``fingerprint``, its number of rows, and the key of the ``first`` of its group."""
     rows = docs.select(*key_columns(), simhash(whole_text(), shingle_words).alias("fingerprint"))
     prints = stored(rows.groupBy(*KEY, "fingerprint").agg(F.count("*").alias("n_rows")))
+    n_documents, n_fingerprints = F.count("*").alias("n_documents"), F.count("*").alias("n_fingerprints")
     with Scratch(docs.sparkSession) as scratch:
-        distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")), scratch)
+        distinct = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first"), n_documents), scratch)
         links = stored(near_pairs(distinct, max_distance), scratch)
         components = connected_components(links.repartition(links.count() // _LINKS_PER_TASK + 1))
-        linked = stored(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), scratch)
-        # With both sides stored, adaptive execution can split a huge group in these joins.
-        leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader")), scratch)
-        led = distinct.join(linked.join(leaders, "component").select("fingerprint", "leader"), "fingerprint", "left")
-        firsts = stored(led.select("fingerprint", F.coalesce("leader", "first").alias("first")))
-    return prints.join(firsts, "fingerprint")
+        components = components.withColumnRenamed("node", "fingerprint")
+        linked = stored(distinct.join(components.hint("merge"), "fingerprint"), scratch)
+        leaders = stored(linked.groupBy("component").agg(F.min("first").alias("leader"), n_fingerprints), scratch)
+        led = join_totals(linked, leaders, "component", "n_fingerprints", ["fingerprint"])
+        firsts = distinct.join(led.select("fingerprint", "leader").hint("merge"), "fingerprint", "left")
+        firsts = stored(firsts.select("fingerprint", "n_documents", F.coalesce("leader", "first").alias("first")))
+    return join_totals(prints, firsts, "fingerprint", "n_documents", KEY)
 
 
 def _point(fingerprint: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from airtally.llm import simhash
+from airtally.llm.documents import stored
 from airtally.llm.queries import near_duplicate_groups
 from airtally.llm.simhash import drop_near_duplicates, group_near_duplicates, near_pairs
 from tests.builders import frame, rows_of, values_of
@@ -47,6 +48,11 @@ def test_the_grid_finds_each_near_pair_once(spark, max_distance):
     assert rows_of(near_pairs(frame(spark, "fingerprint bigint", zip(prints)), max_distance)) == expected
 
 
+def test_the_cells_of_a_small_table_of_fingerprints_are_not_broadcast(spark, capsys):
+    near_pairs(stored(spark.range(1000).toDF("fingerprint")), 2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_chain_of_small_edits_is_one_group(spark, monkeypatch):
     monkeypatch.setattr(simhash, "_LINKS_PER_TASK", 20)
     rng = Random(1)
