@@ -4,7 +4,8 @@ Most lines occur once, and their text should never be shuffled. Two Bloom filter
 its bits in the once-seen filter, and those that were set already in the twice-seen filter. A line whose bits
 are not all in the second is unique. The others are suspects, and are counted exactly by their text.
 
-All bits of a line lie in one 64-bit word, so filters are tables of words that merge in any order.
+All bits of a line lie in one 64-bit word, so filters are tables of words that merge in any order. Words and keys
+carry the number of their lines, by which the joins know the hot ones and split them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.balance import join_totals
 from airtally.functions.numbers import total
 from airtally.llm import arrays
 from airtally.llm.documents import KEY, KEY_SCHEMA, attach, given, keyed_texts, stored, unused_name, whole_text
@@ -32,7 +34,7 @@ _BITS_SET = 4
 _PORTION_BYTES = 16 << 20
 _BLANKS = " \t\n\v\f\r"
 
-_FILTER_SCHEMA = "word bigint, once bigint, twice bigint"
+_FILTER_SCHEMA = "word bigint, once bigint, twice bigint, n_lines bigint"
 _SUSPECT_SCHEMA = f"{KEY_SCHEMA}, line int, key binary"
 _SUSPECT_COLUMNS = [*KEY, "line", "key"]
 
@@ -71,10 +73,11 @@ def suspected_repeats(docs: DataFrame, min_chars: int = 1, bits_per_line: int =
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lines in split(batches):
             lines = lines.select(["word", "bits"]).sort_by("word")
-            yield _merge_words(lines["word"], lines["bits"], np.zeros(len(lines), np.int64))
+            zeros = np.zeros(len(lines), np.int64)
+            yield _merge_words(lines["word"], lines["bits"], zeros, zeros + 1)
 
     parts = texts.mapInArrow(fill, _FILTER_SCHEMA).repartition("word").sortWithinPartitions("word")
-    twice = stored(parts.mapInArrow(_merge_filters, _FILTER_SCHEMA).where("twice != 0").select("word", "twice"))
+    twice = stored(parts.mapInArrow(_merge_filters, _FILTER_SCHEMA).where("twice != 0").drop("once"))
     if n_words <= BROADCAST_WORDS:
         return _probe_in_place(texts, split, twice, n_words)
     if twice.agg(total(F.bit_count("twice"))).first()[0] < 64 * BROADCAST_WORDS:
@@ -93,9 +96,9 @@ def _confirm(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataF
     with Scratch(suspects.sparkSession) as scratch:
         holders = stored(suspects.groupBy(*KEY, "key").agg(lines), scratch)
         counted = holders.groupBy("key").agg(F.count("*").alias("n_documents"), F.min(F.struct(*KEY)).alias("first"))
-        # Adaptive execution splits the hot keys of a join only if neither side is an aggregate in the same stage.
         common = stored(counted.where(F.col("n_documents") >= min_documents), scratch)
-        return stored(holders.join(common, "key").groupBy(*KEY).agg(dropped.alias("dropped_lines")))
+        losers = join_totals(holders, common, "key", "n_documents", KEY)
+        return stored(losers.groupBy(*KEY).agg(dropped.alias("dropped_lines")))
 
 
 def _rest(text: Column, dropped: Column) -> Column:
@@ -108,7 +111,7 @@ def _rest(text: Column, dropped: Column) -> Column:
 
 def _probe_in_place(texts: DataFrame, split: partial, twice: DataFrame, n_words: int) -> DataFrame:
     dense = np.zeros(n_words, np.int64)
-    for batch in twice.toArrow().to_batches():
+    for batch in twice.select("word", "twice").toArrow().to_batches():
         dense[batch["word"].to_numpy()] = batch["twice"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(dense)
 
@@ -134,7 +137,7 @@ def _probe_by_join(texts: DataFrame, split: partial, twice: DataFrame) -> DataFr
             yield lines.select(_SUSPECT_COLUMNS).filter(np.isin(offered, wanted))
 
     probes = texts.mapInArrow(hashes, f"{KEY_SCHEMA}, line int, word bigint, bits bigint")
-    hits = probes.join(twice, "word").where("twice & bits = bits")
+    hits = join_totals(probes, twice, "word", "n_lines", [*KEY, "line"]).where("twice & bits = bits")
     numbers = hits.groupBy(*KEY).agg(F.collect_set("line").alias("suspects"))
     return texts.join(numbers, list(KEY)).mapInArrow(pick, _SUSPECT_SCHEMA)
 
@@ -183,12 +186,13 @@ def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _merge_words(*columns: np.typing.ArrayLike) -> pa.RecordBatch:
     """Merge neighbouring rows of one word in pairs until each word has one. Bits seen in both are seen twice."""
-    word, once, twice = (np.asarray(column).copy() for column in columns)
+    word, once, twice, n_lines = (np.asarray(column).copy() for column in columns)
     while not (leads := arrays.starts_run(word)).all():
         places = np.arange(len(word))
         second = (places - np.maximum.accumulate(places * leads)) % 2 == 1
         first = np.flatnonzero(second) - 1
         twice[first] |= twice[second] | (once[first] & once[second])
         once[first] |= once[second]
-        word, once, twice = word[~second], once[~second], twice[~second]
-    return pa.record_batch({"word": word, "once": once, "twice": twice})
+        n_lines[first] += n_lines[second]
+        word, once, twice, n_lines = (column[~second] for column in (word, once, twice, n_lines))
+    return pa.record_batch({"word": word, "once": once, "twice": twice, "n_lines": n_lines})

@@ -11,7 +11,7 @@ from airtally.llm import queries, repeated_lines
 from airtally.llm.repeated_lines import remove_repeated_lines, suspected_repeats, without_repeated_lines
 from tests.builders import frame, rows_of, values_of
 from tests.comparing import assert_matches_sql
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
 
 
 @pytest.fixture(params=["broadcast", "joined"])
@@ -57,6 +57,12 @@ def test_the_filters_pass_every_repeat_and_few_other_lines(spark, monkeypatch, n
     assert suspects[b"shared"] == 300 and suspects[b"line"] < most_others
 
 
+def test_a_line_in_every_document_survives_once(spark, either_filter):
+    texts = [f"menu\nstory {n}\nMenu" for n in range(2000)]
+    kept = by_id(without_repeated_lines(documents(spark, texts), keep_first=True), "text")
+    assert kept == ["menu\nstory 0", *(f"story {n}" for n in range(1, 2000))]
+
+
 def test_repeats_within_a_document_and_repeated_rows_count_once(spark):
     rows = [(1, "a\na\nb"), (1, "a\na\nb"), (2, "c\nb"), (3, None)]
     kept = without_repeated_lines(frame(spark, DOCUMENTS, rows), min_documents=2)
