@@ -1,16 +1,15 @@
-"""Counting the tokens of a byte-level BPE tokenizer without tokenising any document.
+"""Counting the tokens of a BPE tokenizer without tokenising any document.
 
 Such a tokenizer first splits a text into pre-tokens, roughly words, and never merges across them. So the pieces
 of each distinct pre-token are counted once for the whole corpus, and a document's count is the sum of its
-pre-token frequencies times those. The most frequent pre-tokens are joined by broadcast, which also keeps the hot
-keys out of the shuffle that joins the rest.
+pre-token frequencies times those. The most frequent short pre-tokens are joined by broadcast, and the rest
+by a shuffle in which hot keys are salted.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.models import BPE
-from tokenizers.pre_tokenizers import ByteLevel
 
+from airtally.balance import join_totals
 from airtally.llm import arrays
 from airtally.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, stored
+from airtally.llm.pre_tokens import Counter, Splitter, read_tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -33,46 +32,33 @@ _COMMON_BYTES = 32
 _PORTION_BYTES = 2 << 20
 _PORTIONS_PER_TALLY = 8
 
-_UNKNOWN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
-
-# The endings that byte-level tokenizers split off together with the apostrophe before them.
-_CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, n_common: int = COMMON_PRE_TOKENS) -> DataFrame:
     """Add ``n_tokens``: the length of each whole text's encoding, without added special tokens.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the machine that starts the job, by default
-    ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. A special token's string inside a text is one token, as in that
-    library. A null or empty text has none. ``n_common`` has no effect on the result.
+    ``tokenizer_file`` is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece`` on the machine
+    that starts the job, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. As in those libraries, a special
+    token's string inside a text is one token with the first, and plain text with the second. A null or empty text has
+    no tokens. ``n_common`` has no effect on the result.
     Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    specials = _special_strings(json.loads(definition))
+    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    new_splitter, new_counter = read_tokenizer(docs.sparkSession, path)
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
-    pieces = stored(_with_pieces(_vocabulary(texts, specials), definition))
-    short = pieces.where(F.length("pre_token") <= _COMMON_BYTES)
-    common = short.where(F.col("frequency") > _frequency_after(short, n_common)).select("pre_token", "pieces")
-    sums = stored(_sum_common(texts, specials, common).dropDuplicates(list(KEY)))
+    pieces = stored(_with_pieces(_vocabulary(texts, new_splitter), new_counter))
+    short = F.length("pre_token") <= _COMMON_BYTES
+    is_common = short & (F.col("frequency") > _frequency_after(pieces.where(short), n_common))
+    common = pieces.where(is_common).select("pre_token", "pieces")
+    sums = stored(_sum_common(texts, new_splitter, common).dropDuplicates(list(KEY)))
 
-    rare = sums.select(*KEY, F.inline("rare")).join(pieces.select("pre_token", "pieces"), "pre_token")
+    others = pieces.where(~is_common).withColumnRenamed("frequency", "in_corpus")
+    rare = join_totals(sums.select(*KEY, F.inline("rare")), others, "pre_token", "in_corpus", KEY)
     terms = sums.select(*KEY, "n_tokens").union(rare.select(*KEY, F.col("frequency") * F.col("pieces")))
     return attach(docs, terms.groupBy(*KEY).agg(F.sum("n_tokens").alias("n_tokens")))
 
 
-def _special_strings(definition: dict) -> list[str]:
-    """The strings that are tokens of their own, after a check that the tokenizer splits texts as assumed here."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    stripping = any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-    fixed_merges = "merges" in definition["model"] and not definition["model"].get("dropout")
-    if not plain or stripping or definition["normalizer"] or not fixed_merges:
-        raise ValueError("only byte-level BPE tokenizers without normaliser, prefix space or dropout are supported")
-    return sorted((token["content"] for token in added), key=len, reverse=True)
-
-
-def _vocabulary(texts: DataFrame, specials: list[str]) -> DataFrame:
+def _vocabulary(texts: DataFrame, new_splitter: Callable[[], Splitter]) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, with its ``frequency``."""
 
     def added_up(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
@@ -80,10 +66,10 @@ def _vocabulary(texts: DataFrame, specials: list[str]) -> DataFrame:
         return total.rename_columns({"frequency_sum": "frequency"}).to_batches()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, tallies = _PreTokenizer(specials), []
+        split, tallies = new_splitter(), []
         for batch in batches:
             for part in arrays.portions(batch["text"], _PORTION_BYTES):
-                found, _, _ = splitter.split(batch["text"][part])
+                found, _, _ = split(batch["text"][part])
                 frequencies = np.bincount(found.indices.to_numpy())
                 tallies.append(pa.table({"pre_token": found.dictionary, "frequency": frequencies}))
                 if len(tallies) == _PORTIONS_PER_TALLY:
@@ -96,26 +82,16 @@ def _vocabulary(texts: DataFrame, specials: list[str]) -> DataFrame:
     return tallied.groupBy("pre_token").agg(F.sum("frequency").alias("frequency"))
 
 
-def _with_pieces(vocabulary: DataFrame, definition: str) -> DataFrame:
-    shared = vocabulary.sparkSession.sparkContext.broadcast(definition)
-
+def _with_pieces(vocabulary: DataFrame, new_counter: Callable[[], Counter]) -> DataFrame:
     @F.arrow_udf("int")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        merge = _model_without_cache(json.loads(shared.value)["model"]).tokenize
+        count = new_counter()
         for batch in batches:
-            yield pa.array([len(merge(spell(text)[0][0])) for text in batch.cast(pa.string()).to_pylist()], pa.int32())
+            yield pa.array([count(pre_token) for pre_token in batch.cast(pa.string()).to_pylist()], pa.int32())
 
     return vocabulary.withColumn("pieces", pieces("pre_token"))
 
 
-def _model_without_cache(model: dict) -> BPE:
-    """No pre-token comes twice, and the library never frees a model's cache, so a worker would grow with each task."""
-    merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
-    options = {name: value for name, value in model.items() if value and name not in ("type", "vocab", "merges")}
-    return BPE(model["vocab"], merges, cache_capacity=0, **options)
-
-
 def _frequency_after(vocabulary: DataFrame, n: int) -> int:
     """The least frequency that at most ``n`` pre-tokens exceed."""
     for frequency, count in vocabulary.groupBy("frequency").count().orderBy(F.desc("frequency")).take(n + 1):
@@ -124,16 +100,16 @@ def _frequency_after(vocabulary: DataFrame, n: int) -> int:
     return 0
 
 
-def _sum_common(texts: DataFrame, specials: list[str], common: DataFrame) -> DataFrame:
+def _sum_common(texts: DataFrame, new_splitter: Callable[[], Splitter], common: DataFrame) -> DataFrame:
     """For each row, the ``n_tokens`` of its common pre-tokens, and the frequencies of its ``rare`` ones."""
     shared = texts.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, known = _PreTokenizer(specials), shared.value
+        split, known = new_splitter(), shared.value
         for batch in batches:
             for part in arrays.portions(batch["text"], _PORTION_BYTES):
                 docs = batch[part]
-                found, row, n_specials = splitter.split(docs["text"])
+                found, row, n_specials = split(docs["text"])
                 pairs, frequency = np.unique(row << 32 | found.indices.to_numpy(), return_counts=True)
                 row, entry = pairs >> 32, pairs & 0xFFFFFFFF
 
@@ -148,64 +124,3 @@ def _sum_common(texts: DataFrame, specials: list[str], common: DataFrame) -> Dat
 
     schema = f"{KEY_SCHEMA}, n_tokens bigint, rare array<struct<pre_token binary, frequency bigint>>"
     return texts.mapInArrow(join, schema)
-
-
-class _PreTokenizer:
-    """The splitting rule of byte-level tokenizers, applied to many texts at once.
-
-    The kind of each character is asked of the ``tokenizers`` library, so the two agree on every Unicode version.
-    """
-
-    def __init__(self, specials: list[str]) -> None:
-        self._special_pattern = "|".join(rf"\Q{special}\E" for special in specials)
-        self._kinds = np.zeros(0x110000, np.uint8)
-        self._byte_kinds = self._kinds_of(np.arange(256)).tobytes()
-
-    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-        """All pre-tokens in order, the row of each, and for each row the number of special strings."""
-        n_stretches = np.ones(len(texts), np.int64)
-        if self._special_pattern:
-            stretches = pc.split_pattern_regex(texts, self._special_pattern)
-            texts, n_stretches = stretches.flatten(), stretches.value_lengths().to_numpy()
-        data, offsets = arrays.flat_bytes(texts)
-        cuts = self._cuts(data, offsets)
-        counts = np.diff(np.searchsorted(cuts, offsets[arrays.offsets_of(n_stretches)]))
-        found = arrays.binary_array(data, cuts).cast(pa.binary()).dictionary_encode()
-        return found, arrays.owners(counts), n_stretches - 1
-
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The offset at which each pre-token starts, and that at which the last ends."""
-        kinds = np.frombuffer(bytearray(data).translate(self._byte_kinds), np.uint8)
-        wide = np.flatnonzero(data > 0x7F)
-        code_points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
-        kinds[wide] = self._kinds_of(code_points)[np.cumsum(data[wide] >= 0xC0) - 1]
-
-        edge = np.zeros(len(data) + 1, bool)
-        edge[offsets] = True
-        cut = edge.copy()
-        cut[:-1] |= arrays.starts_run(kinds)
-
-        # The last blank before other text leaves its run. If it is a space, it leads the next pre-token.
-        blank = kinds == _BLANK
-        last_blank = np.flatnonzero(blank[:-1] & ~blank[1:] & ~edge[1:-1])
-        cut[last_blank + 1] = data[last_blank] != ord(" ")
-        while (inside := data[last_blank] & 0xC0 == 0x80).any():
-            last_blank -= inside
-        cut[last_blank] = True
-
-        apostrophes = np.flatnonzero((data == ord("'")) & cut[:-1])
-        for ending in _CONTRACTIONS:
-            found = apostrophes
-            for distance, byte in enumerate(ending, 1):
-                found = found[~edge[found + distance]]
-                found = found[data[found + distance] == byte]
-            cut[found + 1], cut[found + 1 + len(ending)] = False, True
-        return np.flatnonzero(cut)
-
-    def _kinds_of(self, code_points: np.ndarray) -> np.ndarray:
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        for code_point in np.unique(code_points[self._kinds[code_points] == _UNKNOWN]):
-            examples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-            joins = (kind for kind, example in examples.items() if len(split(example + chr(code_point))) == 1)
-            self._kinds[code_point] = next(joins, _BLANK)
-        return self._kinds[code_points]

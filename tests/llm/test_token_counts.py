@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
+from pathlib import Path
 from random import Random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from airtally.llm.queries import token_count_report
@@ -14,26 +17,78 @@ from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, texts_in
 
 PIECES = [*"aZé中1½٣!'  \n\t\r\x0b\x1c\x85\xa0 ᠎́😀\U0001e4d0stmd", "'re", "'ve", "'ll", "'S", "the"]
-PIECES += ["<|endoftext|>", "<|endoftext", "  "]
+PIECES += ["<|endoftext|>", "<|endoftext", "  ", "<|ENDOFTEXT|>", "<s>", "▁"]
+
+
+def tokenizer_file(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def counted_by_library(path):
+    if path.endswith(".model"):
+        processor = SentencePieceProcessor(model_file=path)
+        return lambda text: len(processor.encode(text or ""))
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+
+
+def hard_texts(seed):
+    rng = Random(seed)
+    texts = ["".join(rng.choices(PIECES, k=rng.randrange(12))) for _ in range(4000)]
+    return [*texts, "".join(chr(rng.randrange(0xD800)) for _ in range(500)), "x" * 5000, " " * 999, *ODD_TEXTS]
+
+
+def altered(folder, name, alter):
+    definition = json.loads(Path(tokenizer_file(name)).read_bytes())
+    alter(definition)
+    (folder / name).write_text(json.dumps(definition))
+    return str(folder / name)
 
 
 @pytest.fixture(scope="module")
 def n_tokens():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+    return counted_by_library(tokenizer_file(DEFAULT_TOKENIZER))
 
 
 @pytest.mark.parametrize("n_common", [0, 30, COMMON_PRE_TOKENS])
 def test_blanks_contractions_special_strings_and_any_script(spark, n_tokens, n_common):
-    rng = Random(n_common)
-    texts = ["".join(rng.choices(PIECES, k=rng.randrange(12))) for _ in range(4000)]
-    texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(500)), "x" * 5000, " " * 999, *ODD_TEXTS]
+    texts = hard_texts(n_common)
     assert by_id(count_tokens(documents(spark, texts), n_common=n_common), "n_tokens") == list(map(n_tokens, texts))
 
 
-def test_a_tokenizer_that_splits_texts_otherwise_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+@pytest.mark.parametrize(
+    ("name", "alter"),
+    [
+        ("piece_bpe_32k.model", None),
+        ("word_bpe_49k.json", None),
+        ("word_bpe_49k.json", lambda definition: definition["added_tokens"][-1].update(normalized=True)),
+        (DEFAULT_TOKENIZER, lambda definition: definition["pre_tokenizer"].update(add_prefix_space=True)),
+    ],
+    ids=["sentencepiece", "normaliser", "normalised special string", "prefix space"],
+)
+def test_tokenizers_that_split_texts_otherwise(spark, tmp_path, name, alter):
+    path, texts = altered(tmp_path, name, alter) if alter else tokenizer_file(name), hard_texts(1)
+    found = by_id(count_tokens(documents(spark, texts), path, n_common=30), "n_tokens")
+    assert found == list(map(counted_by_library(path), texts))
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda definition: definition["model"].update(dropout=0.1),
+        lambda definition: definition.update(pre_tokenizer=None),
+        lambda definition: definition["added_tokens"][0].update(lstrip=True),
+    ],
+    ids=["dropout", "no pre-tokens", "special string that takes blanks"],
+)
+def test_a_tokenizer_that_cannot_be_taken_apart_is_refused(spark, tmp_path, alter):
+    with pytest.raises(ValueError, match="supported"):
+        count_tokens(documents(spark, []), altered(tmp_path, DEFAULT_TOKENIZER, alter))
+
+
+def test_a_pre_token_in_every_document_that_is_too_long_to_broadcast(spark, n_tokens):
+    texts = [f"{'=' * 70}\n{n}" for n in range(1000)]
+    assert by_id(count_tokens(documents(spark, texts)), "n_tokens") == list(map(n_tokens, texts))
 
 
 def test_the_report_on_the_sample(spark, sample_dir, n_tokens):
