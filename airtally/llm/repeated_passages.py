@@ -53,18 +53,34 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, shard_bytes:
     Null, empty and short texts lose nothing, and a repeated row is no repeat of itself.
     Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
-    if min_bytes < 1:
+    docs, result = _cut(docs, min_bytes, shard_bytes, whole_characters=False)
+    return with_fields(docs, F.col(result)).drop(result)
+
+
+def without_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """All rows and columns, with ``text`` reduced to what ``remove_repeated_passages`` keeps. Null stays null.
+
+    A character that is only partly in a repeat stays whole, so the result is valid text.
+    """
+    docs, result = _cut(docs, min_bytes, SHARD_BYTES, whole_characters=True)
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), F.col(result).kept.cast("string"))).drop(result)
+
+
+def _cut(docs: DataFrame, width: int, shard_bytes: int, whole_characters: bool) -> tuple[DataFrame, str]:
+    """The documents with one more column, a struct of what is kept and removed, and that column's name."""
+    if width < 1:
         raise ValueError("min_bytes must be at least 1")
-    runs = unused_name()
-    findings = _find_runs(keyed_texts(docs), min_bytes, shard_bytes)
-    docs = attach(docs, findings.select(*KEY, F.struct("suspects", "firsts").alias(runs)))
+    name = unused_name()
+    findings = _find_runs(keyed_texts(docs), width, shard_bytes)
+    docs = attach(docs, findings.select(*KEY, F.struct("suspects", "firsts").alias(name)))
+    cut_portion = partial(_cut_repeats, width=width, whole_characters=whole_characters)
 
     @F.arrow_udf(_RESULT_SCHEMA)
     def cut(text: pa.Array, suspect: pa.Array, first: pa.Array) -> pa.Array:
         parts = arrays.portions(text, _PORTION_BYTES)
-        return pa.concat_arrays([_cut_repeats(text[part], suspect[part], first[part], min_bytes) for part in parts])
+        return pa.concat_arrays([cut_portion(text[part], suspect[part], first[part]) for part in parts])
 
-    return with_fields(docs, cut(whole_text(), F.col(runs).suspects, F.col(runs).firsts)).drop(runs)
+    return docs.withColumn(name, cut(whole_text(), F.col(name).suspects, F.col(name).firsts)), name
 
 
 def _find_runs(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
@@ -210,7 +226,7 @@ def _first_windows(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return _with_keys(shard, segment, run=starts * _RUN_BASE + np.diff(runs, append=len(firsts)))
 
 
-def _cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, width: int) -> pa.Array:
+def _cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, width: int, whole_characters: bool) -> pa.Array:
     data, offsets = arrays.flat_bytes(texts)
     # In these offsets a spare place follows each text, so that no span of one touches a span of the next.
     spaced = offsets + np.arange(len(offsets))
@@ -223,6 +239,12 @@ def _cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, width: i
     starts, ends = arrays.true_runs(arrays.covered(starts, ends + width - 1, spaced[-1]))
     doc = np.searchsorted(spaced, starts, side="right") - 1
     starts, ends = starts - doc, ends - doc
+    if whole_characters:
+        is_edge = np.append(data & 0xC0 != 0x80, True)
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        starts, ends = edges[np.searchsorted(edges, starts)], edges[np.searchsorted(edges, ends, side="right") - 1]
+        doc, starts, ends = (column[starts < ends] for column in (doc, starts, ends))
 
     removed = np.bincount(doc, ends - starts, len(texts)).astype(np.int64)
     kept = arrays.binary_array(data[~arrays.covered(starts, ends, len(data))], offsets - arrays.offsets_of(removed))

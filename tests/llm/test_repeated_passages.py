@@ -7,10 +7,11 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.llm import repeated_passages
 from airtally.llm.queries import repeated_passage_report
-from airtally.llm.repeated_passages import remove_repeated_passages
+from airtally.llm.repeated_passages import remove_repeated_passages, without_repeated_passages
 from tests.builders import frame, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, texts_in
 
@@ -68,6 +69,13 @@ def test_rows_are_ordered_by_id_and_a_repeated_row_is_one_document(spark):
     assert found == [(None, b""), (-2, text.encode()), (-2, text.encode()), (7, b"")]
 
 
+def test_as_text_a_character_that_is_partly_repeated_stays_whole(spark):
+    # In UTF-8, é ends as © does and begins as è does.
+    rows = [(1, "é a shared passage é"), (2, "© a shared passage è"), (3, None), (4, "é a shared passage é"), (5, "")]
+    kept = without_repeated_passages(frame(spark, DOCUMENTS, rows).withColumn("kept", F.lit(7)), min_bytes=10)
+    assert rows_of(kept) == [(*rows[0], 7), (2, "©è", 7), (3, None, 7), (4, "", 7), (5, "", 7)]
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     texts = texts_in(sample_dir)
     expected = [
