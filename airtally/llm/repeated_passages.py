@@ -34,6 +34,9 @@ SHARD_BYTES = 1 << 19
 # An anchor is crowded if its distinct segments would fill more than this share of a shard.
 _CROWDED_SHARE = 1 / 4
 
+# A task remembers about this many anchors that it has seen repeat, and then starts afresh.
+_REMEMBERED_ANCHORS = 1 << 16
+
 _PORTION_BYTES = 1 << 18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -156,11 +159,14 @@ def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each run of windows that share one occurrence of an anchor, and whether that is known to be ``repeated``.
 
-    Of the runs with one anchor in a portion of text, one stands for all in the shuffle. The others get
-    arbitrary anchors, so that a hot passage spreads over all tasks.
+    Of the runs with one anchor in a portion of text, one stands for all in the shuffle, and none once the task has
+    seen that anchor repeat. The others get a negative number of their row instead, so that a hot passage spreads
+    over all tasks.
     """
+    known = nothing = np.array([-1])
     for docs in batches:
         data, offsets = arrays.flat_bytes(docs["text"])
+        stand_ins = (docs["id"].to_numpy() + docs["version"].to_numpy() + np.arange(len(docs))) | np.iinfo(np.int64).min
         limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
         for base in range(0, len(data) - width + 1, _PORTION_BYTES):
             anchors, leading = _anchors(data[base : base + _PORTION_BYTES + width - 1], width)
@@ -172,11 +178,16 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
             windows = np.minimum(np.append(starts[1:], end), limits[doc]) - starts
             starts, doc, windows = (column[windows > 0] for column in (starts, doc, windows))
 
-            anchors = anchors[starts - base]
-            _, first, group, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-            anchors += np.arange(len(anchors)) - first[group]
+            distinct, first, group, counts = np.unique_all(anchors[starts - base])
+            places = np.searchsorted(known, distinct)
+            sent = known.take(places, mode="clip") == distinct
+            anchors = stand_ins[doc]
+            anchors[first[~sent]] = distinct[~sent]
             runs = (starts - offsets[doc]) * _RUN_BASE + windows
-            yield _with_keys(docs, doc, run=runs, anchor=anchors, repeated=counts[group] > 1)
+            yield _with_keys(docs, doc, run=runs, anchor=anchors, repeated=(sent | (counts > 1))[group])
+
+            new = ~sent & (counts > 1)
+            known = np.insert(known, places[new], distinct[new]) if len(known) < _REMEMBERED_ANCHORS else nothing
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import hashlib
 import re
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,24 @@ def test_small_shards_and_boilerplate_that_overflows_one(spark, monkeypatch):
     assert_right(spark, [prose(rng, 20) + notice + rng.choice(endings) for _ in range(200)], 100, shard_bytes=2000)
 
 
+@pytest.mark.parametrize("remembered", [4, 1000])
+def test_a_passage_in_every_document_over_many_portions(spark, monkeypatch, remembered):
+    monkeypatch.setattr(repeated_passages, "_PORTION_BYTES", 2000)
+    monkeypatch.setattr(repeated_passages, "_REMEMBERED_ANCHORS", remembered)
+    rng = Random(4)
+    notice = prose(rng, 40)
+    assert_right(spark, [prose(rng, 30) + notice[: rng.randrange(90, 250)] for _ in range(300)], 100)
+
+
+def test_a_task_sends_a_hot_anchor_to_its_partition_only_once(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PORTION_BYTES", 2000)
+    copies = pa.record_batch({"id": range(500), "version": [7] * 500, "text": [prose(Random(5), 60)] * 500})
+    runs = pa.Table.from_batches(repeated_passages._anchored_runs(iter([copies]), 100)).to_pydict()
+    true_anchors = [anchor for anchor in runs["anchor"] if anchor >= 0]
+    assert all(runs["repeated"]) and len(true_anchors) == len(set(true_anchors)) > 0
+    assert len(set(runs["anchor"])) >= 500
+
+
 def test_rows_are_ordered_by_id_and_a_repeated_row_is_one_document(spark):
     text = prose(Random(3), 40)
     docs = frame(spark, DOCUMENTS, [(None, text), (7, text), (-2, text), (-2, text)])
