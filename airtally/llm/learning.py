@@ -55,7 +55,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, m
     """Collect distinct labelled texts: for each label, up to half of ``max_rows`` and of ``max_bytes``.
 
     The choice goes by a hash of the id, so it does not depend on the order or partitioning of the rows. Labels
-    that are null, neither 0 nor 1, without an id, or contradicted by another row for their id are not used.
+    that are null, neither 0 nor 1, without an id, or contradicted by another row for their id are not used. Texts
+    are never cut: one of over 1/256 of ``max_bytes`` is left out, so raise that for a corpus of long texts.
     """
     usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where("label IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
