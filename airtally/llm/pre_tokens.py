@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import re
 from collections.abc import Callable, Iterable
@@ -11,8 +12,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -36,14 +39,21 @@ _SPACE = "▁"
 _SPACED_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 
 
-def read_tokenizer(spark: SparkSession, path: Path) -> tuple[Callable[[], Splitter], Callable[[], Counter]]:
+def read_tokenizer(
+    spark: SparkSession, path: Path, split_pattern: str | None = None
+) -> tuple[Callable[[], Splitter], Callable[[], Counter]]:
     """Broadcast a BPE tokenizer's file, and return two functions that set its steps up inside a task.
 
-    A ``.model`` file is one of ``sentencepiece``, and any other one of ``tokenizers``. A tokenizer whose pieces do
-    not follow from each pre-token alone is refused.
+    A ``.model`` file is one of ``sentencepiece``, a ``.tiktoken`` file holds the ranks that go with ``split_pattern``,
+    and any other is one of ``tokenizers``. A tokenizer whose pieces do not follow from each pre-token alone is refused.
     """
+    if (path.suffix == ".tiktoken") != bool(split_pattern):
+        raise ValueError("a .tiktoken file needs a split_pattern, and any other file brings its own")
     content = path.read_bytes()
     shared = spark.sparkContext.broadcast(content)
+    if split_pattern:
+        pattern = regex.compile(split_pattern)
+        return lambda: _pattern_splitter(pattern), lambda: _rank_counter(shared.value)
     if path.suffix == ".model":
         _check_sentencepiece(content)
         return lambda: _sentencepiece_splitter(shared.value), lambda: _sentencepiece_counter(shared.value)
@@ -86,6 +96,18 @@ def _sentencepiece_counter(content: bytes) -> Counter:
     return lambda pre_token: len(encode(pre_token[1:])) or 1
 
 
+def _pattern_splitter(pattern: regex.Pattern) -> Splitter:
+    return partial(_split_each, lambda text: ([found[0] for found in pattern.finditer(text)], 0))
+
+
+def _rank_counter(content: bytes) -> Counter:
+    """Each line of the file has a piece in Base64 and its rank. A pre-token is merged whole, and not cut again."""
+    fields = content.split()
+    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+    encode = Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda pre_token: len(encode(pre_token))
+
+
 def _general_splitter(content: bytes) -> Splitter:
     """The tokenizer's own normaliser and pre-tokenizer. Special strings are taken out before or after the first."""
     tokenizer = Tokenizer.from_buffer(content)

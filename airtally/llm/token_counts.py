@@ -33,17 +33,23 @@ _PORTION_BYTES = 2 << 20
 _PORTIONS_PER_TALLY = 8
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, n_common: int = COMMON_PRE_TOKENS) -> DataFrame:
+def count_tokens(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    n_common: int = COMMON_PRE_TOKENS,
+    split_pattern: str | None = None,
+) -> DataFrame:
     """Add ``n_tokens``: the length of each whole text's encoding, without added special tokens.
 
-    ``tokenizer_file`` is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece`` on the machine
-    that starts the job, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. As in those libraries, a special
-    token's string inside a text is one token with the first, and plain text with the second. A null or empty text has
-    no tokens. ``n_common`` has no effect on the result.
+    ``tokenizer_file`` lies on the machine that starts the job, and is by default ``byte_bpe_50k.json`` in
+    ``$TOKENIZER_DIR``. It is a ``.json`` file of ``tokenizers``, a ``.model`` file of ``sentencepiece``, or a
+    ``.tiktoken`` file of ranks, which needs the regular expression for its pre-tokens as ``split_pattern``. A special
+    token's string inside a text is one token with the first kind, and plain text with the others. A null or empty text
+    has no tokens. ``n_common`` has no effect on the result.
     Null ids, repeated rows, other columns and empty tables follow the rules in ``airtally.llm``.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    new_splitter, new_counter = read_tokenizer(docs.sparkSession, path)
+    new_splitter, new_counter = read_tokenizer(docs.sparkSession, path, split_pattern)
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
     pieces = stored(_with_pieces(_vocabulary(texts, new_splitter), new_counter))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 from pathlib import Path
@@ -9,6 +10,7 @@ from random import Random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from airtally.llm.queries import token_count_report
@@ -19,6 +21,10 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, texts_in
 PIECES = [*"aZé中1½٣!'  \n\t\r\x0b\x1c\x85\xa0 ᠎́😀\U0001e4d0stmd", "'re", "'ve", "'ll", "'S", "the"]
 PIECES += ["<|endoftext|>", "<|endoftext", "  ", "<|ENDOFTEXT|>", "<s>", "▁"]
 
+# The usual splitting rule of byte-level tokenizers, and one that has a group and leaves white space out.
+USUAL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+OTHER_SPLIT = r"(\p{N}{1,3})|[^\s\p{N}]+"
+
 
 def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -72,6 +78,26 @@ def test_tokenizers_that_split_texts_otherwise(spark, tmp_path, name, alter):
     assert found == list(map(counted_by_library(path), texts))
 
 
+@pytest.mark.parametrize(
+    ("name", "pattern"),
+    [("byte_bpe_50k.tiktoken", OTHER_SPLIT), ("byte_bpe_multi_50k.tiktoken", USUAL_SPLIT)],
+    ids=["other split", "many languages"],
+)
+def test_a_file_of_ranks_with_its_split_pattern(spark, name, pattern):
+    path, texts = tokenizer_file(name), hard_texts(2)
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+    encode = Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    found = by_id(count_tokens(documents(spark, texts), path, n_common=30, split_pattern=pattern), "n_tokens")
+    assert found == [len(encode(text or "")) for text in texts]
+
+
+@pytest.mark.parametrize(("name", "pattern"), [("byte_bpe_50k.tiktoken", None), (DEFAULT_TOKENIZER, r"\S+")])
+def test_a_split_pattern_is_neither_guessed_nor_ignored(spark, name, pattern):
+    with pytest.raises(ValueError, match="split_pattern"):
+        count_tokens(documents(spark, []), tokenizer_file(name), split_pattern=pattern)
+
+
 @pytest.mark.parametrize(
     "alter",
     [
