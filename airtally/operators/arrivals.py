@@ -49,6 +49,15 @@ def first_arrivals(rows: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> D
     return first_per_key(rows.where(has_key()), READING_KEY, order)
 
 
+def in_time_ranges(rows: DataFrame) -> DataFrame:
+    """Deal readings out in ranges of time with about equally many rows, so a crowded month gets many tasks.
+
+    This one shuffle serves both a choice among the copies of a key and a write by month. It comes before that
+    choice, so every copy crosses it: it suits a whole table, in which most keys come once.
+    """
+    return rows.repartitionByRange("datetime_from_utc", "sensor_id")
+
+
 def aggregate_hours(rows: DataFrame, figures: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Aggregate the copies of each sensor-hour. Rows without a key are left out.
 

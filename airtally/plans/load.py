@@ -37,10 +37,13 @@ class LoadReport:
     bad_lines: int
 
 
-def replace_readings(rows: DataFrame, table: str) -> Table:
-    """Create the named readings table, split by month, unless it exists; then replace its content with ``rows``."""
+def replace_readings(rows: DataFrame, table: str, gathered: bool = False) -> Table:
+    """Create the named readings table, split by month, unless it exists; then replace its content with ``rows``.
+
+    Rows that ``arrivals.in_time_ranges`` has ``gathered`` are not shuffled again.
+    """
     readings = Table(rows.sparkSession, table, layouts.READINGS).ensure()
-    readings.replace(with_loaded_by(rows))
+    readings.replace(with_loaded_by(rows), gathered)
     return readings
 
 

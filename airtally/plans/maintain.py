@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.arrivals import first_arrivals, has_key, last_per_key
+from airtally.operators.arrivals import first_arrivals, has_key, last_per_key, stack
 from airtally.operators.quality import MIN_COVERAGE_PCT, with_reject_reason
 from airtally.plans import layouts
 from airtally.plans.load import replace_readings, with_loaded_by
@@ -112,10 +112,14 @@ def merge_site_listing(responses: DataFrame, table: str) -> dict[str, int]:
 
 
 def with_last_action(table: Table) -> DataFrame:
-    """A merged table, with the ``action`` that its latest merge took on each row."""
+    """A merged table, with the ``action`` that its latest merge took on each row.
+
+    Only the rows near a change are joined to the changes, so the rest of the table is not shuffled.
+    """
     key = list(table.layout.key)
     actions = _change_log(table).read().select(*key, "action")
-    return table.read().join(actions, key, "left").fillna({"action": KEPT})
+    near, far = table.near_and_far(table.read(), actions)
+    return stack(near.join(actions, key, "left"), far).fillna({"action": KEPT})
 
 
 def _compact(source: DataFrame, table: str, write: Callable[[DataFrame], DataFrame]) -> CompactionReport:

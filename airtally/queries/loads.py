@@ -198,7 +198,8 @@ def upsert_revised_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike a push, a merge lets the last staged version win. ``action`` is ``inserted``, ``updated`` or ``kept``.
     """
-    table = replace_readings(arrivals.first_arrivals(load(spark, data_dir, "hourly")), Sandbox(spark).table("readings"))
+    stored = arrivals.in_time_ranges(load(spark, data_dir, "hourly").where(arrivals.has_key()))
+    table = replace_readings(arrivals.first_arrivals(stored), Sandbox(spark).table("readings"), gathered=True)
     maintain.merge_revisions(load(spark, data_dir, "staged_hourly"), table.name)
     return maintain.with_last_action(table).select(*READING_COLUMNS, "action")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airtally import balance
 from airtally.scratch import Scratch, checkpoint, move, qualified, subfolders
+from airtally.session import jointly_overridden
 from airtally.sources.partitions import Buckets, Folders, Period, Split, default_buckets
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,12 @@ _PENDING_PROPERTY = "airtally.pending_rewrite"
 _LABEL_PROPERTY = "airtally.last_rewrite"
 _BUCKETS_PROPERTY = "airtally.buckets"
 
+# An upsert gathers the rows of smaller files anew, so that frequent changes do not pile such files up.
+SMALL_FILE_BYTES = 1 << 20
+
+# A task sorts the rows that it copies by partition, and in memory they take some twenty times their bytes in a file.
+_COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -153,6 +160,27 @@ class Table:
             near = near.withColumns(values).join(F.broadcast(cells), [key[0], *values], "left_semi").drop(*values)
         return Footprint(partitions, n_keyed, n_keyless, near)
 
+    def near_and_far(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Part ``stored`` into the rows that might share a key with ``rows`` and all others, without shuffling it.
+
+        For readings, the first are those between their sensor's first and last hour in ``rows`` for that month.
+        If such spans are too many to broadcast, every row counts as near.
+        """
+        first, *others = key = self.layout.key
+        splits = [split for split in self.layout.splits if split.source in key]
+
+        def cell(side: DataFrame) -> dict[str, Column]:
+            return {f"_{first}": F.col(first)} | {f"_{split.name}": split.value(side) for split in splits}
+
+        ends = [end(name).alias(f"_{end.__name__}_{name}") for name in others for end in (F.min, F.max)]
+        cells = rows.select(*(value.alias(name) for name, value in cell(rows).items()), *others)
+        spans = checkpoint(cells.groupBy(*cell(rows)).agg(*ends) if ends else cells.distinct())
+        if spans.count() > balance.BROADCAST_ROWS:
+            return stored, stored.limit(0)
+        tests = [value == F.col(name) for name, value in cell(stored).items()]
+        tests += [F.col(name).between(F.col(f"_min_{name}"), F.col(f"_max_{name}")) for name in others]
+        return stored.join(F.broadcast(spans), tests, "left_semi"), stored.join(F.broadcast(spans), tests, "left_anti")
+
     def append(self, rows: DataFrame, *measures: Column) -> dict[str, object]:
         """Add ``rows``, and return the named aggregates of them, which are taken while they are written."""
         rows, observation = self._arranged(rows), Observation()
@@ -173,30 +201,38 @@ class Table:
         stored = self.read()
         self.append(rows.select(*stored.columns).exceptAll(stored))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the table's content with ``rows``, which must not be computed from it.
 
-        A split table keeps its old rows until all the new ones are written.
+        A split table keeps its old rows until all the new ones are written. Rows that are already ``gathered``,
+        with few periods in each task, are not shuffled again.
         """
         before = self.partitions()
         emptied = set(before).difference(self.partitions_of(rows)) if before else ()
-        self._overwrite(rows)
+        self._overwrite(rows, gathered)
         self._alter_partitions("DROP IF EXISTS", ", ", emptied)
 
-    def rewrite(self, rows: DataFrame, scope: Iterable[str] = (), label: str = "") -> None:
+    def rewrite(
+        self, rows: DataFrame, scope: Iterable[str] = (), label: str = "", copied: DataFrame | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall in; ``rows`` may be computed from the table itself.
 
         The rows are first saved in full and noted on the table, so a stop at any point loses none: either the
         table is untouched, or the next ``ensure`` finishes the rewrite. The new partitions are written once, and
         moved into place; only an unsplit or external table has to copy them. Partitions in ``scope`` that get no
-        rows are emptied. ``label`` is what ``last_rewrite`` returns afterwards.
+        rows are emptied. ``label`` is what ``last_rewrite`` returns afterwards. ``copied`` are further rows, straight
+        from the table's files, which the tasks that read them write without a shuffle.
         """
         names = [split.name for split in self._splits()]
         details = {name: value for name, value, _ in self._sql("DESCRIBE EXTENDED IDENTIFIER(:table)").collect()}
         home = details["Location"] if names and details["Type"] == "MANAGED" else None
-        typed = self._arranged(rows).to(self.spark.table(self.name).schema)
+        schema = self.spark.table(self.name).schema
+        typed = self._arranged(rows).to(schema)
+        if copied is not None:
+            typed = typed.unionByName(self._arranged(copied, gathered=True).to(schema))
         with Scratch(self.spark, home) as scratch:
-            path = scratch.write(typed, *names)
+            with jointly_overridden(self.spark, {} if copied is None else _COPY_SETTINGS):
+                path = scratch.write(typed, *names)
             emptied = set(scope).difference(self._saved_partitions(path)) if names else ()
             pending = {"path": path, "scope": sorted(emptied), "home": home}
             self._sql(
@@ -210,13 +246,19 @@ class Table:
     def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, add the others, and drop the ``removed`` keys.
 
-        Both are read several times, so pass snapshots if they are costly to compute.
+        Both are read several times, so pass snapshots if they are costly to compute. Of the stored rows, only those
+        near a change or in small files are shuffled.
         """
         key = list(self.layout.key)
         touched = rows if removed is None else rows.unionByName(removed)
         partitions = self.partitions_of(touched)
-        kept = self.read(partitions).join(touched.select(*key), key, "left_anti")
-        self.rewrite(kept.select(*rows.columns).unionByName(rows), partitions, label)
+        stored, far = self.read(partitions), None
+        in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        if not stored.where(~in_small_file).isEmpty():
+            near, far = self.near_and_far(stored.where(~in_small_file), touched)
+            stored = stored.where(in_small_file).unionByName(near)
+        kept = stored.join(touched.select(*key), key, "left_anti")
+        self.rewrite(kept.select(*rows.columns).unionByName(rows), partitions, label, far)
 
     def last_rewrite(self) -> str | None:
         """The label of the latest rewrite, by which a retried step can tell that it is done."""
@@ -257,10 +299,10 @@ class Table:
             self._overwrite(self.spark.read.schema(self.spark.table(self.name).schema).parquet(path))
         self._sql(f"ALTER TABLE IDENTIFIER(:table) UNSET TBLPROPERTIES ('{_PENDING_PROPERTY}')")
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Write over the partitions that ``rows`` fall in."""
         statement = "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'dynamic') TABLE {rows}"
-        self.spark.sql(statement, {"table": self.name}, rows=self._arranged(rows))
+        self.spark.sql(statement, {"table": self.name}, rows=self._arranged(rows, gathered))
 
     def _alter_partitions(self, action: str, separator: str, partitions: Collection[str]) -> None:
         if partitions:
@@ -268,16 +310,16 @@ class Table:
             clauses = separator.join(pattern.format(*partition.split("/")) for partition in partitions)
             self._sql(f"ALTER TABLE IDENTIFIER(:table) {action} {clauses}")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Put columns in table order, and gather the rows of each period and bucket into few files.
+    def _arranged(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Put columns in table order, and gather the rows of each period and bucket into few files, unless they are.
 
         Unlike a plain repartition, a rebalance splits a crowded partition over many tasks.
         """
         splits = self._splits()
         labelled = rows.withColumns({split.name: split.label(split.value(rows)) for split in splits})
         ordered = labelled.select(*self.spark.table(self.name).columns)
-        gathered = [split.name for split in splits if not isinstance(split, Folders)]
-        return ordered.hint("rebalance", *gathered) if gathered else ordered
+        names = [split.name for split in splits if not isinstance(split, Folders)]
+        return ordered.hint("rebalance", *names) if names and not gathered else ordered
 
     def _property(self, name: str) -> str | None:
         return dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:table)").collect()).get(name)

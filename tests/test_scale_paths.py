@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally import balance
-from airtally.operators.arrivals import first_arrivals, known_unique
+from airtally.operators.arrivals import first_arrivals, in_time_ranges, known_unique
 from airtally.operators.summaries import diurnal_profile
-from airtally.plans import layouts
+from airtally.plans import layouts, maintain
 from airtally.plans.load import replace_readings
 from airtally.scratch import checkpoint
 from airtally.session import jointly_overridden
+from airtally.sources import tables
 from airtally.sources.datasets import load
-from tests.builders import at, hourly, reading, rows_of
+from tests.builders import at, files_of, hourly, reading, rows_of, staged, values_of
 from tests.comparing import (
     QUERIES,
     STATEMENTS,
@@ -100,6 +101,46 @@ def test_a_batch_is_compared_only_with_its_own_sensors_and_months(spark, sandbox
     assert re.search(r"utc_month#\d+ IN \(2024-01,2024-03\)", pruning) and re.search(r"bucket#\d+ IN", pruning)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_rows", "shuffled"), [(1, [3, 20, 40]), (0, [1, 3, 5, 5, 6, 7, 20, 40])], ids=["few spans", "many spans"]
+)
+def test_a_merge_shuffles_only_the_stored_rows_near_a_change(spark, sandbox, monkeypatch, broadcast_rows, shuffled):
+    stored = [reading(1, at(hour), float(hour)) for hour in (1, 2, 2, 3, 5, 5)]
+    stored += [reading(2, at(2), 6.0), reading(None, at(2), 7.0), reading(1, at(days=40), 8.0)]
+    table = replace_readings(hourly(spark, stored), sandbox.table("readings"))
+    rewrite, gathered = tables.Table.rewrite, []
+
+    def noting_gathered_rows(self, rows, *others):
+        gathered.extend(values_of(rows, "value"))
+        rewrite(self, rows, *others)
+
+    monkeypatch.setattr(tables.Table, "rewrite", noting_gathered_rows)
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr(balance, "BROADCAST_ROWS", broadcast_rows)
+    maintain.merge_revisions(staged(spark, [reading(1, at(2), 20.0), reading(1, at(4), 40.0)]), table.name)
+    assert gathered == shuffled
+    kept = [(value, "kept") for value in (1, 3, 5, 5, 6, 7, 8)]
+    assert rows_of(maintain.with_last_action(table), "value", "action") == [*kept, (20, "updated"), (40, "inserted")]
+
+
+def test_jobs_on_tables_of_large_files(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+    names = ["upsert_revised_readings", "merge_location_listing", "refresh_daily_summary", "stream_reporting_sessions"]
+    assert_all_match(spark, awkward_dir, *names)
+
+
+def test_one_shuffle_both_drops_the_copies_and_gathers_the_months(spark, sandbox, capsys):
+    stored = hourly(spark, [reading(n % 5, at(days=n % 90), float(n)) for n in range(200)])
+    firsts = first_arrivals(in_time_ranges(stored))
+    firsts.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    with jointly_overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = replace_readings(firsts, sandbox.table("readings"), gathered=True)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert n_tasks <= len(files_of(spark, table.name)) < n_tasks + len(table.partitions())
+    assert values_of(table.read(), "value") == list(range(90))
+
+
 def test_jobs_on_tables_with_buckets(spark, awkward_dir, many_buckets):
     names = ["push_staged_new_rows", "pull_and_push_latest", "upsert_revised_readings", "refresh_daily_summary"]
     names += ["compact_hourly", "stream_reporting_sessions", "stream_sensor_coverage"]
