@@ -20,12 +20,17 @@ from airtally.operators.sites import sensor_catalog
 from airtally.plans import layouts
 from airtally.schemas import READING_RECORD
 from airtally.scratch import checkpoint, new_folder
+from airtally.session import jointly_overridden
 from airtally.sources import responses as bodies
 from airtally.sources.service import CONTINUED, Service, fetch_pages, listing_request, sensor_requests
 from airtally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# With a file open for each extract, a lane writes responses as they come instead of holding them all to sort them.
+# Spark goes back to sorting in a lane that reaches this many files.
+_LANDING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class FetchError(RuntimeError):
     """A listing lost a page, or no request at all succeeded. The responses have been landed all the same."""
@@ -33,7 +38,8 @@ class FetchError(RuntimeError):
 
 def land(requests: DataFrame, landed: Table, service: Service, last_id: int) -> int:
     """Append every response to ``requests``, failures included, numbered on from ``last_id``; return the last id."""
-    figures = landed.append(fetch_pages(requests, service, last_id + 1), F.max("response_id").alias("last_id"))
+    with jointly_overridden(landed.spark, _LANDING_SETTINGS):
+        figures = landed.append(fetch_pages(requests, service, last_id + 1), F.max("response_id").alias("last_id"))
     return figures["last_id"] or last_id
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 from itertools import pairwise
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
@@ -170,6 +171,20 @@ def test_a_lost_task_lands_no_page_twice(spark, sandbox):
     assert values_of(spark.table(sandbox.table("responses")), "page") == list(range(1, 152))
 
 
+def test_a_lane_writes_responses_while_it_is_still_fetching(spark, sandbox):
+    table, folder = sandbox.table("responses"), Path(sandbox.path("tables"))
+
+    def transport(path, arguments):
+        # Answers made up for the test: 60 MB, far more than can be on its way from the lane to the writer.
+        if arguments["page"] <= 600:
+            return Reply(200, '{"results":[{}]}'.ljust(100_000))
+        return Reply(200, json.dumps({"writing": any(folder.rglob("*.parquet"))}))
+
+    land.land_measurements(fetches(spark, 1), table, Service(transport, lanes=1, pause_seconds=0))
+    assert values_of(spark.table(table), "page") == list(range(1, 602))
+    assert values_of(spark.table(table).where("page = 601"), "body") == ['{"writing": true}']
+
+
 def test_listings_and_measurements_are_paged_too(spark, sandbox):
     table = sandbox.table("responses")
     records = {
